@@ -7,6 +7,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallytrace.functions.parsing import log_time
 from tallytrace.vocabulary import FOLDER_PATTERN
 
 
@@ -27,6 +28,12 @@ def state_of(folder: Column | str) -> Column:
     return F.substring(folder, 9, 2)
 
 
+def issue_time(archive_name: Column | str) -> Column:
+    """The time that a registry archive's name gives as ``ddMMyyyyHHmm``, or null if it gives none."""
+    stamp = F.regexp_substr(archive_name, F.lit(r"(?<!\d)\d{12}(?!\d)"))
+    return log_time(F.regexp_replace(stamp, "(..)(..)(....)(..)(..)", "$1/$2/$3 $4:$5:00"))
+
+
 def last_segment(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytrace.jobs import daily, fast_votes, log_tables, registry, unpacking, vote_export
+from tallytrace.jobs import daily, data_folder, fast_votes, log_tables, registry, unpacking, vote_export
 from tallytrace.jobs.loads import in_landing_order
 from tallytrace.plans.acquisition import unreadable
 from tallytrace.sinks.tables import write_table
@@ -64,6 +64,20 @@ def nested_log_unpack_job(spark: SparkSession, data_dir: str, output_dir: str |
     return unpacking.store_nested_files(read_table(spark, data_dir, "log_archives"), _target(spark, output_dir))
 
 
+def archived_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build ``log_files`` and ``log_lines``, which the reports read, from the downloads; returns them joined."""
+    output_dir = _target(spark, output_dir)
+    data_folder.load_logs(read_table(spark, data_dir, "log_archives"), output_dir)
+    return read_table(spark, output_dir, "log_files").join(read_table(spark, output_dir, "log_lines"), "file_id")
+
+
+def archived_registry_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build ``registry_rows``, which the reports read, from the downloads."""
+    output_dir = _target(spark, output_dir)
+    data_folder.load_registry(read_table(spark, data_dir, "registry_archives"), output_dir)
+    return read_table(spark, output_dir, "registry_rows")
+
+
 def unreadable_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the error table of the downloads and machine archives that cannot be unpacked as zip."""
     path = f"{_target(spark, output_dir)}/unreadable"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.sinks.tables import Written, write_table
-from tallytrace.sinks.versions import LEDGER, BucketedTable
+from tallytrace.sinks.versions import BucketedTable
 from tallytrace.sources.log_folder import read_logs
 from tallytrace.sources.log_text import line_defect, split_fields, typed_fields
 from tallytrace.sources.tables import LOG_FIELDS, SCHEMAS
@@ -45,13 +45,10 @@ def merge_deliveries(lines: DataFrame, files: DataFrame, path: str) -> None:
     late logs rewrites a few buckets.
     """
     table = _merged_table(lines.sparkSession, path)
-    new = measured(files.select("file_id", "landed_at").join(table.ledger("file_id bigint"), "file_id", "left_anti"))
-    if new.isEmpty():
-        return
-    arrived = lines.join(new, "file_id").withColumn("copies", F.lit(1).cast("bigint"))
-    with table.publishing() as draft:
-        table.merge_into(draft, arrived, ["codigo_urna"], _first_copies)
-        new.write.parquet(f"{draft}/{LEDGER}")
+    loaded = table.store.ledger("file_id bigint")
+    new = measured(files.select("file_id", "landed_at").join(loaded, "file_id", "left_anti"))
+    if not new.isEmpty():
+        table.merge(lines.join(new, "file_id").withColumn("copies", F.lit(1)), _first_copies, inputs=new)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +57,8 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _merged_table(spark: SparkSession, path: str) -> BucketedTable:
-    return BucketedTable(spark, path, f"{SCHEMAS['log_lines']}, copies bigint, landed_at timestamp_ntz")
+    columns = f"{SCHEMAS['log_lines']}, copies bigint, landed_at timestamp_ntz"
+    return BucketedTable(spark, path, columns, bucket_by=["codigo_urna"])
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tallytrace.operators.relational import join_null_safe
 from tallytrace.plans.registry import (
     CONTEST_SECTION,
     MACHINE,
+    ZONE,
     ZONE_REGISTRY,
     complete_rows,
     typed_registry,
@@ -99,7 +100,7 @@ def refresh_states(load: DataFrame, path: str) -> Written:
 
 
 def section_table(spark: SparkSession, output_dir: str) -> BucketedTable:
-    return BucketedTable(spark, f"{output_dir}/sections", _SECTION_COLUMNS)
+    return BucketedTable(spark, f"{output_dir}/sections", _SECTION_COLUMNS, bucket_by=["cd_pleito", *ZONE])
 
 
 def upsert_sections(load: DataFrame, output_dir: str, load_id: int) -> None:
@@ -113,9 +114,7 @@ def upsert_sections(load: DataFrame, output_dir: str, load_id: int) -> None:
         return
     required = (*CONTEST_SECTION, MACHINE)
     accepted = complete_rows(load, *required, "issued_at").withColumn("first_issued_at", F.col("issued_at"))
-    sections = section_table(load.sparkSession, output_dir)
-    with sections.publishing() as draft:
-        sections.merge_into(draft, accepted, ["cd_pleito", "cd_municipio", "nr_zona"], _newest_per_section)
+    section_table(load.sparkSession, output_dir).merge(accepted, _newest_per_section)
     quarantine.publish(load.where(F.exists(F.array(*map(integer, required)), F.isnull)), load_id)
 
 

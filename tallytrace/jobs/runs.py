@@ -53,9 +53,18 @@ class Run:
         A stop can fall between the action and its record, so the action must be safe to repeat.
         """
         record = f"{self._output_dir}/runs/{self._run_id}/{name}.json"
-        if not storage.exists(self._spark, record):
-            storage.write_text(self._spark, record, json.dumps(_with_retries(name, action)))
-        return json.loads(storage.read_text(self._spark, record))
+
+        def attempt() -> Result:
+            if not storage.exists(self._spark, record):
+                storage.write_text(self._spark, record, json.dumps(action()))
+            return json.loads(storage.read_text(self._spark, record))
+
+        for _ in range(RETRIES):
+            try:
+                return attempt()
+            except Exception:
+                logger.warning("step %s of run %d failed and is tried again", name, self._run_id, exc_info=True)
+        return attempt()
 
     def stage(self, name: str, rows: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         """A step that stores rows in a new working folder. Returns a function that reads them."""
@@ -73,12 +82,3 @@ class Run:
         """A step that adds what could not be unpacked to the job's error table."""
         errors = error_table(self._spark, self._output_dir)
         self.step("errors", lambda: errors.publish(failures(unpacked()), self._run_id))
-
-
-def _with_retries(name: str, action: Callable[[], Result]) -> Result:
-    for _ in range(RETRIES):
-        try:
-            return action()
-        except Exception:
-            logger.warning("step %s failed and is tried again", name, exc_info=True)
-    return action()

@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallytrace.functions.names import package_name
 from tallytrace.operators.ordering import Ordering, position
-from tallytrace.sinks.tables import write_table
-from tallytrace.sinks.versions import LEDGER, VersionedTable
+from tallytrace.sinks.versions import VersionedTable
 from tallytrace.storage import checkpointed, measured
 
 LOGS_PER_PACKAGE = 101
@@ -33,7 +32,8 @@ class PackageExport:
         logs_per_package: int = LOGS_PER_PACKAGE,
     ):
         self.log_keys = StructType.fromDDL(log_columns).names
-        self._table = VersionedTable(spark, path, f"{log_columns}, {row_columns}, folder string, package string", "csv")
+        columns = f"{log_columns}, {row_columns}, folder string, package string"
+        self._table = VersionedTable(spark, path, columns, partition_by=["package"], file_format="csv")
         self._ledger_columns = f"{log_columns}, folder string, package_no bigint"
         self._logs_per_package = logs_per_package
 
@@ -54,10 +54,7 @@ class PackageExport:
         if packages.isEmpty():
             return
         rows = rows_of(packages.select(*self.log_keys)).join(packages, self.log_keys)
-        named = rows.withColumn("package", package_name("folder", "package_no")).select(*self._table.schema.names)
-        with self._table.publishing() as draft:
-            write_table(named, draft, partition_by=["package"], file_format="csv")
-            packages.write.parquet(f"{draft}/{LEDGER}")
+        self._table.publish(rows.withColumn("package", package_name("folder", "package_no")), inputs=packages)
 
     def _next_packages(self, logs: DataFrame, max_packages: int | None) -> DataFrame:
         """Fill packages with the leftover logs; each folder's numbers go on from its last package."""

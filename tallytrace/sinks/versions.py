@@ -1,4 +1,4 @@
-"""Parquet tables that change by publishing numbered folders, ``version=0``, ``version=1`` and so on.
+"""Tables that change by publishing numbered folders: ``version=0``, ``version=1`` and so on.
 
 A version appears whole or not at all and is never changed, so a stop leaves the earlier table
 readable and a repeated write of the same version does nothing. One writer at a time is assumed.
@@ -7,7 +7,6 @@ readable and a repeated write of the same version does nothing. One writer at a
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,39 +15,65 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallytrace import storage
 from tallytrace.sinks.tables import read_written, write_table
 
-# Beneath a version, hidden from readers of the table: the inputs that the version took in.
-LEDGER = "_ledger/inputs"
+# Within a version, hidden from readers of the table: the inputs that the version took in.
+_LEDGER = "_ledger/inputs"
 
 
 class VersionedTable:
-    """The methods for reading differ in what they take a version to be: an addition, a snapshot or an update."""
+    """The ways to read it differ in what they take a version to be: an addition, a snapshot or an update."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.file_format = file_format
+        self._partition_by = partition_by
+        self._file_format = file_format
 
     def versions(self) -> list[int]:
         return storage.numbered_folders(self.spark, self.path, "version")
 
+    def folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
     def has(self, version: int) -> bool:
-        return storage.exists(self.spark, self._folder(version))
+        return storage.exists(self.spark, self.folder(version))
 
-    def publishing(self, version: int | None = None) -> AbstractContextManager[str]:
-        """A draft folder that becomes the given version, by default the next one, when the block succeeds."""
+    def publish(self, rows: DataFrame, version: int | None = None, inputs: DataFrame | None = None) -> None:
+        """Write the rows as the given version, unless it exists already, or by default as the next one.
+
+        ``inputs`` names what the rows came from. It enters the ``ledger`` in the same atomic step.
+        """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        return storage.publishing(self.spark, self._folder(version))
-
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write the rows as the given version, unless it exists already, or by default as the next one."""
-        if version is None or not self.has(version):
-            with self.publishing(version) as draft:
-                write_table(rows.select(*self.schema.names), draft, file_format=self.file_format, compact=False)
+        if self.has(version):
+            return
+        with storage.publishing(self.spark, self.folder(version)) as draft:
+            write_table(
+                rows.select(*self.schema.names),
+                draft,
+                partition_by=self._partition_by,
+                file_format=self._file_format,
+                compact=bool(self._partition_by),
+            )
+            if inputs is not None:
+                inputs.write.parquet(f"{draft}/{_LEDGER}")
 
     def rows_of(self, version: int) -> DataFrame:
-        return read_written(self.spark, self._folder(version), self.schema, self.file_format)
+        return read_written(self.spark, self.folder(version), self.schema, self._file_format)
+
+    def history(self) -> DataFrame:
+        """The rows of all versions, each with its ``version``."""
+        schema = StructType([*self.schema, StructField("version", LongType())])
+        if not self.versions():
+            return _read_folders(self.spark, [], schema)
+        return read_written(self.spark, self.path, schema, self._file_format)
 
     def all_rows(self) -> DataFrame:
         """The table, if each version adds rows."""
@@ -57,63 +82,61 @@ class VersionedTable:
     def snapshot(self) -> DataFrame:
         """The table, if each version replaces the one before."""
         versions = self.versions()
-        return self.rows_of(versions[-1]) if versions else self._empty(self.schema)
+        return self.rows_of(versions[-1]) if versions else self.all_rows()
 
     def newest_per(self, *keys: str) -> DataFrame:
         """The table, if each version replaces all earlier rows of the keys that it holds."""
         newest = F.max("version").over(Window.partitionBy(*keys))
         return self.history().withColumn("_newest", newest).where("version = _newest").drop("version", "_newest")
 
-    def history(self) -> DataFrame:
-        """The rows of all versions, each with its ``version``."""
-        schema = StructType([*self.schema, StructField("version", LongType())])
-        return read_written(self.spark, self.path, schema, self.file_format) if self.versions() else self._empty(schema)
-
     def ledger(self, schema: str) -> DataFrame:
-        """What the versions recorded under ``LEDGER``; it is published together with their rows."""
-        folders = [f"{self._folder(version)}/{LEDGER}" for version in self.versions()]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self._empty(StructType.fromDDL(schema))
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+        """The ``inputs`` of all versions."""
+        return _read_folders(self.spark, [f"{self.folder(version)}/{_LEDGER}" for version in self.versions()], schema)
 
-    def _empty(self, schema: StructType) -> DataFrame:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(0).select(*columns).limit(0)
 
-
-class BucketedTable(VersionedTable):
+class BucketedTable:
     """A table to merge into. Rows are hashed into buckets, and a merge rewrites only those that it touches.
 
-    The number of buckets is fixed by the first merge; by default it is the cluster's parallelism.
+    The first merge fixes the number of ``buckets``, by default at the cluster's parallelism.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str], buckets: int | None = None
+    ):
+        self.store = VersionedTable(spark, path, f"{schema}, bucket bigint", partition_by=["bucket"])
+        self._spark = spark
+        self._schema = schema
+        self._bucket_by = bucket_by
+        self._buckets = buckets
+
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The newest version of each bucket, or of the given ones: a plain scan."""
         newest = {
-            bucket: f"{self._folder(version)}/bucket={bucket}"
-            for version in self.versions()
-            for bucket in storage.numbered_folders(self.spark, self._folder(version), "bucket")
+            bucket: f"{folder}/bucket={bucket}"
+            for folder in map(self.store.folder, self.store.versions())
+            for bucket in storage.numbered_folders(self._spark, folder, "bucket")
             if buckets is None or bucket in buckets
         }
-        return self.spark.read.schema(self.schema).parquet(*newest.values()) if newest else self._empty(self.schema)
+        return _read_folders(self._spark, list(newest.values()), self._schema)
 
-    def merge_into(
-        self,
-        draft: str,
-        changes: DataFrame,
-        bucket_by: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        buckets: int | None = None,
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], inputs: DataFrame | None = None
     ) -> None:
-        """Write to the draft what ``combine`` makes of the changes and the stored rows of their buckets."""
-        bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(self._bucket_count(buckets))).alias("bucket")
+        """Publish what ``combine`` makes of the changes together with the stored rows of their buckets."""
+        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._bucket_count())).alias("bucket")
         touched = {row.bucket for row in changes.select(bucket).distinct().collect()}
         merged = combine(self.read(touched).unionByName(changes))
-        write_table(merged.select(*self.schema.names, bucket), draft, partition_by=["bucket"])
+        self.store.publish(merged.select("*", bucket), inputs=inputs)
+
+    def _bucket_count(self) -> int:
+        record = f"{self.store.path}/_buckets"
+        if not storage.exists(self._spark, record):
+            storage.write_text(self._spark, record, str(self._buckets or self._spark.sparkContext.defaultParallelism))
+        return int(storage.read_text(self._spark, record))
+
 
-    def _bucket_count(self, requested: int | None) -> int:
-        record = f"{self.path}/_buckets"
-        if not storage.exists(self.spark, record):
-            storage.write_text(self.spark, record, str(requested or self.spark.sparkContext.defaultParallelism))
-        return int(storage.read_text(self.spark, record))
+def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.
+    return spark.createDataFrame([], schema).limit(0)

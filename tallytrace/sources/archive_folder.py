@@ -5,8 +5,11 @@ Tasks open an archive by its path and read only their own span of its entries.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.names import last_segment
 from tallytrace.operators.relational import union_all
-from tallytrace.sources.containers import DAMAGE, SEVEN_ZIP_MAGIC, diagnose, verified_files, zip_entries
+from tallytrace.sources.containers import BLOCK_BYTES, DAMAGE, SEVEN_ZIP_MAGIC, diagnose, verified_files, zip_entries
 from tallytrace.sources.expansion import expand_rows
 from tallytrace.storage import checkpointed
 
@@ -56,18 +59,57 @@ def unpack_members_by_path(archives: DataFrame, suffix: str, span_bytes: int = S
     return union_all([members.withColumn("kind", F.lit("member")), verdicts.withColumn("kind", F.lit("archive"))])
 
 
-def _open(path: str) -> NativeFile:
+class StorageFailure(Exception):
+    """Reading failed, as opposed to the bytes being bad. It fails the task, which Spark then tries again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file on any of Arrow's file systems, whose failures cannot be taken for damage to the archive."""
+
+    def __init__(self, file: NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._file.read_at(len(buffer), self._position) if self._position < self._size else b""
+        except OSError as error:
+            raise StorageFailure(error) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+@contextmanager
+def _open(path: str) -> Iterator[BinaryIO]:
     file_system, inner_path = fs.FileSystem.from_uri(quote(path, safe="/:@"))
-    return file_system.open_input_file(inner_path)
+    with file_system.open_input_file(inner_path) as file:
+        yield io.BufferedReader(_StoredFile(file), BLOCK_BYTES)
+
+
+def _problem(source: BinaryIO) -> str:
+    source.seek(0)
+    return diagnose(source.read(len(SEVEN_ZIP_MAGIC)))
 
 
 def _spans(span_bytes: int, path: str) -> Iterator[dict]:
     with _open(path) as source:
-        head = source.read(len(SEVEN_ZIP_MAGIC))
         try:
             entries = zip_entries(source)
         except DAMAGE:
-            yield {"problem": diagnose(head)}
+            yield {"problem": _problem(source)}
             return
     first, size = 0, 0
     for index, entry in enumerate(entries):
@@ -84,7 +126,7 @@ def _check(path: str, first: int | None, last: int | None, problem: str | None)
             try:
                 verified_files(zip_entries(source)[first:last], wanted=lambda name: False)
             except DAMAGE:
-                problem = "damaged"
+                problem = _problem(source)
     yield {"problem": problem}
 
 

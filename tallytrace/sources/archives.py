@@ -53,13 +53,9 @@ def unpack_files(members: DataFrame, wanted: Callable[[str], bool], seven_zip: b
     adds a ``file`` row with its size and digest, and its bytes as ``piece`` rows of a megabyte or two
     that end at line ends. Members are spread over the cluster first, as one state may outweigh all others.
     """
-    return expand_rows(
-        members.repartition("archive_id", "member"),
-        ["archive_id", "file_name", "member"],
-        ["kind", "problem", "size_bytes", "content"],
-        partial(_files, wanted, seven_zip),
-        _FILE_COLUMNS,
-    )
+    inputs = ["kind", "problem", "size_bytes", "content"]
+    spread = members.repartition("archive_id", "member")
+    return expand_rows(spread, members.drop(*inputs).columns, inputs, partial(_files, wanted, seven_zip), _FILE_COLUMNS)
 
 
 def is_kind(kind: str) -> Column:
@@ -125,12 +121,12 @@ def _files(
 
 
 def _open(content: bytes, wanted: Callable[[str], bool], seven_zip: bool) -> tuple[dict, str | None]:
-    """The wanted files of an archive, or none and the problem. In memory, even an OSError means bad bytes."""
+    """The wanted files of an archive, or none and the problem."""
     as_seven_zip = seven_zip and content.startswith(SEVEN_ZIP_MAGIC)
     try:
         entries = seven_zip_entries(content) if as_seven_zip else zip_entries(io.BytesIO(content))
         return verified_files(entries, wanted), None
-    except (*DAMAGE, OSError):
+    except DAMAGE:
         return {}, "damaged" if as_seven_zip else diagnose(content)
 
 

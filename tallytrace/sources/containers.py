@@ -13,11 +13,12 @@ from typing import BinaryIO, NamedTuple
 
 ZIP_MAGIC = b"PK"
 SEVEN_ZIP_MAGIC = b"7z\xbc\xaf\x27\x1c"
+_ZIP_ENTRY_MAGIC = b"PK\x03\x04"
 
 BLOCK_BYTES = 1 << 20
 _HELD_BYTES = 64 << 20
 
-# What damaged bytes make the decoders raise. A failing disk or network raises OSError instead.
+# What damaged bytes make the decoders raise.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -26,6 +27,7 @@ DAMAGE = (
     ArithmeticError,
     EOFError,
     LookupError,
+    OSError,
     RuntimeError,
     ValueError,
 )
@@ -41,6 +43,13 @@ class Entry(NamedTuple):
 
 def zip_entries(source: BinaryIO) -> list[Entry]:
     archive = zipfile.ZipFile(source)
+    # A directory is searched for from the end. In a download that was cut short, the one found
+    # may belong to a zip stored inside it, and then does not cover the beginning of the file.
+    source.seek(0)
+    begins_with_archive = source.read(len(SEVEN_ZIP_MAGIC)).startswith((_ZIP_ENTRY_MAGIC, SEVEN_ZIP_MAGIC))
+    first_offset = min((info.header_offset for info in archive.infolist()), default=archive.start_dir)
+    if first_offset < 0 or (begins_with_archive and first_offset > 0):
+        raise zipfile.BadZipFile("the directory is not that of this archive")
 
     def blocks(info: zipfile.ZipInfo) -> Iterator[bytes]:
         with archive.open(info) as stream:

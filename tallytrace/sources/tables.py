@@ -53,8 +53,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with its declared schema, which spares Spark a job to find it out."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One table, a file or a folder tree, with its declared schema, which spares Spark a job to find it out."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 def read_archive_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.tables import SCHEMAS
+from tallytrace.sources.tables import SCHEMAS, table_path
 
 MAX_FILES_PER_BATCH = 100_000
 
@@ -19,10 +19,11 @@ def landing_reader(spark: SparkSession, max_files_per_batch: int = MAX_FILES_PER
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the named table as its Parquet files land in a folder."""
-    return landing_reader(spark, max_files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+    """The rows of a data folder's table, as Parquet files land in it."""
+    reader = landing_reader(spark, max_files_per_batch).schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 class StreamJob:
