@@ -16,6 +16,7 @@ from tallytrace.plans import catalog as reports
 from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule
 from tallytrace.session import build_session
 from tallytrace.sinks.tables import write_table
+from tallytrace.storage import clearing_scratch
 from tallytrace.streaming import catalog as streams
 from tallytrace.vocabulary import JOBS, STATES
 
@@ -43,6 +44,7 @@ def _load(options: Namespace) -> None:
     load(daily.downloads(build_session(), options.input, options.job), options.data, options.run_id)
 
 
+@clearing_scratch()
 def _report(options: Namespace) -> None:
     """Show or write a report over a data folder."""
     rows = options.function(build_session(), options.data)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -13,23 +13,31 @@ from tallytrace.functions.parsing import trim_white_space
 from tallytrace.vocabulary import COUNTED, ENABLED, HEADER_PREFIXES, HEADERS, VOTING_PROGRAM, WAITING
 
 
+@cache
 def is_vote() -> Column:
     """The line says, word for word, that a vote was counted."""
     return F.col("mensagem") == COUNTED
 
 
+@cache
 def mentions(text: str) -> Column:
     return F.col("mensagem").contains(text)
 
 
+@cache
 def is_ballot_event() -> Column:
     """The voting program mentions an enabled voter or a counted vote, possibly amid other text."""
     return (F.col("acao") == VOTING_PROGRAM) & (mentions(ENABLED) | mentions(COUNTED))
 
 
+@cache
+def sets_header(header: str) -> Column:
+    return F.col("mensagem").startswith(HEADER_PREFIXES[header])
+
+
 def is_header(headers: Iterable[str] = HEADERS) -> Column:
     """The line sets one of the given headers."""
-    return reduce(or_, (F.col("mensagem").startswith(HEADER_PREFIXES[name]) for name in headers), F.lit(False))
+    return reduce(or_, map(sets_header, headers), F.lit(False))
 
 
 def shapes_a_vote(headers: Iterable[str] = HEADERS) -> Column:
@@ -42,11 +50,13 @@ def text_after_colon(text: Column | str) -> Column:
     return trim_white_space(F.get(F.split(text, ":", 3), 1))
 
 
+@cache
 def header_value(header: str) -> Column:
     """The value that this line gives the header, or null if it is another kind of line."""
-    return F.when(is_header([header]), text_after_colon("mensagem"))
+    return F.when(sets_header(header), text_after_colon("mensagem"))
 
 
+@cache
 def message_template() -> Column:
     """The kind of a message: its text before the first colon, with ``#`` for each number."""
     return F.regexp_replace(F.substring_index("mensagem", ":", 1), "[0-9]+", "#")

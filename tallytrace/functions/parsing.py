@@ -16,6 +16,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def once(value: Column) -> Column:
+    """The same value, for a column that is costly to compute and filtered on afterwards.
+
+    Spark moves a filter below the step that made its column, and then computes that column twice.
+    No filter can move below an explode.
+    """
+    return F.explode(F.array(value))
+
+
 def integer(text: Column | str) -> Column:
     """A signed 32-bit integer in ASCII digits; surrounding spaces and leading zeros are fine."""
     text = as_column(text)
@@ -28,7 +37,8 @@ def log_time(text: Column | str) -> Column:
     Machines log their wall clock, so the session's zone and its daylight saving never apply.
     """
     text = as_column(text)
-    iso = F.concat(text.substr(7, 4), F.lit("-"), text.substr(4, 2), F.lit("-"), text.substr(1, 2), text.substr(11, 9))
+    day, month, year, clock = (F.substring(text, start, length) for start, length in [(1, 2), (4, 2), (7, 4), (11, 9)])
+    iso = F.concat(F.concat_ws("-", year, month, day), clock)
     return F.when(text.rlike(_TIME_SHAPE), iso).try_cast("timestamp_ntz")
 
 
@@ -52,7 +62,7 @@ def hour_start(time: Column | str) -> Column:
 
 
 def trim_white_space(text: Column | str) -> Column:
-    return F.regexp_replace(text, rf"\A[{WHITE_SPACE}]+|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]+\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def has_text(text: Column | str) -> Column:

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.names import issue_time
-from tallytrace.jobs.runs import Run
+from tallytrace.jobs.runs import resumable
 from tallytrace.operators.ordering import Ordering, position
 from tallytrace.operators.relational import union_all
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import is_kind, main_log, unpack_files, unpack_members
+from tallytrace.sources.archives import is_kind, main_log, unpack_logs
 from tallytrace.sources.log_text import split_fields, split_lines
-from tallytrace.sources.registry_csv import extract_rows
+from tallytrace.sources.registry_csv import extract_rows, unpack_extracts
 from tallytrace.sources.tables import REGISTRY_FIELDS, SCHEMAS, table_path
 from tallytrace.storage import measured
-from tallytrace.vocabulary import MEMBER_SUFFIXES
 
 _LOG_KEYS = ["archive_id", "member"]
 
@@ -28,10 +27,6 @@ def load_logs(archives: DataFrame, data_dir: str, run_id: int = 0) -> None:
     spark = archives.sparkSession
     lines, files = _table(spark, data_dir, "log_lines"), _table(spark, data_dir, "log_files")
 
-    def unpack() -> DataFrame:
-        members = unpack_members(_not_loaded(archives, files), MEMBER_SUFFIXES["logs"])
-        return unpack_files(members, main_log, seven_zip=True)
-
     def number() -> DataFrame:
         taken = union_all([lines.all_rows(), files.all_rows()]).select(F.max("file_id")).first()[0] or 0
         intact = unpacked().where(is_kind("member") & F.col("problem").isNull()).select(*_LOG_KEYS)
@@ -47,8 +42,8 @@ def load_logs(archives: DataFrame, data_dir: str, run_id: int = 0) -> None:
         named = delivered.withColumnsRenamed({"file_name": "archive_name", "member": "member_name"})
         files.publish(named, run_id, inputs=_opened(unpacked()))
 
-    with Run(spark, f"{data_dir}/loads/logs", run_id) as run:
-        unpacked = run.stage("unpack", unpack)
+    with resumable(spark, f"{data_dir}/loads/logs", run_id) as run:
+        unpacked = run.stage("unpack", lambda: unpack_logs(_not_loaded(archives, files), main_log, seven_zip=True))
         logs = run.stage("number", number)
         run.record_failures(unpacked)
         run.step("lines", add_lines)
@@ -66,8 +61,8 @@ def load_registry(archives: DataFrame, data_dir: str, run_id: int = 0) -> None:
         rows = extract_rows(members(), REGISTRY_FIELDS).join(measured(sources), "archive_id")
         table.publish(rows, run_id, inputs=_opened(members()))
 
-    with Run(spark, f"{data_dir}/loads/registry", run_id) as run:
-        members = run.stage("unpack", lambda: unpack_members(_not_loaded(archives, table), MEMBER_SUFFIXES["registry"]))
+    with resumable(spark, f"{data_dir}/loads/registry", run_id) as run:
+        members = run.stage("unpack", lambda: unpack_extracts(_not_loaded(archives, table)))
         run.record_failures(members)
         run.step("rows", add_rows)
 

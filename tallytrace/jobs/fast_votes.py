@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_ballot_event
-from tallytrace.jobs.runs import Run
+from tallytrace.jobs.runs import resumable
 from tallytrace.jobs.unpacking import archived_lines
 from tallytrace.plans.fast_votes import fast_vote_counts, gap_counts, most_frequent_first
 from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule, ballot_events, machine_order, paired
 from tallytrace.sinks.tables import Written, write_table
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.archives import top_level_log
-from tallytrace.storage import measured
+from tallytrace.storage import clearing_scratch, measured
 
 _LOG_KEYS = ("archive_id", "member", "inner_name")
 
@@ -32,7 +32,7 @@ def append_archive_report(
     """
     spark = archives.sparkSession
     table = report_table(spark, output_dir)
-    with Run(spark, output_dir, run_id) as run:
+    with resumable(spark, output_dir, run_id) as run:
         lines = run.stage("unpack", lambda: archived_lines(archives, top_level_log, is_ballot_event(), seven_zip))
         run.record_failures(lines)
 
@@ -43,6 +43,7 @@ def append_archive_report(
     return most_frequent_first(table.rows_of(run_id))
 
 
+@clearing_scratch()
 def append_daily_reports(lines: DataFrame, files: DataFrame, path: str, rule: FastVoteRule = SECOND_TURN) -> Written:
     """Add one report per landing date of ``files``, each from the logs of that date alone.
 
@@ -51,6 +52,6 @@ def append_daily_reports(lines: DataFrame, files: DataFrame, path: str, rule: Fa
     """
     days = files.select("file_id", F.col("landed_at").cast("date").alias("run_date"))
     events = measured(ballot_events(lines, rule).join(days, "file_id"))
-    pairs = paired(events, machine_order(events).within("run_date"))
+    pairs = paired(events, machine_order(events, within=["run_date"]))
     report = gap_counts(pairs, ["run_date", "codigo_urna"], rule)
     return write_table(report, path, mode="replace_partitions", partition_by=["run_date"])

@@ -12,11 +12,12 @@ from tallytrace.sinks.versions import BucketedTable
 from tallytrace.sources.log_folder import read_logs
 from tallytrace.sources.log_text import line_defect, split_fields, typed_fields
 from tallytrace.sources.tables import LOG_FIELDS, SCHEMAS
-from tallytrace.storage import measured
+from tallytrace.storage import clearing_scratch, measured
 
 logger = logging.getLogger(__name__)
 
 
+@clearing_scratch()
 def load_log_folder(spark: SparkSession, folder: str, path: str) -> Written:
     """Replace a typed table, one folder per log date, by the lines of all logs at any depth of ``folder``."""
     lines = read_logs(spark, folder).withColumn("log_date", F.col("data_hora").cast("date"))
@@ -38,6 +39,7 @@ def validate_lines(lines: DataFrame, output_dir: str) -> tuple[Written, Written]
     return accepted, quarantine
 
 
+@clearing_scratch()
 def merge_deliveries(lines: DataFrame, files: DataFrame, path: str) -> None:
     """Merge the logs in ``files`` into a table that holds each distinct line once.
 

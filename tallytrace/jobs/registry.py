@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallytrace import storage
 from tallytrace.functions.parsing import integer, null_if_empty
-from tallytrace.jobs.runs import Run
+from tallytrace.jobs.runs import resumable
 from tallytrace.operators.relational import join_null_safe
 from tallytrace.plans.registry import (
     CONTEST_SECTION,
@@ -23,9 +23,7 @@ from tallytrace.plans.registry import (
 )
 from tallytrace.sinks.tables import Written, read_written, write_table
 from tallytrace.sinks.versions import BucketedTable, VersionedTable
-from tallytrace.sources.archives import unpack_members
-from tallytrace.sources.registry_csv import extract_rows
-from tallytrace.vocabulary import MEMBER_SUFFIXES
+from tallytrace.sources.registry_csv import extract_rows, unpack_extracts
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +42,8 @@ def rebuild_zones(archives: DataFrame, output_dir: str, run_id: int = 0) -> int:
 
     Returns the number of rows written. Repeating a ``run_id`` only finishes that run.
     """
-    with Run(archives.sparkSession, output_dir, run_id) as run:
-        members = run.stage("unpack", lambda: unpack_members(archives, MEMBER_SUFFIXES["registry"]))
+    with resumable(archives.sparkSession, output_dir, run_id) as run:
+        members = run.stage("unpack", lambda: unpack_extracts(archives))
 
         def overwrite() -> int:
             zones = zone_registry(extract_rows(members(), ZONE_REGISTRY))

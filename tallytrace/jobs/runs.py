@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,25 +29,23 @@ def error_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/errors", _ERROR_COLUMNS)
 
 
-class Run:
-    """Use as a context manager. Working folders are cleared only when the block succeeds.
+@contextmanager
+def resumable(spark: SparkSession, output_dir: str, run_id: int) -> Iterator[Run]:
+    """Begin or resume a run. Its working folders are cleared only when the block succeeds.
 
-    A restart reads the working folder that the stopped attempt left, but clears only those it made itself.
+    A restart reads the working folders that the stopped attempt left, but clears only those it made itself.
     """
+    with storage.clearing_scratch():
+        yield Run(spark, output_dir, run_id)
+
+
+class Run:
+    """The steps of one run, each recorded under ``<output_dir>/runs/<run_id>`` once it is done."""
 
     def __init__(self, spark: SparkSession, output_dir: str, run_id: int):
         self._spark = spark
         self._output_dir = output_dir
         self._run_id = run_id
-        self._working_folders: list[storage.Scratch] = []
-
-    def __enter__(self) -> Run:
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
-        if error is None:
-            for folder in self._working_folders:
-                folder.remove()
 
     def step(self, name: str, action: Callable[[], Result]) -> Result:
         """The step's recorded result, running it first if there is none. The result must be small and fit JSON.
@@ -67,16 +67,23 @@ class Run:
         return attempt()
 
     def stage(self, name: str, rows: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        """A step that stores rows in a new working folder. Returns a function that reads them."""
+        """A step that stores rows in a new working folder. Returns a function that reads them.
+
+        If the cluster has cleared the folder of a stopped attempt, that function stores them again.
+        """
+
+        def store() -> dict[str, str]:
+            staged = rows()
+            return {"path": storage.write_scratch(staged, name), "schema": staged.schema.toDDL()}
+
+        recorded = self.step(name, store)
 
-        def store() -> str:
-            self._working_folders.append(storage.Scratch(self._spark, name))
-            path = f"{self._working_folders[-1].path}/rows"
-            rows().write.parquet(path)
-            return path
+        @cache
+        def read() -> DataFrame:
+            stored = recorded if storage.exists(self._spark, recorded["path"]) else store()
+            return self._spark.read.schema(stored["schema"]).parquet(stored["path"])
 
-        path = self.step(name, store)
-        return lambda: self._spark.read.parquet(path)
+        return read
 
     def record_failures(self, unpacked: Callable[[], DataFrame]) -> None:
         """A step that adds what could not be unpacked to the job's error table."""

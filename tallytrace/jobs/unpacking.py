@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.names import base_name
-from tallytrace.jobs.runs import Run
+from tallytrace.jobs.runs import resumable
 from tallytrace.operators.relational import union_all
 from tallytrace.plans.acquisition import wanted_archives
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import any_file, is_kind, unpack_files, unpack_members
+from tallytrace.sources.archives import any_file, is_kind, spread, unpack_files, unpack_logs, unpack_members
 from tallytrace.sources.log_text import split_fields, split_lines
-from tallytrace.storage import measured
+from tallytrace.storage import clearing_scratch, measured
 from tallytrace.vocabulary import MEMBER_SUFFIXES
 
 _MEMBER_COLUMNS = (
@@ -30,8 +30,8 @@ def archived_lines(
 
     Unpacking, splitting and filtering are one stage, so the full text of the logs is never stored.
     """
-    files = unpack_files(unpack_members(archives, MEMBER_SUFFIXES["logs"]), wanted, seven_zip)
-    return split_fields(split_lines(files)).where(~is_kind("piece") | only).drop("line", "field_count", "sha256")
+    lines = split_fields(split_lines(unpack_logs(archives, wanted, seven_zip)))
+    return lines.where(~is_kind("piece") | only).drop("line", "field_count", "sha256", "log_level", "codigo_verificacao")
 
 
 def member_store(spark: SparkSession, output_dir: str, job: str) -> VersionedTable:
@@ -39,6 +39,7 @@ def member_store(spark: SparkSession, output_dir: str, job: str) -> VersionedTab
     return VersionedTable(spark, f"{output_dir}/{job}", _MEMBER_COLUMNS)
 
 
+@clearing_scratch()
 def take_in(requests: DataFrame, archives: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """Store the members of the wanted deliveries not opened before, and say how each wanted name stands.
 
@@ -78,11 +79,11 @@ def store_nested_files(archives: DataFrame, output_dir: str, run_id: int = 0) ->
     """
     spark = archives.sparkSession
     store = file_store(spark, output_dir)
-    with Run(spark, output_dir, run_id) as run:
+    with resumable(spark, output_dir, run_id) as run:
         members = run.stage("unpack", lambda: unpack_members(archives, MEMBER_SUFFIXES["logs"]))
 
         def store_files() -> None:
-            store.publish(unpack_files(members(), any_file).withColumn("folder", base_name("member")), run_id)
+            store.publish(unpack_files(spread(members()), any_file).withColumn("folder", base_name("member")), run_id)
 
         run.step("files", store_files)
         run.record_failures(lambda: store.rows_of(run_id))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_vote, shapes_a_vote
 from tallytrace.functions.names import folder_of
-from tallytrace.jobs.runs import Run
+from tallytrace.jobs.runs import resumable
 from tallytrace.jobs.unpacking import archived_lines
 from tallytrace.plans.votes import vote_rows
 from tallytrace.sinks.packages import LOGS_PER_PACKAGE, PackageExport
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import is_kind, main_log
+from tallytrace.sources.archives import main_log
 from tallytrace.sources.tables import text_columns
 from tallytrace.vocabulary import HEADERS
 
@@ -35,8 +35,9 @@ def export_loaded_logs(
     Logs without a vote, and those whose archive names no year, turn and state, are not exported.
     """
     export = PackageExport(lines.sparkSession, path, "file_id bigint", _VOTE_COLUMNS, logs_per_package)
+    with_votes = lines.where(is_vote()).select("file_id").distinct()
     logs = files.select("file_id", folder_of("archive_name").alias("folder")).dropna()
-    _add_votes(export, lines, logs, max_packages)
+    _add_votes(export, lines, logs.join(with_votes, "file_id", "left_semi"), max_packages)
     return export
 
 
@@ -53,20 +54,12 @@ def export_archives(
     export = PackageExport(spark, f"{output_dir}/packages", _MEMBER_COLUMNS, _VOTE_COLUMNS, logs_per_package)
     named = archives.where(folder_of("file_name").isNotNull())
 
-    with Run(spark, output_dir, run_id) as run:
+    with resumable(spark, output_dir, run_id) as run:
         lines = run.stage("unpack", lambda: archived_lines(named, main_log, shapes_a_vote(), seven_zip=True))
-
-        def logs() -> DataFrame:
-            intact = lines().where(is_kind("member") & F.col("problem").isNull())
-            return intact.select(*export.log_keys, folder_of("file_name").alias("folder"))
-
-        def list_discarded() -> None:
-            without_votes = logs().join(_with_votes(export, lines()), export.log_keys, "left_anti")
-            discarded_table(spark, output_dir).publish(without_votes, run_id)
-
+        logs = run.stage("count", lambda: _votes_per_member(lines()))
         run.record_failures(lines)
-        run.step("discarded", list_discarded)
-        run.step("packages", lambda: _add_votes(export, lines(), logs()))
+        run.step("discarded", lambda: discarded_table(spark, output_dir).publish(logs().where("votes = 0"), run_id))
+        run.step("packages", lambda: _add_votes(export, lines(), logs().where("votes > 0")))
     return export
 
 
@@ -79,14 +72,18 @@ def package_sizes(export: PackageExport) -> DataFrame:
     )
 
 
-def _with_votes(export: PackageExport, lines: DataFrame) -> DataFrame:
-    return lines.where(is_vote()).select(*export.log_keys).distinct()
+def _votes_per_member(lines: DataFrame) -> DataFrame:
+    return (
+        lines.where(F.col("member").isNotNull() & F.col("problem").isNull())
+        .groupBy("archive_id", "member", "file_name")
+        .agg(F.count_if(is_vote()).alias("votes"))
+        .select("archive_id", "member", folder_of("file_name").alias("folder"), "votes")
+    )
 
 
 def _add_votes(export: PackageExport, lines: DataFrame, logs: DataFrame, max_packages: int | None = None) -> None:
-    keys = export.log_keys
-    export.add(
-        logs.join(_with_votes(export, lines), keys, "left_semi"),
-        lambda chosen: vote_rows(lines.join(chosen, keys, "left_semi"), file_keys=keys),
-        max_packages,
-    )
+    def votes_of(chosen: DataFrame) -> DataFrame:
+        placed = lines.join(chosen, export.log_keys)
+        return vote_rows(placed, keep=["folder", "package_no"], file_keys=export.log_keys)
+
+    export.add(logs, votes_of, max_packages)

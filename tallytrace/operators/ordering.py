@@ -66,6 +66,14 @@ def position() -> Scan:
     return running(F.sum, F.lit(1))
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """The ascending ``places`` of those ``rows`` that begin a new block."""
+
+    rows: DataFrame
+    places: Column
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Groups by ``keys``, each ascending by ``order``, and the way their large groups are cut.
@@ -79,28 +87,36 @@ class Ordering:
     order: Sequence[str]
     block: Column | None = None
     may_be_cut: Column | None = None
+    cuts: _Cuts | None = None
 
     @classmethod
     def numbered(cls, rows: DataFrame, keys: Sequence[str], number: str) -> Ordering:
         """Order by a counter, such as a line number; a block is a fixed range of it.
 
-        Parquet answers from its footers whether any counter passes the first block.
+        Looking for the long groups reads little, as Parquet's footers rule out most of a table.
+        If there are too many to list, all groups are cut.
         """
         size = _block_rows(rows)
-        if rows.where(F.col(number) >= size).isEmpty():
+        found = rows.where(F.col(number) >= size).selectExpr(_group_hash(keys)).distinct().limit(MAX_CUTS).collect()
+        if not found:
             return cls(keys, [number])
-        return cls(keys, [number], F.floor(F.col(number) / size), F.lit(True))
+        may_be_cut = _in_groups(keys, [group for (group,) in found]) if len(found) < MAX_CUTS else F.lit(True)
+        return cls(keys, [number], F.when(may_be_cut, F.floor(F.col(number) / size)).otherwise(0), may_be_cut)
 
     @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+    def sampled(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str] = ()
+    ) -> Ordering:
         """Order by any columns; one pass over a thin sample finds evenly spaced rows to cut at.
 
-        Cuts compare on all of ``order``, so even a group whose clock stands still is split.
+        Cuts compare on all of ``order``, so even a group whose clock stands still is split. If a few
+        stored columns identify a row, name them as ``identity``: Spark then computes the others for
+        the sample alone.
         """
-        group = F.xxhash64(F.lit(0), *keys)
+        group = F.expr(_group_hash(keys))
         place = F.struct(*keys, *order)
         cuts = (
-            rows.select(*keys, *order, F.xxhash64(*keys, *order).alias("_draw"))
+            rows.select(*keys, *order, F.xxhash64(*(identity or [*keys, *order])).alias("_draw"))
             .where(F.pmod("_draw", max(_block_rows(rows) // _SAMPLES_PER_CUT, 1)) == 0)
             .repartition("_draw")
             .orderBy("_draw")
@@ -117,17 +133,19 @@ class Ordering:
         if not cuts.size:
             return cls(keys, order)
         places = F.from_json(F.lit(cuts.places), rows.select(F.array(place)).schema[0].dataType)
-        may_be_cut = group.isin(cuts.groups)
+        may_be_cut = _in_groups(keys, cuts.groups)
         block = F.when(may_be_cut, _count_at_most(places, cuts.size, place)).otherwise(0)
-        return cls(keys, order, block, may_be_cut)
+        return cls(keys, order, block, may_be_cut, _Cuts(rows, places))
 
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> Ordering:
         """The same groups in another order. Groups already known to be small are not sampled again."""
-        return Ordering(self.keys, order) if self.block is None else Ordering.sampled(rows, self.keys, order)
+        if self.block is None:
+            return Ordering(self.keys, order)
+        return Ordering.sampled(rows, self.keys, order, identity=[*self.keys, *self.order])
 
     def within(self, *keys: str) -> Ordering:
         """The same order with each group divided further by ``keys``."""
-        return replace(self, keys=[*keys, *self.keys])
+        return replace(self, keys=[*keys, *self.keys], cuts=None)
 
     def with_columns(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add or replace one column per scan. All of them share one shuffle and one sort."""
@@ -137,11 +155,31 @@ class Ordering:
             return rows.withColumns({name: scan.at_row(F.col(name), window) for name, scan in scans.items()})
 
         rows = rows.withColumn(_BLOCK, self.block)
+        edges = self._edge_rows(rows, scans)
+        return self._per_block(rows.withColumn(_SIDE, F.lit(0)).unionByName(edges, allowMissingColumns=True), scans)
+
+    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add a column with the ``following`` value.
+
+        On the very rows that were sampled this needs no summaries, and so one pass less: each cut is
+        one of those rows, and a copy of it closes the block before.
+        """
+        scans = {name: following(value)}
+        if self.cuts is None or self.cuts.rows is not rows:
+            return self.with_columns(rows, **scans)
+        is_cut = F.get(self.cuts.places, F.col(_BLOCK) - 1) == F.struct(*self.keys, *self.order)
+        overlapping = (
+            rows.withColumns({name: value, _BLOCK: self.block})
+            .withColumn(_SIDE, F.explode(F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+            .withColumn(_BLOCK, F.col(_BLOCK) - F.col(_SIDE))
+        )
+        return self._per_block(overlapping, scans)
+
+    def _per_block(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """Scan each block with the rows on its two sides, and then drop those."""
         window = Window.partitionBy(*self.keys, _BLOCK).orderBy(_SIDE, *self.order)
         return (
-            rows.withColumn(_SIDE, F.lit(0))
-            .unionByName(self._edge_rows(rows, scans), allowMissingColumns=True)
-            .repartition(*self.keys, _BLOCK)
+            rows.repartition(*self.keys, _BLOCK)
             .withColumns({name: scan.at_row(F.col(name), window) for name, scan in scans.items()})
             .where(F.col(_SIDE) == 0)
             .drop(_BLOCK, _SIDE)
@@ -164,6 +202,16 @@ def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def _group_hash(keys: Sequence[str]) -> str:
+    """One number for a group's keys, in SQL. Groups that share it by chance are merely cut without need."""
+    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+
+
+def _in_groups(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """As SQL text, thousands of numbers reach the JVM in one call instead of one call each."""
+    return F.expr(f"{_group_hash(keys)} IN ({', '.join(map(str, hashes))})")
+
+
 def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])

@@ -19,7 +19,7 @@ def pair_adjacent(events: DataFrame, ordering: Ordering, time: str, end_time: st
     Start, start, end, end gives one pair, of the middle two. ``time`` must not be null.
     """
     return (
-        ordering.with_columns(events, **{end_time: following(F.when(F.col("is_end"), F.col(time)))})
+        ordering.with_next(events, end_time, F.when(F.col("is_end"), F.col(time)))
         .where(F.col("is_start") & F.col(end_time).isNotNull())
         .withColumn(gap, seconds_between(time, end_time))
         .drop("is_start", "is_end")

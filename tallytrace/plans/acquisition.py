@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.names import fill_template, linked_file_name
 from tallytrace.operators.relational import presence, union_all
-from tallytrace.sources.archives import container_format, failures, is_kind, no_file, unpack_files, unpack_members
+from tallytrace.sources.archives import container_format, failures, is_kind, no_file, unpack_logs, unpack_members
 from tallytrace.sources.portal import list_items
+from tallytrace.sources.registry_csv import unpack_extracts
 from tallytrace.vocabulary import ARCHIVE_NAMES, JOBS, MEMBER_SUFFIXES, TURN_DATE_PATTERN
 
 BASE_URL = "https://files.example.org/"
@@ -128,7 +129,9 @@ def member_listing(archives: Mapping[str, DataFrame]) -> DataFrame:
 
 def unreadable(archives: Mapping[str, DataFrame]) -> DataFrame:
     """The downloads, and the machine archives inside log downloads, that are no intact zip."""
-    unpacked = {job: unpack_members(rows, MEMBER_SUFFIXES[job]) for job, rows in archives.items()}
-    if "logs" in unpacked:
-        unpacked["logs"] = unpack_files(unpacked["logs"], no_file)
-    return union_all(failures(rows).select(F.lit(job).alias("job"), "*") for job, rows in unpacked.items())
+    return union_all(
+        failures(unpack_logs(rows, no_file) if job == "logs" else unpack_extracts(rows)).select(
+            F.lit(job).alias("job"), "*"
+        )
+        for job, rows in archives.items()
+    )

@@ -20,9 +20,9 @@ from tallytrace.plans import (
     turnout,
     votes,
 )
-from tallytrace.sources import archives, portal, registry_csv
+from tallytrace.sources import portal, registry_csv
 from tallytrace.sources.tables import REGISTRY_FIELDS, read_archive_tables, read_table
-from tallytrace.vocabulary import HEADERS, MEMBER_SUFFIXES
+from tallytrace.vocabulary import HEADERS
 
 logger = logging.getLogger(__name__)
 
@@ -305,4 +305,4 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.unpack_members(read_table(spark, data_dir, "registry_archives"), MEMBER_SUFFIXES["registry"])
+    return registry_csv.unpack_extracts(read_table(spark, data_dir, "registry_archives"))

@@ -34,7 +34,8 @@ def gap_counts(pairs: DataFrame, keys: Sequence[str], rule: FastVoteRule = SECON
 
 
 def most_frequent_first(report: DataFrame) -> DataFrame:
-    return report.orderBy(F.desc("ocorrencias"), "codigo_urna", "tempo_sec")
+    """A sort computes its input twice, first to find its ranges. Shuffling the small report keeps that cheap."""
+    return report.hint("rebalance").orderBy(F.desc("ocorrencias"), "codigo_urna", "tempo_sec")
 
 
 def fast_vote_counts(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_ballot_event, mentions
-from tallytrace.functions.parsing import integer, log_time
+from tallytrace.functions.parsing import integer, log_time, once
 from tallytrace.operators.ordering import Ordering
 from tallytrace.operators.pairing import pair_adjacent, unpaired
 from tallytrace.plans.votes import FILE_KEYS, line_order
@@ -39,7 +39,7 @@ def event_columns() -> list[Column]:
     """What pairing needs to know of a line: its machine, its time, and whether it starts or ends a pair."""
     return [
         integer("codigo_urna").alias("codigo_urna"),
-        log_time("data_hora").alias("data_hora"),
+        once(log_time("data_hora")).alias("data_hora"),
         mentions(ENABLED).alias("is_start"),
         mentions(COUNTED).alias("is_end"),
     ]
@@ -53,9 +53,13 @@ def ballot_events(
     return events.where(rule.covers(F.col("data_hora")))
 
 
-def machine_order(events: DataFrame, file_keys: Sequence[str] = FILE_KEYS) -> Ordering:
-    """Each machine code's events by time, across logs. Unreadable codes count as one machine."""
-    return Ordering.sampled(events, ["codigo_urna"], ["data_hora", *file_keys, "line_no"])
+def machine_order(events: DataFrame, file_keys: Sequence[str] = FILE_KEYS, within: Sequence[str] = ()) -> Ordering:
+    """Each machine code's events by time, across logs. Unreadable codes count as one machine.
+
+    Events that differ in a column of ``within`` are ordered apart.
+    """
+    line = [*file_keys, "line_no"]
+    return Ordering.sampled(events, [*within, "codigo_urna"], ["data_hora", *line], identity=line)
 
 
 def clock_order(by_line: Ordering, events: DataFrame) -> Ordering:

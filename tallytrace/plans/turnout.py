@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_vote
-from tallytrace.functions.parsing import hour_start, log_time, second_of_day, seconds_between
+from tallytrace.functions.parsing import hour_start, log_time, once, second_of_day, seconds_between
 from tallytrace.operators.intervals import peak_concurrency
 from tallytrace.operators.ordering import preceding
 from tallytrace.operators.quantiles import cumulative_histogram
@@ -23,7 +23,8 @@ POLLS_CLOSE = timedelta(hours=17)
 
 def vote_times(lines: DataFrame) -> DataFrame:
     """The counted votes that have a valid time. Also works on a stream."""
-    return lines.where(is_vote()).select("file_id", "line_no", log_time("data_hora").alias("data_hora")).dropna()
+    votes = lines.where(is_vote()).select("file_id", "line_no", once(log_time("data_hora")).alias("data_hora"))
+    return votes.where(F.col("data_hora").isNotNull())
 
 
 def turn_comparison(lines: DataFrame) -> DataFrame:

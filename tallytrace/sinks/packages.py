@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallytrace.functions.names import package_name
 from tallytrace.operators.ordering import Ordering, position
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.storage import checkpointed, measured
+from tallytrace.storage import checkpointed, clearing_scratch, measured
 
 LOGS_PER_PACKAGE = 101
 
@@ -44,17 +44,18 @@ class PackageExport:
     def finished_logs(self) -> DataFrame:
         return self._table.ledger(self._ledger_columns)
 
+    @clearing_scratch()
     def add(self, logs: DataFrame, rows_of: Callable[[DataFrame], DataFrame], max_packages: int | None = None) -> None:
         """Export, in one pass, those of the ``logs`` (keys and ``folder``) that are not finished yet.
 
-        ``rows_of`` gets the logs of this pass and returns their rows. ``max_packages`` ends the pass
-        after so many packages per folder, to bound the work that a stop can lose.
+        ``rows_of`` gets the logs of this pass with their ``folder`` and ``package_no``, and returns their
+        rows with these two. ``max_packages`` ends the pass after so many packages per folder, to bound
+        the work that a stop can lose.
         """
         packages = measured(self._next_packages(logs, max_packages))
-        if packages.isEmpty():
-            return
-        rows = rows_of(packages.select(*self.log_keys)).join(packages, self.log_keys)
-        self._table.publish(rows.withColumn("package", package_name("folder", "package_no")), inputs=packages)
+        if not packages.isEmpty():
+            rows = rows_of(packages).withColumn("package", package_name("folder", "package_no"))
+            self._table.publish(rows, inputs=packages)
 
     def _next_packages(self, logs: DataFrame, max_packages: int | None) -> DataFrame:
         """Fill packages with the leftover logs; each folder's numbers go on from its last package."""

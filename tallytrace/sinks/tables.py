@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallytrace.storage import batched_listing
+
 # UTF-8 CSV with a header and doubled quotes. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
     "header": "true",
@@ -71,4 +73,5 @@ def read_written(spark: SparkSession, path: str, schema: StructType, file_format
     if file_format == "csv":
         # With a null marker that never occurs, only unquoted empty fields read as null.
         reader.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
-    return reader.load(path).select(*schema.names)
+    with batched_listing(spark):
+        return reader.load(path).select(*schema.names)

@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.names import last_segment
 from tallytrace.operators.relational import union_all
-from tallytrace.sources.containers import BLOCK_BYTES, DAMAGE, SEVEN_ZIP_MAGIC, diagnose, verified_files, zip_entries
+from tallytrace.sources.containers import (
+    BLOCK_BYTES,
+    DAMAGE,
+    SEVEN_ZIP_MAGIC,
+    Cutter,
+    diagnose,
+    member_rows,
+    uncut,
+    verified_files,
+    zip_entries,
+)
 from tallytrace.sources.expansion import expand_rows
 from tallytrace.storage import checkpointed
 
@@ -37,9 +47,13 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_members_by_path(archives: DataFrame, suffix: str, span_bytes: int = SPAN_BYTES) -> DataFrame:
+def unpack_members_by_path(
+    archives: DataFrame, suffix: str, cut: Cutter = uncut, span_bytes: int = SPAN_BYTES
+) -> DataFrame:
     """``unpack_members`` for listed archives: check all spans in parallel, then read those of intact archives."""
-    tasks = archives.sparkSession.sparkContext.defaultParallelism
+    # A span is a tiny row that stands for much work, so Spark cannot tell how many tasks it takes.
+    total_bytes = archives.select(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, total_bytes // SPAN_BYTES)
     origin = ["archive_id", "file_name", "size_bytes", "path"]
     span = ["path", "first", "last"]
     spans = expand_rows(
@@ -53,10 +67,10 @@ def unpack_members_by_path(archives: DataFrame, suffix: str, span_bytes: int = S
         intact.repartition(tasks, *span),
         ["archive_id", "file_name"],
         span,
-        partial(_extract, suffix),
-        "member string, size_bytes bigint, content binary",
+        partial(_extract, suffix, cut),
+        "kind string, member string, size_bytes bigint, content binary",
     )
-    return union_all([members.withColumn("kind", F.lit("member")), verdicts.withColumn("kind", F.lit("archive"))])
+    return union_all([members, verdicts.withColumn("kind", F.lit("archive"))])
 
 
 class StorageFailure(Exception):
@@ -130,11 +144,10 @@ def _check(path: str, first: int | None, last: int | None, problem: str | None)
     yield {"problem": problem}
 
 
-def _extract(suffix: str, path: str, first: int, last: int) -> Iterator[dict]:
+def _extract(suffix: str, cut: Cutter, path: str, first: int, last: int) -> Iterator[dict]:
     with _open(path) as source:
         entries = zip_entries(source)
         last_of_name = {entry.name: entry for entry in entries}
         for entry in entries[first:last]:
             if entry.name.endswith(suffix) and last_of_name[entry.name] is entry:
-                content = b"".join(entry.blocks())
-                yield {"member": entry.name, "size_bytes": len(content), "content": content}
+                yield from member_rows(entry.name, entry.blocks(), cut)

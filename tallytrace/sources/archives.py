@@ -20,13 +20,16 @@ from tallytrace.sources.containers import (
     DAMAGE,
     SEVEN_ZIP_MAGIC,
     ZIP_MAGIC,
+    Cutter,
     diagnose,
+    member_rows,
+    uncut,
     verified_files,
     zip_entries,
 )
 from tallytrace.sources.expansion import expand_rows
 from tallytrace.sources.seven_zip import seven_zip_entries
-from tallytrace.vocabulary import LOG_SUFFIX, MAIN_LOG
+from tallytrace.vocabulary import LOG_SUFFIX, MAIN_LOG, MEMBER_SUFFIXES
 
 _MEMBER_COLUMNS = "kind string, member string, problem string, size_bytes bigint, content binary"
 _FILE_COLUMNS = (
@@ -35,15 +38,27 @@ _FILE_COLUMNS = (
 )
 
 
-def unpack_members(archives: DataFrame, suffix: str) -> DataFrame:
+def unpack_members(archives: DataFrame, suffix: str, cut: Cutter = uncut) -> DataFrame:
     """A row of kind ``archive`` per archive and, if it is an intact zip, a ``member`` per name with the suffix.
 
     Archives have ``archive_id``, ``file_name`` and either their bytes in ``content`` or, as
-    ``list_archives`` gives them, their ``path``.
+    ``list_archives`` gives them, their ``path``. With ``cut``, a large member goes on in ``piece`` rows.
     """
     if "content" not in archives.columns:
-        return unpack_members_by_path(archives, suffix)
-    return expand_rows(archives, ["archive_id", "file_name"], ["content"], partial(_members, suffix), _MEMBER_COLUMNS)
+        return unpack_members_by_path(archives, suffix, cut)
+    members = partial(_members, suffix, cut)
+    return expand_rows(archives, ["archive_id", "file_name"], ["content"], members, _MEMBER_COLUMNS)
+
+
+def spread(members: DataFrame) -> DataFrame:
+    """Deal members and pieces out over the cluster before opening them, as one state may outweigh all others."""
+    return members.repartition("archive_id", "member", F.crc32("content"))
+
+
+def unpack_logs(archives: DataFrame, wanted: Callable[[str], bool], seven_zip: bool = False) -> DataFrame:
+    """``unpack_files`` from the state archives on. Listed ones need no shuffle, as they are read in even spans."""
+    members = unpack_members(archives, MEMBER_SUFFIXES["logs"])
+    return unpack_files(spread(members) if "content" in archives.columns else members, wanted, seven_zip)
 
 
 def unpack_files(members: DataFrame, wanted: Callable[[str], bool], seven_zip: bool = False) -> DataFrame:
@@ -51,11 +66,11 @@ def unpack_files(members: DataFrame, wanted: Callable[[str], bool], seven_zip: b
 
     The ``archive`` and ``member`` rows stay, without content. Each wanted file of an intact member
     adds a ``file`` row with its size and digest, and its bytes as ``piece`` rows of a megabyte or two
-    that end at line ends. Members are spread over the cluster first, as one state may outweigh all others.
+    that end at line ends.
     """
     inputs = ["kind", "problem", "size_bytes", "content"]
-    spread = members.repartition("archive_id", "member")
-    return expand_rows(spread, members.drop(*inputs).columns, inputs, partial(_files, wanted, seven_zip), _FILE_COLUMNS)
+    origin = [name for name in members.columns if name not in inputs]
+    return expand_rows(members, origin, inputs, partial(_files, wanted, seven_zip), _FILE_COLUMNS)
 
 
 def is_kind(kind: str) -> Column:
@@ -95,12 +110,11 @@ def main_log(name: str) -> bool:
     return name == MAIN_LOG
 
 
-def _members(suffix: str, content: bytes) -> Iterator[dict]:
+def _members(suffix: str, cut: Cutter, content: bytes) -> Iterator[dict]:
     files, problem = _open(content, lambda name: name.endswith(suffix), seven_zip=False)
     yield {"kind": "archive", "problem": problem, "size_bytes": len(content)}
     for name, blocks in files.items():
-        member = b"".join(blocks)
-        yield {"kind": "member", "member": name, "size_bytes": len(member), "content": member}
+        yield from member_rows(name, blocks, cut)
 
 
 def _files(

@@ -41,6 +41,20 @@ class Entry(NamedTuple):
     blocks: Callable[[], Iterator[bytes]]
 
 
+# Turns the blocks of a member into pieces that can each be read on their own.
+Cutter = Callable[[Iterable[bytes]], Iterator[bytes]]
+
+
+def uncut(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    yield b"".join(blocks)
+
+
+def member_rows(name: str, blocks: Iterable[bytes], cut: Cutter) -> Iterator[dict]:
+    """A ``member`` row with the first piece, and a ``piece`` row for each further one."""
+    for number, piece in enumerate(cut(blocks)):
+        yield {"kind": "piece" if number else "member", "member": name, "size_bytes": len(piece), "content": piece}
+
+
 def zip_entries(source: BinaryIO) -> list[Entry]:
     archive = zipfile.ZipFile(source)
     # A directory is searched for from the end. In a download that was cut short, the one found

@@ -5,14 +5,13 @@ As everywhere in Spark, files and folders whose names start with ``.`` or ``_``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallytrace.functions.parsing import has_text
-from tallytrace.operators.ordering import Ordering, position, running
+from tallytrace.functions.parsing import has_text, once
 from tallytrace.sources.log_text import split_fields, split_lines, typed_fields
-from tallytrace.storage import absolute_path
+from tallytrace.storage import absolute_path, batched_listing, measured
 from tallytrace.vocabulary import ENCODING, LOG_SUFFIX
 
 WHOLE_FILE_BYTES = 16 << 20
@@ -26,13 +25,14 @@ def read_log_lines(
     """Every non-empty ``line`` with its ``line_no`` and its file's ``path`` relative to the folder.
 
     ``depth`` keeps only the files that lie exactly so many folders down. Files of ordinary size are
-    read whole, which numbers their lines without a shuffle. Larger ones are read in splits.
+    read whole, which numbers their lines in a single pass. Larger ones are read in splits.
     """
     path = _relative_path(spark, folder)
     is_wanted = F.lit(True) if depth is None else F.size(F.split(path, "/")) == depth + 1
     is_large = F.col("_metadata.file_size") > whole_file_bytes
 
-    files = spark.read.format("binaryFile").options(**_LOG_FILES).load(folder).where(is_wanted)
+    with batched_listing(spark):
+        files = spark.read.format("binaryFile").options(**_LOG_FILES).load(folder).where(is_wanted)
     lines = split_lines(files.where(~is_large).select(path.alias("path"), "content"))
     if files.where(is_large).select("length").isEmpty():
         return lines
@@ -54,33 +54,43 @@ def text_splits(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, only: Column | None = None
 ) -> DataFrame:
     """The undecoded lines of the log files, each with the split of its file that it was read from."""
-    text = reader.format("text").schema("value string").options(**_LOG_FILES, lineSep="\n").load(folder)
+    with batched_listing(spark):
+        text = reader.format("text").schema("value string").options(**_LOG_FILES, lineSep="\n").load(folder)
     return (text if only is None else text.where(only)).select(
         _relative_path(spark, folder).alias("path"),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_bytes"),
         F.col("value").cast("binary").alias("raw"),
     )
 
 
 def number_split_lines(splits: DataFrame) -> DataFrame:
-    """Number and decode the rows of ``text_splits``, which must not have been shuffled since they were read."""
-    file_order = Ordering(
-        ["path"],
-        ["split_start", "read_order"],
-        block=F.col("split_start"),
-        may_be_cut=F.col("split_bytes") < F.col("file_bytes"),
-    )
-    numbered = file_order.with_columns(
-        splits.withColumn("read_order", F.monotonically_increasing_id()),
-        line_no=position(),
-        end_offset=running(F.sum, F.length("raw") + 1),
+    """Number and decode the rows of ``text_splits``, which must not have been shuffled since they were read.
+
+    A first pass finds where in its file each split begins, so that the lines themselves need no shuffle.
+    """
+    rows = splits.withColumn("read_order", F.monotonically_increasing_id())
+    so_far = Window.partitionBy("path").orderBy("split_start")
+    # Every line is counted with a line end, so only a file's last split can overshoot the file's size.
+    lacks_line_end = F.sum("bytes").over(so_far) > F.col("file_bytes")
+    extents = (
+        rows.groupBy("path", "split_start", "file_bytes")
+        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last"), F.sum(F.length("raw") + 1).alias("bytes"))
+        .select(
+            "path",
+            "split_start",
+            (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
+            F.when(lacks_line_end, F.col("last")).alias("unended"),
+        )
     )
     text = F.decode("raw", ENCODING)
-    ends_in_crlf = text.endswith("\r") & (F.col("end_offset") <= F.col("file_bytes"))
+    ends_in_crlf = text.endswith("\r") & ~F.col("read_order").eqNullSafe(F.col("unended"))
     line = F.when(ends_in_crlf, F.left(text, F.length("raw") - 1)).otherwise(text)
-    return numbered.select("path", F.col("line_no").cast("int"), line.alias("line")).where(F.col("line") != "")
+    return (
+        rows.join(measured(extents), ["path", "split_start"])
+        .select("path", (F.col("read_order") + F.col("shift")).cast("int").alias("line_no"), once(line).alias("line"))
+        .where(F.col("line") != "")
+    )
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.functions.parsing import integer, log_time, null_if_empty
+from tallytrace.functions.parsing import integer, log_time, null_if_empty, once
 from tallytrace.sources.tables import LOG_SCHEMA
 from tallytrace.vocabulary import ENCODING
 
@@ -30,14 +30,10 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add the text fields of ``LOG_SCHEMA``, null if empty or missing, and the line's ``field_count``.
-
-    The one-element explode keeps later filters from being pushed into the split, which they would
-    otherwise repeat for every field that they test.
-    """
+    """Add the text fields of ``LOG_SCHEMA``, null if empty or missing, and the line's ``field_count``."""
     fields = {name: null_if_empty(F.get("_fields", index)) for index, name in enumerate(LOG_SCHEMA.names)}
     return (
-        lines.withColumn("_fields", F.explode(F.array(F.split("line", "\t"))))
+        lines.withColumn("_fields", once(F.split("line", "\t")))
         .withColumns({**fields, "field_count": F.size("_fields")})
         .drop("_fields")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from html.parser import HTMLParser
 
@@ -31,12 +32,17 @@ def list_items(pages: DataFrame, keep: Sequence[str] = ("page_id",), list_class:
 
 def _items(list_class: str | None, html: str) -> Iterator[dict]:
     collector = _ItemCollector(list_class)
-    collector.feed(html)
-    collector.close()
+    with suppress(_EndOfList):
+        collector.feed(html)
+        collector.close()
     for position, item in enumerate(collector.items, start=1):
         yield {"position": position, "item_text": " ".join("".join(item["texts"]).split()), "href": item.get("href")}
 
 
+class _EndOfList(Exception):
+    """The rest of the page need not be read."""
+
+
 class _ItemCollector(HTMLParser):
     """An end tag closes everything opened since its start tag; one that matches nothing is ignored."""
 
@@ -44,7 +50,6 @@ class _ItemCollector(HTMLParser):
         super().__init__()
         self.items: list[dict] = []
         self._list_class = list_class
-        self._list_found = False
         self._list_depth: int | None = None
         self._open_tags: list[str] = []
         self._open_items: dict[int, dict] = {}
@@ -55,9 +60,10 @@ class _ItemCollector(HTMLParser):
         depth = len(self._open_tags)
         self._open_tags.append(tag)
         values = {name: value or "" for name, value in attrs}
-        if tag == "ul" and not self._list_found and self._list_class in (None, *values.get("class", "").split()):
-            self._list_found, self._list_depth = True, depth
-        elif tag == "li" and self._list_depth is not None:
+        if self._list_depth is None:
+            if tag == "ul" and self._list_class in (None, *values.get("class", "").split()):
+                self._list_depth = depth
+        elif tag == "li":
             self._open_items[depth] = {"texts": []}
             self.items.append(self._open_items[depth])
         elif tag == "a" and "href" in values:
@@ -70,7 +76,7 @@ class _ItemCollector(HTMLParser):
             closed = self._open_tags.pop()
             self._open_items.pop(len(self._open_tags), None)
             if len(self._open_tags) == self._list_depth:
-                self._list_depth = None
+                raise _EndOfList
 
     def handle_data(self, data: str) -> None:
         if self._open_items and self._open_tags[-1] not in _CODE:

@@ -4,24 +4,38 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import null_if_empty
-from tallytrace.sources.archives import is_kind
+from tallytrace.sources.archives import is_kind, spread, unpack_members
 from tallytrace.sources.expansion import expand_rows
-from tallytrace.vocabulary import ENCODING
+from tallytrace.vocabulary import ENCODING, MEMBER_SUFFIXES
 
 SEPARATOR = ";"
 
 # Inferred types, each able to hold the values of those before it.
 TYPES = ("int", "bigint", "double", "string")
 
+PIECE_BYTES = 4 << 20
 _CHUNK_RECORDS = 256
 
+# A quote is special only at the start of a field. From there to its partner, line ends are plain text.
+_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^;\r\n]*+'
+_RECORD = rb"%s(?:;%s)*+[\r\n]" % (_FIELD, _FIELD)
+_HEADER = re.compile(rb"[\r\n]*+%s" % _RECORD)
+_WHOLE_RECORDS = re.compile(rb"(?:%s)*+" % _RECORD)
+
+
+def unpack_extracts(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``unpack_members`` for registry archives. A large extract comes in pieces that each repeat its header."""
+    return unpack_members(archives, MEMBER_SUFFIXES["registry"], partial(_cut_at_record_ends, piece_bytes))
+
 
 def read_extract_folder(spark: SparkSession, folder: str, infer_types: bool = False) -> DataFrame:
     """The unpacked extracts directly in a folder, with lower-case column names.
@@ -36,7 +50,7 @@ def read_extract_folder(spark: SparkSession, folder: str, infer_types: bool = Fa
 
 
 def extract_rows(members: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per data line of the unpacked members, taking each column from the field with that header.
+    """One row per data line of the unpacked extracts, taking each column from the field with that header.
 
     Values stay text as written. A field that is empty, or that the file lacks, is null.
     """
@@ -87,20 +101,34 @@ def _type_index(value: Column) -> Column:
 def _chunks(members: DataFrame) -> DataFrame:
     """The records of each member in small chunks, each with the member's header; at least one per member."""
     return expand_rows(
-        members.where(is_kind("member")).repartition("archive_id", "member"),
+        spread(members.where(~is_kind("archive"))),
         ["archive_id", "member"],
-        ["content"],
+        ["kind", "content"],
         _read_chunks,
         "header array<string>, is_first boolean, records array<array<string>>",
     )
 
 
-def _read_chunks(content: bytes) -> Iterator[dict]:
+def _cut_at_record_ends(piece_bytes: int, blocks: Iterable[bytes]) -> Iterator[bytes]:
+    pending, limit = b"", piece_bytes
+    for block in blocks:
+        if len(pending) >= limit and (header := _HEADER.match(pending)):
+            cut = _WHOLE_RECORDS.match(pending, header.end()).end()
+            if cut > header.end():
+                yield pending[:cut]
+                pending = header[0] + pending[cut:]
+            # A record that is still open is not searched again until it has doubled.
+            limit = max(piece_bytes, 2 * len(pending))
+        pending += block
+    yield pending
+
+
+def _read_chunks(kind: str, content: bytes) -> Iterator[dict]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     text = io.TextIOWrapper(io.BytesIO(content), encoding=ENCODING, newline="")
     records = filter(None, csv.reader(text, delimiter=SEPARATOR))
     names = next(records, [])
     header = [name if names.index(name) == at else None for at, name in enumerate(names)]
-    yield {"header": header, "is_first": True, "records": list(islice(records, _CHUNK_RECORDS))}
+    yield {"header": header, "is_first": kind == "member", "records": list(islice(records, _CHUNK_RECORDS))}
     while chunk := list(islice(records, _CHUNK_RECORDS)):
         yield {"header": header, "is_first": False, "records": chunk}

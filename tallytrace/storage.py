@@ -9,11 +9,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_to_clear: ContextVar[list[Scratch] | None] = ContextVar("scratch folders to clear", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -41,19 +46,24 @@ def measured(rows: DataFrame) -> DataFrame:
 
     Spark then broadcasts it if it is under the broadcast threshold, and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    path = f"{Scratch(spark, 'table').path}/rows"
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, "table"))
+
+
+def write_scratch(rows: DataFrame, label: str) -> str:
+    """Write the rows as Parquet to a new scratch folder, and return where they are."""
+    path = Scratch(rows.sparkSession, label).path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 class Scratch:
-    """A new, uniquely named folder within the shared folder. It is the only thing this library deletes."""
+    """A new, uniquely named path within the shared folder. It is the only thing this library deletes."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-        make_folder(spark, self._path)
+        if (to_clear := _to_clear.get()) is not None:
+            to_clear.append(self)
 
     @property
     def path(self) -> str:
@@ -64,6 +74,22 @@ class Scratch:
         file_system.delete(path, True)
 
 
+@contextmanager
+def clearing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within the block, or the decorated function, once it has succeeded.
+
+    No DataFrame that reads them may be used afterwards. Outside such a block they stay.
+    """
+    made: list[Scratch] = []
+    outer = _to_clear.set(made)
+    try:
+        yield
+    finally:
+        _to_clear.reset(outer)
+    for folder in made:
+        folder.remove()
+
+
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``target`` once the block has succeeded.
@@ -77,6 +103,22 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         raise OSError(f"could not publish {target}; is another run writing to it?")
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list folders with one task per core, unless the session says otherwise.
+
+    By default Spark starts a task for each folder, which takes far longer than listing a machine's one log.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)

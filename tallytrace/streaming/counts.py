@@ -14,7 +14,7 @@ from tallytrace.plans.registry import ZONE, machine_locations, typed_registry
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.archives import is_kind, top_level_log
 from tallytrace.storage import measured
-from tallytrace.streaming.job import StreamJob, keep_totals
+from tallytrace.streaming.job import StreamJob, batch_by_batch, keep_totals
 
 
 def archive_counts(archives: DataFrame, output_dir: str) -> StreamJob:
@@ -74,4 +74,4 @@ def zone_counts(lines: DataFrame, registry_rows: DataFrame, output_dir: str) ->
     votes = lines.where(is_vote()).select(
         integer("codigo_urna").alias("codigo_urna"), log_time("data_hora").alias("data_hora")
     )
-    return StreamJob(votes.writeStream.foreachBatch(add), output_dir, table.snapshot)
+    return batch_by_batch(votes, add, output_dir, table.snapshot)

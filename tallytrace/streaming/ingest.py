@@ -11,7 +11,7 @@ from tallytrace.sinks.tables import read_written
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.log_folder import number_split_lines, text_splits
 from tallytrace.sources.log_text import split_fields, typed_fields
-from tallytrace.streaming.job import MAX_FILES_PER_BATCH, StreamJob, landing_reader
+from tallytrace.streaming.job import MAX_FILES_PER_BATCH, StreamJob, batch_by_batch, landing_reader
 
 _LINE_COLUMNS = (
     "path string, line_no int, data_hora timestamp_ntz, log_level string, codigo_urna int,"
@@ -40,8 +40,7 @@ def ingest_logs(
         lines = split_fields(number_split_lines(splits).where(has_text("line")))
         table.publish(lines.select("path", "line_no", *typed_fields()), batch_id)
 
-    splits = text_splits(spark, reader, landing_dir)
-    return StreamJob(splits.writeStream.foreachBatch(append), output_dir, table.all_rows)
+    return batch_by_batch(text_splits(spark, reader, landing_dir), append, output_dir, table.all_rows)
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
@@ -56,6 +55,6 @@ def file_summaries(lines: DataFrame) -> DataFrame:
 
 def ingest_zones(registry_rows: DataFrame, output_dir: str) -> StreamJob:
     """Append each combination of election, zone and machine the first time that it arrives."""
-    zones, path = zone_registry(registry_rows), f"{output_dir}/zones"
+    spark, zones, path = registry_rows.sparkSession, zone_registry(registry_rows), f"{output_dir}/zones"
     writer = zones.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, output_dir, lambda: read_written(zones.sparkSession, path, zones.schema))
+    return StreamJob(spark, writer, output_dir, lambda: read_written(spark, path, zones.schema))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.tables import SCHEMAS, table_path
+from tallytrace.storage import batched_listing, clearing_scratch
 
 MAX_FILES_PER_BATCH = 100_000
 
@@ -29,13 +30,15 @@ def stream_table(
 class StreamJob:
     """A stream that saves its progress in ``<output_dir>/progress`` and resumes from there whenever it starts."""
 
-    def __init__(self, writer: DataStreamWriter, output_dir: str, result: Callable[[], DataFrame]):
+    def __init__(self, spark: SparkSession, writer: DataStreamWriter, output_dir: str, result: Callable[[], DataFrame]):
+        self._spark = spark
         self._writer = writer.option("checkpointLocation", f"{output_dir}/progress")
         self.result = result
 
     def catch_up(self) -> DataFrame:
         """Take in all that has landed so far, stop, and return the stored result."""
-        self._writer.trigger(availableNow=True).start().awaitTermination()
+        with batched_listing(self._spark):
+            self._writer.trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
@@ -43,6 +46,13 @@ class StreamJob:
         return self._writer.trigger(processingTime=interval).start()
 
 
+def batch_by_batch(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, result: Callable[[], DataFrame]
+) -> StreamJob:
+    """Hand each batch and its number to ``store``. After a stop it may get the last batch a second time."""
+    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(clearing_scratch()(store)), output_dir, result)
+
+
 def keep_totals(totals: DataFrame, output_dir: str) -> StreamJob:
     """Store a streaming aggregate with few groups, whole, after each batch."""
     table = VersionedTable(totals.sparkSession, f"{output_dir}/totals", totals.schema)
@@ -54,4 +64,5 @@ def keep_totals(totals: DataFrame, output_dir: str) -> StreamJob:
         else:
             table.publish(batch, batch_id)
 
-    return StreamJob(totals.writeStream.outputMode("complete").foreachBatch(store), output_dir, table.snapshot)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
+    return StreamJob(totals.sparkSession, writer, output_dir, table.snapshot)

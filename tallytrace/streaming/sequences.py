@@ -7,6 +7,8 @@ task. Each batch then works out again only what it touches, and publishes that u
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,13 @@ from tallytrace.functions.messages import shapes_a_vote
 from tallytrace.functions.parsing import epoch_seconds
 from tallytrace.jobs.fast_votes import report_table
 from tallytrace.operators.intervals import merge_close_intervals
-from tallytrace.operators.relational import join_null_safe
 from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule, ballot_events, machine_order, paired
 from tallytrace.plans.turnout import vote_times
 from tallytrace.plans.votes import vote_rows
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.tables import text_columns
-from tallytrace.storage import checkpointed
-from tallytrace.streaming.job import StreamJob
+from tallytrace.streaming.arrivals import Arrivals
+from tallytrace.streaming.job import StreamJob, batch_by_batch
 from tallytrace.vocabulary import HEADERS
 
 _SLOT_SEC = 900
@@ -30,17 +31,15 @@ _SLOT_SEC = 900
 def fast_vote_report(lines: DataFrame, output_dir: str, rule: FastVoteRule = SECOND_TURN) -> StreamJob:
     """Keep the fast-vote report current. A late event can make a pair, or break one that was counted."""
     spark = lines.sparkSession
-    events = ballot_events(lines, rule)
-    arrived = VersionedTable(spark, f"{output_dir}/events", events.schema)
+    events = ballot_events(lines, rule).withColumn("slot", _slot(0))
+    arrivals = Arrivals(events, f"{output_dir}/events", ["codigo_urna", "slot"], partial(_slots_within_reach, rule))
     report = report_table(spark, output_dir)
     counts = VersionedTable(spark, f"{output_dir}/counts", report.schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived.publish(batch, batch_id)
         if not counts.has(batch_id):
-            known = arrived.history().withColumn("is_new", F.col("version") == batch_id)
             totals = (
-                _fast_pair_changes(known, rule)
+                _fast_pair_changes(arrivals.add(batch, batch_id), rule)
                 .unionByName(counts.snapshot())
                 .groupBy("codigo_urna", "tempo_sec")
                 .agg(F.sum("ocorrencias").alias("ocorrencias"))
@@ -48,14 +47,14 @@ def fast_vote_report(lines: DataFrame, output_dir: str, rule: FastVoteRule = SEC
             counts.publish(totals.where(F.col("ocorrencias") > 0), batch_id)
         report.publish(counts.rows_of(batch_id).where(F.col("ocorrencias") >= rule.min_count), batch_id)
 
-    return StreamJob(events.writeStream.foreachBatch(update), output_dir, report.snapshot)
+    return batch_by_batch(events, update, output_dir, report.snapshot)
 
 
 def vote_durations(lines: DataFrame, output_dir: str) -> StreamJob:
     """Keep one row per vote. A late header or start corrects the votes that come after it in its log."""
     spark = lines.sparkSession
     marks = lines.where(shapes_a_vote()).select("file_id", "line_no", "data_hora", "mensagem")
-    arrived = VersionedTable(spark, f"{output_dir}/lines", marks.schema)
+    arrivals = Arrivals(marks, f"{output_dir}/lines", ["file_id"], _first_lines)
     votes = VersionedTable(
         spark,
         f"{output_dir}/votes",
@@ -64,12 +63,10 @@ def vote_durations(lines: DataFrame, output_dir: str) -> StreamJob:
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived.publish(batch, batch_id)
-        touched = arrived.rows_of(batch_id).groupBy("file_id").agg(F.min("line_no").alias("first_new"))
-        rows = vote_rows(arrived.all_rows().join(touched, "file_id"), keep=["first_new"])
+        rows = vote_rows(arrivals.add(batch, batch_id), keep=["first_new"])
         votes.publish(rows.where(F.col("line_no") >= F.col("first_new")), batch_id)
 
-    return StreamJob(marks.writeStream.foreachBatch(update), output_dir, lambda: votes.newest_per("file_id", "line_no"))
+    return batch_by_batch(marks, update, output_dir, lambda: votes.newest_per("file_id", "line_no"))
 
 
 def voting_bursts(lines: DataFrame, output_dir: str, max_pause_sec: int = 300) -> StreamJob:
@@ -91,25 +88,29 @@ def voting_bursts(lines: DataFrame, output_dir: str, max_pause_sec: int = 300) -
         bursts.publish(merged, batch_id)
 
     single_votes = vote_times(lines).select("file_id", "data_hora", "data_hora", F.lit(1)).toDF(*bursts.schema.names)
-    return StreamJob(single_votes.writeStream.foreachBatch(update), output_dir, lambda: bursts.newest_per("file_id"))
+    return batch_by_batch(single_votes, update, output_dir, lambda: bursts.newest_per("file_id"))
 
 
-def _fast_pair_changes(known: DataFrame, rule: FastVoteRule) -> DataFrame:
-    """A row with +1 or -1 per fast pair, such that they add up to what the new events change.
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_id").agg(F.min("line_no").alias("first_new"))
 
-    An event can only make or break a fast pair within the rule's gap of itself. So the slots of time
-    that near a new event of the same machine are paired twice, with and without the new events, and
-    all else in them cancels out.
-    """
 
-    def slot(shift: int) -> Column:
-        return F.floor((epoch_seconds("data_hora") + shift) / _SLOT_SEC)
+def _slot(shift_sec: int) -> Column:
+    return F.floor((epoch_seconds("data_hora") + shift_sec) / _SLOT_SEC)
 
-    within_reach = F.explode(F.sequence(slot(-rule.max_gap_sec), slot(rule.max_gap_sec)))
-    touched = known.where("is_new").select("codigo_urna", within_reach.alias("slot")).distinct()
-    nearby = checkpointed(
-        join_null_safe(known.withColumn("slot", slot(0)), touched, ["codigo_urna", "slot"], "left_semi")
-    )
+
+def _slots_within_reach(rule: FastVoteRule, events: DataFrame) -> DataFrame:
+    """An event can only make or break a fast pair of its machine within the rule's gap of itself."""
+    slots = F.explode(F.sequence(_slot(-rule.max_gap_sec), _slot(rule.max_gap_sec)))
+    return events.select("codigo_urna", slots.alias("slot")).distinct()
+
+
+def _fast_pair_changes(nearby: DataFrame, rule: FastVoteRule) -> DataFrame:
+    """A row with +1 or -1 per fast pair, such that they add up to what the new events change.
+
+    The events within their reach are paired twice, with and without them, and all else cancels out.
+    """
     signs = F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1]))
-    pairs = paired(nearby.withColumn("ocorrencias", F.explode(signs)), machine_order(nearby).within("ocorrencias"))
+    events = nearby.withColumn("ocorrencias", F.explode(signs))
+    pairs = paired(events, machine_order(events, within=["ocorrencias"]))
     return pairs.where(rule.is_fast()).select("codigo_urna", "tempo_sec", "ocorrencias")

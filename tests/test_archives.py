@@ -15,7 +15,7 @@ from tallytrace.jobs.unpacking import file_store
 from tallytrace.plans import catalog as reports
 from tallytrace.sources import containers
 from tallytrace.sources.archive_folder import list_archives, unpack_members_by_path
-from tallytrace.sources.archives import is_kind, main_log, unpack_files, unpack_members
+from tallytrace.sources.archives import is_kind, main_log, unpack_logs, unpack_members
 from tallytrace.sources.log_text import split_lines
 from tallytrace.sources.registry_csv import read_extract_folder
 from tallytrace.sources.seven_zip import seven_zip_entries
@@ -110,7 +110,7 @@ def test_a_folder_of_extracts_with_inferred_types(spark, tmp_path):
 def test_a_large_log_is_cut_into_pieces_that_keep_its_line_numbers(spark, pack):
     text = "".join(f"{line_no:060}\r\n" for line_no in range(1, 60_001)).encode()
     archives = frame(spark, "log_archives", [(1, "a.zip", at(0), zipped(("m.jez", pack(("logd.dat", text)))))])
-    pieces = unpack_files(unpack_members(archives, "jez"), main_log, seven_zip=True).where(is_kind("piece"))
+    pieces = unpack_logs(archives, main_log, seven_zip=True).where(is_kind("piece"))
     assert pieces.count() > 2
     assert split_lines(pieces).select(F.count("*"), F.count_if(F.col("line") == F.col("line_no"))).first() == (60_000,) * 2
 

@@ -80,10 +80,12 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):
-    kept, removed = storage.Scratch(spark, "same"), storage.Scratch(spark, "same")
-    removed.remove()
-    assert storage.exists(spark, kept.path) and not storage.exists(spark, removed.path)
-    assert Path(urlparse(kept.path).path).is_relative_to(spark.conf.get(storage.CHECKPOINT_SETTING))
+    kept = storage.write_scratch(spark.range(1), "same")
+    with storage.clearing_scratch():
+        removed = storage.write_scratch(spark.range(1), "same")
+        assert storage.exists(spark, removed)
+    assert storage.exists(spark, kept) and not storage.exists(spark, removed)
+    assert Path(urlparse(kept).path).is_relative_to(spark.conf.get(storage.CHECKPOINT_SETTING))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
