@@ -28,6 +28,11 @@ def state_of(folder: Column | str) -> Column:
     return F.substring(folder, 9, 2)
 
 
+def extract_turn(archive_name: Column | str) -> Column:
+    """The turn that a registry archive's name gives, or null if it gives none."""
+    return F.regexp_substr(archive_name, F.lit("(?<=_)[0-9](?=t_)")).cast("int")
+
+
 def issue_time(archive_name: Column | str) -> Column:
     """The time that a registry archive's name gives as ``ddMMyyyyHHmm``, or null if it gives none."""
     stamp = F.regexp_substr(archive_name, F.lit(r"(?<!\d)\d{12}(?!\d)"))

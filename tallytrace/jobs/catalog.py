@@ -12,7 +12,7 @@ from tallytrace.jobs import daily, data_folder, fast_votes, log_tables, registry
 from tallytrace.jobs.loads import in_landing_order
 from tallytrace.plans.acquisition import unreadable
 from tallytrace.sinks.tables import write_table
-from tallytrace.sources.log_text import split_lines
+from tallytrace.sources.log_text import staged_lines
 from tallytrace.sources.tables import read_archive_tables, read_table
 from tallytrace.storage import Scratch
 from tallytrace.vocabulary import HEADERS, LOG_SUFFIX
@@ -87,7 +87,7 @@ def unreadable_archives(spark: SparkSession, data_dir: str, output_dir: str | No
 def log_line_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the sound lines of the staged logs and set the others aside; returns those."""
     logs = read_table(spark, data_dir, "staged_files").where(F.col("path").endswith(LOG_SUFFIX))
-    _, quarantine = log_tables.validate_lines(split_lines(logs), _target(spark, output_dir))
+    _, quarantine = log_tables.validate_lines(staged_lines(logs), _target(spark, output_dir))
     return quarantine.read()
 
 

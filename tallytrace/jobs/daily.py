@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,9 @@ class Summary(NamedTuple):
     rows_written: int
 
 
+_SUMMARY_SCHEMA = pa.schema({name: pa.string() if name == "job" else pa.int64() for name in Summary._fields})
+
+
 def run(
     spark: SparkSession, request: Request, input_dir: str, output_dir: str, rule: FastVoteRule = SECOND_TURN
 ) -> Summary:
@@ -87,9 +91,7 @@ def run_latest(requests: DataFrame, input_dir: str, output_dir: str) -> DataFram
         run(spark, Request(job, run_id, turn_date, states or []), input_dir, output_dir)
         for job, (run_id, turn_date, states) in sorted(valid_requests(requests).groupBy("job").agg(newest).collect())
     ]
-    return spark.createDataFrame(
-        summaries, "job string, run_id bigint, wanted bigint, missing bigint, archives bigint, rows_written bigint"
-    )
+    return spark.createDataFrame(pa.Table.from_pylist([summary._asdict() for summary in summaries], _SUMMARY_SCHEMA))
 
 
 def downloads(spark: SparkSession, input_dir: str, job: str) -> DataFrame:

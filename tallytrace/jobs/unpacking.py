@@ -30,8 +30,8 @@ def archived_lines(
 
     Unpacking, splitting and filtering are one stage, so the full text of the logs is never stored.
     """
-    lines = split_fields(split_lines(unpack_logs(archives, wanted, seven_zip)))
-    return lines.where(~is_kind("piece") | only).drop("line", "field_count", "sha256", "log_level", "codigo_verificacao")
+    lines = split_fields(split_lines(unpack_logs(archives, wanted, seven_zip))).where(~is_kind("piece") | only)
+    return lines.drop("sha256", "line", "field_count", "log_level", "codigo_verificacao")
 
 
 def member_store(spark: SparkSession, output_dir: str, job: str) -> VersionedTable:

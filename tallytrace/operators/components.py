@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2018).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node takes the label of the neighbour, or of itself, that draws the lowest
-hash, and edges within a label disappear. The graph shrinks by a constant factor per step whatever
-its shape, so long chains need only logarithmically many steps and hubs never gather their edges.
+In each step every node takes as its label the node within two hops that draws the lowest hash,
+and edges within a label disappear. The graph shrinks by a constant factor per step whatever its
+shape: a long chain needs logarithmically many steps, a hub needs one and never gathers its edges.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's label after two hops towards lower hashes."""
     ends = F.array("left", "right")
-    reachable = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).withColumn("label", F.explode("ends"))
-    hop = reachable.groupBy("node").agg(F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label"))
-    return measured(relabel(hop, "label", hop))
+    near = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).withColumn("label", F.explode("ends"))
+    lowest = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
+    one_hop = near.groupBy("node").agg(lowest)
+    return measured(relabel(near, "label", one_hop).groupBy("node").agg(lowest))

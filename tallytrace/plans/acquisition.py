@@ -6,15 +6,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.functions.names import fill_template, linked_file_name
+from tallytrace.operators.ordering import Ordering, preceding
 from tallytrace.operators.relational import presence, union_all
+from tallytrace.operators.snapshots import differences
 from tallytrace.sources.archives import container_format, failures, is_kind, no_file, unpack_logs, unpack_members
 from tallytrace.sources.portal import list_items
 from tallytrace.sources.registry_csv import unpack_extracts
+from tallytrace.storage import measured
 from tallytrace.vocabulary import ARCHIVE_NAMES, JOBS, MEMBER_SUFFIXES, TURN_DATE_PATTERN
 
 BASE_URL = "https://files.example.org/"
@@ -90,6 +94,23 @@ def pending(requests: DataFrame, archives: Mapping[str, DataFrame]) -> DataFrame
     )
 
 
+def listed_archives(pages: DataFrame, key: str) -> DataFrame:
+    """The ``file_name`` of each zip file that an item of a page's download list links to, with the page's ``key``."""
+    links = list_items(pages, keep=[key]).select(key, linked_file_name("href").alias("file_name"))
+    return links.where(F.col("file_name").endswith(".zip"))
+
+
+def portal_changes(pages: DataFrame) -> DataFrame:
+    """The archives ``added`` to or ``removed`` from a page's list between one good fetch of it and the next.
+
+    These are what has to be downloaded, or checked for having been withdrawn. A first fetch gives no rows.
+    """
+    fetches = measured(pages.where(F.col("html").isNotNull()).select("url", "fetched_at", "page_id"))
+    in_time = Ordering.sampled(fetches, ["url"], ["fetched_at", "page_id"])
+    steps = in_time.with_columns(fetches, previous_page_id=preceding("page_id")).dropna()
+    return differences(listed_archives(pages, "page_id").distinct(), steps, [], "page_id", "previous_page_id")
+
+
 def portal_coverage(pages: DataFrame, archives: Mapping[str, DataFrame]) -> DataFrame:
     """Each archive name that the newest good fetch of some page lists or that has landed, and on which side."""
     current = (
@@ -97,13 +118,8 @@ def portal_coverage(pages: DataFrame, archives: Mapping[str, DataFrame]) -> Data
         .groupBy("url")
         .agg(F.max_by("html", F.struct("fetched_at", "page_id")).alias("html"))
     )
-    listed = (
-        list_items(current, keep=["url"])
-        .select("url", linked_file_name("href").alias("file_name"))
-        .where(F.col("file_name").endswith(".zip"))
-    )
     return (
-        union_all([listed, landings(archives)])
+        union_all([listed_archives(current, "url"), landings(archives)])
         .groupBy("file_name")
         .agg(F.count_distinct("url").alias("pages"), F.count("job").alias("deliveries"))
         .withColumn("status", presence(F.col("pages") > 0, F.col("deliveries") > 0, "listed_only", "landed_only"))
@@ -129,9 +145,5 @@ def member_listing(archives: Mapping[str, DataFrame]) -> DataFrame:
 
 def unreadable(archives: Mapping[str, DataFrame]) -> DataFrame:
     """The downloads, and the machine archives inside log downloads, that are no intact zip."""
-    return union_all(
-        failures(unpack_logs(rows, no_file) if job == "logs" else unpack_extracts(rows)).select(
-            F.lit(job).alias("job"), "*"
-        )
-        for job, rows in archives.items()
-    )
+    unpack = {"logs": partial(unpack_logs, wanted=no_file), "registry": unpack_extracts}
+    return union_all(failures(unpack[job](rows)).select(F.lit(job).alias("job"), "*") for job, rows in archives.items())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace.plans import (
     acquisition,
+    completeness,
     deliveries,
     durations,
     fast_votes,
@@ -52,6 +53,11 @@ def fast_vote_report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return fast_votes.counts_per_file(_lines(spark, data_dir))
 
 
+def fast_vote_report_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fast-vote report with lines that were written or sent twice counted once."""
+    return fast_votes.most_frequent_first(fast_votes.counts_without_copies(_lines(spark, data_dir)))
+
+
 def fast_vote_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the fast-vote report under other gap limits and minimum counts."""
     return fast_votes.threshold_sweep(_lines(spark, data_dir))
@@ -167,6 +173,21 @@ def redelivered_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.redelivered(_lines(spark, data_dir))
 
 
+def log_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after their last vote the logs of each turn and state land."""
+    return completeness.delivery_delays(_lines(spark, data_dir), _files(spark, data_dir))
+
+
+def zone_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each zone's sections for which a log with votes has been delivered."""
+    return completeness.zone_coverage(_lines(spark, data_dir), _registry(spark, data_dir))
+
+
+def machine_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines that took over a section during a turn, and how long voting paused."""
+    return machines.handovers(_lines(spark, data_dir))
+
+
 def shared_machine_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine codes under which several sections voted."""
     return machines.shared_codes(_lines(spark, data_dir))
@@ -261,6 +282,11 @@ def portal_resource_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return portal.list_items(read_table(spark, data_dir, "portal_pages"))
 
 
+def portal_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives that appeared on or vanished from each page of the portal between two fetches."""
+    return acquisition.portal_changes(read_table(spark, data_dir, "portal_pages"))
+
+
 def portal_archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that the portal lists against those that have landed."""
     pages = read_table(spark, data_dir, "portal_pages")

@@ -93,7 +93,8 @@ def phase_times(lines: DataFrame) -> DataFrame:
     """Per model, the mean seconds at the desk and in the booth of votes that went waiting, enabled, counted."""
     phases = [WAITING, ENABLED, COUNTED]
     is_phase = F.col("mensagem").isin(phases)
-    step = F.struct(F.array_position(F.lit(phases), F.col("mensagem")).alias("phase"), log_time("data_hora").alias("at"))
+    phase = F.array_position(F.lit(phases), F.col("mensagem"))
+    step = F.struct(phase.alias("phase"), log_time("data_hora").alias("at"))
     marks = lines.where(is_phase | is_header(["mod_urna"])).select(
         "file_id", "line_no", F.when(is_phase, step).alias("third"), header_value("mod_urna").alias("mod_urna")
     )

@@ -25,6 +25,8 @@ from tallytrace.plans.pairs import (
 )
 from tallytrace.plans.registry import machine_locations, typed_registry
 from tallytrace.plans.votes import FILE_KEYS, line_order
+from tallytrace.sources.tables import LOG_FIELDS
+from tallytrace.storage import measured
 
 
 def gap_counts(pairs: DataFrame, keys: Sequence[str], rule: FastVoteRule = SECOND_TURN) -> DataFrame:
@@ -45,6 +47,16 @@ def fast_vote_counts(
     return gap_counts(machine_pairs(lines, rule, file_keys), ["codigo_urna"], rule)
 
 
+def counts_without_copies(lines: DataFrame, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
+    """The report with each line counted once, however often it was delivered.
+
+    Copies of a log double its pairs within one second, which can put a machine in the report by that alone.
+    """
+    first_copy = F.min(F.struct("file_id", "line_no")).alias("first")
+    events = lines.where(is_ballot_event()).groupBy(*LOG_FIELDS).agg(first_copy).select("first.*", *LOG_FIELDS)
+    return fast_vote_counts(measured(events.drop("log_level", "codigo_verificacao")), rule)
+
+
 def located(report: DataFrame, registry_rows: DataFrame) -> DataFrame:
     """Add to each report row the state, municipality and zone where the registry last expected its machine."""
     places = machine_locations(typed_registry(registry_rows))

@@ -3,6 +3,7 @@
 from tallytrace.plans.pairs_sql import PAIR_TABLES
 from tallytrace.plans.registry_sql import REGISTRY_TABLE
 from tallytrace.plans.votes_sql import FILE_TABLES
+from tallytrace.sources.tables import LOG_FIELDS
 
 _GAP_TABLES = f"""
 {PAIR_TABLES},
@@ -15,6 +16,14 @@ WITH {_GAP_TABLES}
 SELECT * FROM report ORDER BY ocorrencias DESC, codigo_urna NULLS FIRST, tempo_sec
 """
 
+FAST_VOTE_REPORT_WITHOUT_COPIES = f"""
+WITH first_copies AS (
+    FROM log_lines
+    QUALIFY row_number() OVER (PARTITION BY {", ".join(LOG_FIELDS)} ORDER BY file_id, line_no) = 1
+)
+FROM (WITH log_lines AS (FROM first_copies), {_GAP_TABLES} FROM report)
+"""
+
 FAST_VOTES_LOCATED = f"""
 WITH {_GAP_TABLES}, {REGISTRY_TABLE},
 places AS (

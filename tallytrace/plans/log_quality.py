@@ -59,7 +59,7 @@ def sequence_surprise(lines: DataFrame) -> DataFrame:
     The probabilities are learned from all logs: a first-order Markov chain with add-one smoothing.
     """
     step = ["previous", "template"]
-    kinds = lines.where(F.col("mensagem").isNotNull()).select("file_id", "line_no", message_template().alias("template"))
+    kinds = lines.where(F.col("mensagem").isNotNull()).withColumn("template", message_template())
     per_file = checkpointed(
         line_order(lines).with_columns(kinds, previous=preceding("template")).groupBy("file_id", *step).count()
     )

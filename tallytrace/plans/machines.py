@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_vote
-from tallytrace.functions.parsing import integer, log_time
+from tallytrace.functions.parsing import integer, log_time, once, seconds_between
+from tallytrace.operators.ordering import Ordering, preceding
 from tallytrace.operators.relational import presence
 from tallytrace.plans import registry
 from tallytrace.plans.votes import votes_with_headers
@@ -18,11 +21,11 @@ SECTION_HEADERS = ("municipio", "zona", "secao")
 _SKETCH_BITS = 14
 
 
-def section_votes(lines: DataFrame) -> DataFrame:
-    """The votes whose machine code and section headers are all integers, typed, with their time if valid."""
-    codes = (*SECTION_HEADERS, "codigo_urna")
+def section_votes(lines: DataFrame, headers: Sequence[str] = SECTION_HEADERS) -> DataFrame:
+    """The votes whose machine code and headers are all integers, typed, with their time if valid."""
+    codes = (*headers, "codigo_urna")
     return (
-        votes_with_headers(lines, SECTION_HEADERS)
+        votes_with_headers(lines, headers)
         .select("file_id", *(integer(name).alias(name) for name in codes), log_time("data_hora").alias("data_hora"))
         .dropna(subset=codes)
     )
@@ -45,6 +48,28 @@ def shared_codes(lines: DataFrame) -> DataFrame:
     )
 
 
+def handovers(lines: DataFrame) -> DataFrame:
+    """Each machine that began to count a section's votes after another had, in the same turn.
+
+    ``pause_sec`` runs from the previous machine's last vote to this one's first. A swap for a spare
+    takes some minutes; a negative pause means that both machines were in use at once.
+    """
+    section = ("turno", *SECTION_HEADERS)
+    stints = checkpointed(
+        section_votes(lines, section)
+        .where(F.col("data_hora").isNotNull())
+        .groupBy(*section, "codigo_urna")
+        .agg(F.count("*").alias("votes"), F.min("data_hora").alias("first_vote_at"), F.max("data_hora").alias("last"))
+    )
+    in_turn = Ordering.sampled(stints, section, ["first_vote_at", "codigo_urna"])
+    return (
+        in_turn.with_columns(stints, previous_machine=preceding("codigo_urna"), last=preceding("last"))
+        .where(F.col("previous_machine").isNotNull())
+        .withColumn("pause_sec", seconds_between("last", "first_vote_at"))
+        .drop("last")
+    )
+
+
 def reconciliation(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
     """Every machine that wrote a log or that the registry ever expected, and on which side it appears."""
     logged = (
@@ -91,15 +116,17 @@ def section_mismatches(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
 def estimated_activity(lines: DataFrame) -> DataFrame:
     """Lines and estimated distinct machines per hour, per day (null hour) and overall (null day too).
 
-    Only hours are sketched from the lines. Days and the total are unions of those sketches.
+    A log repeats its code on every line, so lines are first counted per hour and code, which is cheaper
+    than sketching each. Only hours are sketched; days and the total are unions of those sketches.
     """
-    typed = lines.select(log_time("data_hora").alias("time"), integer("codigo_urna").alias("machine"))
-    hours = typed.groupBy(F.col("time").cast("date").alias("log_date"), F.hour("time").alias("log_hour")).agg(
-        F.count_if(F.col("time").isNotNull() & F.col("machine").isNotNull()).alias("lines"),
-        F.hll_sketch_agg("machine", _SKETCH_BITS).alias("sketch"),
-    )
+    timed = lines.select(once(log_time("data_hora")).alias("time"), "codigo_urna").where(F.col("time").isNotNull())
     return (
-        hours.where(F.col("lines") > 0)
+        timed.groupBy(F.col("time").cast("date").alias("log_date"), F.hour("time").alias("log_hour"), "codigo_urna")
+        .count()
+        .withColumn("machine", once(integer("codigo_urna")))
+        .where(F.col("machine").isNotNull())
+        .groupBy("log_date", "log_hour")
+        .agg(F.sum("count").alias("lines"), F.hll_sketch_agg("machine", _SKETCH_BITS).alias("sketch"))
         .rollup("log_date", "log_hour")
         .agg(F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("machines"))
     )

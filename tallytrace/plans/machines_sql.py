@@ -8,7 +8,7 @@ _SECTION_VOTES = f"""
 {LOG_TABLES},
 coded AS (
     SELECT file_id, line_no, line_time, machine AS codigo_urna, {integer("votes.municipio")} AS municipio,
-        {integer("votes.zona")} AS zona, {integer("votes.secao")} AS secao
+        {integer("votes.zona")} AS zona, {integer("votes.secao")} AS secao, {integer("votes.turno")} AS turno
     FROM votes
 ),
 section_votes AS (SELECT * FROM coded WHERE {filled("codigo_urna", "municipio", "zona", "secao")})
@@ -23,6 +23,22 @@ GROUP BY codigo_urna
 HAVING sections >= 2
 """
 
+MACHINE_HANDOVERS = f"""
+WITH {_SECTION_VOTES},
+stints AS (
+    SELECT turno, municipio, zona, secao, codigo_urna, count(*) AS votes,
+        min(line_time) AS first_vote_at, max(line_time) AS last_vote_at
+    FROM section_votes
+    WHERE {filled("turno", "line_time")}
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (last_vote_at), lag(codigo_urna) OVER in_turn AS previous_machine,
+    date_diff('second', lag(last_vote_at) OVER in_turn, first_vote_at) AS pause_sec
+FROM stints
+WINDOW in_turn AS (PARTITION BY turno, municipio, zona, secao ORDER BY first_vote_at, codigo_urna)
+QUALIFY previous_machine IS NOT NULL
+"""
+
 MACHINE_RECONCILIATION = f"""
 WITH {LOG_TABLES}, {REGISTRY_TABLE},
 sightings AS (

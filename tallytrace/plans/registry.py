@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallytrace.functions.parsing import integer
+from tallytrace.functions.parsing import integer, once
 from tallytrace.operators.components import component_labels, relabel
 from tallytrace.operators.ordering import Ordering, position
 from tallytrace.operators.relational import rollup_by_depth
+from tallytrace.operators.snapshots import differences
 from tallytrace.storage import checkpointed, measured
 
 MACHINE = "nr_urna_esperada"
@@ -31,7 +32,7 @@ def typed_registry(rows: DataFrame) -> DataFrame:
 
 def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """The given typed columns, of the rows that have them all."""
-    return typed_registry(rows).select(*columns).dropna()
+    return typed_registry(rows).select(once(F.struct(*columns)).alias("row")).select("row.*").dropna()
 
 
 def zone_registry(rows: DataFrame) -> DataFrame:
@@ -75,11 +76,7 @@ def section_history(rows: DataFrame, keys: Sequence[str] = CONTEST_SECTION) -> D
 
 
 def snapshot_changes(rows: DataFrame) -> DataFrame:
-    """The machines ``added`` to or ``removed`` from each zone between one issue of a state and its next.
-
-    Each entry counts +1 in the step that leads to its issue and -1 in the step that leaves it,
-    so entries that stay cancel out.
-    """
+    """The machines ``added`` to or ``removed`` from each zone between one issue of a state and its next."""
     series, entry = ["cd_pleito", "sg_uf"], [*ZONE, MACHINE]
     entries = checkpointed(complete_rows(rows, *series, "issued_at", *entry).distinct())
     steps = (
@@ -87,17 +84,9 @@ def snapshot_changes(rows: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("previous_issued_at", F.lag("issued_at").over(Window.partitionBy(*series).orderBy("issued_at")))
         .dropna()
-        .select("*", F.stack(F.lit(2), "issued_at", F.lit(1), "previous_issued_at", F.lit(-1)).alias("side", "sign"))
-    )
-    return (
-        entries.withColumnRenamed("issued_at", "side")
-        .join(measured(steps), [*series, "side"])
-        .groupBy(*series, "issued_at", *entry, "previous_issued_at")
-        .agg(F.sum("sign").alias("sign"))
-        .where(F.col("sign") != 0)
-        .withColumn("change", F.when(F.col("sign") > 0, "added").otherwise("removed"))
-        .select(*series, "issued_at", *entry, "change", "previous_issued_at")
     )
+    changes = differences(entries, steps, series, "issued_at", "previous_issued_at")
+    return changes.select(*entries.columns, "change", "previous_issued_at")
 
 
 def machine_rollup(rows: DataFrame) -> DataFrame:

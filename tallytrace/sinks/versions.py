@@ -124,8 +124,8 @@ class BucketedTable:
     ) -> None:
         """Publish what ``combine`` makes of the changes together with the stored rows of their buckets."""
         bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._bucket_count())).alias("bucket")
-        touched = {row.bucket for row in changes.select(bucket).distinct().collect()}
-        merged = combine(self.read(touched).unionByName(changes))
+        touched = changes.select(bucket).distinct().collect() if self.store.versions() else []
+        merged = combine(self.read({row.bucket for row in touched}).unionByName(changes))
         self.store.publish(merged.select("*", bucket), inputs=inputs)
 
     def _bucket_count(self) -> int:

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallytrace.functions.parsing import has_text, once
-from tallytrace.sources.log_text import split_fields, split_lines, typed_fields
+from tallytrace.sources.log_text import WHOLE_FILE_BYTES, split_fields, split_lines, typed_fields
 from tallytrace.storage import absolute_path, batched_listing, measured
 from tallytrace.vocabulary import ENCODING, LOG_SUFFIX
 
-WHOLE_FILE_BYTES = 16 << 20
-
 _LOG_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LOG_SUFFIX}"}
 
 

@@ -12,6 +12,10 @@ from tallytrace.functions.parsing import integer, log_time, null_if_empty, once
 from tallytrace.sources.tables import LOG_SCHEMA
 from tallytrace.vocabulary import ENCODING
 
+# One task parses a log up to this size. The lines of a larger one are shared out.
+WHOLE_FILE_BYTES = 16 << 20
+_SHARED_LINES = 4096
+
 
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per non-empty ``line``; ``line_no`` counts the empty ones too.
@@ -29,6 +33,13 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def staged_lines(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """``split_lines`` for a table with one whole file per ``path``. Only the lines of large files are shuffled."""
+    is_large = F.length("content") > whole_file_bytes
+    shared_out = split_lines(files.where(is_large)).repartition("path", F.floor(F.col("line_no") / _SHARED_LINES))
+    return split_lines(files.where(~is_large)).unionByName(shared_out)
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add the text fields of ``LOG_SCHEMA``, null if empty or missing, and the line's ``field_count``."""
     fields = {name: null_if_empty(F.get("_fields", index)) for index, name in enumerate(LOG_SCHEMA.names)}

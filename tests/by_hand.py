@@ -31,8 +31,10 @@ def integer(text: str | None) -> int | None:
 
 
 def time(text: str | None) -> datetime | None:
+    if not re.fullmatch("[0-9/]{10} [0-9:]{8}", text or ""):
+        return None
     try:
-        return datetime.strptime(text, "%d/%m/%Y %H:%M:%S") if re.fullmatch("[0-9/]{10} [0-9:]{8}", text or "") else None
+        return datetime.strptime(text, "%d/%m/%Y %H:%M:%S")
     except ValueError:
         return None
 
@@ -60,8 +62,8 @@ def single_seven_zipped(content: bytes) -> bytes | None:
         text = decoder.decompress(content[32:])
     except lzma.LZMAError:
         return None
-    is_intact = content[28:32] == struct.pack("<I", zlib.crc32(header)) and struct.pack("<I", zlib.crc32(text)) in header
-    return text if is_intact else None
+    header_checksum, text_checksum = (struct.pack("<I", zlib.crc32(part)) for part in (header, text))
+    return text if content[28:32] == header_checksum and text_checksum in header else None
 
 
 def claimed_format(content: bytes) -> str:

@@ -319,7 +319,8 @@ def _odd_registry(random: Random) -> list[tuple]:
         issued_at, state = random.choice(issues), random.choice(["CE", "CE", "CE", "AC", "ce", "007", "a/b", "", None])
         place = [code(1, 1, 2), random.choice(names), code(1, 1, 2), code(*range(1, 5) if crowded else range(5, 150))]
         machine = code(80808080, -3, *range(1, 12)) if crowded else code(*range(100, 600))
-        row = (f"{state} {issued_at}", issued_at, at(random.randrange(5) * 10**5), code(2024), code(731, 732), state)
+        source = f"CESP_{1 + index % 2}t_{state}_{issued_at:%d%m%Y%H%M}.zip" if index % 9 else "by hand.zip"
+        row = (source, issued_at, at(random.randrange(5) * 10**5), code(2024), code(731, 732), state)
         rows += [(*row, *place, code(1000), machine, "700239988714", random.choice([None, "nota"]))] * _copies(random)
     return rows
 
@@ -353,10 +354,11 @@ def _odd_pages() -> list[tuple]:
         return '<ul class="resource-list">' + "".join(f'<li><a href="{link}">x</a></li>' for link in links) + "</ul>"
 
     listed = log_archive_name("CE")
+    newest = page(f"/x/{listed}?from=/y.zip", listed, "new%20one.zip#a/b", "a.ZIP", "b.pdf")
     return [
         (1, "https://a.example", at(0), page("old.zip")),
         (2, "https://a.example", at(5), page("tied.zip")),
-        (3, "https://a.example", at(5), page(f"/x/{listed}?from=/y.zip", listed, "new%20one.zip#a/b", "a.ZIP", "b.pdf")),
+        (3, "https://a.example", at(5), newest),
         (4, "https://a.example", at(9), None),
         (5, "https://b.example", at(0), page(listed, "by hand.zip")),
         (6, "https://c.example", at(0), ""),

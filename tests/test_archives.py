@@ -17,7 +17,7 @@ from tallytrace.sources import containers
 from tallytrace.sources.archive_folder import list_archives, unpack_members_by_path
 from tallytrace.sources.archives import is_kind, main_log, unpack_logs, unpack_members
 from tallytrace.sources.log_text import split_lines
-from tallytrace.sources.registry_csv import read_extract_folder
+from tallytrace.sources.registry_csv import column_types, extract_rows, read_extract_folder, unpack_extracts
 from tallytrace.sources.seven_zip import seven_zip_entries
 from tallytrace.sources.tables import REGISTRY_FIELDS
 from tests import by_hand, made_up
@@ -99,6 +99,21 @@ def test_column_types(spark, data_dir):
     assert_rows(reports.registry_column_types(spark, data_dir), expected)
 
 
+def test_cutting_extracts_into_pieces_changes_nothing(spark):
+    random = Random(6)
+    fields = ["", "a", "ç", '"a;b"', '"two\r\nlines"', '"say ""\n"" twice"', 'stray"quote', '"early"close"', '""']
+    line_ends = random.choices(["\n", "\r\n", "\r", "\n\n"], k=150_000)
+    lines = [";".join(random.choices(fields, k=3)) + line_end for line_end in line_ends]
+    text = '\n"A\n";B;C\r\n' + "".join(lines) + '"never closed\n' + "x;y\n" * 600_000
+    archives = frame(spark, "registry_archives", [(1, "a.zip", at(0), zipped(("big.csv", text.encode("latin-1"))))])
+    cut, whole = unpack_extracts(archives, piece_bytes=1), unpack_members(archives, "csv")
+
+    assert cut.where(is_kind("piece")).count() > 1
+    assert_rows(column_types(cut), column_types(whole).collect())
+    counts = [extract_rows(members, ["a\n", "b", "c"]).groupBy("a\n", "b", "c").count() for members in (cut, whole)]
+    assert_rows(counts[0], counts[1].collect())
+
+
 def test_a_folder_of_extracts_with_inferred_types(spark, tmp_path):
     extract = made_up.extract_bytes(["NR_ZONA", "NM_MUNICIPIO"], [["007", 'SÃO "A"; B']], "\r\n")
     folder = made_up.write_files(tmp_path, [("a.csv", extract), ("b.csv", extract)])
@@ -112,7 +127,7 @@ def test_a_large_log_is_cut_into_pieces_that_keep_its_line_numbers(spark, pack):
     archives = frame(spark, "log_archives", [(1, "a.zip", at(0), zipped(("m.jez", pack(("logd.dat", text)))))])
     pieces = unpack_logs(archives, main_log, seven_zip=True).where(is_kind("piece"))
     assert pieces.count() > 2
-    assert split_lines(pieces).select(F.count("*"), F.count_if(F.col("line") == F.col("line_no"))).first() == (60_000,) * 2
+    assert_rows(split_lines(pieces).groupBy(F.col("line") == F.col("line_no")).count(), [(True, 60_000)])
 
 
 def test_archives_in_a_folder_unpack_like_those_in_a_table(spark, odd_dir, tmp_path):

@@ -16,7 +16,8 @@ def downloads(tmp_path):
 
 
 def test_a_daily_run(spark, downloads, tmp_path, capsys):
-    main(f"daily logs --run-id 7 --turn-date 2_271020241326 --states CE AC --input {downloads} --output {tmp_path}".split())
+    folders = f"--input {downloads} --output {tmp_path}"
+    main(f"daily logs --run-id 7 --turn-date 2_271020241326 --states CE AC {folders}".split())
     summary = json.loads(capsys.readouterr().out)
     assert summary == {"job": "logs", "run_id": 7, "wanted": 2, "missing": 1, "archives": 1, "rows_written": 1}
     assert_rows(spark.read.parquet(f"{tmp_path}/logs/report"), [(7, 3, 12, 7)])

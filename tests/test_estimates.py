@@ -105,8 +105,8 @@ def test_machines_with_planted_faults_rank_first(spark, tiny_blocks):
         lines += log(machine, *headers, *entries, machine=str(machine))
         if machine == 3:
             lines += [(3, 1000 + line, None, "ERRO", "3", "VOTA", "Tecla 4 presa", "AA") for line in range(9)]
-        expected = "999" if machine == 4 else str(machine)
-        registry.append(("x", at(-9), at(-9), "2024", "732", "CE", "1", "A", "1", str(machine), "1", expected, None, None))
+        place, expected = ("CE", "1", "A", "1", str(machine), "1"), "999" if machine == 4 else str(machine)
+        registry.append(("x", at(-9), at(-9), "2024", "732", *place, expected, None, None))
 
     tables = frame(spark, "log_lines", lines), frame(spark, "log_files", []), frame(spark, "registry_rows", registry)
     first, *others = anomaly_ranking(*tables).sort("rank").take(5)

@@ -1,5 +1,6 @@
 """The batch jobs: their results against plain loops, and what they do when stopped or repeated."""
 
+import shutil
 from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import datetime
@@ -95,6 +96,16 @@ def test_a_stopped_run_keeps_its_copies_and_resumes_at_the_unfinished_step(spark
     assert_rows(fast_votes.report_table(spark, str(tmp_path)).all_rows(), expected)
 
 
+def test_a_stopped_run_unpacks_again_if_the_cluster_has_cleared_its_copies(spark, odd_dir, tmp_path):
+    archives, before = read_table(spark, odd_dir, "log_archives"), unpacked_copies(spark)
+    with failing("report/version="), pytest.raises(Stop):
+        fast_votes.append_archive_report(archives, str(tmp_path))
+    (copies,) = unpacked_copies(spark) - before
+    shutil.rmtree(copies)
+    expected = by_hand.fast_vote_report(by_hand.table(odd_dir, "log_archives"))
+    assert_rows(fast_votes.append_archive_report(archives, str(tmp_path)), expected)
+
+
 def test_a_step_that_fails_once_is_retried(spark, odd_dir):
     with failing("report/version=", times=1):
         report = jobs.fast_vote_report_job(spark, odd_dir)

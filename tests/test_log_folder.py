@@ -6,6 +6,8 @@ import pytest
 
 from tallytrace.jobs.log_tables import load_log_folder, validate_lines
 from tallytrace.sources.log_folder import read_log_lines, read_logs, scan_machine_folders
+from tallytrace.sources.log_text import split_lines, staged_lines
+from tallytrace.sources.tables import read_table
 from tests import by_hand, made_up
 from tests.comparing import assert_rows
 
@@ -37,6 +39,11 @@ def test_reading_large_files_in_splits_gives_the_same_lines(spark, folder, confi
     assert_rows(read_log_lines(spark, folder, whole_file_bytes=whole_file_bytes), expected)
 
 
+def test_sharing_out_the_lines_of_large_staged_files_loses_none(spark, odd_dir):
+    staged = read_table(spark, odd_dir, "staged_files")
+    assert_rows(staged_lines(staged, whole_file_bytes=5000), split_lines(staged).collect())
+
+
 def test_a_folder_without_logs_gives_no_lines(spark, tmp_path):
     assert read_logs(spark, str(tmp_path)).isEmpty()
 

@@ -55,6 +55,21 @@ def test_scans_match_a_loop(spark, tiny_blocks, name):
     assert_rows(scanned, expected)
 
 
+@pytest.mark.parametrize("name", ORDERINGS)
+def test_the_next_value_is_found_across_cuts(spark, tiny_blocks, name):
+    rows = spark.range(600).selectExpr("nullif(id % 3, 0) key", "id div 50 time", "id number", "id % 9 value")
+    with_next = ORDERINGS[name](rows).with_next(rows, "next", F.col("number")).select("number", "next")
+    assert_rows(with_next, [(number, number + 3 if number < 597 else None) for number in range(600)])
+
+
+def test_with_too_many_long_groups_to_list_all_are_cut(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_CUTS", 3)
+    rows = spark.range(200).selectExpr("id % 10 AS key", "id div 10 AS number")
+    cut = Ordering.numbered(rows, ["key"], "number")
+    assert rows.select("key", cut.block).distinct().count() == 30
+    assert cut.with_columns(rows, place=position()).where("place = number + 1").count() == 200
+
+
 def test_small_groups_are_not_cut(spark):
     rows = spark.range(20_000).selectExpr("id % 3 AS key", "id AS number")
     assert Ordering.numbered(rows, ["key"], "number").block is None

@@ -39,6 +39,11 @@ def test_one_scan_and_one_shuffle(plan_of, report):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_pairing_reads_the_lines_once_even_where_a_machine_is_cut(plan_of, tiny_blocks):
+    plan = plan_of(reports.enable_vote_pairs)
+    assert "_block" in plan and (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
+
+
 def test_all_headers_and_the_start_are_carried_in_one_window(plan_of):
     assert steps(plan_of(reports.vote_durations), "Window") == 1
 

@@ -1,12 +1,16 @@
 """Reading the download list out of made-up pages."""
 
+import re
+from collections import defaultdict
 from html import escape
+from itertools import pairwise
 from random import Random
 
 from tallytrace.plans import catalog as reports
 from tallytrace.sources.portal import list_items
+from tests import by_hand
 from tests.comparing import assert_rows
-from tests.made_up import log_archive_name
+from tests.made_up import at, log_archive_name
 
 LIST = '<ul class="resource-list">'
 
@@ -71,3 +75,26 @@ def test_coverage_goes_by_the_newest_good_fetch_of_each_address(spark, odd_dir):
     ]
     assert_rows(reports.portal_archive_coverage(spark, odd_dir), expected)
     assert reports.portal_resource_items(spark, odd_dir).count() == 9
+
+
+def test_changes_are_between_good_fetches_of_one_address(spark, odd_dir):
+    changes = [(2, 1, "tied.zip", "added"), (2, 1, "old.zip", "removed"), (3, 2, "tied.zip", "removed")]
+    changes += [(3, 2, log_archive_name("CE"), "added"), (3, 2, "new%20one.zip", "added")]
+    expected = [("https://a.example", at(5), *change) for change in changes]
+    assert_rows(reports.portal_listing_changes(spark, odd_dir), expected)
+
+
+def test_changes_match_a_loop_over_the_items(spark, data_dir, tiny_blocks):
+    listed = defaultdict(set)
+    for item in reports.portal_resource_items(spark, data_dir).where("href IS NOT NULL").collect():
+        if (name := re.split("[?#]", item.href)[0].split("/")[-1]).endswith(".zip"):
+            listed[item.page_id].add(name)
+    fetched = (page for page in by_hand.table(data_dir, "portal_pages") if page["html"] is not None)
+    fetches = sorted((page["url"], page["fetched_at"], page["page_id"]) for page in fetched)
+    expected = [
+        (url, fetched_at, page_id, earlier_id, name, "added" if name in listed[page_id] else "removed")
+        for (earlier_url, _, earlier_id), (url, fetched_at, page_id) in pairwise(fetches)
+        for name in listed[page_id] ^ listed[earlier_id]
+        if url == earlier_url
+    ]
+    assert_rows(reports.portal_listing_changes(spark, data_dir), expected)

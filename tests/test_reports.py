@@ -8,6 +8,7 @@ from tallytrace.jobs import log_tables_sql
 from tallytrace.jobs import registry_sql as registry_jobs_sql
 from tallytrace.plans import (
     acquisition_sql,
+    completeness_sql,
     deliveries_sql,
     durations_sql,
     fast_votes_sql,
@@ -24,6 +25,7 @@ from tests.comparing import assert_matches_sql, database
 
 ORDER_DEPENDENT = {
     reports.fast_vote_report: fast_votes_sql.FAST_VOTE_REPORT,
+    reports.fast_vote_report_without_copies: fast_votes_sql.FAST_VOTE_REPORT_WITHOUT_COPIES,
     reports.fast_votes_located: fast_votes_sql.FAST_VOTES_LOCATED,
     reports.fast_vote_report_per_file: fast_votes_sql.FAST_VOTE_REPORT_PER_FILE,
     reports.fast_vote_threshold_sweep: fast_votes_sql.FAST_VOTE_THRESHOLD_SWEEP,
@@ -47,6 +49,8 @@ ORDER_DEPENDENT = {
     reports.log_sequence_surprise: log_quality_sql.LOG_SEQUENCE_SURPRISE,
     reports.redelivered_logs: deliveries_sql.REDELIVERED_LOGS,
     reports.shared_machine_codes: machines_sql.SHARED_MACHINE_CODES,
+    reports.machine_handovers: machines_sql.MACHINE_HANDOVERS,
+    reports.zone_log_coverage: completeness_sql.ZONE_LOG_COVERAGE,
     reports.section_machine_mismatch: machines_sql.SECTION_MACHINE_MISMATCH,
     reports.machine_audit_sample: registry_sql.MACHINE_AUDIT_SAMPLE,
     reports.model_and_zone_effects: models_sql.MODEL_AND_ZONE_EFFECTS,
@@ -56,6 +60,7 @@ ORDER_DEPENDENT = {
 STATEMENTS = {
     **ORDER_DEPENDENT,
     reports.hourly_turnout_by_state: turnout_sql.HOURLY_TURNOUT_BY_STATE,
+    reports.log_delivery_delays: completeness_sql.LOG_DELIVERY_DELAYS,
     reports.folder_file_counts: deliveries_sql.FOLDER_FILE_COUNTS,
     reports.unpack_folder_collisions: deliveries_sql.UNPACK_FOLDER_COLLISIONS,
     reports.files_without_votes: deliveries_sql.FILES_WITHOUT_VOTES,

@@ -27,7 +27,8 @@ def add_up(rows):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_awkward_text_is_read_back_unchanged(spark, tmp_path, file_format):
-    texts = [None, "", " ", " a ", '"', '""', 'a"b', "a,b;c", "\\", '\\"', "a\nb", "a\r\nb", "a\r", "#a", "ção", "null"]
+    texts = [None, "", " ", " a ", '"', '""', 'a"b', "a,b;c", "\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "a\r", "#a", "ção", "null"]
     states = [None, "CE", "ce", "007", "a/b=%c ", "São"]
     rows = [(text, states[place % len(states)], at(place), text) for place, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, state string, time timestamp_ntz, last string")

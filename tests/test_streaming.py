@@ -14,7 +14,7 @@ from tallytrace.plans.registry import ZONE_REGISTRY
 from tallytrace.plans.votes_sql import VOTE_DURATIONS
 from tallytrace.streaming import catalog as streams
 from tallytrace.streaming import ingest
-from tallytrace.vocabulary import COUNTED, ENABLED
+from tallytrace.vocabulary import COUNTED, ENABLED, WAITING
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import at, log, voters
@@ -81,6 +81,18 @@ def test_vote_durations(feed, odd_dir, tiny_blocks):
     assert_matches_sql(feed.replay(streams.vote_durations, odd_dir, "log_lines"), statement, odd_dir)
 
 
+def test_a_batch_reads_only_the_earlier_batches_that_share_a_log_with_it(feed):
+    first, second = log(1, (0, WAITING), (5, COUNTED)), log(2, (0, WAITING), (7, COUNTED))
+    for delivery in (first, second[:1]):
+        feed.land("log_lines", delivery)
+        feed.job(streams.vote_durations).catch_up()
+    # Made-up damage, which would fail any batch that read the first one again.
+    for stored in feed.output_dir.glob("lines/rows/version=0/*.parquet"):
+        stored.write_bytes(b"not Parquet")
+    feed.land("log_lines", second[1:])
+    assert_rows(feed.job(streams.vote_durations).catch_up().select("file_id", "tempo_seg"), [(1, 5), (2, 7)])
+
+
 def test_voting_bursts(feed, odd_dir):
     votes = [(line["file_id"], by_hand.time(line["data_hora"])) for line in counted_lines(odd_dir)]
     bursts = []
@@ -109,7 +121,8 @@ def test_a_running_stream_lets_a_late_vote_join_two_bursts(feed):
 def test_votes_per_window(feed, odd_dir):
     windows = defaultdict(list)
     for line in by_hand.table(odd_dir, "log_lines"):
-        moment, roles = by_hand.time(line["data_hora"]), [text in (line["mensagem"] or "") for text in (ENABLED, COUNTED)]
+        moment = by_hand.time(line["data_hora"])
+        roles = [text in (line["mensagem"] or "") for text in (ENABLED, COUNTED)]
         if line["acao"] == "VOTA" and moment and any(roles):
             for back in (0, 5, 10):
                 windows[moment - timedelta(minutes=moment.minute % 5 + back, seconds=moment.second)].append(roles)
@@ -139,7 +152,8 @@ def test_archive_vote_counts(feed, odd_dir):
     for archive in archives:
         tally = counts[by_hand.folder(archive["file_name"])]
         tally.update(archives=1, unreadable=by_hand.unzip(archive["content"]) is None)
-        tally.update("skipped" if by_hand.unzip(log) is None else "logs" for _, _, log in by_hand.members([archive], "jez"))
+        for _, _, member in by_hand.members([archive], "jez"):
+            tally["skipped" if by_hand.unzip(member) is None else "logs"] += 1
         tally.update(votes=sum(fields[4] == COUNTED for *_, fields in by_hand.zipped_log_lines([archive])))
     names = ("archives", "unreadable", "logs", "skipped", "votes")
     expected = [(folder, *(tally[name] for name in names)) for folder, tally in counts.items()]
