@@ -103,11 +103,19 @@ def _parser() -> ArgumentParser:
 
 
 def _entries(parent: ArgumentParser, catalog: ModuleType) -> Iterator[ArgumentParser]:
-    """One subcommand for each public function of a catalog, described by its docstring."""
+    """One subcommand for each function of a catalog, described by its docstring."""
     names = parent.add_subparsers(required=True, metavar="NAME")
-    for name, function in vars(catalog).items():
-        if inspect.isfunction(function) and function.__module__ == catalog.__name__ and not name.startswith("_"):
-            entry = names.add_parser(name, help=function.__doc__, description=function.__doc__)
-            entry.add_argument("--data", required=True, help="folder with the input tables")
-            entry.set_defaults(function=function)
-            yield entry
+    for name, function in catalog_functions(catalog).items():
+        entry = names.add_parser(name, help=function.__doc__, description=function.__doc__)
+        entry.add_argument("--data", required=True, help="folder with the input tables")
+        entry.set_defaults(function=function)
+        yield entry
+
+
+def catalog_functions(catalog: ModuleType) -> dict[str, Callable]:
+    """The public functions that a catalog defines, in its order."""
+    return {
+        name: function
+        for name, function in vars(catalog).items()
+        if inspect.isfunction(function) and function.__module__ == catalog.__name__ and not name.startswith("_")
+    }

@@ -121,6 +121,17 @@ def fast_vote_report(archives: list[dict]) -> list[tuple]:
     return [(machine, gap, count) for (machine, gap), count in gaps.items() if gap <= 5 and count >= 10]
 
 
+def archive_counts(archives: list[dict]) -> list[tuple]:
+    counts = defaultdict(Counter)
+    for archive in archives:
+        tally = counts[folder(archive["file_name"])]
+        tally.update(archives=1, unreadable=int(unzip(archive["content"]) is None))
+        tally.update("skipped" if unzip(log) is None else "logs" for _, _, log in members([archive], "jez"))
+        tally.update(votes=sum(fields[4] == COUNTED for *_, fields in zipped_log_lines([archive])))
+    names = ("archives", "unreadable", "logs", "skipped", "votes")
+    return [(name, *(tally[count] for count in names)) for name, tally in counts.items()]
+
+
 def votes(text: bytes) -> Iterator[tuple]:
     """Each vote's line, headers, start, end and seconds, looking back through all earlier lines every time."""
     earlier = []

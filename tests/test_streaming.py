@@ -2,7 +2,7 @@
 
 import os
 import time
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
 
@@ -148,15 +148,7 @@ def test_zone_vote_counts(feed, odd_dir):
 
 
 def test_archive_vote_counts(feed, odd_dir):
-    archives, counts = by_hand.table(odd_dir, "log_archives"), defaultdict(Counter)
-    for archive in archives:
-        tally = counts[by_hand.folder(archive["file_name"])]
-        tally.update(archives=1, unreadable=by_hand.unzip(archive["content"]) is None)
-        for _, _, member in by_hand.members([archive], "jez"):
-            tally["skipped" if by_hand.unzip(member) is None else "logs"] += 1
-        tally.update(votes=sum(fields[4] == COUNTED for *_, fields in by_hand.zipped_log_lines([archive])))
-    names = ("archives", "unreadable", "logs", "skipped", "votes")
-    expected = [(folder, *(tally[name] for name in names)) for folder, tally in counts.items()]
+    expected = by_hand.archive_counts(by_hand.table(odd_dir, "log_archives"))
     assert_rows(feed.replay(streams.archive_vote_counts, odd_dir, "log_archives"), expected)
 
 
