@@ -42,6 +42,12 @@ def log_time(text: Column | str) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), iso).try_cast("timestamp_ntz")
 
 
+def hour_text(text: Column | str) -> Column:
+    """A logged time with its minutes and seconds set to zero, still as text; null if those are not valid."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A.{14}[0-5]\d:[0-5]\d\z"), F.concat(F.substring(text, 1, 14), F.lit("00:00")))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from one wall-clock time to another, negative if ``end`` is earlier."""
     return (as_column(end) - as_column(start)).cast("bigint")

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytrace.functions.messages import is_ballot_event
 from tallytrace.jobs.runs import resumable
 from tallytrace.jobs.unpacking import archived_lines
-from tallytrace.plans.fast_votes import fast_vote_counts, gap_counts, most_frequent_first
+from tallytrace.plans.fast_votes import fast_vote_counts, gap_counts, most_frequent_first, report_order
 from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule, ballot_events, machine_order, paired
 from tallytrace.sinks.tables import Written, write_table
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.archives import top_level_log
 from tallytrace.storage import clearing_scratch, measured
+from tallytrace.vocabulary import COUNTED, ENABLED
 
 _LOG_KEYS = ("archive_id", "member", "inner_name")
 
@@ -33,14 +33,14 @@ def append_archive_report(
     spark = archives.sparkSession
     table = report_table(spark, output_dir)
     with resumable(spark, output_dir, run_id) as run:
-        lines = run.stage("unpack", lambda: archived_lines(archives, top_level_log, is_ballot_event(), seven_zip))
+        lines = run.stage("unpack", lambda: archived_lines(archives, top_level_log, [ENABLED, COUNTED], seven_zip))
         run.record_failures(lines)
 
         def append_report() -> None:
             table.publish(most_frequent_first(fast_vote_counts(lines(), rule, _LOG_KEYS)), run_id)
 
         run.step("report", append_report)
-    return most_frequent_first(table.rows_of(run_id))
+    return table.rows_of(run_id).orderBy(report_order())
 
 
 @clearing_scratch()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tallytrace.jobs.runs import resumable
 from tallytrace.operators.relational import union_all
 from tallytrace.plans.acquisition import wanted_archives
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import any_file, is_kind, spread, unpack_files, unpack_logs, unpack_members
+from tallytrace.sources.archives import any_file, is_kind, unpack_files, unpack_logs, unpack_members
 from tallytrace.sources.log_text import split_fields, split_lines
 from tallytrace.storage import clearing_scratch, measured
 from tallytrace.vocabulary import MEMBER_SUFFIXES
@@ -24,13 +26,14 @@ _FILE_COLUMNS = f"{_MEMBER_COLUMNS}, folder string, inner_name string, sha256 st
 
 
 def archived_lines(
-    archives: DataFrame, wanted: Callable[[str], bool], only: Column, seven_zip: bool = False
+    archives: DataFrame, wanted: Callable[[str], bool], texts: Iterable[str], seven_zip: bool = False
 ) -> DataFrame:
-    """The rows of ``unpack_files``, with each ``piece`` turned into those of its lines that satisfy ``only``.
+    """The rows of ``unpack_files``, with each ``piece`` turned into its lines that contain one of the texts.
 
     Unpacking, splitting and filtering are one stage, so the full text of the logs is never stored.
     """
-    lines = split_fields(split_lines(unpack_logs(archives, wanted, seven_zip))).where(~is_kind("piece") | only)
+    is_kept = reduce(or_, map(F.col("line").contains, texts), F.col("line").isNull())
+    lines = split_fields(split_lines(unpack_logs(archives, wanted, seven_zip)).where(is_kept))
     return lines.drop("sha256", "line", "field_count", "log_level", "codigo_verificacao")
 
 
@@ -83,7 +86,7 @@ def store_nested_files(archives: DataFrame, output_dir: str, run_id: int = 0) ->
         members = run.stage("unpack", lambda: unpack_members(archives, MEMBER_SUFFIXES["logs"]))
 
         def store_files() -> None:
-            store.publish(unpack_files(spread(members()), any_file).withColumn("folder", base_name("member")), run_id)
+            store.publish(unpack_files(members(), any_file).withColumn("folder", base_name("member")), run_id)
 
         run.step("files", store_files)
         run.record_failures(lambda: store.rows_of(run_id))

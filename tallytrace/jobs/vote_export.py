@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytrace.functions.messages import is_vote, shapes_a_vote
+from tallytrace.functions.messages import is_vote
 from tallytrace.functions.names import folder_of
 from tallytrace.jobs.runs import resumable
 from tallytrace.jobs.unpacking import archived_lines
@@ -14,13 +14,14 @@ from tallytrace.sinks.packages import LOGS_PER_PACKAGE, PackageExport
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.archives import main_log
 from tallytrace.sources.tables import text_columns
-from tallytrace.vocabulary import HEADERS
+from tallytrace.vocabulary import COUNTED, HEADER_PREFIXES, HEADERS, WAITING
 
 _VOTE_COLUMNS = (
     f"line_no int, {text_columns(HEADERS)},"
     " inicio_voto timestamp_ntz, fim_voto timestamp_ntz, total_sec bigint, tempo_seg bigint"
 )
 _MEMBER_COLUMNS = "archive_id bigint, member string"
+_VOTE_TEXTS = (WAITING, COUNTED, *HEADER_PREFIXES.values())
 
 
 def export_loaded_logs(
@@ -55,7 +56,7 @@ def export_archives(
     named = archives.where(folder_of("file_name").isNotNull())
 
     with resumable(spark, output_dir, run_id) as run:
-        lines = run.stage("unpack", lambda: archived_lines(named, main_log, shapes_a_vote(), seven_zip=True))
+        lines = run.stage("unpack", lambda: archived_lines(named, main_log, _VOTE_TEXTS, seven_zip=True))
         logs = run.stage("count", lambda: _votes_per_member(lines()))
         run.record_failures(lines)
         run.step("discarded", lambda: discarded_table(spark, output_dir).publish(logs().where("votes = 0"), run_id))

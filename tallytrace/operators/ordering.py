@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import as_column
@@ -97,31 +97,36 @@ class Ordering:
         If there are too many to list, all groups are cut.
         """
         size = _block_rows(rows)
-        found = rows.where(F.col(number) >= size).selectExpr(_group_hash(keys)).distinct().limit(MAX_CUTS).collect()
-        if not found:
+        long_groups = rows.where(F.col(number) >= size).select(*keys).distinct().limit(MAX_CUTS).collect()
+        if not long_groups:
             return cls(keys, [number])
-        may_be_cut = _in_groups(keys, [group for (group,) in found]) if len(found) < MAX_CUTS else F.lit(True)
+        may_be_cut = _in_groups(keys, long_groups) if len(long_groups) < MAX_CUTS else F.lit(True)
         return cls(keys, [number], F.when(may_be_cut, F.floor(F.col(number) / size)).otherwise(0), may_be_cut)
 
     @classmethod
     def sampled(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        identity: Sequence[str] = (),
+        among: Column | None = None,
     ) -> Ordering:
         """Order by any columns; one pass over a thin sample finds evenly spaced rows to cut at.
 
         Cuts compare on all of ``order``, so even a group whose clock stands still is split. If a few
         stored columns identify a row, name them as ``identity``: Spark then computes the others for
-        the sample alone.
+        the sample alone. ``among`` picks the groups that may be large, if the others are known to be small.
         """
-        group = F.expr(_group_hash(keys))
-        place = F.struct(*keys, *order)
+        group, place = F.struct(*keys), F.struct(*keys, *order)
         cuts = (
-            rows.select(*keys, *order, F.xxhash64(*(identity or [*keys, *order])).alias("_draw"))
+            (rows if among is None else rows.where(among))
+            .select(*keys, *order, F.xxhash64(*(identity or [*keys, *order])).alias("_draw"))
             .where(F.pmod("_draw", max(_block_rows(rows) // _SAMPLES_PER_CUT, 1)) == 0)
             .repartition("_draw")
             .orderBy("_draw")
             .limit(MAX_CUTS * _SAMPLES_PER_CUT)
-            .withColumn("_nth", F.row_number().over(Window.partitionBy(group, *keys).orderBy(*order)))
+            .withColumn("_nth", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
             .where(F.col("_nth") % _SAMPLES_PER_CUT == 0)
             .agg(
                 F.count("*").alias("size"),
@@ -141,7 +146,7 @@ class Ordering:
         """The same groups in another order. Groups already known to be small are not sampled again."""
         if self.block is None:
             return Ordering(self.keys, order)
-        return Ordering.sampled(rows, self.keys, order, identity=[*self.keys, *self.order])
+        return Ordering.sampled(rows, self.keys, order, identity=[*self.keys, *self.order], among=self.may_be_cut)
 
     def within(self, *keys: str) -> Ordering:
         """The same order with each group divided further by ``keys``."""
@@ -202,14 +207,16 @@ def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-def _group_hash(keys: Sequence[str]) -> str:
-    """One number for a group's keys, in SQL. Groups that share it by chance are merely cut without need."""
-    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+def _in_groups(keys: Sequence[str], groups: Sequence[Row]) -> Column:
+    """A filter that Parquet can apply, so that summarising the large groups skips the rest of a table.
 
-
-def _in_groups(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """As SQL text, thousands of numbers reach the JVM in one call instead of one call each."""
-    return F.expr(f"{_group_hash(keys)} IN ({', '.join(map(str, hashes))})")
+    It tests each key by itself. Another group that passes all the tests is merely cut without need.
+    """
+    condition = F.lit(True)
+    for key, values in zip(keys, zip(*groups)):
+        is_listed = F.col(key).isin(sorted(set(values) - {None}))
+        condition &= (is_listed | F.isnull(key)) if None in values else is_listed
+    return condition
 
 
 def _count_at_most(ascending: Column, size: int, value: Column) -> Column:

@@ -145,5 +145,5 @@ def member_listing(archives: Mapping[str, DataFrame]) -> DataFrame:
 
 def unreadable(archives: Mapping[str, DataFrame]) -> DataFrame:
     """The downloads, and the machine archives inside log downloads, that are no intact zip."""
-    unpack = {"logs": partial(unpack_logs, wanted=no_file), "registry": unpack_extracts}
+    unpack = {"logs": partial(unpack_logs, wanted=no_file, share_bytes=None), "registry": unpack_extracts}
     return union_all(failures(unpack[job](rows)).select(F.lit(job).alias("job"), "*") for job, rows in archives.items())

@@ -9,10 +9,9 @@ from tallytrace.functions.names import extract_turn, folder_of
 from tallytrace.functions.parsing import integer, seconds_between
 from tallytrace.operators.quantiles import exact_percentiles
 from tallytrace.operators.relational import union_all
-from tallytrace.plans.machines import SECTION_HEADERS
 from tallytrace.plans.registry import SECTION, ZONE, complete_rows
 from tallytrace.plans.turnout import vote_times
-from tallytrace.plans.votes import votes_with_headers
+from tallytrace.plans.votes import SECTION_HEADERS, votes_with_headers
 
 SECONDS_PER_HOUR = 3600
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import header_value, is_ballot_event, is_header
@@ -35,9 +35,13 @@ def gap_counts(pairs: DataFrame, keys: Sequence[str], rule: FastVoteRule = SECON
     return counts.where(F.col("ocorrencias") >= rule.min_count)
 
 
+def report_order() -> list[Column]:
+    return [F.desc("ocorrencias"), F.asc("codigo_urna"), F.asc("tempo_sec")]
+
+
 def most_frequent_first(report: DataFrame) -> DataFrame:
     """A sort computes its input twice, first to find its ranges. Shuffling the small report keeps that cheap."""
-    return report.hint("rebalance").orderBy(F.desc("ocorrencias"), "codigo_urna", "tempo_sec")
+    return report.hint("rebalance").orderBy(report_order())
 
 
 def fast_vote_counts(

@@ -2,35 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_vote
-from tallytrace.functions.parsing import integer, log_time, once, seconds_between
+from tallytrace.functions.parsing import hour_text, integer, log_time, once, seconds_between
 from tallytrace.operators.ordering import Ordering, preceding
 from tallytrace.operators.relational import presence
 from tallytrace.plans import registry
-from tallytrace.plans.votes import votes_with_headers
+from tallytrace.plans.votes import SECTION_HEADERS, section_votes
 from tallytrace.storage import checkpointed, measured
 
-SECTION_HEADERS = ("municipio", "zona", "secao")
-
 # 2^14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
 
 
-def section_votes(lines: DataFrame, headers: Sequence[str] = SECTION_HEADERS) -> DataFrame:
-    """The votes whose machine code and headers are all integers, typed, with their time if valid."""
-    codes = (*headers, "codigo_urna")
-    return (
-        votes_with_headers(lines, headers)
-        .select("file_id", *(integer(name).alias(name) for name in codes), log_time("data_hora").alias("data_hora"))
-        .dropna(subset=codes)
-    )
-
-
 def shared_codes(lines: DataFrame) -> DataFrame:
     """Machine codes under which several sections voted. Their events mix in the fast-vote report."""
     return (
@@ -116,16 +102,17 @@ def section_mismatches(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
 def estimated_activity(lines: DataFrame) -> DataFrame:
     """Lines and estimated distinct machines per hour, per day (null hour) and overall (null day too).
 
-    A log repeats its code on every line, so lines are first counted per hour and code, which is cheaper
-    than sketching each. Only hours are sketched; days and the total are unions of those sketches.
+    A log repeats its code on every line, so lines are counted per hour and code as written before
+    anything is parsed or sketched. Only hours are sketched; days and the total are unions of those sketches.
     """
-    timed = lines.select(once(log_time("data_hora")).alias("time"), "codigo_urna").where(F.col("time").isNotNull())
+    typed = F.struct(log_time("hour").alias("hour"), integer("codigo_urna").alias("machine"))
     return (
-        timed.groupBy(F.col("time").cast("date").alias("log_date"), F.hour("time").alias("log_hour"), "codigo_urna")
+        lines.groupBy(hour_text("data_hora").alias("hour"), "codigo_urna")
         .count()
-        .withColumn("machine", once(integer("codigo_urna")))
-        .where(F.col("machine").isNotNull())
-        .groupBy("log_date", "log_hour")
+        .select(once(typed).alias("typed"), "count")
+        .select("typed.*", "count")
+        .dropna()
+        .groupBy(F.col("hour").cast("date").alias("log_date"), F.hour("hour").alias("log_hour"))
         .agg(F.sum("count").alias("lines"), F.hll_sketch_agg("machine", _SKETCH_BITS).alias("sketch"))
         .rollup("log_date", "log_hour")
         .agg(F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("machines"))

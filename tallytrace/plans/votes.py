@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.functions.messages import header_value, is_header, is_vote, shapes_a_vote
-from tallytrace.functions.parsing import log_time, seconds_between
+from tallytrace.functions.messages import header_value, is_header, is_vote, sets_header, shapes_a_vote, text_after_colon
+from tallytrace.functions.parsing import integer, log_time, seconds_between
 from tallytrace.operators.ordering import Ordering, latest
 from tallytrace.vocabulary import HEADERS, WAITING
 
 FILE_KEYS = ("file_id",)
+SECTION_HEADERS = ("municipio", "zona", "secao")
 SECONDS_PER_DAY = 86_400
 
 
@@ -32,6 +33,26 @@ def votes_with_headers(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
     return with_headers(marks, headers).where("is_vote").drop("is_vote")
 
 
+def section_votes(lines: DataFrame, headers: Sequence[str] = SECTION_HEADERS) -> DataFrame:
+    """The votes whose machine code and headers are all integers, typed, with their time if valid."""
+    # In a struct, a header that is no integer still replaces the one before it.
+    code = F.struct(integer(text_after_colon("mensagem")).alias("code"))
+    marks = lines.where(is_vote() | is_header(headers)).select(
+        "file_id",
+        "line_no",
+        *(F.when(sets_header(name), code).alias(name) for name in headers),
+        F.when(is_vote(), integer("codigo_urna")).alias("codigo_urna"),
+        F.when(is_vote(), log_time("data_hora")).alias("data_hora"),
+    )
+    return (
+        line_order(lines)
+        .with_columns(marks, **{name: latest(name) for name in headers})
+        .withColumns({name: F.col(name)["code"] for name in headers})
+        .dropna(subset=[*headers, "codigo_urna"])
+        .drop("line_no")
+    )
+
+
 def vote_rows(
     lines: DataFrame,
     headers: Sequence[str] = HEADERS,

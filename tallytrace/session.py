@@ -18,6 +18,11 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and streams repeat their plans. With one class loader and a larger cache, each is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Each block of a window takes a memory page of its own, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 

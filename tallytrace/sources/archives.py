@@ -10,6 +10,7 @@ import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ from tallytrace.sources.expansion import expand_rows
 from tallytrace.sources.seven_zip import seven_zip_entries
 from tallytrace.vocabulary import LOG_SUFFIX, MAIN_LOG, MEMBER_SUFFIXES
 
+# A machine archive goes to one task for each so many packed bytes. Beyond this many tasks, unpacking sets the pace.
+SHARE_BYTES = 1 << 20
+_MAX_SHARES = 16
+
 _MEMBER_COLUMNS = "kind string, member string, problem string, size_bytes bigint, content binary"
 _FILE_COLUMNS = (
     "kind string, inner_name string, problem string, size_bytes bigint, sha256 string,"
@@ -50,27 +55,34 @@ def unpack_members(archives: DataFrame, suffix: str, cut: Cutter = uncut) -> Dat
     return expand_rows(archives, ["archive_id", "file_name"], ["content"], members, _MEMBER_COLUMNS)
 
 
-def spread(members: DataFrame) -> DataFrame:
-    """Deal members and pieces out over the cluster before opening them, as one state may outweigh all others."""
-    return members.repartition("archive_id", "member", F.crc32("content"))
-
-
-def unpack_logs(archives: DataFrame, wanted: Callable[[str], bool], seven_zip: bool = False) -> DataFrame:
-    """``unpack_files`` from the state archives on. Listed ones need no shuffle, as they are read in even spans."""
-    members = unpack_members(archives, MEMBER_SUFFIXES["logs"])
-    return unpack_files(spread(members) if "content" in archives.columns else members, wanted, seven_zip)
+def unpack_logs(
+    archives: DataFrame, wanted: Callable[[str], bool], seven_zip: bool = False, share_bytes: int | None = SHARE_BYTES
+) -> DataFrame:
+    """``unpack_files`` from the state archives on."""
+    return unpack_files(unpack_members(archives, MEMBER_SUFFIXES["logs"]), wanted, seven_zip, share_bytes)
 
 
-def unpack_files(members: DataFrame, wanted: Callable[[str], bool], seven_zip: bool = False) -> DataFrame:
-    """Open the members themselves, as zip and, on request, as 7z.
+def unpack_files(
+    members: DataFrame, wanted: Callable[[str], bool], seven_zip: bool = False, share_bytes: int | None = None
+) -> DataFrame:
+    """Deal the members out over the cluster and open them, as zip and, on request, as 7z.
 
     The ``archive`` and ``member`` rows stay, without content. Each wanted file of an intact member
     adds a ``file`` row with its size and digest, and its bytes as ``piece`` rows of a megabyte or two
     that end at line ends.
+
+    A packed file cannot be entered in the middle, but parsing it takes far longer than unpacking it. So
+    with ``share_bytes`` several tasks unpack a large member, and each passes on its share of the pieces.
     """
     inputs = ["kind", "problem", "size_bytes", "content"]
     origin = [name for name in members.columns if name not in inputs]
-    return expand_rows(members, origin, inputs, partial(_files, wanted, seven_zip), _FILE_COLUMNS)
+    needed = F.ceil(F.length("content") / share_bytes) if share_bytes else F.lit(1)
+    dealt = (
+        members.withColumn("shares", F.least(F.greatest(needed, F.lit(1)), F.lit(_MAX_SHARES)))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition("archive_id", "member", "share")
+    )
+    return expand_rows(dealt, origin, [*inputs, "share", "shares"], partial(_files, wanted, seven_zip), _FILE_COLUMNS)
 
 
 def is_kind(kind: str) -> Column:
@@ -118,20 +130,36 @@ def _members(suffix: str, cut: Cutter, content: bytes) -> Iterator[dict]:
 
 
 def _files(
-    wanted: Callable[[str], bool], seven_zip: bool, kind: str, problem: str | None, size: int, content: bytes | None
+    wanted: Callable[[str], bool],
+    seven_zip: bool,
+    kind: str,
+    problem: str | None,
+    size: int,
+    content: bytes | None,
+    share: int,
+    shares: int,
 ) -> Iterator[dict]:
+    """The shares take the pieces in turn, and the first share also takes all other rows."""
     files = {}
     if kind == "member":
         files, problem = _open(content, wanted, seven_zip)
-    yield {"kind": kind, "problem": problem, "size_bytes": size}
+    if share == 0:
+        yield {"kind": kind, "problem": problem, "size_bytes": size}
+    turns = cycle(range(shares))
     for name, blocks in files.items():
-        digest, size, line_no = hashlib.sha256(), 0, 1
-        for piece in _cut_at_line_ends(blocks):
-            yield {"kind": "piece", "inner_name": name, "first_line_no": line_no, "content": piece}
-            digest.update(piece)
-            size += len(piece)
-            line_no += piece.count(b"\n")
-        yield {"kind": "file", "inner_name": name, "size_bytes": size, "sha256": digest.hexdigest()}
+        for row in _file_rows(name, blocks):
+            if share == (next(turns) if row["kind"] == "piece" else 0):
+                yield row
+
+
+def _file_rows(name: str, blocks: Iterable[bytes]) -> Iterator[dict]:
+    digest, size, line_no = hashlib.sha256(), 0, 1
+    for piece in _cut_at_line_ends(blocks):
+        yield {"kind": "piece", "inner_name": name, "first_line_no": line_no, "content": piece}
+        digest.update(piece)
+        size += len(piece)
+        line_no += piece.count(b"\n")
+    yield {"kind": "file", "inner_name": name, "size_bytes": size, "sha256": digest.hexdigest()}
 
 
 def _open(content: bytes, wanted: Callable[[str], bool], seven_zip: bool) -> tuple[dict, str | None]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import null_if_empty
-from tallytrace.sources.archives import is_kind, spread, unpack_members
+from tallytrace.sources.archives import is_kind, unpack_members
 from tallytrace.sources.expansion import expand_rows
 from tallytrace.vocabulary import ENCODING, MEMBER_SUFFIXES
 
@@ -54,16 +54,8 @@ def extract_rows(members: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values stay text as written. A field that is empty, or that the file lacks, is null.
     """
-    lower_case = F.transform("header", lambda name: F.lower(name))
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
     values = (null_if_empty(F.get("fields", F.col("places")[at])).alias(name) for at, name in enumerate(columns))
-    return (
-        _chunks(members)
-        .withColumn("header", lower_case)
-        .withColumn("places", places)
-        .withColumn("fields", F.explode("records"))
-        .select("archive_id", "member", *values)
-    )
+    return _chunks(members, columns).withColumn("fields", F.explode("records")).select("archive_id", "member", *values)
 
 
 def column_types(members: DataFrame) -> DataFrame:
@@ -98,14 +90,16 @@ def _type_index(value: Column) -> Column:
     )
 
 
-def _chunks(members: DataFrame) -> DataFrame:
-    """The records of each member in small chunks, each with the member's header; at least one per member."""
+def _chunks(members: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The records of each member in small chunks, at least one, with its header and the ``places`` of the columns."""
+    # One state may outweigh all others, so the pieces of an extract go to different tasks.
+    dealt = members.where(~is_kind("archive")).repartition("archive_id", "member", F.crc32("content"))
     return expand_rows(
-        spread(members.where(~is_kind("archive"))),
+        dealt,
         ["archive_id", "member"],
         ["kind", "content"],
-        _read_chunks,
-        "header array<string>, is_first boolean, records array<array<string>>",
+        partial(_read_chunks, columns),
+        "header array<string>, places array<int>, is_first boolean, records array<array<string>>",
     )
 
 
@@ -123,12 +117,16 @@ def _cut_at_record_ends(piece_bytes: int, blocks: Iterable[bytes]) -> Iterator[b
     yield pending
 
 
-def _read_chunks(kind: str, content: bytes) -> Iterator[dict]:
+def _read_chunks(columns: Sequence[str], kind: str, content: bytes) -> Iterator[dict]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     text = io.TextIOWrapper(io.BytesIO(content), encoding=ENCODING, newline="")
     records = filter(None, csv.reader(text, delimiter=SEPARATOR))
     names = next(records, [])
-    header = [name if names.index(name) == at else None for at, name in enumerate(names)]
-    yield {"header": header, "is_first": kind == "member", "records": list(islice(records, _CHUNK_RECORDS))}
+    lower_case = [name.lower() for name in names]
+    layout = {
+        "header": [name if names.index(name) == at else None for at, name in enumerate(names)],
+        "places": [lower_case.index(name) if name in lower_case else None for name in columns],
+    }
+    yield {**layout, "is_first": kind == "member", "records": list(islice(records, _CHUNK_RECORDS))}
     while chunk := list(islice(records, _CHUNK_RECORDS)):
-        yield {"header": header, "is_first": False, "records": chunk}
+        yield {**layout, "is_first": False, "records": chunk}

@@ -15,13 +15,14 @@ from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.archives import is_kind, top_level_log
 from tallytrace.storage import measured
 from tallytrace.streaming.job import StreamJob, batch_by_batch, keep_totals
+from tallytrace.vocabulary import COUNTED
 
 
 def archive_counts(archives: DataFrame, output_dir: str) -> StreamJob:
     """Unpack state archives as they land, and count archives, logs and votes per year, turn and state."""
     failed = F.col("problem").isNotNull()
     totals = (
-        archived_lines(archives, top_level_log, is_vote())
+        archived_lines(archives, top_level_log, [COUNTED])
         .groupBy(folder_of("file_name").alias("folder"))
         .agg(
             F.count_if(is_kind("archive")).alias("archives"),

@@ -15,7 +15,7 @@ from tallytrace.jobs.unpacking import file_store
 from tallytrace.plans import catalog as reports
 from tallytrace.sources import containers
 from tallytrace.sources.archive_folder import list_archives, unpack_members_by_path
-from tallytrace.sources.archives import is_kind, main_log, unpack_logs, unpack_members
+from tallytrace.sources.archives import is_kind, main_log, top_level_log, unpack_logs, unpack_members
 from tallytrace.sources.log_text import split_lines
 from tallytrace.sources.registry_csv import column_types, extract_rows, read_extract_folder, unpack_extracts
 from tallytrace.sources.seven_zip import seven_zip_entries
@@ -130,6 +130,17 @@ def test_a_large_log_is_cut_into_pieces_that_keep_its_line_numbers(spark, pack):
     assert_rows(split_lines(pieces).groupBy(F.col("line") == F.col("line_no")).count(), [(True, 60_000)])
 
 
+def test_several_tasks_share_a_large_machine_archive_and_give_each_row_once(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    text = "".join(f"{line_no:060}\n" for line_no in range(150_000)).encode()
+    large = zipped(("logd.dat", text), ("old.dat", text[:3_000_000]))
+    archives = frame(spark, "log_archives", [(1, "a.zip", at(0), zipped(("m.jez", large), ("cut.jez", large[:-9])))])
+    shared, alone = (unpack_logs(archives, top_level_log, share_bytes=size) for size in (1000, None))
+
+    assert_rows(shared, alone.collect())
+    assert shared.where(is_kind("piece")).select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_archives_in_a_folder_unpack_like_those_in_a_table(spark, odd_dir, tmp_path):
     small = zipped(("a.jez", b"first"), ("b.jez", b"second"))
     contents = [archive["content"] for archive in by_hand.table(odd_dir, "log_archives") if archive["content"]]

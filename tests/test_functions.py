@@ -38,6 +38,8 @@ def test_times_must_be_exact_and_real(spark):
         "2024-10-27 08:00:00",
     ]
     assert_maps(spark, parsing.log_time("mensagem"), good | dict.fromkeys(bad))
+    hours = {text: time.replace(minute=0, second=0) for text, time in good.items()}
+    assert_maps(spark, parsing.log_time(parsing.hour_text("mensagem")), hours | dict.fromkeys(bad))
 
 
 def test_clock_arithmetic_ignores_the_daylight_saving_of_the_session(spark):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallytrace.operators.ordering import BLOCK_ROWS_SETTING
 from tallytrace.plans import catalog as reports
 
 
@@ -44,6 +45,13 @@ def test_pairing_reads_the_lines_once_even_where_a_machine_is_cut(plan_of, tiny_
     assert "_block" in plan and (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("report", [reports.vote_durations, reports.header_carry_forward, reports.clock_setbacks])
+def test_the_pass_that_summarises_long_logs_lets_parquet_skip_the_others(plan_of, report, configure):
+    configure(BLOCK_ROWS_SETTING, 400)
+    plan = plan_of(report)
+    assert steps(plan, "Scan") == 2 and re.search(r"PushedFilters: .*(In|EqualTo)\(file_id,", plan)
+
+
 def test_all_headers_and_the_start_are_carried_in_one_window(plan_of):
     assert steps(plan_of(reports.vote_durations), "Window") == 1
 
