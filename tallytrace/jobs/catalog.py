@@ -87,8 +87,7 @@ def unreadable_archives(spark: SparkSession, data_dir: str, output_dir: str | No
 def log_line_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the sound lines of the staged logs and set the others aside; returns those."""
     logs = read_table(spark, data_dir, "staged_files").where(F.col("path").endswith(LOG_SUFFIX))
-    _, quarantine = log_tables.validate_lines(staged_lines(logs), _target(spark, output_dir))
-    return quarantine.read()
+    return log_tables.validate_lines(staged_lines(logs), _target(spark, output_dir)).quarantine
 
 
 def log_line_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

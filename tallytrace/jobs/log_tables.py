@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.sinks.tables import Written, write_table
@@ -24,19 +25,37 @@ def load_log_folder(spark: SparkSession, folder: str, path: str) -> Written:
     return write_table(lines, path, mode="overwrite", partition_by=["log_date"])
 
 
-def validate_lines(lines: DataFrame, output_dir: str) -> tuple[Written, Written]:
-    """Divide lines (``path``, ``line_no``, ``line``) between the tables ``accepted`` and ``quarantine``.
+class Validated(NamedTuple):
+    """The two tables of ``validate_lines`` as stored, and the number of rows in each, by its name."""
 
-    Accepted lines are typed. The others stay as they were written, with the reason.
+    accepted: DataFrame
+    quarantine: DataFrame
+    counts: dict[str, int]
+
+
+def validate_lines(lines: DataFrame, output_dir: str) -> Validated:
+    """Divide lines (``path``, ``line_no``, ``line``) between two tables, writing both in a single pass.
+
+    Sound lines go typed to ``<output_dir>/lines/table=accepted``. The others go to ``table=quarantine``
+    beside it, as they were written and with the reason.
     """
-    checked = split_fields(lines).withColumn("reason", line_defect())
-    is_sound = F.col("reason").isNull()
-    sound = checked.where(is_sound).select("path", "line_no", *typed_fields())
-    unsound = checked.where(~is_sound).select("path", "line_no", "reason", F.col("line").alias("raw_line"))
-    accepted = write_table(sound, f"{output_dir}/accepted", mode="overwrite", compact=False)
-    quarantine = write_table(unsound, f"{output_dir}/quarantine", mode="overwrite")
-    logger.info("accepted %d lines and set %d aside", accepted.rows, quarantine.rows)
-    return accepted, quarantine
+    is_sound, counts = F.col("reason").isNull(), Observation()
+    checked = (
+        split_fields(lines)
+        .select("path", "line_no", *typed_fields(), "field_count", "line")
+        .withColumn("reason", line_defect())
+        .withColumn("raw_line", F.when(~is_sound, F.col("line")))
+        .withColumn("table", F.when(is_sound, "accepted").otherwise("quarantine"))
+        .drop("field_count", "line")
+        .observe(counts, F.count_if(is_sound).alias("accepted"), F.count("reason").alias("quarantine"))
+    )
+    stored = write_table(checked, f"{output_dir}/lines", mode="overwrite", partition_by=["table"], compact=False).read()
+    logger.info("accepted %(accepted)d lines and set %(quarantine)d aside", counts.get)
+    return Validated(
+        stored.where(F.col("table") == "accepted").select("path", "line_no", *LOG_FIELDS),
+        stored.where(F.col("table") == "quarantine").select("path", "line_no", "reason", "raw_line"),
+        counts.get,
+    )
 
 
 @clearing_scratch()

@@ -44,15 +44,15 @@ def rebuild_zones(archives: DataFrame, output_dir: str, run_id: int = 0) -> int:
     """
     with resumable(archives.sparkSession, output_dir, run_id) as run:
         members = run.stage("unpack", lambda: unpack_extracts(archives))
+        run.record_failures(members)
+        return run.step("zones", lambda: write_zones(extract_rows(members(), ZONE_REGISTRY), output_dir))
 
-        def overwrite() -> int:
-            zones = zone_registry(extract_rows(members(), ZONE_REGISTRY))
-            return write_table(zones, f"{output_dir}/zones", mode="overwrite", partition_by=["sg_uf"]).rows
 
-        run.record_failures(members)
-        rows = run.step("zones", overwrite)
-    logger.info("the zone registry has %d rows", rows)
-    return rows
+def write_zones(extracts: DataFrame, output_dir: str) -> int:
+    """The last step of ``rebuild_zones``, which also serves for extracts that are unpacked already."""
+    written = write_table(zone_registry(extracts), f"{output_dir}/zones", mode="overwrite", partition_by=["sg_uf"])
+    logger.info("the zone registry has %d rows", written.rows)
+    return written.rows
 
 
 def read_zones(spark: SparkSession, output_dir: str) -> DataFrame:

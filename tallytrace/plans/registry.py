@@ -36,7 +36,7 @@ def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def zone_registry(rows: DataFrame) -> DataFrame:
-    """Each combination of election, zone and expected machine once. Also works on a stream."""
+    """Each combination of election, zone and expected machine once."""
     return typed_registry(rows).select(*ZONE_REGISTRY).dropDuplicates()
 
 

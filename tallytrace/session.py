@@ -23,6 +23,11 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Each block of a window takes a memory page of its own, by default of up to 64 MB.
     "spark.buffer.pageSize": "4m",
+    # No stream forgets anything, so state is kept on disk instead of in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

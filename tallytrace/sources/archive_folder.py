@@ -6,6 +6,7 @@ Tasks open an archive by its path and read only their own span of its entries.
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -106,9 +107,14 @@ class _StoredFile(io.RawIOBase):
         return len(data)
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark lists it, in the form that Arrow opens. Arrow has only one scheme for S3."""
+    return quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@")
+
+
 @contextmanager
 def _open(path: str) -> Iterator[BinaryIO]:
-    file_system, inner_path = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    file_system, inner_path = fs.FileSystem.from_uri(arrow_uri(path))
     with file_system.open_input_file(inner_path) as file:
         yield io.BufferedReader(_StoredFile(file), BLOCK_BYTES)
 

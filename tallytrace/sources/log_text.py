@@ -57,10 +57,10 @@ def typed_fields() -> list[Column]:
 
 
 def line_defect() -> Column:
-    """The first thing wrong with a line that has been split into fields, or null if it is well formed."""
+    """The first thing wrong with a line, given its typed fields and ``field_count``; null if it is well formed."""
     return (
         F.when(F.col("field_count") != len(LOG_SCHEMA), "field_count")
-        .when(log_time("data_hora").isNull(), "bad_time")
-        .when(integer("codigo_urna").isNull(), "bad_machine")
+        .when(F.col("data_hora").isNull(), "bad_time")
+        .when(F.col("codigo_urna").isNull(), "bad_machine")
         .when(F.col("mensagem").isNull(), "no_message")
     )

@@ -19,6 +19,9 @@ from tallytrace.vocabulary import ENCODING, MEMBER_SUFFIXES
 
 SEPARATOR = ";"
 
+# The options of Spark's CSV format that describe an extract.
+DIALECT = {"sep": SEPARATOR, "encoding": ENCODING, "escape": '"', "header": "true"}
+
 # Inferred types, each able to hold the values of those before it.
 TYPES = ("int", "bigint", "double", "string")
 
@@ -37,15 +40,16 @@ def unpack_extracts(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> Data
     return unpack_members(archives, MEMBER_SUFFIXES["registry"], partial(_cut_at_record_ends, piece_bytes))
 
 
-def read_extract_folder(spark: SparkSession, folder: str, infer_types: bool = False) -> DataFrame:
+def read_extract_folder(
+    spark: SparkSession, folder: str, infer_types: bool = False, multi_line: bool = False
+) -> DataFrame:
     """The unpacked extracts directly in a folder, with lower-case column names.
 
-    Spark's own reader splits large files but matches columns by position, so it refuses a folder
-    whose headers differ. Use ``extract_rows`` for those.
+    Spark's own reader matches columns by position, so it refuses a folder whose headers differ; use
+    ``extract_rows`` for those. It splits large files, unless ``multi_line`` says that fields hold line ends.
     """
-    rows = spark.read.csv(
-        folder, sep=SEPARATOR, encoding=ENCODING, escape='"', header=True, inferSchema=infer_types, enforceSchema=False
-    )
+    reader = spark.read.options(**DIALECT, inferSchema=infer_types, multiLine=multi_line, enforceSchema=False)
+    rows = reader.csv(folder)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import has_text
-from tallytrace.plans.registry import zone_registry
-from tallytrace.sinks.tables import read_written
+from tallytrace.plans.registry import ZONE_REGISTRY, typed_registry
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.log_folder import number_split_lines, text_splits
 from tallytrace.sources.log_text import split_fields, typed_fields
-from tallytrace.streaming.job import MAX_FILES_PER_BATCH, StreamJob, batch_by_batch, landing_reader
+from tallytrace.streaming.job import MAX_FILES_PER_BATCH, StreamJob, batch_by_batch, keep_distinct, landing_reader
 
 _LINE_COLUMNS = (
     "path string, line_no int, data_hora timestamp_ntz, log_level string, codigo_urna int,"
@@ -55,6 +54,4 @@ def file_summaries(lines: DataFrame) -> DataFrame:
 
 def ingest_zones(registry_rows: DataFrame, output_dir: str) -> StreamJob:
     """Append each combination of election, zone and machine the first time that it arrives."""
-    spark, zones, path = registry_rows.sparkSession, zone_registry(registry_rows), f"{output_dir}/zones"
-    writer = zones.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, output_dir, lambda: read_written(spark, path, zones.schema))
+    return keep_distinct(typed_registry(registry_rows).select(*ZONE_REGISTRY), output_dir)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallytrace.sinks.versions import VersionedTable
@@ -56,13 +58,30 @@ def batch_by_batch(
 def keep_totals(totals: DataFrame, output_dir: str) -> StreamJob:
     """Store a streaming aggregate with few groups, whole, after each batch."""
     table = VersionedTable(totals.sparkSession, f"{output_dir}/totals", totals.schema)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(partial(_publish_aggregate, table))
+    return StreamJob(totals.sparkSession, writer, output_dir, table.snapshot)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # Spark saves the aggregate's state only if a repeated batch is computed again.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.publish(batch, batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamJob(totals.sparkSession, writer, output_dir, table.snapshot)
+def keep_distinct(rows: DataFrame, output_dir: str) -> StreamJob:
+    """Append each row the first time that it arrives, however late its copies come.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregate merges
+    them before the shuffle. A row is new if the first batch that had it is also the last one.
+    """
+    unseen = (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+    )
+    table = VersionedTable(rows.sparkSession, f"{output_dir}/distinct", rows.schema)
+    writer = unseen.writeStream.outputMode("update").foreachBatch(partial(_publish_aggregate, table))
+    return StreamJob(rows.sparkSession, writer, output_dir, table.all_rows)
+
+
+def _publish_aggregate(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    if table.has(batch_id):
+        # Spark saves the aggregate's state only if a repeated batch is computed again.
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.publish(batch, batch_id)

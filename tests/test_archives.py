@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallytrace.jobs import catalog as jobs
+from tallytrace.jobs.registry import read_zones, write_zones
 from tallytrace.jobs.unpacking import file_store
 from tallytrace.plans import catalog as reports
 from tallytrace.sources import containers
-from tallytrace.sources.archive_folder import list_archives, unpack_members_by_path
+from tallytrace.sources.archive_folder import arrow_uri, list_archives, unpack_members_by_path
 from tallytrace.sources.archives import is_kind, main_log, top_level_log, unpack_logs, unpack_members
 from tallytrace.sources.log_text import split_lines
 from tallytrace.sources.registry_csv import column_types, extract_rows, read_extract_folder, unpack_extracts
@@ -121,6 +122,13 @@ def test_a_folder_of_extracts_with_inferred_types(spark, tmp_path):
     assert read_extract_folder(spark, folder).first().nr_zona == "007"
 
 
+def test_the_zone_registry_from_a_folder_of_extracts_equals_that_from_their_archive(spark, odd_dir, tmp_path):
+    archive = by_hand.table(odd_dir, "registry_archives")[1]
+    folder = made_up.write_files(tmp_path / "extracts", by_hand.unzip(archive["content"]).items())
+    write_zones(read_extract_folder(spark, folder, multi_line=True), str(tmp_path))
+    assert_rows(read_zones(spark, str(tmp_path)), by_hand.zone_registry([archive]))
+
+
 @pytest.mark.parametrize("pack", [zipped, seven_zipped])
 def test_a_large_log_is_cut_into_pieces_that_keep_its_line_numbers(spark, pack):
     text = "".join(f"{line_no:060}\r\n" for line_no in range(1, 60_001)).encode()
@@ -153,6 +161,10 @@ def test_archives_in_a_folder_unpack_like_those_in_a_table(spark, odd_dir, tmp_p
     assert_rows(from_folder.select(*from_table.columns), from_table.collect())
 
 
+def test_paths_on_object_stores_are_put_in_the_form_that_arrow_opens():
+    assert arrow_uri("s3a://example/2º turno/a#1.zip") == "s3://example/2%C2%BA%20turno/a%231.zip"
+
+
 def test_a_cut_download_is_never_mistaken_for_a_zip_inside_it():
     inner = zipped(("logd.dat", b"text"))
     whole = zipped(("a.jez", inner), ("b.jez", zipped()), method=ZIP_STORED)

@@ -57,8 +57,9 @@ def test_loading_twice_leaves_one_table_with_a_file_per_date(spark, folder, file
 
 
 def test_every_line_is_either_accepted_or_set_aside(spark, folder, files, tmp_path):
-    accepted, quarantine = validate_lines(read_log_lines(spark, folder), str(tmp_path))
+    accepted, quarantine, counts = validate_lines(read_log_lines(spark, folder), str(tmp_path))
     expected = [line[:2] for line in by_hand.typed_lines(files)]
-    assert_rows(accepted.read().select("path", "line_no").union(quarantine.read().select("path", "line_no")), expected)
-    assert accepted.rows + quarantine.rows == len(expected)
-    assert accepted.read().dropna(subset=["data_hora", "codigo_urna", "mensagem"]).count() == accepted.rows
+    assert_rows(accepted.select("path", "line_no").union(quarantine.select("path", "line_no")), expected)
+    assert counts["accepted"] + counts["quarantine"] == len(expected)
+    assert accepted.dropna(subset=["data_hora", "codigo_urna", "mensagem"]).count() == counts["accepted"]
+    assert {name: spark.read.parquet(f"{tmp_path}/lines/table={name}").count() for name in counts} == counts

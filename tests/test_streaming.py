@@ -160,6 +160,19 @@ def test_registry_distinct(feed, odd_dir):
     assert_rows(feed.replay(streams.registry_distinct, odd_dir, "registry_rows"), expected)
 
 
+def test_copies_of_a_registry_row_are_merged_before_the_shuffle(feed, odd_dir, capsys):
+    feed.land("registry_rows", [tuple(by_hand.table(odd_dir, "registry_rows")[0].values())] * 1000)
+    job = feed.job(streams.registry_distinct)
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+    assert job.result().count() == 1
+
+
 def test_each_log_is_ingested_once_however_old_it_looks(feed, odd_dir, configure):
     configure("spark.sql.files.maxPartitionBytes", 20_000)
     files = [(row["path"], row["content"]) for row in by_hand.table(odd_dir, "staged_files")]
