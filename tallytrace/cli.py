@@ -5,11 +5,13 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from types import ModuleType
 
+from pyspark.sql import SparkSession
+
 from tallytrace.jobs import catalog as jobs
 from tallytrace.jobs import daily, data_folder
 from tallytrace.plans import catalog as reports
@@ -35,19 +37,19 @@ def _daily(options: Namespace) -> None:
     except ValueError as error:
         raise SystemExit(f"error: {error}") from error
     rule = FastVoteRule(options.since, options.max_gap_sec, options.min_count)
-    print(json.dumps(daily.run(build_session(), request, options.input, options.output, rule)._asdict()))
+    print(json.dumps(daily.run(_session(options), request, options.input, options.output, rule)._asdict()))
 
 
 def _load(options: Namespace) -> None:
     """Add new downloads to the tables of a data folder."""
     load = data_folder.load_logs if options.job == "logs" else data_folder.load_registry
-    load(daily.downloads(build_session(), options.input, options.job), options.data, options.run_id)
+    load(daily.downloads(_session(options), options.input, options.job), options.data, options.run_id)
 
 
 @clearing_scratch()
 def _report(options: Namespace) -> None:
     """Show or write a report over a data folder."""
-    rows = options.function(build_session(), options.data)
+    rows = options.function(_session(options), options.data)
     if options.output is None:
         rows.show(truncate=60)
     else:
@@ -57,20 +59,32 @@ def _report(options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     """Run a batch job over a data folder."""
-    options.function(build_session(), options.data, options.output).show(truncate=60)
+    options.function(_session(options), options.data, options.output).show(truncate=60)
 
 
 def _stream(options: Namespace) -> None:
     """Bring a result up to date with what has landed in a data folder."""
-    job = options.function(build_session(), options.data, options.output)
+    job = options.function(_session(options), options.data, options.output)
     if options.every is None:
         job.catch_up().show(truncate=60)
     else:
         job.start(options.every).awaitTermination()
 
 
+def _session(options: Namespace) -> SparkSession:
+    return build_session(settings=dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallytrace", description="Jobs and reports over voting-machine logs.")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:

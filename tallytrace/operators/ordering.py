@@ -23,6 +23,12 @@ DEFAULT_BLOCK_ROWS = 65_536
 MAX_CUTS = 20_000
 _SAMPLES_PER_CUT = 8
 
+# Cuts travel as JSON, which by default would round times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 _BLOCK = "_block"
 _SIDE = "_side"
 
@@ -130,16 +136,16 @@ class Ordering:
             .where(F.col("_nth") % _SAMPLES_PER_CUT == 0)
             .agg(
                 F.count("*").alias("size"),
-                F.to_json(F.sort_array(F.collect_list(place))).alias("places"),
+                F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES).alias("places"),
                 F.collect_set(group).alias("groups"),
             )
             .first()
         )
         if not cuts.size:
             return cls(keys, order)
-        places = F.from_json(F.lit(cuts.places), rows.select(F.array(place)).schema[0].dataType)
+        places = F.from_json(F.lit(cuts.places), rows.select(F.array(place)).schema[0].dataType, _EXACT_TIMES)
         may_be_cut = _in_groups(keys, cuts.groups)
-        block = F.when(may_be_cut, _count_at_most(places, cuts.size, place)).otherwise(0)
+        block = F.when(may_be_cut, count_at_most(places, cuts.size, place)).otherwise(0)
         return cls(keys, order, block, may_be_cut, _Cuts(rows, places))
 
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> Ordering:
@@ -203,6 +209,16 @@ class Ordering:
         )
 
 
+def count_at_most(ascending: Column, size: int, value: Column) -> Column:
+    """How many elements of a sorted array of that size are at most ``value``, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda found, step: F.when(F.try_element_at(ascending, found + step) <= value, found + step).otherwise(found),
+    )
+
+
 def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
@@ -219,16 +235,6 @@ def _in_groups(keys: Sequence[str], groups: Sequence[Row]) -> Column:
     return condition
 
 
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.try_element_at(ascending, found + step) <= value, found + step).otherwise(found),
-    )
-
-
 def _up_to(offset: int, aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
     return lambda value, window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, offset))
 

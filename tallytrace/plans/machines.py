@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_vote
 from tallytrace.functions.parsing import hour_text, integer, log_time, once, seconds_between
+from tallytrace.operators.as_of import count_as_of
 from tallytrace.operators.ordering import Ordering, preceding
 from tallytrace.operators.relational import presence
 from tallytrace.plans import registry
 from tallytrace.plans.votes import SECTION_HEADERS, section_votes
-from tallytrace.storage import checkpointed, measured
+from tallytrace.storage import checkpointed
 
 # 2^14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
@@ -77,25 +78,15 @@ def reconciliation(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
 
 
 def section_mismatches(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
-    """Votes cast on another machine than the registry expected in that section at that time, or where it had none.
-
-    A section's stretches do not overlap, so the join gives each vote at most one row.
-    """
-    stretches = registry.section_history(registry_rows, registry.SECTION).withColumnRenamed(
-        registry.MACHINE, "expected_machine"
+    """Votes cast on another machine than the registry expected in that section at that time, or where it had none."""
+    votes = section_votes(lines).where(F.col("data_hora").isNotNull())
+    listings = registry.complete_rows(registry_rows, *registry.SECTION, "issued_at", registry.MACHINE).toDF(
+        *SECTION_HEADERS, "data_hora", "expected_machine"
     )
-    in_force = [
-        *(F.col(header) == F.col(code) for header, code in zip(SECTION_HEADERS, registry.SECTION)),
-        F.col("valid_from") <= F.col("data_hora"),
-        F.col("valid_to").isNull() | (F.col("data_hora") < F.col("valid_to")),
-    ]
     return (
-        section_votes(lines)
-        .where(F.col("data_hora").isNotNull())
-        .join(measured(stretches), in_force, "left")
+        count_as_of(votes, listings, SECTION_HEADERS, time="data_hora", value="expected_machine")
         .where(~F.col("codigo_urna").eqNullSafe(F.col("expected_machine")))
-        .groupBy("file_id", *SECTION_HEADERS, "codigo_urna", "expected_machine")
-        .agg(F.count("*").alias("votes"))
+        .withColumnRenamed("count", "votes")
     )
 
 

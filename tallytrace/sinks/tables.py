@@ -67,11 +67,13 @@ def write_table(
     return Written(rows.sparkSession, path, rows.schema, file_format, counter)
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """A table of ``write_table`` with its original types and column order, even if it is empty."""
-    reader = spark.read.format(file_format).schema(schema)
+def read_written(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", folders: Sequence[str] = ()
+) -> DataFrame:
+    """A table of ``write_table``, or only some of its ``folders``, with its original types and column order."""
+    reader = spark.read.format(file_format).schema(schema).option("basePath", path)
     if file_format == "csv":
         # With a null marker that never occurs, only unquoted empty fields read as null.
         reader.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
     with batched_listing(spark):
-        return reader.load(path).select(*schema.names)
+        return reader.load(list(folders) or path).select(*schema.names)

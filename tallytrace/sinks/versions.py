@@ -68,12 +68,13 @@ class VersionedTable:
     def rows_of(self, version: int) -> DataFrame:
         return read_written(self.spark, self.folder(version), self.schema, self._file_format)
 
-    def history(self) -> DataFrame:
-        """The rows of all versions, each with its ``version``."""
+    def history(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all versions, or of the given ones, each with its ``version``."""
         schema = StructType([*self.schema, StructField("version", LongType())])
-        if not self.versions():
+        folders = [self.folder(version) for version in (self.versions() if versions is None else versions)]
+        if not folders:
             return _read_folders(self.spark, [], schema)
-        return read_written(self.spark, self.path, schema, self._file_format)
+        return read_written(self.spark, self.path, schema, self._file_format, folders)
 
     def all_rows(self) -> DataFrame:
         """The table, if each version adds rows."""

@@ -34,6 +34,5 @@ class Arrivals:
         self._index.publish(self._touched_by(self._rows.rows_of(batch_id)), batch_id)
         touched = self._index.rows_of(batch_id)
         sharing = join_null_safe(self._index.history(), touched.select(*self._keys), self._keys, "left_semi")
-        versions = [version for (version,) in sharing.select("version").distinct().collect()]
-        related = self._rows.history().where(F.col("version").isin(versions))
+        related = self._rows.history([version for (version,) in sharing.select("version").distinct().collect()])
         return join_null_safe(related, touched, self._keys).withColumn("is_new", F.col("version") == batch_id)

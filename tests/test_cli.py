@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tallytrace.cli import main
+from tallytrace.operators.ordering import BLOCK_ROWS_SETTING
 from tests.comparing import assert_rows
 from tests.made_up import log, log_archive_name, log_bytes, voters, write_files, zipped
 
@@ -34,6 +35,12 @@ def test_loading_downloads_and_using_the_data_folder(spark, downloads, tmp_path,
     assert "2024-10-27 08:00:12" in capsys.readouterr().out
 
 
+def test_spark_settings_reach_the_session(spark, odd_dir, configure):
+    configure(BLOCK_ROWS_SETTING, 1000)
+    main(f"--conf {BLOCK_ROWS_SETTING}=2000 report folder_file_counts --data {odd_dir}".split())
+    assert spark.conf.get(BLOCK_ROWS_SETTING) == "2000"
+
+
 def test_a_malformed_turn_date_ends_the_command_with_a_message():
     with pytest.raises(SystemExit, match="turn_date"):
         main("daily logs --run-id 1 --turn-date 2_27 --input in --output out".split())

@@ -1,11 +1,14 @@
 """The general operators, on shapes of input that the election tables rarely have."""
 
 import statistics
+from collections import Counter
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallytrace.operators import as_of
 from tallytrace.operators.clustering import k_means
 from tallytrace.operators.components import component_labels
 from tallytrace.operators.intervals import merge_close_intervals, peak_concurrency
@@ -25,6 +28,30 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert_rows(extents, [(0, 300, 301), (1000, 1199, 200), (-3, -1, 3)])
 
 
+@pytest.mark.parametrize("max_periods", [2, as_of.MAX_PERIODS])
+def test_events_are_counted_under_the_value_in_force(spark, tiny_blocks, monkeypatch, max_periods):
+    monkeypatch.setattr(as_of, "MAX_PERIODS", max_periods)
+    random, keys = Random(4), ["hot", "hot", "hot", "cold", None]
+
+    def moment():
+        return at(random.randrange(60)) + timedelta(microseconds=random.randrange(2))
+
+    changes = [(random.choice(keys), moment(), random.randrange(5)) for _ in range(80)]
+    events = [(random.choice([*keys, "never changed"]), random.choice("ab"), moment()) for _ in range(600)]
+    expected = Counter(
+        (key, label, max((row[1:] for row in changes if row[0] == key and row[1] <= time), default=(None, None))[1])
+        for key, label, time in events
+    )
+    counts = as_of.count_as_of(
+        spark.createDataFrame(events, "key string, label string, time timestamp_ntz"),
+        spark.createDataFrame(changes, "key string, time timestamp_ntz, value int"),
+        keys=["key"],
+        time="time",
+        value="value",
+    )
+    assert_rows(counts, [(*group, count) for group, count in expected.items()])
+
+
 def test_medians_match_the_standard_library(spark):
     random = Random(5)
     groups = {key: [(random.randrange(9), random.randrange(1, 4)) for _ in range(key or 30)] for key in [None, 1, 2, 7]}

@@ -62,6 +62,14 @@ def test_the_next_value_is_found_across_cuts(spark, tiny_blocks, name):
     assert_rows(with_next, [(number, number + 3 if number < 597 else None) for number in range(600)])
 
 
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "timestamp"])
+def test_cuts_keep_the_microseconds_of_their_times(spark, tiny_blocks, time_type):
+    time = F.expr(f"timestampadd(microsecond, 100 * id + 1, {time_type} '2024-10-27')")
+    rows = spark.range(300).withColumn("time", time)
+    with_next = Ordering.sampled(rows, [], ["time"]).with_next(rows, "next", F.col("id"))
+    assert_rows(with_next.drop("time"), zip(range(300), [*range(1, 300), None]))
+
+
 def test_with_too_many_long_groups_to_list_all_are_cut(spark, tiny_blocks, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_CUTS", 3)
     rows = spark.range(200).selectExpr("id % 10 AS key", "id div 10 AS number")
