@@ -73,6 +73,16 @@ def fast_vote_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return fast_votes.rate_by_zone(_lines(spark, data_dir))
 
 
+def fast_vote_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of fast votes on each machine model."""
+    return fast_votes.rate_by_model(_lines(spark, data_dir))
+
+
+def fast_votes_beyond_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs with more fast votes than chance explains, given the share of fast votes in their state."""
+    return fast_votes.beyond_chance(_lines(spark, data_dir), _files(spark, data_dir))
+
+
 def gap_distribution_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's distribution of seconds from enabling to vote, the baseline for what is fast."""
     return fast_votes.gap_distribution(_lines(spark, data_dir), _files(spark, data_dir))

@@ -9,19 +9,20 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallytrace.functions.messages import header_value, is_ballot_event, is_header
-from tallytrace.operators.ordering import preceding, running
+from tallytrace.operators.ordering import running
 from tallytrace.operators.quantiles import cumulative_histogram
+from tallytrace.operators.relational import join_null_safe
+from tallytrace.operators.significance import discoveries, excess_surprise
 from tallytrace.plans.deliveries import with_state
 from tallytrace.plans.pairs import (
     SECOND_TURN,
     FastVoteRule,
     ballot_events,
     clock_order,
-    event_columns,
     file_pairs,
     machine_pairs,
     paired,
+    pairs_with_headers,
 )
 from tallytrace.plans.registry import machine_locations, typed_registry
 from tallytrace.plans.votes import FILE_KEYS, line_order
@@ -122,27 +123,38 @@ def streaks(lines: DataFrame, min_length: int = 5, rule: FastVoteRule = SECOND_T
     )
 
 
+def fast_shares(pairs: DataFrame, keys: Sequence[str], rule: FastVoteRule = SECOND_TURN) -> DataFrame:
+    """Per group its ``pairs``, how many of them are fast, and their share."""
+    counts = pairs.groupBy(*keys).agg(F.count("*").alias("pairs"), F.count_if(rule.is_fast()).alias("fast_pairs"))
+    return counts.withColumn("fast_share", F.col("fast_pairs") / F.col("pairs"))
+
+
 def rate_by_zone(lines: DataFrame, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
-    """Each zone's share of fast pairs and its rank in the municipality, by the headers before each start."""
+    """Each zone's share of fast pairs and its rank in the municipality."""
     zone = ("municipio", "zona")
-    by_line = line_order(lines)
-    marks = lines.where(is_ballot_event() | is_header(zone)).select(
-        "file_id",
-        "line_no",
-        is_ballot_event().alias("is_event"),
-        *event_columns(),
-        *(header_value(name).alias(name) for name in zone),
-    )
-    events = by_line.with_columns(marks, **{name: preceding(name) for name in zone}).where(
-        F.col("is_event") & rule.covers(F.col("data_hora"))
-    )
-    return (
-        paired(events, clock_order(by_line, ballot_events(lines, rule)))
-        .groupBy(*zone)
-        .agg(F.count("*").alias("pairs"), F.count_if(rule.is_fast()).alias("fast_pairs"))
-        .withColumn("fast_share", F.col("fast_pairs") / F.col("pairs"))
-        .withColumn("zone_rank", F.rank().over(Window.partitionBy("municipio").orderBy(F.desc("fast_share"))))
-    )
+    highest_first = Window.partitionBy("municipio").orderBy(F.desc("fast_share"))
+    shares = fast_shares(pairs_with_headers(lines, zone, rule), zone, rule)
+    return shares.withColumn("zone_rank", F.rank().over(highest_first))
+
+
+def rate_by_model(lines: DataFrame, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
+    """Each machine model's share of fast pairs, which tells a trait of a model from a fault of single machines."""
+    return fast_shares(pairs_with_headers(lines, ["mod_urna"], rule), ["mod_urna"], rule)
+
+
+def beyond_chance(
+    lines: DataFrame, files: DataFrame, false_share: float = 0.05, rule: FastVoteRule = SECOND_TURN
+) -> DataFrame:
+    """The logs with more fast pairs than chance explains, given the share of fast pairs in their state.
+
+    A fixed minimum count flags busy machines sooner than quiet ones, and more of both as logs pile up.
+    Here at most ``false_share`` of the findings are expected to be chance, however many logs there are.
+    """
+    logs = measured(with_state(fast_shares(file_pairs(lines, rule), ["file_id"], rule), files))
+    states = logs.groupBy("sg_uf").agg((F.sum("fast_pairs") / F.sum("pairs")).alias("state_share"))
+    surprise = excess_surprise(F.col("fast_pairs"), F.col("pairs"), F.col("state_share"))
+    tests = join_null_safe(logs, measured(states), ["sg_uf"]).withColumn("surprise", surprise)
+    return discoveries(tests, "surprise", false_share)
 
 
 def gap_distribution(lines: DataFrame, files: DataFrame, rule: FastVoteRule = SECOND_TURN) -> DataFrame:

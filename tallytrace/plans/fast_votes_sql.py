@@ -90,6 +90,40 @@ SELECT *, fast_pairs / pairs AS fast_share,
 FROM zones
 """
 
+FAST_VOTE_RATE_BY_MODEL = f"""
+WITH {PAIR_TABLES},
+model_before AS (
+    SELECT file_id, line_no, lag(mod_urna) OVER (PARTITION BY file_id ORDER BY line_no) AS mod_urna FROM carried
+)
+SELECT mod_urna, count(*) AS pairs, count(*) FILTER (tempo_sec <= 5) AS fast_pairs, fast_pairs / pairs AS fast_share
+FROM file_pairs JOIN model_before USING (file_id, line_no)
+GROUP BY mod_urna
+"""
+
+FAST_VOTES_BEYOND_CHANCE = f"""
+WITH {PAIR_TABLES}, {FILE_TABLES},
+logs AS (
+    SELECT file_id, count(*) AS pairs, count(*) FILTER (tempo_sec <= 5) AS fast_pairs, fast_pairs / pairs AS fast_share
+    FROM file_pairs
+    GROUP BY file_id
+),
+compared AS (
+    SELECT *, sum(fast_pairs) OVER state / sum(pairs) OVER state AS state_share
+    FROM logs LEFT JOIN file_states USING (file_id)
+    WINDOW state AS (PARTITION BY sg_uf)
+),
+tests AS (
+    SELECT *, pairs * CASE
+        WHEN fast_share <= state_share THEN 0
+        WHEN fast_share = 1 THEN -ln(state_share)
+        ELSE fast_share * ln(fast_share / state_share) + (1 - fast_share) * ln((1 - fast_share) / (1 - state_share))
+    END AS surprise
+    FROM compared
+),
+passing AS (FROM tests QUALIFY exp(-surprise) <= 0.05 * cume_dist() OVER (ORDER BY surprise DESC))
+FROM tests WHERE surprise >= (SELECT min(surprise) FROM passing)
+"""
+
 GAP_DISTRIBUTION_BY_STATE = f"""
 WITH {PAIR_TABLES}, {FILE_TABLES}
 SELECT DISTINCT sg_uf, tempo_sec, count(*) OVER (PARTITION BY sg_uf, tempo_sec) AS pairs,

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.functions.messages import is_ballot_event, mentions
+from tallytrace.functions.messages import header_value, is_ballot_event, is_header, mentions
 from tallytrace.functions.parsing import integer, log_time, once
-from tallytrace.operators.ordering import Ordering
+from tallytrace.operators.ordering import Ordering, preceding
 from tallytrace.operators.pairing import pair_adjacent, unpaired
 from tallytrace.plans.votes import FILE_KEYS, line_order
 from tallytrace.vocabulary import COUNTED, ENABLED
@@ -86,6 +86,21 @@ def file_pairs(lines: DataFrame, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     return paired(events, clock_order(line_order(lines), events))
 
 
+def pairs_with_headers(lines: DataFrame, headers: Sequence[str], rule: FastVoteRule = SECOND_TURN) -> DataFrame:
+    """``file_pairs`` with the values that the given headers had on the line before each start."""
+    by_line = line_order(lines)
+    marks = lines.where(is_ballot_event() | is_header(headers)).select(
+        "file_id",
+        "line_no",
+        is_ballot_event().alias("is_event"),
+        *event_columns(),
+        *(header_value(name).alias(name) for name in headers),
+    )
+    carried = by_line.with_columns(marks, **{name: preceding(name) for name in headers})
+    events = carried.where(F.col("is_event") & rule.covers(F.col("data_hora"))).drop("is_event")
+    return paired(events, clock_order(by_line, ballot_events(lines, rule)))
+
+
 def unpaired_events(lines: DataFrame, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """Within each log, voters enabled without a vote (``no_vote``) and votes without one (``not_enabled``)."""
     events = ballot_events(lines, rule)

@@ -1,5 +1,6 @@
 """The general operators, on shapes of input that the election tables rarely have."""
 
+import math
 import statistics
 from collections import Counter
 from datetime import timedelta
@@ -15,6 +16,7 @@ from tallytrace.operators.intervals import merge_close_intervals, peak_concurren
 from tallytrace.operators.prefixes import covered_sequences
 from tallytrace.operators.quantiles import exact_median, exact_percentiles
 from tallytrace.operators.relational import join_null_safe, rollup_by_depth, union_all
+from tallytrace.operators.significance import discoveries, excess_surprise
 from tests.comparing import assert_rows
 from tests.made_up import at
 
@@ -66,6 +68,23 @@ def test_percentiles_are_values_that_occur(spark):
     assert_rows(exact_percentiles(rows, ["key"], "value", {"a": 50, "b": 90, "c": 91}), [(0, 10, 50, 90, 100)])
 
 
+def test_the_surprise_of_an_excess_is_close_below_that_of_the_exact_binomial_tail(spark):
+    cases = [(hits, 40, rate) for hits in range(41) for rate in (0.01, 0.25, 1.0)]
+    tests = spark.createDataFrame(cases, "hits int, trials int, rate double")
+    for hits, trials, rate, surprise in tests.select("*", excess_surprise(*map(F.col, tests.columns))).collect():
+        tail = sum(math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(hits, trials + 1))
+        assert -1e-9 <= -math.log(tail) - surprise <= math.log(2 * trials) / 2
+
+
+@pytest.mark.parametrize(
+    "p_values, found",
+    [([0.02, 0.024, 0.04, 0.9], 2), ([0.03, 0.03, 0.03, 0.9], 3), ([0.02, 0.03, 0.9, 0.9], 0), ([], 0)],
+)
+def test_discoveries_reach_down_to_the_last_test_that_passes(spark, p_values, found):
+    tests = spark.createDataFrame([(p, -math.log(p)) for p in p_values], "p double, surprise double")
+    assert_rows(discoveries(tests, "surprise", false_share=0.05).select("p"), zip(p_values[:found]))
+
+
 def test_a_member_counts_once_and_is_free_at_the_end_of_its_interval(spark):
     spans = [("a", 0, 10), ("a", 0, 10), ("a", 5, 20), ("b", 20, 30), ("b", 30, 40), ("c", 30, 31), ("a", 39, 50)]
     intervals = spark.createDataFrame(

@@ -31,6 +31,8 @@ ORDER_DEPENDENT = {
     reports.fast_vote_threshold_sweep: fast_votes_sql.FAST_VOTE_THRESHOLD_SWEEP,
     reports.fast_vote_streaks: fast_votes_sql.FAST_VOTE_STREAKS,
     reports.fast_vote_rate_by_zone: fast_votes_sql.FAST_VOTE_RATE_BY_ZONE,
+    reports.fast_vote_rate_by_model: fast_votes_sql.FAST_VOTE_RATE_BY_MODEL,
+    reports.fast_votes_beyond_chance: fast_votes_sql.FAST_VOTES_BEYOND_CHANCE,
     reports.gap_distribution_by_state: fast_votes_sql.GAP_DISTRIBUTION_BY_STATE,
     reports.enable_vote_pairs: pairs_sql.ENABLE_VOTE_PAIRS,
     reports.unpaired_vote_events: pairs_sql.UNPAIRED_VOTE_EVENTS,
