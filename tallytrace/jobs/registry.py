@@ -107,7 +107,7 @@ def upsert_sections(load: DataFrame, output_dir: str, load_id: int) -> None:
     The newest issue wins whenever it lands. Rows without a full key or a machine go to
     ``<output_dir>/quarantine``, which is written last and so also records that the load is done.
     """
-    quarantine = VersionedTable(load.sparkSession, f"{output_dir}/quarantine", load.schema)
+    quarantine = VersionedTable(load.sparkSession, f"{output_dir}/quarantine", load.schema, compact=True)
     if quarantine.has(load_id):
         return
     required = (*CONTEST_SECTION, MACHINE)

@@ -26,7 +26,7 @@ _ERROR_COLUMNS = "archive_id bigint, member string, file_name string, reason str
 
 def error_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The archives and members that a job had to skip; one version per run."""
-    return VersionedTable(spark, f"{output_dir}/errors", _ERROR_COLUMNS)
+    return VersionedTable(spark, f"{output_dir}/errors", _ERROR_COLUMNS, compact=True)
 
 
 @contextmanager

@@ -44,7 +44,7 @@ def export_loaded_logs(
 
 def discarded_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The intact machine archives that ``export_archives`` left out because they hold no vote."""
-    return VersionedTable(spark, f"{output_dir}/discarded", f"{_MEMBER_COLUMNS}, folder string")
+    return VersionedTable(spark, f"{output_dir}/discarded", f"{_MEMBER_COLUMNS}, folder string", compact=True)
 
 
 def export_archives(

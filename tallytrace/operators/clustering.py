@@ -1,74 +1,74 @@
 """K-means that does not settle for a poor start.
 
-A single start easily overlooks a small, distant cluster, and every restart on the full data costs
-many passes. So many starts are tried on a bounded draw of points, and only the best is then
-refined on all points, one aggregation per step.
+A single start easily overlooks a small, distant cluster, and restarting one fit after another costs
+many passes. Here each pass over the points serves all starts at once, in one aggregation, and the
+worse half of the starts drops out after each step. Only centres are ever collected.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.storage import checkpointed
+from tallytrace.storage import measured
 
-SEEDING_POINTS = 20_000
-_STARTS = 30
 _MAX_STEPS = 100
 _SETTLED = 1e-5
 
 
-def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, features: Sequence[str], k: int, starts: int = 32, seed: int = 0) -> DataFrame:
     """Add each point's ``cluster``. Clusters are numbered from 0 by descending mean of the first feature."""
-    points = checkpointed(points)
-    draw = F.xxhash64(F.lit(seed), *points.columns)
-    seeding = points.repartition(draw).orderBy(draw).limit(SEEDING_POINTS).select(*features).collect()
-    if not seeding:
-        return points.withColumn("cluster", F.lit(0))
+    points = measured(points)
 
-    centres = _best_start(np.array(seeding), k, np.random.default_rng(seed))
-    for _ in range(_MAX_STEPS):
-        previous = centres.copy()
-        for cluster, *mean in points.groupBy(_nearest(features, centres)).avg(*features).collect():
-            centres[cluster] = mean
-        if np.abs(centres - previous).max() < _SETTLED:
-            break
-    return points.withColumn("cluster", _nearest(features, centres[np.argsort(-centres[:, 0], kind="stable")]))
-
-
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(sum((F.col(name) - value) ** 2 for name, value in zip(features, centre)) for centre in centres.tolist())
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _best_start(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    starts = (_settled(points, _spread_out(points, k, random)) for _ in range(_STARTS))
-    return min(starts, key=lambda centres: _distances(points, centres).min(axis=1).sum())
+    # The centres of all starts, indexed by start, cluster and feature.
+    centres = np.zeros((starts, k, len(features)))
+    for cluster in range(k):
+        for start, *drawn in _draw(points, features, centres, cluster, seed).collect():
+            centres[start, cluster:] = drawn
 
-
-def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ start: each further centre is drawn in proportion to its squared distance from the others."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < k and (weights := _distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=weights / weights.sum())]])
-    return centres
-
-
-def _settled(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    assigned = None
     for _ in range(_MAX_STEPS):
-        previous, assigned = assigned, _distances(points, centres).argmin(axis=1)
-        if np.array_equal(previous, assigned):
+        moved = _step(points, features, centres)
+        is_settled = len(centres) == 1 and np.abs(moved - centres).max() < _SETTLED
+        centres = moved[: (len(moved) + 1) // 2]
+        if is_settled:
             break
-        for cluster in np.unique(assigned):
-            centres[cluster] = points[assigned == cluster].mean(axis=0)
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    descending = np.unique(centres[0], axis=0)[::-1]
+    return _assigned(points, features, descending[np.newaxis]).select(*points.columns, "cluster")
+
+
+def _draw(points: DataFrame, features: Sequence[str], centres: np.ndarray, cluster: int, seed: int) -> DataFrame:
+    """Each start's next centre as in k-means++: drawn in proportion to its squared distance from the earlier ones."""
+    weight = F.col("_distance") if cluster else F.lit(1.0)
+    random_bits = F.xxhash64(F.lit(seed), F.lit(cluster), "_start", *points.columns)
+    uniform = (F.shiftrightunsigned(random_bits, 12) + 0.5) / 2**52
+    lots = _assigned(points, features, centres).where(weight > 0).withColumn("_lot", F.log(uniform) / weight)
+    return lots.groupBy("_start").agg(*(F.max_by(name, "_lot") for name in features))
+
+
+def _step(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its points, and put the starts with the tightest clusters first."""
+    clusters = _assigned(points, features, centres).groupBy("_start", "cluster")
+    moved, sizes = centres.copy(), np.zeros(centres.shape[:2])
+    for start, cluster, size, *mean in clusters.agg(F.count("*"), *map(F.avg, features)).collect():
+        moved[start, cluster], sizes[start, cluster] = mean, size
+    # The squares of all points add up to the same for each start, so the more the means explain, the less is left.
+    explained = (sizes * (moved**2).sum(axis=2)).sum(axis=1)
+    return moved[np.argsort(-explained, kind="stable")]
+
+
+def _assigned(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
+    """Each point once per ``_start``, with its nearest ``cluster`` and the squared ``_distance`` to that."""
+    all_starts = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    distances = ", ".join(
+        " + ".join(f"pow(`{name}` - _centres[{cluster}][{at}], 2)" for at, name in enumerate(features))
+        for cluster in range(centres.shape[1])
+    )
+    return (
+        points.select("*", F.posexplode(all_starts).alias("_start", "_centres"))
+        .selectExpr("*", f"array({distances}) AS _all")
+        .selectExpr("*", "array_min(_all) AS _distance", "int(array_position(_all, array_min(_all))) - 1 AS cluster")
+    )

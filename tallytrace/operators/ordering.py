@@ -23,6 +23,9 @@ DEFAULT_BLOCK_ROWS = 65_536
 MAX_CUTS = 20_000
 _SAMPLES_PER_CUT = 8
 
+# So many tasks thin the sample out first, which bounds what reaches the one task that picks the cuts.
+_THINNING_TASKS = 16
+
 # Cuts travel as JSON, which by default would round times to milliseconds.
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
@@ -129,7 +132,7 @@ class Ordering:
             (rows if among is None else rows.where(among))
             .select(*keys, *order, F.xxhash64(*(identity or [*keys, *order])).alias("_draw"))
             .where(F.pmod("_draw", max(_block_rows(rows) // _SAMPLES_PER_CUT, 1)) == 0)
-            .repartition("_draw")
+            .repartition(_THINNING_TASKS, "_draw")
             .orderBy("_draw")
             .limit(MAX_CUTS * _SAMPLES_PER_CUT)
             .withColumn("_nth", F.row_number().over(Window.partitionBy(group).orderBy(*order)))

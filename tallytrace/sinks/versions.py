@@ -20,7 +20,10 @@ _LEDGER = "_ledger/inputs"
 
 
 class VersionedTable:
-    """The ways to read it differ in what they take a version to be: an addition, a snapshot or an update."""
+    """The ways to read it differ in what they take a version to be: an addition, a snapshot or an update.
+
+    Set ``compact`` where many tasks would each write only a few rows. Partitioned tables always are.
+    """
 
     def __init__(
         self,
@@ -29,12 +32,14 @@ class VersionedTable:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        compact: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._file_format = file_format
+        self._compact = compact or bool(partition_by)
 
     def versions(self) -> list[int]:
         return storage.numbered_folders(self.spark, self.path, "version")
@@ -60,7 +65,7 @@ class VersionedTable:
                 draft,
                 partition_by=self._partition_by,
                 file_format=self._file_format,
-                compact=bool(self._partition_by),
+                compact=self._compact,
             )
             if inputs is not None:
                 inputs.write.parquet(f"{draft}/{_LEDGER}")

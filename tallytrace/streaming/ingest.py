@@ -33,7 +33,7 @@ def ingest_logs(
     reader = landing_reader(spark, max_files_per_batch)
     if archive_dir:
         reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
-    table = VersionedTable(spark, f"{output_dir}/lines", _LINE_COLUMNS)
+    table = VersionedTable(spark, f"{output_dir}/lines", _LINE_COLUMNS, compact=True)
 
     def append(splits: DataFrame, batch_id: int) -> None:
         lines = split_fields(number_split_lines(splits).where(has_text("line")))

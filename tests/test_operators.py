@@ -118,8 +118,17 @@ def test_k_means_finds_a_small_distant_cluster(spark):
     assert_rows(clustered.groupBy("blob", "cluster").count(), [(blob, blob, n) for blob, (_, n) in blobs.items()])
 
 
-@pytest.mark.parametrize("values, clusters", [([], []), ([0.5, 0.5], [0, 0]), ([0.1, 0.9, 0.1], [1, 0, 1])])
-def test_k_means_with_fewer_distinct_points_than_clusters(spark, values, clusters):
+@pytest.mark.parametrize(
+    "values, clusters",
+    [
+        ([], []),
+        ([0.5, 0.5], [0, 0]),
+        ([0.1, 0.1, 0.1], [0, 0, 0]),
+        ([0.1, 0.9, 0.1], [1, 0, 1]),
+        ([0.0, 0.1, 8.0, 8.1], [3, 2, 1, 0]),
+    ],
+)
+def test_k_means_with_no_more_distinct_points_than_clusters(spark, values, clusters):
     assert_rows(k_means(spark.createDataFrame(zip(values), "x double"), ["x"], k=4), zip(values, clusters))
 
 
