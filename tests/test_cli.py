@@ -1,11 +1,15 @@
 """The command line, from a folder of downloaded zip files to a report."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from tallytrace.cli import main
+from tallytrace.cli import catalog_functions, main
+from tallytrace.jobs import catalog as jobs
 from tallytrace.operators.ordering import BLOCK_ROWS_SETTING
+from tallytrace.plans import catalog as reports
+from tallytrace.streaming import catalog as streams
 from tests.comparing import assert_rows
 from tests.made_up import log, log_archive_name, log_bytes, voters, write_files, zipped
 
@@ -41,6 +45,13 @@ def test_spark_settings_reach_the_session(spark, odd_dir, configure):
     assert spark.conf.get(BLOCK_ROWS_SETTING) == "2000"
 
 
+@pytest.mark.parametrize("catalog", [reports, jobs, streams])
+def test_the_page_on_results_lists_every_command_with_its_purpose(catalog):
+    page = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+    for name, function in catalog_functions(catalog).items():
+        assert f"| `{name}` | {function.__doc__.replace('``', '`')} |" in page
+
+
 def test_a_malformed_turn_date_ends_the_command_with_a_message():
     with pytest.raises(SystemExit, match="turn_date"):
         main("daily logs --run-id 1 --turn-date 2_27 --input in --output out".split())
