@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallytrace.llm.arrays import as_lists, flattened, utf8_bytes
+from tallytrace.llm.arrays import flattened, utf8_bytes
 
 # A worker remembers the ids of this many bytes of words. Frequent words come early and so are among them.
 MEMO_BYTES = 48 << 20
@@ -28,7 +28,7 @@ _WORDS_PER_CALL = 8192
 # First bytes of the characters that Unicode counts as white space, besides the ASCII controls.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_PROBE = "It's  2 o'clock,\n\n  São Paulo:\tvotes  counted \r\nΟΔΟΣ é "
+_PROBE = "It's  2 o'clock,\n\n  São Paulo:\tvotes\xa0 counted \r\nΟΔΟΣ e\u0301 "
 
 
 class WordwiseEncoder:
@@ -51,7 +51,8 @@ class WordwiseEncoder:
         data, text_bounds = utf8_bytes(texts)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._begins_word[data[spaces + 1]]]] = is_cut[text_bounds] = True
+        is_cut[text_bounds] = True
+        is_cut[spaces[self._begins_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
