@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Set
-from html.parser import HTMLParser
+from html import unescape
 
 # Like browsers, the builder makes deeper elements siblings. No text is lost, and recursion stays bounded.
 MAX_DEPTH = 128
@@ -25,6 +26,7 @@ _TABLE = frozenset({"table", "template"})
 _TABLE_PARTS = _TABLE | CELLS | ROW_GROUPS | {"caption", "tr"}
 _SCOPES = _TABLE | CELLS | {"button", "caption", "object"}
 _STRUCTURE = _SCOPES | BLOCKS
+_LIST_SCOPES = _SCOPES | LISTS
 _ITEM_SCOPES = _STRUCTURE - {"address", "div", "p"}
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -41,50 +43,84 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}, _TABLE)),
 }
 
+# A tag, a comment or a declaration. One that is never closed runs to the end of the page.
+_MARKUP = re.compile(
+    r"""< (?P<slash>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+          (?P<attributes> (?: [^>=]++ | =\s*+ (?:"[^"]*+"?+|'[^']*+'?+)?+ )*+ ) >?
+      | <!-- (?: -?> | .*? (?:--!?>|\Z) )
+      | <[!?/] [^>]*+ >?""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
+
+# Elements that hold no markup, and for each its text up to the end tag.
+_RAW_TEXTS = {
+    tag: re.compile(rf"(?:[^<]++|<(?!/{tag}[\s/>]))*+", re.ASCII | re.IGNORECASE)
+    for tag in "iframe noembed noframes script style textarea title xmp".split()
+}
+
+# A character reference far beyond Unicode, which Python might refuse to read as a number.
+_OVERLONG_NUMBER = re.compile("&#[0-9]{20,};?")
+
 
 class Element:
     """A tag with its attributes and its children, which are elements and strings."""
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str]):
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
 
 
 def parse_page(html: str) -> Element:
-    """The tree of any string, under a root without a tag. Stray end tags are passed over."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    builder.close()
+    """The tree of any string, under a root without a tag, in linear time. Stray end tags are passed over."""
+    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    builder, done = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, done):
+        builder.add_text(_decoded(html[done : markup.start()]))
+        tag, done = (markup["tag"] or "").lower(), markup.end()
+        if markup["slash"]:
+            builder.end_tag(tag)
+        elif tag:
+            builder.start_tag(tag, _attributes(markup["attributes"]), markup["attributes"].endswith("/"))
+            if tag in _RAW_TEXTS and builder.is_within(tag):
+                raw = _RAW_TEXTS[tag].match(html, done)
+                builder.add_text(_decoded(raw[0]) if tag == "textarea" else raw[0])
+                done = raw.end()
+    builder.add_text(_decoded(html[done:]))
     return builder.root
 
 
-class _TreeBuilder(HTMLParser):
+def _attributes(written: str) -> dict[str, str]:
+    """Of attributes with one name, the first counts."""
+    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(written))}
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_NUMBER.sub("�", text)) if "&" in text else text
+
+
+class _TreeBuilder:
     """There is no ``head`` element: what belongs there is invisible by itself, and anything else ends it."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.root = Element("", {})
         self._open = [self.root]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str], has_slash: bool) -> None:
+        """A closing slash ends the element only in drawings and formulas."""
         if tag == "head":
             return
-        if tag in _IMPLIED_ENDS:
-            while self._end(*_IMPLIED_ENDS[tag]):
-                pass
+        while tag in _IMPLIED_ENDS and self._end(*_IMPLIED_ENDS[tag]):
+            continue
         if tag in BLOCKS:
             self._end({"p"}, _SCOPES)
         if tag in CELLS and self._open[-1].tag in ROW_GROUPS | {"table"}:
             self._begin(Element("tr", {}))
-        self._begin(Element(tag, dict(reversed(attrs))))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        """The slash closes an element only in drawings and formulas."""
-        self.handle_starttag(tag, attrs)
-        if any(element.tag in _FOREIGN for element in self._open):
+        self._begin(Element(tag, attributes))
+        if has_slash and any(element.tag in _FOREIGN for element in self._open):
             self._end({tag}, _STRUCTURE)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag == "br" or tag == "p" and not self._end({tag}, _SCOPES):
             self._open[-1].children.append(Element(tag, {}))
         elif tag in _TABLE_PARTS:
@@ -92,12 +128,16 @@ class _TreeBuilder(HTMLParser):
         elif tag in HEADINGS:
             self._end(HEADINGS, _SCOPES)
         elif tag == "li":
-            self._end({tag}, _SCOPES | LISTS)
+            self._end({tag}, _LIST_SCOPES)
         elif tag not in ("body", "html", "p"):
             self._end({tag}, _SCOPES if tag in _STRUCTURE or tag in _EMBEDDED else _STRUCTURE)
 
-    def handle_data(self, data: str) -> None:
-        self._open[-1].children.append(data)
+    def add_text(self, text: str) -> None:
+        if text:
+            self._open[-1].children.append(text)
+
+    def is_within(self, tag: str) -> bool:
+        return self._open[-1].tag == tag
 
     def _begin(self, element: Element) -> None:
         del self._open[MAX_DEPTH:]
