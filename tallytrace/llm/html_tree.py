@@ -73,7 +73,7 @@ class Element:
 
 def parse_page(html: str) -> Element:
     """The tree of any string, under a root without a tag, in linear time. Stray end tags are passed over."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, done = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, done):
         builder.add_text(_decoded(html[done : markup.start()]))
@@ -96,7 +96,7 @@ def _attributes(written: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:
