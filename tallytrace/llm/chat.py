@@ -74,11 +74,11 @@ def prefix_examples(
     same turn are all kept, ordered by role and text. Other columns are ignored, and no rows give no rows.
     """
     conversations = _rendered(turns, template)
-    is_long = F.size("turns") > turns_per_task
+    is_long = F.col("total") > turns_per_task
     first = F.col("part") * turns_per_task
     shares = (
         conversations.where(is_long)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.size("turns") - 1) / turns_per_task))))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("total") - 1) / turns_per_task))))
         .repartition("conv_id", "part")
     )
     parts = conversations.where(~is_long).withColumn("part", F.lit(0)).unionByName(shares)
@@ -95,9 +95,7 @@ def prefix_examples(
     )
     n_turns, loss_end = first + F.col("place") + 1, F.col("mark.end") - len(template.turn_end)
     return (
-        parts.select(
-            "conv_id", "part", "whole", F.size("turns").alias("total"), F.posexplode(marks).alias("place", "mark")
-        )
+        parts.select("conv_id", "part", "whole", "total", F.posexplode(marks).alias("place", "mark"))
         .where(F.col("mark.reply_chars").isNotNull() | (F.lit(keep_unanswered) & (n_turns == F.col("total"))))
         .select(
             "conv_id",
@@ -146,7 +144,8 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Per conversation the ``whole`` string and its ``turns``: the ``chars`` of each, and of its reply if it is one."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), template.escaped(text).alias("text"))
-    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_list(turn))
+    gathered = turns.groupBy("conv_id").agg(F.count("*").alias("total"), in_order.alias("turns"))
 
     def written(turn: Column) -> Column:
         return F.concat(template.heading(turn.role), turn.text, F.lit(template.turn_end))
@@ -156,5 +155,8 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.struct(F.length(chars).alias("chars"), reply_chars.alias("reply_chars"))
 
     return gathered.withColumn("written", F.transform("turns", written)).select(
-        "conv_id", F.array_join("written", "").alias("whole"), F.zip_with("turns", "written", sizes).alias("turns")
+        "conv_id",
+        "total",
+        F.array_join("written", "").alias("whole"),
+        F.zip_with("turns", "written", sizes).alias("turns"),
     )
