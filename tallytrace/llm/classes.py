@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.llm.sizing import parts_for
-from tallytrace.operators.components import component_labels, relabel
+from tallytrace.llm.sizing import lookup, parts_for, with_aggregates
+from tallytrace.operators.components import component_labels
 from tallytrace.storage import measured
 
 
@@ -42,8 +42,14 @@ def smallest_reachable(links: DataFrame, links_per_task: int = 1_000_000) -> Dat
         return labels
 
     merged = measured(component_labels(stars.join(shared, "node").select("centre", "label").toDF("left", "right")))
-    smallest = merged.groupBy("label").agg(F.min("node")).toDF("node", "label")
-    return measured(relabel(labels, "label", relabel(merged, "label", smallest)))
+    smallest = with_aggregates(merged, "label", F.min("node").alias("smallest")).select("node", "smallest")
+    return measured(with_label(labels, "label", "label", measured(smallest.toDF("node", "label"))))
+
+
+def with_label(rows: DataFrame, name: str, node: str, labels: DataFrame) -> DataFrame:
+    """Add the label of each row's node as the column ``name``. A node without links is its own."""
+    labelled = lookup(rows, labels.toDF(node, "_label"), [node], "left")
+    return labelled.select(*rows.columns, "_label").withColumn(name, F.coalesce("_label", node)).drop("_label")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.llm.arrays import as_lists, as_matrix, bounds_of
-from tallytrace.llm.classes import smallest_reachable, unite
+from tallytrace.llm.classes import smallest_reachable, unite, with_label
 from tallytrace.llm.cluster_shards import ClusterShards, unit_vectors
 from tallytrace.llm.proximity_graph import BLOCK, ProximityGraph, adjacency_matrix, pair_cosines
-from tallytrace.llm.sizing import broadcast_if_few, each_below, parts_for
-from tallytrace.operators.components import relabel
+from tallytrace.llm.sizing import each_below, lookup, lowest_draws, parts_for, salted_join, tasks_for
 from tallytrace.storage import measured
 
 # Two hashes that together identify a vector. The first alone names it in adjacency lists.
@@ -88,10 +87,10 @@ def near_duplicate_vectors(
     per_node = nodes.join(links, _NODE, "left").select(
         *_NODE, F.col("vec_id").alias("first"), (F.col("copies") - 1 + F.zeroifnull("rows")).alias("n_links")
     )
-    rows = measured(rows.drop("vector").join(per_node, _NODE, "left").drop(*_NODE))
+    sizes = nodes.withColumnRenamed("copies", "count")
+    rows = measured(salted_join(rows.drop("vector"), per_node, _NODE, "left", sizes).drop(*_NODE))
     spanning = found.select("vec_id", "root").union(rows.select("vec_id", "first")).toDF("left", "right")
-    rows = relabel(rows.withColumn("component_id", F.col("vec_id")), "component_id", smallest_reachable(spanning))
-    return rows.select(
+    return with_label(rows, "component_id", "vec_id", smallest_reachable(spanning)).select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         "component_id",
@@ -109,11 +108,11 @@ def _fingerprint(seed: int) -> Column:
 
 
 def _audited_links(nodes: DataFrame, min_cosine: float, search: GraphSearch) -> tuple[DataFrame, float]:
-    sample, size = nodes.orderBy("node").limit(search.sample_rows).toArrow(), nodes.count()
+    sample, size = lowest_draws(nodes, F.col("node"), search.sample_rows).toArrow(), nodes.count()
     true_links = _true_links(nodes, sample[: search.audit_rows], min_cosine)
     for _ in range(search.attempts):
         members = _shard_members(nodes, size, sample, search)
-        tasks = parts_for(size * search.overlap, search.shard_rows)
+        tasks = tasks_for(size * search.overlap, search.shard_rows)
         found = measured(_search(_with_united_neighbours(members, search, tasks), min_cosine, search, tasks))
         if (recall := _recall(found, true_links)) >= search.min_recall:
             return found, recall
@@ -145,7 +144,7 @@ def _shard_members(nodes: DataFrame, size: int, sample: pa.Table, search: GraphS
     members = assigned.withColumn("shard", F.explode("shards"))
     parts = F.ceil(F.count("*") / (2 * search.shard_rows)).alias("parts")
     shards = measured(members.groupBy("length", "shard").agg(parts))
-    return members.join(broadcast_if_few(shards), ["length", "shard"]).withColumn("part", F.pmod("node_check", "parts"))
+    return lookup(members, shards, ["length", "shard"]).withColumn("part", F.pmod("node_check", "parts"))
 
 
 def _with_united_neighbours(members: DataFrame, search: GraphSearch, tasks: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.llm.arrays import bounds_of, flattened, ranges
 from tallytrace.llm.multi_index import MultiIndex
-from tallytrace.llm.sizing import each_below, parts_for
+from tallytrace.llm.sizing import MAX_TASKS, each_below, parts_for, salted_join
 from tallytrace.operators.relational import union_all
 from tallytrace.storage import measured
 
@@ -74,7 +74,7 @@ def nearest_codes(
             break
         pending = measured(pending.join(settled[-1], "code", "left_anti"))
         share *= _GROWTH
-    return queries.join(union_all(settled), "code").select("query_id", "rank", "vec_id", "distance")
+    return salted_join(queries, union_all(settled), ["code"]).select("query_id", "rank", "vec_id", "distance")
 
 
 def _ranked(rows: DataFrame, order: list[str], k: int) -> DataFrame:
@@ -99,10 +99,10 @@ def _search(queries: DataFrame, corpus: DataFrame, k: int, share: float, shards:
     blocks = max(parts_for(count, block_queries), min(cores // shards, count // _MIN_BLOCK_QUERIES))
 
     def tiled(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
-        tile = (F.col("block") * shards + F.col("shard")).cast("int")
+        tile = F.col("block") * shards + F.col("shard")
         rows = rows.withColumns({"block": block, "shard": shard}).withColumn("tile", tile).drop("block", "shard")
         rows = rows.withColumn("length", F.octet_length("code"))
-        return rows.repartition(2 * blocks * shards, "tile", "length").groupBy("tile", "length")
+        return rows.repartition(min(2 * blocks * shards, MAX_TASKS), "tile", "length").groupBy("tile", "length")
 
     return (
         tiled(queries, F.pmod(F.xxhash64("code"), blocks), each_below(shards))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallytrace.llm.sizing import broadcast_if_few, each_below, parts_for
+from tallytrace.llm.sizing import each_below, lookup, parts_for
 from tallytrace.storage import measured
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -72,7 +72,7 @@ class SourceMix:
 
     def _serve(self, ranges: int) -> DataFrame:
         entries = (
-            self._sizes.join(broadcast_if_few(self._sources.where(F.col("target") > 0)), "queue")
+            lookup(self._sizes, self._sources.where(F.col("target") > 0), ["queue"])
             .withColumn("epoch", each_below(self._recipe.max_epochs))
             .withColumn("draw", self._draw(F.col("epoch")))
             .drop("identity", "source_size")
@@ -91,7 +91,7 @@ class SourceMix:
         last = self._served.groupBy("queue").agg(F.max(F.struct("epoch", "draw")).alias("last"))
         sources = measured(self._sources.join(last, "queue", "left"))
         uses = F.col("last.epoch") + (self._draw(F.col("last.epoch")) <= F.col("last.draw")).cast("long")
-        return rows.join(broadcast_if_few(sources), "queue").withColumn("uses", F.coalesce(uses, F.lit(0)))
+        return lookup(rows, sources, ["queue"]).withColumn("uses", F.coalesce(uses, F.lit(0)))
 
     def _draw(self, epoch: Column) -> Column:
         return F.xxhash64("identity", epoch, F.lit(self._recipe.seed))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.llm.arrays import as_lists, bounds_of, ranges, text_slices
-from tallytrace.llm.sizing import parts_for
+from tallytrace.llm.sizing import tasks_for
 from tallytrace.llm.tokenizing import SharedEncoder
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
@@ -100,7 +100,7 @@ def pack_documents(
                 }
             )
 
-    shards = parts_for(docs.count(), docs_per_shard)
+    shards = tasks_for(docs.count(), docs_per_shard)
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .withColumn("draw", F.xxhash64("doc_id", "text", F.lit(seed)))

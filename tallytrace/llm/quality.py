@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallytrace.functions.parsing import as_column
 from tallytrace.llm.arrays import bounds_of, ranges, text_slices, text_spans
 from tallytrace.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunked, descend
+from tallytrace.llm.sizing import lowest_draws
+from tallytrace.storage import measured
 
 MIN_SCORE = 0.5
 
@@ -92,14 +94,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
             yield batch.select(["doc_id", "quality"]).append_column("chunks", pa.array(packed, pa.binary()))
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    drawn = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("quality"))
-        .join(docs, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(training.seed)))
-        .limit(training.sample_docs)
-    )
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    draw = F.xxhash64("doc_id", F.lit(training.seed))
+    drawn = lowest_draws(measured(known.join(docs, "doc_id", "left_semi")), draw, training.sample_docs)
     return (
         docs.join(F.broadcast(drawn), "doc_id")
         .mapInArrow(spread_chunks, "doc_id long, quality double, chunks binary")

@@ -1,14 +1,28 @@
-"""Choosing a plan by the counted size of a table. No choice made here changes a result."""
+"""Choosing a plan by counted sizes: numbers of tasks, broadcasts and salts. No choice made here changes a result."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from tallytrace.storage import measured
 
 BROADCAST_ROWS_SETTING = "spark.tallytrace.broadcastRows"
+ROWS_PER_SALT_SETTING = "spark.tallytrace.rowsPerSalt"
 
 # Some 64 MB as a hash table of ids.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_ROWS_PER_SALT = 256
+
+# Beyond so many tasks in a stage, tasks grow instead.
+MAX_TASKS = 200_000
+
+# A join salts so many keys at most, so any other holds less than that fraction of its rows.
+_MAX_HOT_KEYS = 10_000
+_MAX_SALTS = 4096
 
 
 def parts_for(rows: int, rows_per_part: int) -> int:
@@ -16,15 +30,67 @@ def parts_for(rows: int, rows_per_part: int) -> int:
     return max(1, -(-rows // rows_per_part))
 
 
+def tasks_for(rows: int, rows_per_task: int) -> int:
+    return min(parts_for(rows, rows_per_task), MAX_TASKS)
+
+
+def each_below(count: Column | int) -> Column:
+    """Repeat a row once for each of the numbers from 0 to ``count - 1``; ``count`` is at least 1."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count).cast("long") - 1))
+
+
+def lowest_draws(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """A sample: the ``size`` rows with the lowest 64-bit hashes. Only a few times as many reach the final sort."""
+    share = min((2 * size + 100) / max(rows.count(), 1), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Count a table of ids or names, and have it broadcast only if it is within the session's bound.
 
     That spares the texts on the other side of a join their shuffle. Beyond the bound both sides are shuffled.
     """
-    bound = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(narrow) if narrow.count() <= bound else narrow
+    return F.broadcast(narrow) if _is_few(narrow) else narrow
 
 
-def each_below(count: Column | int) -> Column:
-    """Repeat a row once for each of the numbers from 0 to ``count - 1``; ``count`` is at least 1."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count).cast("long") - 1))
+def lookup(rows: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a stored table of one narrow row per key: by broadcast within the bound, else by ``salted_join``."""
+    return rows.join(F.broadcast(narrow), list(keys), how) if _is_few(narrow) else salted_join(rows, narrow, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join with a table of few rows per key, in which no key's ``rows`` all meet in one task.
+
+    The rows of a hot key are dealt to several salts, and the table's rows of that key go to each.
+    ``sizes`` gives the ``count`` of rows per key, if that is known already.
+    """
+    per_salt = _setting(rows, ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT)
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    hottest = sizes.where(F.col("count") > per_salt).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    hot = measured(hottest.select(*keys, F.least(F.ceil(F.col("count") / per_salt), F.lit(_MAX_SALTS)).alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    # Rows with a null key match nothing, and so may go anywhere.
+    salts = F.when(F.isnull(keys[0]), _MAX_SALTS).otherwise(F.col("_salts"))
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    own_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(F.xxhash64(*plain), salts))
+    every_salt = each_below(F.coalesce("_salts", F.lit(1)))
+    return salted(rows, own_salt).join(salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_aggregates(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Each row with the ``count`` and the aggregates of its key. Unlike a window, this splits a hot key."""
+    summary = measured(rows.groupBy(key).agg(F.count("*").alias("count"), *aggregates))
+    return salted_join(rows, summary, [key], sizes=summary)
+
+
+def _is_few(narrow: DataFrame) -> bool:
+    return narrow.count() <= _setting(narrow, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))

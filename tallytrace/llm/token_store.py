@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallytrace.llm.arrays import as_lists, text_slices
-from tallytrace.llm.sizing import broadcast_if_few, parts_for
+from tallytrace.llm.sizing import broadcast_if_few, tasks_for
 from tallytrace.llm.tokenizing import SharedEncoder
 from tallytrace.storage import publishing
 
@@ -74,7 +74,7 @@ def write_token_store(
 
     rows = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange(parts_for(docs.count(), layout.docs_per_file), "doc_id")
+        .repartitionByRange(tasks_for(docs.count(), layout.docs_per_file), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(encode, _TOKENS)
