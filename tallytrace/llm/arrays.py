@@ -44,6 +44,12 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Like ``as_lists``, with the bytes of the numbers in place of each list."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)

@@ -20,8 +20,7 @@ from tallytrace.llm.licenses import scan_licenses
 from tallytrace.llm.mixing import SourceMix, cyclic_weights
 from tallytrace.llm.packing import pack_documents
 from tallytrace.llm.quality import MIN_SCORE, fit_quality, quality_score
-from tallytrace.llm.token_store import read_token_store, write_token_store
-from tallytrace.llm.tokenizing import ids_crc32
+from tallytrace.llm.token_store import ids_crc32, read_token_store, write_token_store
 from tallytrace.sources.tables import table_path
 from tallytrace.storage import Scratch
 
@@ -50,7 +49,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list each piece with its place and a checksum."""
-    return packed(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+    return packed(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +110,7 @@ def mixed(docs: DataFrame) -> SourceMix:
 
 def packed(docs: DataFrame) -> DataFrame:
     name, end_id = PACKING_TOKENS
-    return pack_documents(docs, tokenizer_file(name), end_id).select(
-        "doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return pack_documents(docs, tokenizer_file(name), end_id)
 
 
 def _is_held_out() -> Column:

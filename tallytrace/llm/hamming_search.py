@@ -12,10 +12,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallytrace.llm.arrays import bounds_of, flattened, ranges
+from tallytrace.llm.arrays import as_binary, bounds_of, flattened, ranges
 from tallytrace.llm.multi_index import MultiIndex
 from tallytrace.llm.sizing import MAX_TASKS, each_below, parts_for, salted_join
 from tallytrace.operators.relational import union_all
@@ -39,8 +40,7 @@ def sign_code(vector: Column | str) -> Column:
         offsets = bounds_of(-(-sizes // 8))
         bits = np.zeros(8 * offsets[-1], bool)
         bits[ranges(8 * offsets[:-1], sizes)] = values > 0
-        buffers = np.packbits(sizes > 0, bitorder="little"), offsets.astype(np.int32), np.packbits(bits)
-        return pa.Array.from_buffers(pa.binary(), len(vectors), list(map(pa.py_buffer, buffers)))
+        return pc.if_else(sizes > 0, as_binary(np.packbits(bits), offsets), None)
 
     return code(vector)
 

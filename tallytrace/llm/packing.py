@@ -1,7 +1,8 @@
 """Packing documents into training sequences by the Sum-of-Squares rule (Csirik et al., 2006).
 
-Documents are dealt into shards by a hash, and each shard is packed online in hash order. A task keeps
-only the fill levels of its open windows, never their ids, and a repeated task gives the same rows.
+Documents are dealt into shards by a hash, and each shard is packed online. Its longest texts arrive
+first, so that the short ones use up the stock of gaps before the shard ends. A task keeps only the
+fill levels of its open windows, never their ids, and a repeated task gives the same rows.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.llm.arrays import as_lists, bounds_of, ranges, text_slices
+from tallytrace.llm.arrays import as_binary, bounds_of, ranges, text_slices
 from tallytrace.llm.sizing import tasks_for
 from tallytrace.llm.tokenizing import SharedEncoder
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+# Ids are handed on as bytes, which a trainer maps to an array without parsing them.
+ID_TYPE = np.dtype("<u4")
+
+_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 # A sequence id is the number of its shard, followed by this many bits for its number there.
 _WINDOW_BITS = 32
@@ -67,7 +71,7 @@ def pack_documents(
     docs_per_shard: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per piece of a document ``(doc_id, text)``, with its ``ids`` and its place in a sequence.
+    """One row per piece of a document ``(doc_id, text)``, with its ``ids`` as ``ID_TYPE`` and its place in a sequence.
 
     A document is its token ids and ``end_id``, ``doc_tokens`` in all. It is cut only if it exceeds
     ``capacity``: into full sequences and one rest. ``start`` counts its ids before the piece, and
@@ -96,7 +100,7 @@ def pack_documents(
                     "doc_tokens": doc_tokens[doc],
                     "sequence_id": (np.asarray(batch["shard"], np.int64)[doc] << _WINDOW_BITS) + window,
                     "offset": offset,
-                    "ids": as_lists(ids, bounds_of(length)),
+                    "ids": as_binary(ids.astype(ID_TYPE), bounds_of(length)),
                 }
             )
 
@@ -106,7 +110,7 @@ def pack_documents(
         .withColumn("draw", F.xxhash64("doc_id", "text", F.lit(seed)))
         .withColumn("shard", F.pmod("draw", shards).cast("int"))
         .repartitionById(shards, "shard")
-        .sortWithinPartitions("draw", "doc_id")
+        .sortWithinPartitions(F.octet_length("text").desc(), "draw", "doc_id")
         .mapInArrow(pack, _PIECES)
     )
 
@@ -117,9 +121,10 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> Da
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
         (capacity - F.sum("length")).cast("int").alias("padding"),
     )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     return gathered.select(
         "sequence_id",
-        F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), "padding")).alias("ids"),
+        F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
         "padding",

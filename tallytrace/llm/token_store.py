@@ -8,15 +8,17 @@ lookup pass over files, stripes and row groups. A row knows its offset within it
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallytrace.llm.arrays import as_lists, text_slices
+from tallytrace.llm.arrays import as_lists, flattened, text_slices
 from tallytrace.llm.sizing import broadcast_if_few, tasks_for
 from tallytrace.llm.tokenizing import SharedEncoder
 from tallytrace.storage import publishing
@@ -96,5 +98,17 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     return _stored_rows(spark, path).join(shards, "shard").select("doc_id", start.alias("start"), "n_tokens", "ids")
 
 
+def ids_crc32(ids: Column | str) -> Column:
+    """The unsigned CRC-32 of an array of ids, each taken as four little-endian bytes."""
+
+    @F.arrow_udf("long")
+    def crc32(lists: pa.Array) -> pa.Array:
+        values, bounds = flattened(lists)
+        values = values.astype("<u4")
+        return pa.array([zlib.crc32(values[first:end]) for first, end in pairwise(bounds.tolist())], pa.int64())
+
+    return crc32(ids)
+
+
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TOKENS).orc(f"{path}/tokens")

@@ -18,6 +18,10 @@ from tests.llm.made_up import ODD_TEXTS, frame, prose, token_ids, with_clashing_
 NAME, END_ID = PACKING_TOKENS
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def sequence_lengths(pieces: list, capacity: int) -> dict[int, int]:
     """Checks on the way that each sequence is filled from 0 without gaps or overlaps."""
     lengths = defaultdict(int)
@@ -51,13 +55,13 @@ def test_odd_rows_are_cut_only_where_they_must_and_come_back_whole(spark):
 
     pieces = packed.collect()
     encoded = [(doc_id, token_ids(NAME, text, END_ID)) for doc_id, text in rows]
-    expected = [(doc, at, len(ids), *ids[at : at + 64]) for doc, ids in encoded for at in range(0, len(ids), 64)]
-    assert Counter((piece.doc_id, piece.start, piece.doc_tokens, *piece.ids) for piece in pieces) == Counter(expected)
+    cut = [(doc, at, len(ids), as_bytes(ids[at : at + 64])) for doc, ids in encoded for at in range(0, len(ids), 64)]
+    assert Counter((piece.doc_id, piece.start, piece.doc_tokens, piece.ids) for piece in pieces) == Counter(cut)
 
-    sequences = {sequence_id: [-1] * 64 for sequence_id in sequence_lengths(pieces, 64)}
+    sequences = {sequence_id: bytearray(as_bytes([70_000] * 64)) for sequence_id in sequence_lengths(pieces, 64)}
     for piece in pieces:
-        sequences[piece.sequence_id][piece.offset : piece.offset + piece.length] = piece.ids
-    assert_rows(padded_sequences(packed, pad_id=-1, capacity=64).select("sequence_id", "ids"), sequences.items())
+        sequences[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)] = piece.ids
+    assert_rows(padded_sequences(packed, pad_id=70_000, capacity=64).select("sequence_id", "ids"), sequences.items())
     assert_rows(pack_documents(docs.repartition(5), tokenizer_file(NAME), END_ID, 64, docs_per_shard=100), pieces)
 
 
@@ -70,6 +74,6 @@ def test_the_sample_documents_leave_little_padding(spark, sample_dir):
     pieces = catalog.packed_pieces(spark, sample_dir).collect()
     for piece in pieces:
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
-        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *own))
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(own)) and len(own) == piece.length
     lengths = sequence_lengths(pieces, 2048)
     assert sum(map(len, ids.values())) == sum(lengths.values()) >= 0.96 * 2048 * len(lengths)

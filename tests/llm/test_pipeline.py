@@ -10,7 +10,7 @@ from tests import by_hand
 from tests.llm.made_up import ODD_TEXTS, frame, junk, prose, token_ids, with_clashing_columns
 from tests.llm.test_jaccard_join import classes_by_hand
 from tests.llm.test_mixing import size, targets_by_hand
-from tests.llm.test_packing import END_ID, NAME, sequence_lengths
+from tests.llm.test_packing import END_ID, NAME, as_bytes, sequence_lengths
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -27,8 +27,9 @@ def write_corpus(spark, folder, docs: list[tuple], labels: list[tuple]) -> str:
 
 
 def assert_all_packed(mixed: list[dict], pieces: list[dict]) -> None:
-    expected = Counter((row["doc_id"], token) for row in mixed for token in token_ids(NAME, row["text"], END_ID))
-    assert Counter((piece["doc_id"], token) for piece in pieces for token in piece["ids"]) == expected
+    encoded = [(row["doc_id"], token_ids(NAME, row["text"], END_ID)) for row in mixed]
+    cut = [(doc_id, at, as_bytes(ids[at : at + 2048])) for doc_id, ids in encoded for at in range(0, len(ids), 2048)]
+    assert Counter((piece["doc_id"], piece["start"], piece["ids"]) for piece in pieces) == Counter(cut)
 
 
 def test_each_stage_s_decisions_take_effect(spark, sample_dir, tmp_path):
