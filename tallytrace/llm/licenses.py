@@ -23,7 +23,7 @@ from tallytrace.llm.license_notices import NOTICES, PHRASES
 from tallytrace.storage import measured
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_BLOCK_END = r"\n(?:(?<=[.!?][ \t\r]{0,4}\n)|[ \t\r]*+\n)"
+_BLOCK_END = r"[.!?\n][ \t\r]*+\n"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -82,7 +82,10 @@ def _scanned(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str])
     text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     blocks = F.transform(F.split(text, _BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0))
     places = [_places(F.col("words"), _words_of(phrase), label) for phrase, label in phrases.items()]
-    known = F.lit(vocabulary).cast("array<string>")
+
+    def known(words: Column) -> Column:
+        return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+
     return (
         docs.select("doc_id", blocks.alias("blocks"))
         .withColumn("words", F.flatten("blocks"))
@@ -91,7 +94,7 @@ def _scanned(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str])
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.concat(F.array().cast("array<struct<start: int, label: string>>"), *places).alias("places"),
-            F.transform("blocks", lambda words: F.array_intersect(words, known)).alias("blocks"),
+            F.transform("blocks", known).alias("blocks"),
         )
     )
 
