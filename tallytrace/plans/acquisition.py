@@ -16,7 +16,7 @@ from tallytrace.operators.ordering import Ordering, preceding
 from tallytrace.operators.relational import presence, union_all
 from tallytrace.operators.snapshots import differences
 from tallytrace.sources.archives import container_format, failures, is_kind, no_file, unpack_logs, unpack_members
-from tallytrace.sources.portal import list_items
+from tallytrace.sources.portal import list_items, whole_lists
 from tallytrace.sources.registry_csv import unpack_extracts
 from tallytrace.storage import measured
 from tallytrace.vocabulary import ARCHIVE_NAMES, JOBS, MEMBER_SUFFIXES, TURN_DATE_PATTERN
@@ -96,19 +96,21 @@ def pending(requests: DataFrame, archives: Mapping[str, DataFrame]) -> DataFrame
 
 def listed_archives(pages: DataFrame, key: str) -> DataFrame:
     """The ``file_name`` of each zip file that an item of a page's download list links to, with the page's ``key``."""
-    links = list_items(pages, keep=[key]).select(key, linked_file_name("href").alias("file_name"))
-    return links.where(F.col("file_name").endswith(".zip"))
+    return _linked_archives(list_items(pages, keep=[key]), key)
 
 
 def portal_changes(pages: DataFrame) -> DataFrame:
     """The archives ``added`` to or ``removed`` from a page's list between one good fetch of it and the next.
 
-    These are what has to be downloaded, or checked for having been withdrawn. A first fetch gives no rows.
+    These are what has to be downloaded, or checked for having been withdrawn. A fetch is good if it holds
+    the whole list, even an empty one. A first good fetch gives no rows.
     """
-    fetches = measured(pages.where(F.col("html").isNotNull()).select("url", "fetched_at", "page_id"))
+    lists = measured(whole_lists(pages, ["url", "fetched_at", "page_id"]))
+    fetches = lists.drop("hrefs")
     in_time = Ordering.sampled(fetches, ["url"], ["fetched_at", "page_id"])
     steps = in_time.with_columns(fetches, previous_page_id=preceding("page_id")).dropna()
-    return differences(listed_archives(pages, "page_id").distinct(), steps, [], "page_id", "previous_page_id")
+    listed = _linked_archives(lists.withColumn("href", F.explode("hrefs")), "page_id")
+    return differences(listed.distinct(), steps, [], "page_id", "previous_page_id")
 
 
 def portal_coverage(pages: DataFrame, archives: Mapping[str, DataFrame]) -> DataFrame:
@@ -147,3 +149,7 @@ def unreadable(archives: Mapping[str, DataFrame]) -> DataFrame:
     """The downloads, and the machine archives inside log downloads, that are no intact zip."""
     unpack = {"logs": partial(unpack_logs, wanted=no_file, share_bytes=None), "registry": unpack_extracts}
     return union_all(failures(unpack[job](rows)).select(F.lit(job).alias("job"), "*") for job, rows in archives.items())
+
+
+def _linked_archives(items: DataFrame, key: str) -> DataFrame:
+    return items.select(key, linked_file_name("href").alias("file_name")).where(F.col("file_name").endswith(".zip"))

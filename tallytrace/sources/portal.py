@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from functools import partial
 from html.parser import HTMLParser
 
@@ -30,13 +29,34 @@ def list_items(pages: DataFrame, keep: Sequence[str] = ("page_id",), list_class:
     return expand_rows(fetched, keep, ["html"], partial(_items, list_class), schema)
 
 
+def whole_lists(pages: DataFrame, keep: Sequence[str], list_class: str | None = LIST_CLASS) -> DataFrame:
+    """One row per page on which the list both begins and ends, with the ``hrefs`` of its items.
+
+    A page without the list, or cut short within it, says nothing about what the list lacks.
+    """
+
+    def links(html: str) -> Iterator[dict]:
+        items, is_whole = _collect(list_class, html)
+        if is_whole:
+            yield {"hrefs": [item.get("href") for item in items]}
+
+    return expand_rows(pages.where(F.col("html").isNotNull()), keep, ["html"], links, "hrefs array<string>")
+
+
 def _items(list_class: str | None, html: str) -> Iterator[dict]:
+    for position, item in enumerate(_collect(list_class, html)[0], start=1):
+        yield {"position": position, "item_text": " ".join("".join(item["texts"]).split()), "href": item.get("href")}
+
+
+def _collect(list_class: str | None, html: str) -> tuple[list[dict], bool]:
+    """The items of the list, and whether its end was seen."""
     collector = _ItemCollector(list_class)
-    with suppress(_EndOfList):
+    try:
         collector.feed(html)
         collector.close()
-    for position, item in enumerate(collector.items, start=1):
-        yield {"position": position, "item_text": " ".join("".join(item["texts"]).split()), "href": item.get("href")}
+    except _EndOfList:
+        return collector.items, True
+    return collector.items, False
 
 
 class _EndOfList(Exception):

@@ -7,10 +7,11 @@ from itertools import pairwise
 from random import Random
 
 from tallytrace.plans import catalog as reports
+from tallytrace.plans.acquisition import portal_changes
 from tallytrace.sources.portal import list_items
 from tests import by_hand
 from tests.comparing import assert_rows
-from tests.made_up import at, log_archive_name
+from tests.made_up import at, frame, log_archive_name
 
 LIST = '<ul class="resource-list">'
 
@@ -84,12 +85,29 @@ def test_changes_are_between_good_fetches_of_one_address(spark, odd_dir):
     assert_rows(reports.portal_listing_changes(spark, odd_dir), expected)
 
 
+def test_a_bad_fetch_between_two_equal_good_ones_is_no_change(spark):
+    good = f'{LIST}<li><a href="a.zip">a</a></li><li><a href="b.zip">b</a></li></ul>'
+    texts = [good, good[:60], "<p>Service unavailable</p>", None, good, f"{LIST}</ul>"]
+    fetches = frame(spark, "portal_pages", [(place, "u", at(place), text) for place, text in enumerate(texts)])
+    assert_rows(portal_changes(fetches), [("u", at(5), 5, 4, name, "removed") for name in ("a.zip", "b.zip")])
+
+
+def has_whole_list(html: str) -> bool:
+    depth = 0
+    for tag in re.findall(r"(?i)</?ul\b[^>]*>", re.sub(r"(?is)<!--.*?(-->|\Z)|<script.*?(</script>|\Z)", "", html)):
+        if depth or re.search(r"""[\s"'=]resource-list[\s"'>]""", tag):
+            depth += -1 if tag.startswith("</") else 1
+            if not depth:
+                return True
+    return False
+
+
 def test_changes_match_a_loop_over_the_items(spark, data_dir, tiny_blocks):
     listed = defaultdict(set)
     for item in reports.portal_resource_items(spark, data_dir).where("href IS NOT NULL").collect():
         if (name := re.split("[?#]", item.href)[0].split("/")[-1]).endswith(".zip"):
             listed[item.page_id].add(name)
-    fetched = (page for page in by_hand.table(data_dir, "portal_pages") if page["html"] is not None)
+    fetched = (page for page in by_hand.table(data_dir, "portal_pages") if has_whole_list(page["html"] or ""))
     fetches = sorted((page["url"], page["fetched_at"], page["page_id"]) for page in fetched)
     expected = [
         (url, fetched_at, page_id, earlier_id, name, "added" if name in listed[page_id] else "removed")
