@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallytrace.functions.messages import is_vote
 from tallytrace.functions.parsing import hour_text, integer, log_time, once, seconds_between
 from tallytrace.operators.as_of import count_as_of
-from tallytrace.operators.ordering import Ordering, preceding
+from tallytrace.operators.ordering import Ordering, following, preceding, running
 from tallytrace.operators.relational import presence
 from tallytrace.plans import registry
 from tallytrace.plans.votes import SECTION_HEADERS, section_votes
-from tallytrace.storage import checkpointed
+from tallytrace.storage import checkpointed, measured
 
 # 2^14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
@@ -36,24 +36,39 @@ def shared_codes(lines: DataFrame) -> DataFrame:
 
 
 def handovers(lines: DataFrame) -> DataFrame:
-    """Each machine that began to count a section's votes after another had, in the same turn.
+    """Each time that a section's next vote of a turn was counted by another machine than the one before.
 
-    ``pause_sec`` runs from the previous machine's last vote to this one's first. A swap for a spare
-    takes some minutes; a negative pause means that both machines were in use at once.
+    A row is a stint: the ``votes`` of one machine in a row, by time and then by code. ``pause_sec`` runs
+    from the previous machine's last vote to its first, and is never negative. If that machine also comes
+    next, ``previous_away_sec`` is how long it went without a vote. Machines in use at once hand over
+    whenever their votes interleave, and so show as many short stints with short absences.
     """
     section = ("turno", *SECTION_HEADERS)
-    stints = checkpointed(
-        section_votes(lines, section)
-        .where(F.col("data_hora").isNotNull())
-        .groupBy(*section, "codigo_urna")
-        .agg(F.count("*").alias("votes"), F.min("data_hora").alias("first_vote_at"), F.max("data_hora").alias("last"))
+    timed = section_votes(lines, section).where(F.col("data_hora").isNotNull())
+    votes = measured(timed.groupBy(*section, "data_hora", "codigo_urna").count())
+    in_time = Ordering.sampled(votes, section, ["data_hora", "codigo_urna"])
+    marked = in_time.with_columns(votes, previous_machine=preceding("codigo_urna"), previous_at=preceding("data_hora"))
+    takes_over = F.col("codigo_urna") != F.col("previous_machine")
+    stints = (
+        in_time.with_columns(marked, stint=running(F.sum, takes_over.cast("int")))
+        .where(F.col("stint") > 0)
+        .groupBy(*section, "stint", "codigo_urna")
+        .agg(
+            F.sum("count").alias("votes"),
+            F.min("data_hora").alias("data_hora"),
+            F.max(F.when(takes_over, F.col("previous_machine"))).alias("previous_machine"),
+            F.min("previous_at").alias("previous_at"),
+        )
     )
-    in_turn = Ordering.sampled(stints, section, ["first_vote_at", "codigo_urna"])
-    return (
-        in_turn.with_columns(stints, previous_machine=preceding("codigo_urna"), last=preceding("last"))
-        .where(F.col("previous_machine").isNotNull())
-        .withColumn("pause_sec", seconds_between("last", "first_vote_at"))
-        .drop("last")
+    is_back = F.col("next.codigo_urna") == F.col("previous_machine")
+    return in_time.with_columns(measured(stints), next=following(F.struct("codigo_urna", "data_hora"))).select(
+        *section,
+        "codigo_urna",
+        "votes",
+        F.col("data_hora").alias("first_vote_at"),
+        "previous_machine",
+        seconds_between("previous_at", "data_hora").alias("pause_sec"),
+        F.when(is_back, seconds_between("previous_at", "next.data_hora")).alias("previous_away_sec"),
     )
 
 

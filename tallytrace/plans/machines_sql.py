@@ -25,15 +25,23 @@ HAVING sections >= 2
 
 MACHINE_HANDOVERS = f"""
 WITH {_SECTION_VOTES},
-stints AS (
-    SELECT turno, municipio, zona, secao, codigo_urna, count(*) AS votes,
-        min(line_time) AS first_vote_at, max(line_time) AS last_vote_at
+placed AS (
+    SELECT *, dense_rank() OVER (PARTITION BY turno, municipio, zona, secao ORDER BY line_time, codigo_urna)
+        - dense_rank() OVER (PARTITION BY turno, municipio, zona, secao, codigo_urna ORDER BY line_time) AS island
     FROM section_votes
     WHERE {filled("turno", "line_time")}
+),
+stints AS (
+    SELECT turno, municipio, zona, secao, codigo_urna, island, count(*) AS votes,
+        min(line_time) AS first_vote_at, max(line_time) AS last_vote_at
+    FROM placed
     GROUP BY ALL
 )
-SELECT * EXCLUDE (last_vote_at), lag(codigo_urna) OVER in_turn AS previous_machine,
-    date_diff('second', lag(last_vote_at) OVER in_turn, first_vote_at) AS pause_sec
+SELECT * EXCLUDE (island, last_vote_at), lag(codigo_urna) OVER in_turn AS previous_machine,
+    date_diff('second', lag(last_vote_at) OVER in_turn, first_vote_at) AS pause_sec,
+    CASE WHEN lead(codigo_urna) OVER in_turn = lag(codigo_urna) OVER in_turn
+        THEN date_diff('second', lag(last_vote_at) OVER in_turn, lead(first_vote_at) OVER in_turn)
+    END AS previous_away_sec
 FROM stints
 WINDOW in_turn AS (PARTITION BY turno, municipio, zona, secao ORDER BY first_vote_at, codigo_urna)
 QUALIFY previous_machine IS NOT NULL
