@@ -1,96 +1,36 @@
-"""K-means that does not settle for a poor start.
-
-A single start easily overlooks a small, distant cluster, and restarting one fit after another costs
-many passes. Here each pass over the points serves all starts at once, in one aggregation, and the
-worse half of the starts drops out after each step. Only centres are ever collected.
-
-``centres`` is always an array indexed by start, cluster and feature.
-"""
+"""K-means by Spark ML that does not settle for a poor start, which easily overlooks a small, distant cluster."""
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.storage import measured
 
-_MAX_STEPS = 100
 _SETTLED = 1e-5
 
 
-def k_means(points: DataFrame, features: Sequence[str], k: int, starts: int = 32, seed: int = 0) -> DataFrame:
-    """Add each point's ``cluster``. Clusters are numbered from 0 by descending mean of the first feature."""
-    points = measured(points)
-    vectors = points.select(*features)
-
-    centres = np.zeros((starts, k, len(features)))
-    for cluster in range(k):
-        for start, drawn in _draw(vectors, centres, cluster, seed).collect():
-            centres[start, cluster:] = drawn
-
-    for _ in range(_MAX_STEPS):
-        moved = _step(vectors, centres)
-        is_settled = len(centres) == 1 and np.abs(moved - centres).max() < _SETTLED
-        centres = moved[: (len(moved) + 1) // 2]
-        if is_settled:
-            break
-    return points.withColumn("cluster", _nearest(features, np.unique(centres[0], axis=0)[::-1].tolist()))
-
-
-def _draw(vectors: DataFrame, centres: np.ndarray, cluster: int, seed: int) -> DataFrame:
-    """Each start's next centre as in k-means++: drawn in proportion to its squared distance from the earlier ones."""
-
-    def winners(batch: np.ndarray) -> dict:
-        # Seeded by the batch itself, a task that is run again draws the same.
-        random = np.random.default_rng([seed, cluster, zlib.crc32(batch.tobytes())])
-        weights = _distances(batch, centres).min(axis=1) if cluster else 1
-        lots = weights / random.exponential(size=(len(centres), len(batch)))
-        return {"start": range(len(centres)), "lot": lots.max(axis=1), "point": batch[lots.argmax(axis=1)].tolist()}
-
-    candidates = _per_batch(vectors, winners, "start bigint, lot double, point array<double>")
-    return candidates.groupBy("start").agg(F.max_by("point", "lot"))
-
-
-def _step(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its points, and put the starts with the tightest clusters first."""
-    starts, k, features = centres.shape
+def k_means(
+    points: DataFrame, features: Sequence[str], k: int, starts: int = 4, max_steps: int = 300, seed: int = 0
+) -> DataFrame:
+    """Add each point's ``cluster``, by the tightest of several fits. They are numbered from 0 by descending centre.
 
-    def partial_sums(batch: np.ndarray) -> dict:
-        is_member = _distances(batch, centres).argmin(axis=1, keepdims=True) == np.arange(k)[:, np.newaxis]
-        sums = is_member @ np.column_stack([np.ones(len(batch)), batch])
-        return {"cell": range(sums.size), "part": sums.ravel()}
-
-    totals = np.zeros((starts, k, 1 + features))
-    parts = _per_batch(vectors, partial_sums, "cell bigint, part double")
-    for cell, total in parts.groupBy("cell").sum("part").collect():
-        totals.flat[cell] = total
-    sizes, sums = totals[..., :1], totals[..., 1:]
-    moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-    # The squares of all points add up to the same for each start, so the more the means explain, the less is left.
-    explained = (sizes * moved**2).sum(axis=(1, 2))
-    return moved[np.argsort(-explained, kind="stable")]
-
-
-def _per_batch(vectors: DataFrame, summarise: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
-    """The columns that ``summarise`` makes of each batch of points, which it gets as a matrix."""
-
-    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict(summarise(np.column_stack(batch.columns).astype(float)))
-
-    return vectors.mapInArrow(summaries, schema)
-
-
-def _distances(batch: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, indexed by start, cluster and point."""
-    return sum((centres[:, :, feature, np.newaxis] - values) ** 2 for feature, values in enumerate(batch.T))
-
-
-def _nearest(features: Sequence[str], means: Sequence[Sequence[float]]) -> Column:
-    distances = F.array(*(sum((F.col(name) - value) ** 2 for name, value in zip(features, mean)) for mean in means))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    Raises ``RuntimeError`` if that fit has not settled in fewer than ``max_steps`` steps.
+    """
+    points = measured(points)
+    if points.isEmpty():
+        return points.withColumn("cluster", F.lit(0))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(points)
+    estimator = KMeans(featuresCol="_vector", predictionCol="cluster", k=k, maxIter=max_steps, tol=_SETTLED)
+    fits = (estimator.setSeed(seed + start).fit(vectors) for start in range(starts))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        raise RuntimeError(f"k-means has not settled within {max_steps} steps")
+
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = [sum(other > centre for other in set(centres)) for centre in centres]
+    return best.transform(vectors).withColumn("cluster", F.get(F.lit(numbers), "cluster")).drop("_vector")

@@ -29,7 +29,7 @@ SIGNS = {"fast_votes": "pairs", "clock_jumps": "lines", "errors": "lines", "mism
 
 # Every machine is credited with this many clean occasions, so that one slip in a short log weighs little.
 _CLEAN_OCCASIONS = 20
-_RATE_STEPS = 10_000
+_NEVER = -10_000
 _LONGEST_BALLOT_PAUSE_SEC = 12 * 3600
 _ANY_DAY = FastVoteRule(since=date.min)
 
@@ -95,5 +95,6 @@ def ranked(signs: DataFrame) -> DataFrame:
 
 
 def _rate(sign: str) -> Column:
-    """The sign's rate in whole steps, which bounds the size of its histogram."""
-    return F.floor(F.col(sign) * _RATE_STEPS / (F.col(SIGNS[sign]) + _CLEAN_OCCASIONS))
+    """The sign's rate in steps of one percent of itself, which bounds its histogram. Never is below any rate."""
+    rate = F.col(sign) / (F.col(SIGNS[sign]) + _CLEAN_OCCASIONS)
+    return F.when(F.col(sign) > 0, F.floor(F.log(rate) * 100)).otherwise(_NEVER)

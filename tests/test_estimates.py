@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from tallytrace.plans import catalog as reports
-from tallytrace.plans.inspection import SIGNS, anomaly_ranking
+from tallytrace.plans.inspection import SIGNS, anomaly_ranking, ranked
 from tallytrace.plans.machines_sql import EXACT_DISTINCT_MACHINES
 from tallytrace.plans.models import duration_predictions
 from tallytrace.plans.models_sql import TIMING_PROFILES
@@ -112,3 +113,10 @@ def test_machines_with_planted_faults_rank_first(spark, tiny_blocks):
     first, *others = anomaly_ranking(*tables).sort("rank").take(5)
     assert first.codigo_urna == 5
     assert {row.codigo_urna: row.main_sign for row in others} == dict(enumerate(SIGNS, start=1))
+
+
+def test_a_very_rare_sign_still_counts_for_more_than_none(spark):
+    counts = {name: F.lit(0) for name in SIGNS} | {name: F.lit(10**9) for name in SIGNS.values()}
+    signs = spark.range(5).toDF("codigo_urna").withColumns(counts | {"errors": (F.col("codigo_urna") == 3).cast("int")})
+    first = ranked(signs).where("rank = 1").first()
+    assert (first.codigo_urna, first.main_sign) == (3, "errors")

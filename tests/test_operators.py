@@ -132,6 +132,11 @@ def test_k_means_with_no_more_distinct_points_than_clusters(spark, values, clust
     assert_rows(k_means(spark.createDataFrame(zip(values), "x double"), ["x"], k=4), zip(values, clusters))
 
 
+def test_k_means_fails_rather_than_return_an_unsettled_fit(spark):
+    with pytest.raises(RuntimeError, match="settled"):
+        k_means(spark.range(500, numPartitions=1).selectExpr("sqrt(id) AS x"), ["x"], k=4, starts=1, max_steps=1)
+
+
 def test_null_is_a_value_in_unions_joins_and_rollups(spark):
     left = spark.createDataFrame([(None, 1), ("a", None)], "key string, x int")
     right = spark.createDataFrame([(2, None)], "y int, key string")
