@@ -17,6 +17,9 @@ from tallytrace.storage import measured
 
 MAX_PERIODS = 1000
 
+# So many comparisons in generated code are faster than a binary search, which Spark interprets.
+_FEW_PERIODS = 16
+
 
 def count_as_of(events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """The ``count`` of events per combination of their columns, with ``value`` in place of their ``time``.
@@ -47,5 +50,7 @@ def _period(changes: DataFrame, time: str) -> Column:
     times = changes.select(time).distinct().limit(MAX_PERIODS).select(F.col(time).cast("string")).collect()
     if not 0 < len(times) < MAX_PERIODS:
         return F.col(time)
-    ascending = F.sort_array(F.array(*(F.lit(text).cast(changes.schema[time].dataType) for (text,) in times)))
-    return count_at_most(ascending, len(times), F.col(time))
+    moments = [F.lit(text).cast(changes.schema[time].dataType) for (text,) in times]
+    if len(moments) <= _FEW_PERIODS:
+        return sum((moment <= F.col(time)).cast("int") for moment in moments)
+    return count_at_most(F.sort_array(F.array(*moments)), len(moments), F.col(time))
