@@ -35,11 +35,13 @@ def log_time(text: Column | str) -> Column:
     """A real date and time written exactly as ``dd/MM/yyyy HH:mm:ss``, without a time zone.
 
     Machines log their wall clock, so the session's zone and its daylight saving never apply.
+    A column that holds timestamps already stays as it is; the optimizer drops the branch that does not apply.
     """
     text = as_column(text)
     day, month, year, clock = (F.substring(text, start, length) for start, length in [(1, 2), (4, 2), (7, 4), (11, 9)])
     iso = F.concat(F.concat_ws("-", year, month, day), clock)
-    return F.when(text.rlike(_TIME_SHAPE), iso).try_cast("timestamp_ntz")
+    parsed = F.when(text.rlike(_TIME_SHAPE), iso).try_cast("timestamp_ntz")
+    return F.when(F.typeof(text).startswith("timestamp"), text.try_cast("timestamp_ntz")).otherwise(parsed)
 
 
 def hour_text(text: Column | str) -> Column:
