@@ -5,22 +5,18 @@ Tasks open an archive by its path and read only their own span of its entries.
 
 from __future__ import annotations
 
-import io
-import re
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
+from hashlib import sha256
 from typing import BinaryIO
-from urllib.parse import quote
+from zipfile import ZipFile
 
-from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.names import last_segment
 from tallytrace.operators.relational import union_all
 from tallytrace.sources.containers import (
-    BLOCK_BYTES,
     DAMAGE,
     SEVEN_ZIP_MAGIC,
     Cutter,
@@ -31,30 +27,32 @@ from tallytrace.sources.containers import (
     zip_entries,
 )
 from tallytrace.sources.expansion import expand_rows
-from tallytrace.storage import checkpointed
-
-SPAN_BYTES = 128 << 20
+from tallytrace.sources.files import TASK_BYTES, list_files, open_file, reading_tasks
+from tallytrace.storage import checkpointed, measured
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty ``.zip`` file at any depth, with its ``path`` in place of its content."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.zip").load(folder)
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
+    """One row per ``.zip`` file at any depth, empty ones too, with its ``path`` in place of its content.
+
+    ``archive_id`` stands for a file's name within the folder, its size and the checksums in its directory.
+    It stays the same if the file is touched or fetched again unchanged, or if the folder moves.
+    """
+    files = list_files(spark, folder, ".zip")
+    dealt = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    return measured(expand_rows(dealt, files.columns, ["location"], _directory_digest, "directory binary")).select(
+        F.xxhash64("path", "size_bytes", "directory").alias("archive_id"),
         last_segment("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "path",
-        F.col("length").alias("size_bytes"),
+        "landed_at",
+        F.col("location").alias("path"),
+        "size_bytes",
     )
 
 
 def unpack_members_by_path(
-    archives: DataFrame, suffix: str, cut: Cutter = uncut, span_bytes: int = SPAN_BYTES
+    archives: DataFrame, suffix: str, cut: Cutter = uncut, span_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """``unpack_members`` for listed archives: check all spans in parallel, then read those of intact archives."""
-    # A span is a tiny row that stands for much work, so Spark cannot tell how many tasks it takes.
-    total_bytes = archives.select(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, total_bytes // SPAN_BYTES)
+    tasks = reading_tasks(archives)
     origin = ["archive_id", "file_name", "size_bytes", "path"]
     span = ["path", "first", "last"]
     spans = expand_rows(
@@ -74,49 +72,13 @@ def unpack_members_by_path(
     return union_all([members, verdicts.withColumn("kind", F.lit("archive"))])
 
 
-class StorageFailure(Exception):
-    """Reading failed, as opposed to the bytes being bad. It fails the task, which Spark then tries again."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A file on any of Arrow's file systems, whose failures cannot be taken for damage to the archive."""
-
-    def __init__(self, file: NativeFile):
-        self._file, self._size, self._position = file, file.size(), 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
-        if position < 0:
-            raise OSError("position before the start of the file")
-        self._position = position
-        return position
-
-    def readinto(self, buffer: memoryview) -> int:
+def _directory_digest(path: str) -> Iterator[dict]:
+    with open_file(path) as source:
         try:
-            data = self._file.read_at(len(buffer), self._position) if self._position < self._size else b""
-        except OSError as error:
-            raise StorageFailure(error) from error
-        buffer[: len(data)] = data
-        self._position += len(data)
-        return len(data)
-
-
-def arrow_uri(path: str) -> str:
-    """A path as Spark lists it, in the form that Arrow opens. Arrow has only one scheme for S3."""
-    return quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@")
-
-
-@contextmanager
-def _open(path: str) -> Iterator[BinaryIO]:
-    file_system, inner_path = fs.FileSystem.from_uri(arrow_uri(path))
-    with file_system.open_input_file(inner_path) as file:
-        yield io.BufferedReader(_StoredFile(file), BLOCK_BYTES)
+            directory = [(info.filename, info.CRC) for info in ZipFile(source).infolist()]
+        except DAMAGE:
+            directory = []
+    yield {"directory": sha256(ascii(directory).encode()).digest()}
 
 
 def _problem(source: BinaryIO) -> str:
@@ -125,7 +87,7 @@ def _problem(source: BinaryIO) -> str:
 
 
 def _spans(span_bytes: int, path: str) -> Iterator[dict]:
-    with _open(path) as source:
+    with open_file(path) as source:
         try:
             entries = zip_entries(source)
         except DAMAGE:
@@ -142,7 +104,7 @@ def _spans(span_bytes: int, path: str) -> Iterator[dict]:
 
 def _check(path: str, first: int | None, last: int | None, problem: str | None) -> Iterator[dict]:
     if problem is None:
-        with _open(path) as source:
+        with open_file(path) as source:
             try:
                 verified_files(zip_entries(source)[first:last], wanted=lambda name: False)
             except DAMAGE:
@@ -151,7 +113,7 @@ def _check(path: str, first: int | None, last: int | None, problem: str | None)
 
 
 def _extract(suffix: str, cut: Cutter, path: str, first: int, last: int) -> Iterator[dict]:
-    with _open(path) as source:
+    with open_file(path) as source:
         entries = zip_entries(source)
         last_of_name = {entry.name: entry for entry in entries}
         for entry in entries[first:last]:

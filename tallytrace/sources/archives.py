@@ -63,13 +63,17 @@ def unpack_logs(
 
 
 def unpack_files(
-    members: DataFrame, wanted: Callable[[str], bool], seven_zip: bool = False, share_bytes: int | None = None
+    members: DataFrame,
+    wanted: Callable[[str], bool],
+    seven_zip: bool = False,
+    share_bytes: int | None = None,
+    digests: bool = False,
 ) -> DataFrame:
     """Deal the members out over the cluster and open them, as zip and, on request, as 7z.
 
     The ``archive`` and ``member`` rows stay, without content. Each wanted file of an intact member
-    adds a ``file`` row with its size and digest, and its bytes as ``piece`` rows of a megabyte or two
-    that end at line ends.
+    adds a ``file`` row with its size and, if ``digests`` are asked for, its SHA-256. Its bytes come as
+    ``piece`` rows of a megabyte or two that end at line ends.
 
     A packed file cannot be entered in the middle, but parsing it takes far longer than unpacking it. So
     with ``share_bytes`` several tasks unpack a large member, and each passes on its share of the pieces.
@@ -82,7 +86,8 @@ def unpack_files(
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .repartition("archive_id", "member", "share")
     )
-    return expand_rows(dealt, origin, [*inputs, "share", "shares"], partial(_files, wanted, seven_zip), _FILE_COLUMNS)
+    files = partial(_files, wanted, seven_zip, digests)
+    return expand_rows(dealt, origin, [*inputs, "share", "shares"], files, _FILE_COLUMNS)
 
 
 def is_kind(kind: str) -> Column:
@@ -132,6 +137,7 @@ def _members(suffix: str, cut: Cutter, content: bytes) -> Iterator[dict]:
 def _files(
     wanted: Callable[[str], bool],
     seven_zip: bool,
+    digests: bool,
     kind: str,
     problem: str | None,
     size: int,
@@ -147,19 +153,20 @@ def _files(
         yield {"kind": kind, "problem": problem, "size_bytes": size}
     turns = cycle(range(shares))
     for name, blocks in files.items():
-        for row in _file_rows(name, blocks):
+        for row in _file_rows(name, blocks, digests and share == 0):
             if share == (next(turns) if row["kind"] == "piece" else 0):
                 yield row
 
 
-def _file_rows(name: str, blocks: Iterable[bytes]) -> Iterator[dict]:
+def _file_rows(name: str, blocks: Iterable[bytes], is_hashed: bool) -> Iterator[dict]:
     digest, size, line_no = hashlib.sha256(), 0, 1
     for piece in _cut_at_line_ends(blocks):
         yield {"kind": "piece", "inner_name": name, "first_line_no": line_no, "content": piece}
-        digest.update(piece)
+        if is_hashed:
+            digest.update(piece)
         size += len(piece)
         line_no += piece.count(b"\n")
-    yield {"kind": "file", "inner_name": name, "size_bytes": size, "sha256": digest.hexdigest()}
+    yield {"kind": "file", "inner_name": name, "size_bytes": size, "sha256": digest.hexdigest() if is_hashed else None}
 
 
 def _open(content: bytes, wanted: Callable[[str], bool], seven_zip: bool) -> tuple[dict, str | None]:

@@ -30,7 +30,8 @@ def expand_rows(
     arrow_schema = to_arrow_schema(added)
 
     def assemble(kept: pa.RecordBatch, origins: list[int], produced: list[dict]) -> pa.RecordBatch:
-        columns = kept.take(origins).columns + pa.RecordBatch.from_pylist(produced, arrow_schema).columns
+        columns = [column.take(origins) for column in kept.columns]
+        columns += pa.RecordBatch.from_pylist(produced, arrow_schema).columns
         return pa.RecordBatch.from_arrays(columns, [*keep, *arrow_schema.names])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,60 +1,81 @@
-"""Reading a folder tree of unpacked log files.
-
-As everywhere in Spark, files and folders whose names start with ``.`` or ``_`` are hidden.
-"""
+"""Reading a folder tree of unpacked log files, in a batch or as a stream."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallytrace.functions.parsing import has_text, once
-from tallytrace.sources.log_text import WHOLE_FILE_BYTES, split_fields, split_lines, typed_fields
+from tallytrace.sources.expansion import expand_rows
+from tallytrace.sources.files import list_files, open_file, reading_tasks
+from tallytrace.sources.log_text import WHOLE_FILE_BYTES, split_lines, typed_lines
 from tallytrace.storage import absolute_path, batched_listing, measured
 from tallytrace.vocabulary import ENCODING, LOG_SUFFIX
 
-_LOG_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LOG_SUFFIX}"}
 
+def list_logs(spark: SparkSession, folder: str, depth: int | None = None) -> DataFrame:
+    """The log files of any name, as ``list_files`` gives them. ``depth`` keeps those exactly so many folders down."""
+    logs = list_files(spark, folder, LOG_SUFFIX)
+    return logs if depth is None else logs.where(F.size(F.split("path", "/")) == depth + 1)
 
-def read_log_lines(
-    spark: SparkSession, folder: str, depth: int | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Every non-empty ``line`` with its ``line_no`` and its file's ``path`` relative to the folder.
 
-    ``depth`` keeps only the files that lie exactly so many folders down. Files of ordinary size are
-    read whole, which numbers their lines in a single pass. Larger ones are read in splits.
+def listed_lines(logs: DataFrame, piece_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Every non-empty ``line`` of the listed files, with its ``path`` and ``line_no``.
+
+    A large file is read in pieces, whose lines are counted first. Where a piece begins depends on the
+    file alone, so both passes agree whatever happens to the cluster between them.
     """
-    path = _relative_path(spark, folder)
-    is_wanted = F.lit(True) if depth is None else F.size(F.split(path, "/")) == depth + 1
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
 
-    with batched_listing(spark):
-        files = spark.read.format("binaryFile").options(**_LOG_FILES).load(folder).where(is_wanted)
-    lines = split_lines(files.where(~is_large).select(path.alias("path"), "content"))
-    if files.where(is_large).select("length").isEmpty():
-        return lines
-    splits = text_splits(spark, spark.read, folder, is_wanted & is_large)
-    return lines.unionByName(number_split_lines(splits))
+    def read(location: str, start: int) -> Iterator[dict]:
+        yield {"content": _lines_beginning_in(location, start, start + piece_bytes)}
+
+    def count(location: str, start: int) -> Iterator[dict]:
+        yield {"lines": _lines_beginning_in(location, start, start + piece_bytes).count(b"\n")}
+
+    tasks, piece, is_large = reading_tasks(logs), ["location", "start"], F.col("size_bytes") > piece_bytes
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes)))
+    large = logs.where(is_large).withColumn("start", starts).repartition(tasks, *piece)
+    first_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("start")) - F.col("lines") + 1
+    pieces = (
+        expand_rows(large, ["path", *piece], piece, count, "lines bigint")
+        .select("path", *piece, first_line_no.cast("int").alias("first_line_no"))
+        .union(logs.where(~is_large).select("path", "location", F.lit(0), F.lit(1)))
+    )
+    dealt = pieces.repartition(tasks, *piece)
+    return split_lines(expand_rows(dealt, ["path", "first_line_no"], piece, read, "content binary"))
+
+
+def read_log_lines(
+    spark: SparkSession, folder: str, depth: int | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The ``listed_lines`` of a folder's logs."""
+    return listed_lines(list_logs(spark, folder, depth), whole_file_bytes)
 
 
 def read_logs(spark: SparkSession, folder: str, depth: int | None = None) -> DataFrame:
     """The typed fields of every non-empty line, with its ``path`` and ``line_no``."""
-    return split_fields(read_log_lines(spark, folder, depth)).select("path", "line_no", *typed_fields())
+    return typed_lines(read_log_lines(spark, folder, depth))
 
 
 def scan_machine_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The typed fields of the lines with text in ``<folder>/<machine>/*.dat``, where unpacking puts logs."""
-    return split_fields(read_log_lines(spark, folder, depth=1).where(has_text("line"))).select(*typed_fields())
+    return typed_lines(read_log_lines(spark, folder, depth=1).where(has_text("line"))).drop("path", "line_no")
 
 
-def text_splits(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, only: Column | None = None
-) -> DataFrame:
-    """The undecoded lines of the log files, each with the split of its file that it was read from."""
+def is_hidden_from_spark(path: str) -> Column:
+    """Whether Spark's own readers, and so ``text_splits``, pass over a file with this relative path."""
+    return F.col(path).rlike(r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_/")
+
+
+def text_splits(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The undecoded lines of the log files that Spark sees, each with the split of its file that it was read from."""
+    reader = reader.format("text").schema("value string")
     with batched_listing(spark):
-        text = reader.format("text").schema("value string").options(**_LOG_FILES, lineSep="\n").load(folder)
-    return (text if only is None else text.where(only)).select(
+        text = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{LOG_SUFFIX}", lineSep="\n").load(folder)
+    return text.select(
         _relative_path(spark, folder).alias("path"),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -65,9 +86,10 @@ def text_splits(
 def number_split_lines(splits: DataFrame) -> DataFrame:
     """Number and decode the rows of ``text_splits``, which must not have been shuffled since they were read.
 
-    A first pass finds where in its file each split begins, so that the lines themselves need no shuffle.
+    Spark sizes splits by the executors of the moment, so two scans need not agree. The rows are
+    therefore stored once, and both the extents of the splits and the lines come from that copy.
     """
-    rows = splits.withColumn("read_order", F.monotonically_increasing_id())
+    rows = measured(splits.withColumn("read_order", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("path").orderBy("split_start")
     # Every line is counted with a line end, so only a file's last split can overshoot the file's size.
     lacks_line_end = F.sum("bytes").over(so_far) > F.col("file_bytes")
@@ -80,6 +102,7 @@ def number_split_lines(splits: DataFrame) -> DataFrame:
             (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
             F.when(lacks_line_end, F.col("last")).alias("unended"),
         )
+        .where(~is_hidden_from_spark("path"))
     )
     text = F.decode("raw", ENCODING)
     ends_in_crlf = text.endswith("\r") & ~F.col("read_order").eqNullSafe(F.col("unended"))
@@ -91,6 +114,15 @@ def number_split_lines(splits: DataFrame) -> DataFrame:
     )
 
 
+def _lines_beginning_in(location: str, start: int, end: int) -> bytes:
+    with open_file(location) as source:
+        if start:
+            source.seek(start - 1)
+            source.readline()
+        lines = source.read(max(end - source.tell(), 0))
+        return lines + source.readline() if lines and not lines.endswith(b"\n") else lines
+
+
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     without_scheme = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))

@@ -16,6 +16,11 @@ from tallytrace.vocabulary import ENCODING
 WHOLE_FILE_BYTES = 16 << 20
 _SHARED_LINES = 4096
 
+TYPED_LINE_COLUMNS = (
+    "path string, line_no int, data_hora timestamp_ntz, log_level string, codigo_urna int,"
+    " acao string, mensagem string, codigo_verificacao string"
+)
+
 
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per non-empty ``line``; ``line_no`` counts the empty ones too.
@@ -56,6 +61,11 @@ def typed_fields() -> list[Column]:
     return [parsed.get(name, F.col(name)).alias(name) for name in LOG_SCHEMA.names]
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by its ``typed_fields``, beside its ``path`` and ``line_no``."""
+    return split_fields(lines).select("path", "line_no", *typed_fields())
+
+
 def line_defect() -> Column:
     """The first thing wrong with a line, given its typed fields and ``field_count``; null if it is well formed."""
     return (

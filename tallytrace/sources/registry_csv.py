@@ -1,38 +1,38 @@
-"""Registry extracts: semicolon-separated Latin-1 text with a header, whose columns vary from file to file."""
+"""Registry extracts: semicolon-separated Latin-1 text with a header, whose columns vary from file to file.
+
+Spark's CSV reader matches columns by position and cannot look into archives. So Python unpacks an
+extract and cuts it into pieces, and expressions split those into records and fields.
+"""
 
 from __future__ import annotations
 
-import csv
-import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytrace.functions.parsing import null_if_empty
+from tallytrace.functions.parsing import null_if_empty, once
 from tallytrace.sources.archives import is_kind, unpack_members
-from tallytrace.sources.expansion import expand_rows
+from tallytrace.sources.files import list_files, loose_members
 from tallytrace.vocabulary import ENCODING, MEMBER_SUFFIXES
 
-SEPARATOR = ";"
-
-# The options of Spark's CSV format that describe an extract.
-DIALECT = {"sep": SEPARATOR, "encoding": ENCODING, "escape": '"', "header": "true"}
-
 # Inferred types, each able to hold the values of those before it.
 TYPES = ("int", "bigint", "double", "string")
 
 PIECE_BYTES = 4 << 20
-_CHUNK_RECORDS = 256
 
 # A quote is special only at the start of a field. From there to its partner, line ends are plain text.
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^;\r\n]*+'
-_RECORD = rb"%s(?:;%s)*+[\r\n]" % (_FIELD, _FIELD)
-_HEADER = re.compile(rb"[\r\n]*+%s" % _RECORD)
-_WHOLE_RECORDS = re.compile(rb"(?:%s)*+" % _RECORD)
+_QUOTED = r'(?:[^"]++|"")*+'
+_CLOSED_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^;\r\n]*+'
+_CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+[\r\n]"
+_HEADER = re.compile(rf"[\r\n]*+{_CLOSED_RECORD}".encode())
+_WHOLE_RECORDS = re.compile(f"(?:{_CLOSED_RECORD})*+".encode())
+
+# At the end of a file, the last quote and line end may be missing.
+_FIELD = rf'(?:"{_QUOTED}"?+)?+[^;\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:;{_FIELD})*+"
 
 
 def unpack_extracts(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -40,17 +40,26 @@ def unpack_extracts(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> Data
     return unpack_members(archives, MEMBER_SUFFIXES["registry"], partial(_cut_at_record_ends, piece_bytes))
 
 
-def read_extract_folder(
-    spark: SparkSession, folder: str, infer_types: bool = False, multi_line: bool = False
-) -> DataFrame:
-    """The unpacked extracts directly in a folder, with lower-case column names.
+def list_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder, MEMBER_SUFFIXES["registry"])
+
+
+def loose_extracts(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Listed extracts in the form that ``unpack_extracts`` gives."""
+    return loose_members(files, partial(_cut_at_record_ends, piece_bytes))
 
-    Spark's own reader matches columns by position, so it refuses a folder whose headers differ; use
-    ``extract_rows`` for those. It splits large files, unless ``multi_line`` says that fields hold line ends.
+
+def read_extract_folder(spark: SparkSession, folder: str, infer_types: bool = False) -> DataFrame:
+    """The unpacked extracts of a folder tree as one table, with a column per lower-cased header, in alphabetical order.
+
+    A first pass finds the headers, and the types that their values fit.
     """
-    reader = spark.read.options(**DIALECT, inferSchema=infer_types, multiLine=multi_line, enforceSchema=False)
-    rows = reader.csv(folder)
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    members = loose_extracts(list_extracts(spark, folder))
+    widest = F.max_by("inferred_type", F.array_position(F.lit(list(TYPES)), F.col("inferred_type")))
+    types = dict(sorted(column_types(members).groupBy(F.lower("column_name")).agg(widest).collect()))
+    records, values = _records_with_values(members, list(types))
+    typed = (value.cast(kind) if infer_types else value for value, kind in zip(values, types.values()))
+    return records.select(*typed).toDF(*types)
 
 
 def extract_rows(members: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,18 +67,19 @@ def extract_rows(members: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values stay text as written. A field that is empty, or that the file lacks, is null.
     """
-    values = (null_if_empty(F.get("fields", F.col("places")[at])).alias(name) for at, name in enumerate(columns))
-    return _chunks(members, columns).withColumn("fields", F.explode("records")).select("archive_id", "member", *values)
+    records, values = _records_with_values(members, columns)
+    return records.select("archive_id", "member", *(value.alias(name) for value, name in zip(values, columns)))
 
 
 def column_types(members: DataFrame) -> DataFrame:
     """Per header name, the narrowest type that fits all of its values, and how often it is filled."""
-    records = _chunks(members).select("header", "is_first", F.posexplode_outer("records").alias("place", "fields"))
+    first_of_name = F.transform("header", lambda name, at: F.when(F.array_position("header", name) == at + 1, name))
+    records = _records(_pieces(members).withColumn("header", first_of_name))
     cells = records.select(
-        (F.col("is_first") & (F.coalesce("place", F.lit(0)) == 0)).alias("opens_file"),
+        (is_kind("member") & (F.coalesce("place", F.lit(0)) == 0)).alias("opens_file"),
         F.col("fields").isNotNull().alias("is_record"),
-        F.inline(F.arrays_zip("header", F.coalesce("fields", F.array()))).alias("column_name", "value"),
-    )
+        F.inline(F.arrays_zip("header", F.coalesce("fields", F.array()))).alias("column_name", "field"),
+    ).withColumn("value", once(_unquoted(F.col("field"))))
     value = null_if_empty("value")
     widest = F.coalesce(F.max(_type_index(value)), F.lit(TYPES.index("string")))
     return (
@@ -94,16 +104,44 @@ def _type_index(value: Column) -> Column:
     )
 
 
-def _chunks(members: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The records of each member in small chunks, at least one, with its header and the ``places`` of the columns."""
+def _pieces(members: DataFrame) -> DataFrame:
+    """Each piece with the names in its ``header``, and its other ``records`` as written."""
+    records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
     # One state may outweigh all others, so the pieces of an extract go to different tasks.
     dealt = members.where(~is_kind("archive")).repartition("archive_id", "member", F.crc32("content"))
-    return expand_rows(
-        dealt,
-        ["archive_id", "member"],
-        ["kind", "content"],
-        partial(_read_chunks, columns),
-        "header array<string>, places array<int>, is_first boolean, records array<array<string>>",
+    return dealt.select("archive_id", "member", "kind", once(records).alias("records")).withColumns(
+        {
+            "header": F.transform(_fields(F.get("records", 0)), _unquoted),
+            "records": F.slice("records", 2, F.size("records")),
+        }
+    )
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    """Each record's ``place`` in its piece and its ``fields``, still quoted. A piece without any leaves nulls."""
+    records = pieces.select("*", F.posexplode_outer("records").alias("place", "record"))
+    return records.withColumn("fields", once(_fields(F.col("record")))).drop("records", "record")
+
+
+def _records_with_values(members: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """Columns are looked up once per piece, and only their fields are unquoted."""
+    names = F.transform("header", lambda name: F.lower(name))
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
+    records = _records(_pieces(members).withColumn("places", once(places))).where(F.col("place").isNotNull())
+    return records, [null_if_empty(_unquoted(F.get("fields", F.col("places")[at]))) for at in range(len(columns))]
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"))
+
+
+def _unquoted(field: Column) -> Column:
+    """What follows the closing quote is plain text. Most quoted fields hold no further quote, and need no pattern."""
+    inner, rest = (F.regexp_extract(field, f'(?s)"({_QUOTED})"?(.*)', group) for group in (1, 2))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.btrim(field, F.lit('"')))
+        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
     )
 
 
@@ -119,18 +157,3 @@ def _cut_at_record_ends(piece_bytes: int, blocks: Iterable[bytes]) -> Iterator[b
             limit = max(piece_bytes, 2 * len(pending))
         pending += block
     yield pending
-
-
-def _read_chunks(columns: Sequence[str], kind: str, content: bytes) -> Iterator[dict]:
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    text = io.TextIOWrapper(io.BytesIO(content), encoding=ENCODING, newline="")
-    records = filter(None, csv.reader(text, delimiter=SEPARATOR))
-    names = next(records, [])
-    lower_case = [name.lower() for name in names]
-    layout = {
-        "header": [name if names.index(name) == at else None for at, name in enumerate(names)],
-        "places": [lower_case.index(name) if name in lower_case else None for name in columns],
-    }
-    yield {**layout, "is_first": kind == "member", "records": list(islice(records, _CHUNK_RECORDS))}
-    while chunk := list(islice(records, _CHUNK_RECORDS)):
-        yield {**layout, "is_first": False, "records": chunk}

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallytrace.storage import batched_listing, is_partitioned
+
 # The tab-separated fields of a log line, in file order.
 LOG_FIELDS = ("data_hora", "log_level", "codigo_urna", "acao", "mensagem", "codigo_verificacao")
 LOG_SCHEMA = StructType([StructField(name, StringType(), nullable=True) for name in LOG_FIELDS])
@@ -54,7 +60,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, a file or a folder tree, with its declared schema, which spares Spark a job to find it out."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
+    return declared_columns(scan_table(spark, spark.read, data_dir, name), name)
+
+
+def read_lines_since(spark: SparkSession, data_dir: str, since: date) -> DataFrame:
+    """The ``log_lines`` timed from that day on. The others come too, unless the table is stored by ``log_date``."""
+    lines = scan_table(spark, spark.read, data_dir, "log_lines")
+    if "log_date" in lines.columns:
+        lines = lines.where(F.col("log_date") >= since)
+    return declared_columns(lines, "log_lines")
+
+
+def scan_table(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that its ``column=value`` folders give. Without any, all folders below it are read."""
+    path = table_path(data_dir, name)
+    with batched_listing(spark):
+        return reader.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=not is_partitioned(spark, path))
+
+
+def declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select([column.split()[0] for column in SCHEMAS[name].split(",")])
 
 
 def read_archive_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

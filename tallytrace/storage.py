@@ -5,6 +5,7 @@ Paths go through Hadoop's file system layer, so any scheme that Spark can write
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -57,11 +58,14 @@ def write_scratch(rows: DataFrame, label: str) -> str:
 
 
 class Scratch:
-    """A new, uniquely named path within the shared folder. It is the only thing this library deletes."""
+    """A path named by a random token, by default within the shared folder. It is the only thing this library deletes.
 
-    def __init__(self, spark: SparkSession, label: str):
+    A run that resumes passes the ``token`` that it drew before it stopped, to get its own folder back.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None, token: uuid.UUID | None = None):
         self._spark = spark
-        self._path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        self._path = f"{parent or shared_folder(spark)}/{label}-{(token or uuid.uuid4()).hex}"
         if (to_clear := _to_clear.get()) is not None:
             to_clear.append(self)
 
@@ -129,13 +133,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(resolved)
 
 
-def numbered_folders(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The numbers ``n`` of the folders ``column=n`` directly within ``path``, ascending."""
+def numbered_folders(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
+    """The numbers ``n`` of the folders ``<prefix><n>`` directly within ``path``, ascending."""
     file_system, resolved = _resolve(spark, path)
     if not file_system.exists(resolved):
         return []
-    names = (status.getPath().getName().partition("=") for status in file_system.listStatus(resolved))
-    return sorted(int(number) for name, _, number in names if name == column)
+    names = (status.getPath().getName() for status in file_system.listStatus(resolved))
+    return sorted(int(match[1]) for name in names if (match := re.fullmatch(f"{prefix}(-?[0-9]+)", name)))
+
+
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder ``column=value`` directly within ``path``."""
+    file_system, pattern = _resolve(spark, f"{path}/*=*")
+    return any(status.isDirectory() for status in file_system.globStatus(pattern) or ())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of its file system."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -155,6 +171,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
             stream.close()
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: object) -> None:
+    """Note what a growing result is made with, and refuse to add to one that was made with something else."""
+    record = f"{folder}/_settings"
+    if not exists(spark, record):
+        write_text(spark, record, repr(settings))
+    if (pinned := read_text(spark, record)) != repr(settings):
+        raise ValueError(f"{folder} was made with {pinned}; use another folder for {settings!r}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, resolved = _resolve(spark, path)
     stream = file_system.open(resolved)

@@ -262,6 +262,10 @@ def _odd_staged_files(random: Random, logs: list[list[tuple]]) -> list[tuple]:
         "logs/b/anterior/logd.dat": log_bytes(logs[3]),
         "logs/[c]{d}*/logd.dat": ragged,
         "logs/folder.dat/logd.dat": ragged,
+        "logs/_f/logd.dat": log_bytes(logs[0][:200]),
+        "logs/g/_logd.dat": log_bytes(logs[0][200:400]),
+        "logs/g/.x.dat": ragged,
+        "logs/_h=1/logd.dat": ragged,
         "logs/top.dat": log_bytes(logs[4]),
         "other/a/logd.dat": log_bytes(logs[5]),
         "logs/e/empty.dat": b"",

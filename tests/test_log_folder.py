@@ -5,8 +5,14 @@ import re
 import pytest
 
 from tallytrace.jobs.log_tables import load_log_folder, validate_lines
-from tallytrace.sources.log_folder import read_log_lines, read_logs, scan_machine_folders
-from tallytrace.sources.log_text import split_lines, staged_lines
+from tallytrace.sources.log_folder import (
+    number_split_lines,
+    read_log_lines,
+    read_logs,
+    scan_machine_folders,
+    text_splits,
+)
+from tallytrace.sources.log_text import split_lines, staged_lines, typed_lines
 from tallytrace.sources.tables import read_table
 from tests import by_hand, made_up
 from tests.comparing import assert_rows
@@ -32,11 +38,23 @@ def test_machine_folders_are_exactly_one_level_down(spark, folder, files):
     assert_rows(scan_machine_folders(spark, f"{folder}/logs"), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 5000])
-def test_reading_large_files_in_splits_gives_the_same_lines(spark, folder, configure, whole_file_bytes):
-    expected = read_log_lines(spark, folder).collect()
-    configure("spark.sql.files.maxPartitionBytes", 3000)
-    assert_rows(read_log_lines(spark, folder, whole_file_bytes=whole_file_bytes), expected)
+@pytest.mark.parametrize("whole_file_bytes", [37, 5000])
+def test_reading_large_files_in_pieces_gives_every_line_its_number(spark, folder, files, whole_file_bytes):
+    lines = read_log_lines(spark, folder, whole_file_bytes=whole_file_bytes)
+    assert_rows(typed_lines(lines), by_hand.typed_lines(files))
+
+
+@pytest.mark.parametrize("as_stream_does", [False, True])
+def test_no_line_is_lost_if_parallelism_changes_after_the_read_is_built(spark, tmp_path, configure, as_stream_does):
+    folder = made_up.write_files(tmp_path, [("a.dat", "".join(f"{no}\n" for no in range(1, 30_001)).encode())])
+    configure("spark.sql.files.openCostInBytes", 1)
+    configure("spark.sql.leafNodeDefaultParallelism", 4)
+    if as_stream_does:
+        lines = number_split_lines(text_splits(spark, spark.read, folder))
+    else:
+        lines = read_log_lines(spark, folder, whole_file_bytes=20_000)
+    configure("spark.sql.leafNodeDefaultParallelism", 3)
+    assert_rows(lines.selectExpr("count(DISTINCT line_no)", "count_if(line = line_no)"), [(30_000, 30_000)])
 
 
 def test_sharing_out_the_lines_of_large_staged_files_loses_none(spark, odd_dir):
