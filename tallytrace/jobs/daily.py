@@ -66,9 +66,17 @@ _SUMMARY_SCHEMA = pa.schema({name: pa.string() if name == "job" else pa.int64()
 
 
 def run(
-    spark: SparkSession, request: Request, input_dir: str, output_dir: str, rule: FastVoteRule = SECOND_TURN
+    spark: SparkSession,
+    request: Request,
+    input_dir: str,
+    output_dir: str,
+    rule: FastVoteRule = SECOND_TURN,
+    seven_zip: bool = False,
 ) -> Summary:
-    """Append the fast-vote report under ``<output_dir>/logs``, or replace the zones under ``<output_dir>/registry``."""
+    """Append the fast-vote report under ``<output_dir>/logs``, or replace the zones under ``<output_dir>/registry``.
+
+    A registry run that finds none of its archives leaves the stored zones as they are.
+    """
     names = request.file_names()
     archives = downloads(spark, input_dir, request.job).where(F.col("file_name").isin(*names))
     delivered, landed_names = archives.select(F.count("*"), F.count_distinct("file_name")).first()
@@ -77,9 +85,9 @@ def run(
 
     job_dir = f"{output_dir}/{request.job}"
     if request.job == "logs":
-        rows = append_archive_report(archives, job_dir, request.run_id, rule).count()
+        rows = append_archive_report(archives, job_dir, request.run_id, rule, seven_zip).count()
     else:
-        rows = rebuild_zones(archives, job_dir, request.run_id)
+        rows = rebuild_zones(archives, job_dir, request.run_id) if delivered else 0
     return Summary(request.job, request.run_id, len(names), len(names) - landed_names, delivered, rows)
 
 

@@ -9,71 +9,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.names import issue_time
-from tallytrace.jobs.runs import resumable
+from tallytrace.functions.parsing import log_time
+from tallytrace.jobs.runs import Job, Run
 from tallytrace.operators.ordering import Ordering, position
-from tallytrace.operators.relational import union_all
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import is_kind, main_log, unpack_logs
+from tallytrace.sources.archives import is_kind, top_level_log, unpack_logs
 from tallytrace.sources.log_text import split_fields, split_lines
 from tallytrace.sources.registry_csv import extract_rows, unpack_extracts
 from tallytrace.sources.tables import REGISTRY_FIELDS, SCHEMAS, table_path
 from tallytrace.storage import measured
 
-_LOG_KEYS = ["archive_id", "member"]
+_MEMBER_KEYS = ["archive_id", "member"]
+_LOG_KEYS = [*_MEMBER_KEYS, "inner_name"]
 
 
-def load_logs(archives: DataFrame, data_dir: str, run_id: int = 0) -> None:
-    """Add each intact machine archive, zip or 7z, to ``log_files`` and the lines of its log to ``log_lines``."""
+def load_logs(archives: DataFrame, data_dir: str, run_id: int | None = None) -> None:
+    """Add the logs of each intact machine archive, zip or 7z, to ``log_files`` and their lines to ``log_lines``.
+
+    Every top-level ``.dat`` file is a log with a ``file_id`` of its own, and a machine archive without
+    any is listed as a log without lines. Lines are stored in one folder per ``log_date``.
+    """
     spark = archives.sparkSession
-    lines, files = _table(spark, data_dir, "log_lines"), _table(spark, data_dir, "log_files")
-
-    def number() -> DataFrame:
-        taken = union_all([lines.all_rows(), files.all_rows()]).select(F.max("file_id")).first()[0] or 0
-        intact = unpacked().where(is_kind("member") & F.col("problem").isNull()).select(*_LOG_KEYS)
-        placed = Ordering.sampled(intact, [], _LOG_KEYS).with_columns(intact, file_id=position())
-        return placed.withColumn("file_id", F.col("file_id") + taken)
-
-    def add_lines() -> None:
-        pieces = unpacked().where(is_kind("piece")).join(logs(), _LOG_KEYS)
-        lines.publish(split_fields(split_lines(pieces)), run_id)
-
-    def add_files() -> None:
-        delivered = logs().join(archives.select("archive_id", "file_name", "landed_at"), "archive_id")
-        named = delivered.withColumnsRenamed({"file_name": "archive_name", "member": "member_name"})
-        files.publish(named, run_id, inputs=_opened(unpacked()))
-
-    with resumable(spark, f"{data_dir}/loads/logs", run_id) as run:
-        unpacked = run.stage("unpack", lambda: unpack_logs(_not_loaded(archives, files), main_log, seven_zip=True))
-        logs = run.stage("number", number)
+    files = _table(spark, data_dir, "log_files")
+    line_columns = f"{SCHEMAS['log_lines']}, log_date date"
+    lines = VersionedTable(spark, table_path(data_dir, "log_lines"), line_columns, partition_by=["log_date"])
+
+    def steps(run: Run) -> None:
+        def reserve_ids() -> dict[str, int]:
+            taken = max((ids["last"] for ids in run.job.records("ids").values()), default=0)
+            return {"before": taken, "last": taken + logs().count()}
+
+        def number() -> DataFrame:
+            placed = Ordering.sampled(logs(), [], _LOG_KEYS).with_columns(logs(), file_id=position())
+            return placed.withColumn("file_id", F.col("file_id") + reserved["before"])
+
+        def add_lines() -> None:
+            fields = split_fields(split_lines(unpacked().where(is_kind("piece")).join(numbered(), _LOG_KEYS)))
+            lines.publish(fields.withColumn("log_date", F.to_date(log_time("data_hora"))), run.number)
+
+        def add_files() -> None:
+            delivered = numbered().join(run.inputs.select("archive_id", "file_name", "landed_at"), "archive_id")
+            named = delivered.withColumnsRenamed({"file_name": "archive_name", "member": "member_name"})
+            files.publish(named, run.number)
+
+        unpacked = run.stage("unpack", lambda: unpack_logs(run.inputs, top_level_log, seven_zip=True))
+        logs = run.stage("logs", lambda: _intact_logs(unpacked()))
+        reserved = run.step("ids", reserve_ids)
+        numbered = run.stage("number", number)
         run.record_failures(unpacked)
         run.step("lines", add_lines)
         run.step("files", add_files)
 
+    Job.on_archives(archives, f"{data_dir}/loads/logs").carry_out(steps, run_id)
+
 
-def load_registry(archives: DataFrame, data_dir: str, run_id: int = 0) -> None:
+def load_registry(archives: DataFrame, data_dir: str, run_id: int | None = None) -> None:
     """Add the extracts' lines to ``registry_rows``. One whose name has no time counts as issued when it landed."""
-    spark = archives.sparkSession
-    table = _table(spark, data_dir, "registry_rows")
+    table = _table(archives.sparkSession, data_dir, "registry_rows")
     issued_at = F.coalesce(issue_time("file_name"), "landed_at").alias("issued_at")
-    sources = archives.select("archive_id", F.col("file_name").alias("source_name"), issued_at, "landed_at")
 
-    def add_rows() -> None:
-        rows = extract_rows(members(), REGISTRY_FIELDS).join(measured(sources), "archive_id")
-        table.publish(rows, run_id, inputs=_opened(members()))
+    def steps(run: Run) -> None:
+        def add_rows() -> None:
+            sources = run.inputs.select("archive_id", F.col("file_name").alias("source_name"), issued_at, "landed_at")
+            table.publish(extract_rows(members(), REGISTRY_FIELDS).join(measured(sources), "archive_id"), run.number)
 
-    with resumable(spark, f"{data_dir}/loads/registry", run_id) as run:
-        members = run.stage("unpack", lambda: unpack_extracts(_not_loaded(archives, table)))
+        members = run.stage("unpack", lambda: unpack_extracts(run.inputs))
         run.record_failures(members)
         run.step("rows", add_rows)
 
+    Job.on_archives(archives, f"{data_dir}/loads/registry").carry_out(steps, run_id)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     return VersionedTable(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def _not_loaded(archives: DataFrame, table: VersionedTable) -> DataFrame:
-    return archives.join(table.ledger("archive_id bigint"), "archive_id", "left_anti")
-
-
-def _opened(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(is_kind("archive")).select("archive_id")
+def _intact_logs(unpacked: DataFrame) -> DataFrame:
+    members = unpacked.where(is_kind("member") & F.col("problem").isNull()).select(*_MEMBER_KEYS)
+    return members.join(unpacked.where(is_kind("file")).select(*_LOG_KEYS), _MEMBER_KEYS, "left")

@@ -2,45 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallytrace.jobs.runs import resumable
-from tallytrace.jobs.unpacking import archived_lines
+from tallytrace.jobs.runs import Job, Run
+from tallytrace.jobs.unpacking import lines_containing
+from tallytrace.operators.relational import narrowed_to
 from tallytrace.plans.fast_votes import fast_vote_counts, gap_counts, most_frequent_first, report_order
 from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule, ballot_events, machine_order, paired
-from tallytrace.sinks.tables import Written, write_table
+from tallytrace.sinks.tables import Written, read_written, write_table
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import top_level_log
-from tallytrace.storage import clearing_scratch, measured
+from tallytrace.sources.archives import top_level_log, unpack_logs
+from tallytrace.storage import clearing_scratch, exists, measured, pin_settings
 from tallytrace.vocabulary import COUNTED, ENABLED
 
-_LOG_KEYS = ("archive_id", "member", "inner_name")
+REPORT_COLUMNS = "codigo_urna int, tempo_sec bigint, ocorrencias bigint"
 
 
 def report_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/report", "codigo_urna int, tempo_sec bigint, ocorrencias bigint")
+    return VersionedTable(spark, f"{output_dir}/report", REPORT_COLUMNS)
 
 
 def append_archive_report(
-    archives: DataFrame, output_dir: str, run_id: int = 0, rule: FastVoteRule = SECOND_TURN, seven_zip: bool = False
+    archives: DataFrame,
+    output_dir: str,
+    run_id: int | None = None,
+    rule: FastVoteRule = SECOND_TURN,
+    seven_zip: bool = False,
 ) -> DataFrame:
     """Report on the logs in these state archives and append the result to ``<output_dir>/report``.
 
-    Returns the run's rows as stored. Repeating a ``run_id`` finishes that run and appends nothing twice.
-    Machine archives in 7z go to the error table unless ``seven_zip`` is set.
+    Returns the run's rows as stored. A run with a given ``run_id`` takes all the archives; repeating the
+    number finishes it and appends nothing twice. Without one, a run takes those that no run has taken,
+    if there are any. Machine archives in 7z go to the error table unless ``seven_zip`` is set.
     """
-    spark = archives.sparkSession
-    table = report_table(spark, output_dir)
-    with resumable(spark, output_dir, run_id) as run:
-        lines = run.stage("unpack", lambda: archived_lines(archives, top_level_log, [ENABLED, COUNTED], seven_zip))
+
+    def steps(run: Run) -> DataFrame:
+        def unpack() -> DataFrame:
+            return lines_containing(unpack_logs(run.inputs, top_level_log, seven_zip), [ENABLED, COUNTED])
+
+        lines = run.stage("unpack", unpack)
         run.record_failures(lines)
+        return append_report(run, lines, ["archive_id", "member", "inner_name"], rule)
+
+    if run_id is None:
+        pin_settings(archives.sparkSession, output_dir, {"rule": rule, "seven_zip": seven_zip})
+    return Job.on_archives(archives, output_dir, incremental=run_id is None).carry_out(steps, run_id)
 
-        def append_report() -> None:
-            table.publish(most_frequent_first(fast_vote_counts(lines(), rule, _LOG_KEYS)), run_id)
 
-        run.step("report", append_report)
-    return table.rows_of(run_id).orderBy(report_order())
+def append_report(run: Run, lines: Callable[[], DataFrame], file_keys: Sequence[str], rule: FastVoteRule) -> DataFrame:
+    """The step that appends a run's report. Returns it as stored, most frequent first."""
+    table = report_table(run.job.spark, run.job.output_dir)
+
+    def append() -> None:
+        table.publish(most_frequent_first(fast_vote_counts(lines(), rule, file_keys)), run.number)
+
+    run.step("report", append)
+    return table.rows_of(run.number).orderBy(report_order())
 
 
 @clearing_scratch()
@@ -50,8 +71,33 @@ def append_daily_reports(lines: DataFrame, files: DataFrame, path: str, rule: Fa
     Pass all files of one day, or of many days to catch up in a single pass over the lines. A day has
     its own folder, so repeating it rewrites the same rows and leaves the other days untouched.
     """
-    days = files.select("file_id", F.col("landed_at").cast("date").alias("run_date"))
-    events = measured(ballot_events(lines, rule).join(days, "file_id"))
+    days = _landing_days(files)
+    events = measured(ballot_events(narrowed_to(lines, days, "file_id"), rule).join(days, "file_id"))
     pairs = paired(events, machine_order(events, within=["run_date"]))
-    report = gap_counts(pairs, ["run_date", "codigo_urna"], rule)
+    report = measured(gap_counts(pairs, ["run_date", "codigo_urna"], rule))
+
+    # A late log can undo all findings of its day, and Spark replaces only folders that receive rows.
+    for (day,) in days.select("run_date").subtract(report.select("run_date")).collect():
+        if exists(lines.sparkSession, folder := f"{path}/run_date={day}"):
+            write_table(report.drop("run_date").limit(0), folder, mode="overwrite")
     return write_table(report, path, mode="replace_partitions", partition_by=["run_date"])
+
+
+@clearing_scratch()
+def update_daily_reports(
+    lines: DataFrame, files: DataFrame, output_dir: str, rule: FastVoteRule = SECOND_TURN
+) -> DataFrame:
+    """Run ``append_daily_reports`` for just the days with files that no earlier call has seen, and return the table."""
+    spark, path = lines.sparkSession, f"{output_dir}/daily_report"
+    pin_settings(spark, path, rule)
+    finished = VersionedTable(spark, f"{output_dir}/finished_files", "file_id bigint, run_date date")
+    new = measured(_landing_days(files).subtract(finished.all_rows()))
+    if not new.isEmpty():
+        due = files.join(new.select("run_date").distinct(), F.to_date("landed_at") == F.col("run_date"), "left_semi")
+        append_daily_reports(lines, measured(due), path, rule)
+        finished.publish(new)
+    return read_written(spark, path, StructType.fromDDL(f"run_date date, {REPORT_COLUMNS}"))
+
+
+def _landing_days(files: DataFrame) -> DataFrame:
+    return files.select("file_id", F.to_date("landed_at").alias("run_date"))

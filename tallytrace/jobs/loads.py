@@ -8,19 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_landing_order(rows: DataFrame, loads: int = 2, whole_days: bool = False) -> list[DataFrame]:
-    """Split the rows by ``landed_at`` into equal periods, earliest first. Each row is in exactly one.
-
-    With ``whole_days`` the rows of one calendar date stay together.
-    """
-    time_type = "date" if whole_days else "timestamp_ntz"
-    landed = F.col("landed_at").cast(time_type)
+def in_landing_order(rows: DataFrame, loads: int = 2) -> list[DataFrame]:
+    """Split the rows by ``landed_at`` into equal periods, earliest first. Each row is in exactly one."""
+    landed = F.col("landed_at")
     first, last = rows.select(F.min(landed), F.max(landed)).first()
     if first is None:
         return [rows]
 
     def landed_by(load: int) -> Column:
-        return landed <= F.lit((first + (last - first) * load / loads).isoformat()).cast(time_type)
+        return landed <= F.lit((first + (last - first) * load / loads).isoformat()).cast("timestamp_ntz")
 
     so_far = [F.lit(False), *map(landed_by, range(1, loads)), F.lit(True)]
     return [rows.where(now & ~before) for before, now in pairwise(so_far)]

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallytrace.operators.relational import narrowed_to
 from tallytrace.sinks.tables import Written, write_table
-from tallytrace.sinks.versions import BucketedTable
+from tallytrace.sinks.upserts import UpsertTable
 from tallytrace.sources.log_folder import read_logs
 from tallytrace.sources.log_text import line_defect, split_fields, typed_fields
 from tallytrace.sources.tables import LOG_FIELDS, SCHEMAS
@@ -62,14 +63,15 @@ def validate_lines(lines: DataFrame, output_dir: str) -> Validated:
 def merge_deliveries(lines: DataFrame, files: DataFrame, path: str) -> None:
     """Merge the logs in ``files`` into a table that holds each distinct line once.
 
-    Files that an earlier load took in are passed over. Buckets go by machine code, so a load of a few
-    late logs rewrites a few buckets.
+    Files that an earlier load took in are passed over. A load reads the stored lines of its own machine
+    codes, and writes its own lines.
     """
     table = _merged_table(lines.sparkSession, path)
     loaded = table.store.ledger("file_id bigint")
     new = measured(files.select("file_id", "landed_at").join(loaded, "file_id", "left_anti"))
     if not new.isEmpty():
-        table.merge(lines.join(new, "file_id").withColumn("copies", F.lit(1)), _first_copies, inputs=new)
+        delivered = narrowed_to(lines, new, "file_id").join(new, "file_id")
+        table.merge(delivered.withColumn("copies", F.lit(1)), _first_copies, inputs=new)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +79,9 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return _merged_table(spark, path).read().drop("landed_at")
 
 
-def _merged_table(spark: SparkSession, path: str) -> BucketedTable:
+def _merged_table(spark: SparkSession, path: str) -> UpsertTable:
     columns = f"{SCHEMAS['log_lines']}, copies bigint, landed_at timestamp_ntz"
-    return BucketedTable(spark, path, columns, bucket_by=["codigo_urna"])
+    return UpsertTable(spark, path, columns, ["codigo_urna", *(name for name in LOG_FIELDS if name != "codigo_urna")])
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:

@@ -10,20 +10,20 @@ from pyspark.sql.types import StructType
 
 from tallytrace import storage
 from tallytrace.functions.parsing import integer, null_if_empty
-from tallytrace.jobs.runs import resumable
+from tallytrace.jobs.runs import Job, Run
 from tallytrace.operators.relational import join_null_safe
 from tallytrace.plans.registry import (
     CONTEST_SECTION,
     MACHINE,
-    ZONE,
     ZONE_REGISTRY,
     complete_rows,
     typed_registry,
     zone_registry,
 )
 from tallytrace.sinks.tables import Written, read_written, write_table
-from tallytrace.sinks.versions import BucketedTable, VersionedTable
-from tallytrace.sources.registry_csv import extract_rows, unpack_extracts
+from tallytrace.sinks.upserts import UpsertTable
+from tallytrace.sinks.versions import VersionedTable
+from tallytrace.sources.registry_csv import extract_rows, list_extracts, loose_extracts, unpack_extracts
 
 logger = logging.getLogger(__name__)
 
@@ -35,18 +35,33 @@ _SECTION_COLUMNS = (
     "cd_pleito int, cd_municipio int, nr_zona int, nr_secao int, nr_urna_esperada int,"
     " issued_at timestamp_ntz, first_issued_at timestamp_ntz"
 )
+_EXTRACT = ["source_name", "issued_at", "landed_at"]
 
 
-def rebuild_zones(archives: DataFrame, output_dir: str, run_id: int = 0) -> int:
+def rebuild_zones(archives: DataFrame, output_dir: str, run_id: int | None = None) -> int:
     """Replace ``<output_dir>/zones``, one folder per state, by the distinct rows of these archives.
 
-    Returns the number of rows written. Repeating a ``run_id`` only finishes that run.
+    Returns the number of rows written. Repeating a ``run_id`` only finishes that run. Without one, a new
+    run begins unless the last one had the very same archives.
     """
-    with resumable(archives.sparkSession, output_dir, run_id) as run:
-        members = run.stage("unpack", lambda: unpack_extracts(archives))
+
+    def steps(run: Run) -> int:
+        members = run.stage("unpack", lambda: unpack_extracts(run.inputs))
         run.record_failures(members)
         return run.step("zones", lambda: write_zones(extract_rows(members(), ZONE_REGISTRY), output_dir))
 
+    return Job.on_archives(archives, output_dir, incremental=False).carry_out(steps, run_id)
+
+
+@storage.clearing_scratch()
+def rebuild_zones_from_folder(spark: SparkSession, folder: str, output_dir: str) -> int:
+    """``rebuild_zones`` for unpacked extracts at any depth of a folder. Without any, the stored table stays."""
+    extracts = list_extracts(spark, folder)
+    if extracts.isEmpty():
+        logger.warning("%s holds no extract, so the zone registry stays as it is", folder)
+        return 0
+    return write_zones(extract_rows(loose_extracts(extracts), ZONE_REGISTRY), output_dir)
+
 
 def write_zones(extracts: DataFrame, output_dir: str) -> int:
     """The last step of ``rebuild_zones``, which also serves for extracts that are unpacked already."""
@@ -56,6 +71,8 @@ def write_zones(extracts: DataFrame, output_dir: str) -> int:
 
 
 def read_zones(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored registry, which is empty until a run has found extracts."""
+    storage.make_folder(spark, f"{output_dir}/zones")
     return read_written(spark, f"{output_dir}/zones", StructType.fromDDL(_ZONE_COLUMNS))
 
 
@@ -97,23 +114,27 @@ def refresh_states(load: DataFrame, path: str) -> Written:
     return write_table(rewritten, path, mode="replace_partitions", partition_by=folder)
 
 
-def section_table(spark: SparkSession, output_dir: str) -> BucketedTable:
-    return BucketedTable(spark, f"{output_dir}/sections", _SECTION_COLUMNS, bucket_by=["cd_pleito", *ZONE])
+def section_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    keys = ["cd_municipio", *(name for name in CONTEST_SECTION if name != "cd_municipio")]
+    return UpsertTable(spark, f"{output_dir}/sections", _SECTION_COLUMNS, keys)
 
 
-def upsert_sections(load: DataFrame, output_dir: str, load_id: int) -> None:
-    """Merge a load of extracts into the table of each section's currently expected machine.
+@storage.clearing_scratch()
+def upsert_sections(load: DataFrame, output_dir: str) -> None:
+    """Merge the extracts not merged before into the table of each section's currently expected machine.
 
     The newest issue wins whenever it lands. Rows without a full key or a machine go to
-    ``<output_dir>/quarantine``, which is written last and so also records that the load is done.
+    ``<output_dir>/quarantine``, which is written last and so also records which extracts are done.
     """
     quarantine = VersionedTable(load.sparkSession, f"{output_dir}/quarantine", load.schema, compact=True)
-    if quarantine.has(load_id):
+    extracts = load.groupBy(*_EXTRACT).count()
+    new = storage.measured(extracts.subtract(quarantine.ledger(extracts.schema.toDDL())))
+    if new.isEmpty():
         return
-    required = (*CONTEST_SECTION, MACHINE)
+    load, required = load.join(new, _EXTRACT, "left_semi"), (*CONTEST_SECTION, MACHINE)
     accepted = complete_rows(load, *required, "issued_at").withColumn("first_issued_at", F.col("issued_at"))
     section_table(load.sparkSession, output_dir).merge(accepted, _newest_per_section)
-    quarantine.publish(load.where(F.exists(F.array(*map(integer, required)), F.isnull)), load_id)
+    quarantine.publish(load.where(F.exists(F.array(*map(integer, required)), F.isnull)), inputs=new)
 
 
 def _newest_per_section(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
-"""The memory of a numbered run, which lets a restart pick up at the first unfinished step."""
+"""The numbered runs of a job: which inputs each took, and at which step a restart picks up."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import cache
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache, cached_property
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace import storage
-from tallytrace.sinks.versions import VersionedTable
+from tallytrace.operators.relational import narrowed_to
+from tallytrace.sinks.versions import VersionedTable, read_folders
 from tallytrace.sources.archives import failures
 
 logger = logging.getLogger(__name__)
@@ -29,63 +31,144 @@ def error_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/errors", _ERROR_COLUMNS, compact=True)
 
 
-@contextmanager
-def resumable(spark: SparkSession, output_dir: str, run_id: int) -> Iterator[Run]:
-    """Begin or resume a run. Its working folders are cleared only when the block succeeds.
+@dataclass(frozen=True)
+class Job:
+    """Work on ``inputs``, which their ``keys`` tell apart, with its records under ``<output_dir>/runs``.
 
-    A restart reads the working folders that the stopped attempt left, but clears only those it made itself.
+    An ``incremental`` run takes the inputs that no other run took. Any other takes them all.
     """
-    with storage.clearing_scratch():
-        yield Run(spark, output_dir, run_id)
 
+    inputs: DataFrame
+    keys: Sequence[str]
+    output_dir: str
+    incremental: bool = True
 
-class Run:
-    """The steps of one run, each recorded under ``<output_dir>/runs/<run_id>`` once it is done."""
+    @classmethod
+    def on_archives(cls, archives: DataFrame, output_dir: str, incremental: bool = True) -> Job:
+        """A row of a table is one delivery. A listed file stays the same whenever it was last touched."""
+        keys = ["archive_id", "file_name", "landed_at"] if "content" in archives.columns else ["archive_id"]
+        return cls(archives, keys, output_dir, incremental)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.inputs.sparkSession
 
-    def __init__(self, spark: SparkSession, output_dir: str, run_id: int):
-        self._spark = spark
-        self._output_dir = output_dir
-        self._run_id = run_id
+    def carry_out(self, steps: Callable[[Run], Result], run_id: int | None = None) -> Result:
+        """Begin or resume the given run, and return what ``steps`` returns for it.
+
+        Without a number, stopped runs are finished first, and the next number is taken if the inputs call
+        for another run. If they do not, nothing is written and the result is that of the last run.
+        """
+        if run_id is not None:
+            return self._attempt(steps, run_id)
+        begun = self.run_ids()
+        for stopped in sorted(set(begun) - self.records("finished").keys()):
+            self._attempt(steps, stopped)
+        if begun and not self._has_news(begun[-1]):
+            logger.info("nothing is new for %s since run %d", self.output_dir, begun[-1])
+            return self._attempt(steps, begun[-1])
+        return self._attempt(steps, max(begun, default=-1) + 1)
+
+    def run_ids(self) -> list[int]:
+        return storage.numbered_folders(self.spark, f"{self.output_dir}/runs")
+
+    def folder(self, run_id: int) -> str:
+        return f"{self.output_dir}/runs/{run_id}"
+
+    def records(self, step: str) -> dict[int, object]:
+        """The results of a step, for each run that has done it."""
+        paths = {run_id: f"{self.folder(run_id)}/{step}.json" for run_id in self.run_ids()}
+        done = (run_id for run_id, path in paths.items() if storage.exists(self.spark, path))
+        return {run_id: json.loads(storage.read_text(self.spark, paths[run_id])) for run_id in done}
+
+    def taken_by(self, run_ids: Sequence[int]) -> DataFrame:
+        """The keys of the inputs of these runs."""
+        folders = [f"{self.folder(run_id)}/inputs" for run_id in run_ids]
+        return read_folders(self.spark, folders, self.inputs.select(*self.keys).schema)
+
+    def _attempt(self, steps: Callable[[Run], Result], run_id: int) -> Result:
+        """A run's folder appears together with the list of its inputs. Its working copies go once it succeeds."""
+        begun = self.run_ids()
+        if run_id not in begun:
+            with storage.publishing(self.spark, self.folder(run_id)) as draft:
+                self._due().write.parquet(f"{draft}/inputs")
+        with storage.clearing_scratch():
+            run = Run(self, run_id, takes_all=run_id not in begun and not (self.incremental and begun))
+            result = steps(run)
+        run.step("finished", lambda: True)
+        return result
+
+    def _due(self) -> DataFrame:
+        offered = self.inputs.select(*self.keys).distinct()
+        return offered.subtract(self.taken_by(self.run_ids())) if self.incremental else offered
+
+    def _has_news(self, last_run_id: int) -> bool:
+        if self.incremental:
+            return not self._due().isEmpty()
+        due, last = self._due(), self.taken_by([last_run_id])
+        return not due.subtract(last).union(last.subtract(due)).isEmpty()
+
+
+class Run:
+    """The steps of one run, each recorded in the run's folder once it is done."""
+
+    def __init__(self, job: Job, number: int, takes_all: bool):
+        self.job = job
+        self.number = number
+        self._takes_all = takes_all
+        token = uuid.UUID(self.step("token", lambda: uuid.uuid4().hex))
+        self._work = storage.Scratch(job.spark, "work", job.folder(number), token).path
+
+    @cached_property
+    def inputs(self) -> DataFrame:
+        """The inputs that the run began with, however many have landed since."""
+        if self._takes_all:
+            return self.job.inputs
+        taken, keys = self.job.taken_by([self.number]), list(self.job.keys)
+        return narrowed_to(self.job.inputs, taken, keys[0]).join(taken, keys, "left_semi")
 
     def step(self, name: str, action: Callable[[], Result]) -> Result:
         """The step's recorded result, running it first if there is none. The result must be small and fit JSON.
 
         A stop can fall between the action and its record, so the action must be safe to repeat.
         """
-        record = f"{self._output_dir}/runs/{self._run_id}/{name}.json"
+        spark, record = self.job.spark, f"{self.job.folder(self.number)}/{name}.json"
 
         def attempt() -> Result:
-            if not storage.exists(self._spark, record):
-                storage.write_text(self._spark, record, json.dumps(action()))
-            return json.loads(storage.read_text(self._spark, record))
+            if not storage.exists(spark, record):
+                storage.write_text(spark, record, json.dumps(action()))
+            return json.loads(storage.read_text(spark, record))
 
         for _ in range(RETRIES):
             try:
                 return attempt()
             except Exception:
-                logger.warning("step %s of run %d failed and is tried again", name, self._run_id, exc_info=True)
+                logger.warning("step %s of run %d failed and is tried again", name, self.number, exc_info=True)
         return attempt()
 
     def stage(self, name: str, rows: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        """A step that stores rows in a new working folder. Returns a function that reads them.
+        """A step that stores rows in the run's working folder. Returns a function that reads them.
 
-        If the cluster has cleared the folder of a stopped attempt, that function stores them again.
+        If someone has cleared the folder of a stopped run, that function stores them again.
         """
+        spark, path = self.job.spark, f"{self._work}/{name}"
 
-        def store() -> dict[str, str]:
+        def store() -> str:
             staged = rows()
-            return {"path": storage.write_scratch(staged, name), "schema": staged.schema.toDDL()}
+            if not storage.exists(spark, path):
+                with storage.publishing(spark, path) as draft:
+                    staged.write.parquet(draft)
+            return staged.schema.toDDL()
 
-        recorded = self.step(name, store)
+        schema = self.step(name, store)
 
         @cache
         def read() -> DataFrame:
-            stored = recorded if storage.exists(self._spark, recorded["path"]) else store()
-            return self._spark.read.schema(stored["schema"]).parquet(stored["path"])
+            return spark.read.schema(schema if storage.exists(spark, path) else store()).parquet(path)
 
         return read
 
     def record_failures(self, unpacked: Callable[[], DataFrame]) -> None:
         """A step that adds what could not be unpacked to the job's error table."""
-        errors = error_table(self._spark, self._output_dir)
-        self.step("errors", lambda: errors.publish(failures(unpacked()), self._run_id))
+        errors = error_table(self.job.spark, self.job.output_dir)
+        self.step("errors", lambda: errors.publish(failures(unpacked()), self.number))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.functions.names import base_name
-from tallytrace.jobs.runs import resumable
+from tallytrace.jobs.runs import Job, Run
 from tallytrace.operators.relational import union_all
 from tallytrace.plans.acquisition import wanted_archives
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import any_file, is_kind, unpack_files, unpack_logs, unpack_members
+from tallytrace.sources.archives import any_file, is_kind, unpack_files, unpack_members
 from tallytrace.sources.log_text import split_fields, split_lines
 from tallytrace.storage import clearing_scratch, measured
 from tallytrace.vocabulary import MEMBER_SUFFIXES
@@ -25,15 +25,13 @@ _MEMBER_COLUMNS = (
 _FILE_COLUMNS = f"{_MEMBER_COLUMNS}, folder string, inner_name string, sha256 string, first_line_no int"
 
 
-def archived_lines(
-    archives: DataFrame, wanted: Callable[[str], bool], texts: Iterable[str], seven_zip: bool = False
-) -> DataFrame:
+def lines_containing(unpacked: DataFrame, texts: Iterable[str]) -> DataFrame:
     """The rows of ``unpack_files``, with each ``piece`` turned into its lines that contain one of the texts.
 
     Unpacking, splitting and filtering are one stage, so the full text of the logs is never stored.
     """
     is_kept = reduce(or_, map(F.col("line").contains, texts), F.col("line").isNull())
-    lines = split_fields(split_lines(unpack_logs(archives, wanted, seven_zip)).where(is_kept))
+    lines = split_fields(split_lines(unpacked).where(is_kept))
     return lines.drop("sha256", "line", "field_count", "log_level", "codigo_verificacao")
 
 
@@ -75,22 +73,25 @@ def file_store(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/files", _FILE_COLUMNS)
 
 
-def store_nested_files(archives: DataFrame, output_dir: str, run_id: int = 0) -> DataFrame:
-    """Store every file of the zipped machine archives under its full origin, and list them.
+def store_nested_files(archives: DataFrame, output_dir: str, run_id: int | None = None) -> DataFrame:
+    """Store every file of the zipped machine archives under its full origin, and list all that are stored.
 
-    Origins are columns, not folder names, so equal names in different archives never replace each other.
+    Archives that an earlier run took are passed over. Origins are columns, not folder names, so equal
+    names in different archives never replace each other.
     """
-    spark = archives.sparkSession
-    store = file_store(spark, output_dir)
-    with resumable(spark, output_dir, run_id) as run:
-        members = run.stage("unpack", lambda: unpack_members(archives, MEMBER_SUFFIXES["logs"]))
+    store = file_store(archives.sparkSession, output_dir)
 
+    def steps(run: Run) -> None:
         def store_files() -> None:
-            store.publish(unpack_files(members(), any_file).withColumn("folder", base_name("member")), run_id)
+            unpacked = unpack_files(members(), any_file, digests=True)
+            store.publish(unpacked.withColumn("folder", base_name("member")), run.number)
 
+        members = run.stage("unpack", lambda: unpack_members(run.inputs, MEMBER_SUFFIXES["logs"]))
         run.step("files", store_files)
-        run.record_failures(lambda: store.rows_of(run_id))
-    files = store.rows_of(run_id).where(is_kind("file"))
+        run.record_failures(lambda: store.rows_of(run.number))
+
+    Job.on_archives(archives, output_dir).carry_out(steps, run_id)
+    files = store.all_rows().where(is_kind("file"))
     return files.select("archive_id", "member", "inner_name", "folder", "size_bytes", "sha256")
 
 

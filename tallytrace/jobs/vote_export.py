@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import is_vote
 from tallytrace.functions.names import folder_of
-from tallytrace.jobs.runs import resumable
-from tallytrace.jobs.unpacking import archived_lines
+from tallytrace.jobs.runs import Job, Run
+from tallytrace.jobs.unpacking import lines_containing
+from tallytrace.operators.relational import narrowed_to
 from tallytrace.plans.votes import vote_rows
 from tallytrace.sinks.packages import LOGS_PER_PACKAGE, PackageExport
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import main_log
+from tallytrace.sources.archives import main_log, unpack_logs
 from tallytrace.sources.tables import text_columns
 from tallytrace.vocabulary import COUNTED, HEADER_PREFIXES, HEADERS, WAITING
 
@@ -38,7 +39,11 @@ def export_loaded_logs(
     export = PackageExport(lines.sparkSession, path, "file_id bigint", _VOTE_COLUMNS, logs_per_package)
     with_votes = lines.where(is_vote()).select("file_id").distinct()
     logs = files.select("file_id", folder_of("archive_name").alias("folder")).dropna()
-    _add_votes(export, lines, logs.join(with_votes, "file_id", "left_semi"), max_packages)
+
+    def votes_of(chosen: DataFrame) -> DataFrame:
+        return vote_rows(narrowed_to(lines, chosen, "file_id")).join(chosen, "file_id")
+
+    export.add(logs.join(with_votes, "file_id", "left_semi"), votes_of, max_packages)
     return export
 
 
@@ -48,19 +53,29 @@ def discarded_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def export_archives(
-    archives: DataFrame, output_dir: str, run_id: int = 0, logs_per_package: int = LOGS_PER_PACKAGE
+    archives: DataFrame, output_dir: str, run_id: int | None = None, logs_per_package: int = LOGS_PER_PACKAGE
 ) -> PackageExport:
-    """Export the votes of the zip and 7z machine archives in these state archives to ``<output_dir>/packages``."""
+    """Export the votes of the zip and 7z machine archives in these state archives to ``<output_dir>/packages``.
+
+    Archives that an earlier run took are passed over, and the numbering of packages goes on.
+    """
     spark = archives.sparkSession
     export = PackageExport(spark, f"{output_dir}/packages", _MEMBER_COLUMNS, _VOTE_COLUMNS, logs_per_package)
-    named = archives.where(folder_of("file_name").isNotNull())
 
-    with resumable(spark, output_dir, run_id) as run:
-        lines = run.stage("unpack", lambda: archived_lines(named, main_log, _VOTE_TEXTS, seven_zip=True))
+    def steps(run: Run) -> None:
+        def unpack() -> DataFrame:
+            return lines_containing(unpack_logs(run.inputs, main_log, seven_zip=True), _VOTE_TEXTS)
+
+        def votes_of(chosen: DataFrame) -> DataFrame:
+            return vote_rows(lines(), file_keys=export.log_keys).join(chosen, export.log_keys)
+
+        lines = run.stage("unpack", unpack)
         logs = run.stage("count", lambda: _votes_per_member(lines()))
         run.record_failures(lines)
-        run.step("discarded", lambda: discarded_table(spark, output_dir).publish(logs().where("votes = 0"), run_id))
-        run.step("packages", lambda: _add_votes(export, lines(), logs().where("votes > 0")))
+        run.step("discarded", lambda: discarded_table(spark, output_dir).publish(logs().where("votes = 0"), run.number))
+        run.step("packages", lambda: export.add(logs().where("votes > 0"), votes_of))
+
+    Job.on_archives(archives.where(folder_of("file_name").isNotNull()), output_dir).carry_out(steps, run_id)
     return export
 
 
@@ -80,11 +95,3 @@ def _votes_per_member(lines: DataFrame) -> DataFrame:
         .agg(F.count_if(is_vote()).alias("votes"))
         .select("archive_id", "member", folder_of("file_name").alias("folder"), "votes")
     )
-
-
-def _add_votes(export: PackageExport, lines: DataFrame, logs: DataFrame, max_packages: int | None = None) -> None:
-    def votes_of(chosen: DataFrame) -> DataFrame:
-        placed = lines.join(chosen, export.log_keys)
-        return vote_rows(placed, keep=["folder", "package_no"], file_keys=export.log_keys)
-
-    export.add(logs, votes_of, max_packages)

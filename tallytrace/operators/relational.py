@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_VALUES = 200
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables. Columns go by name, and are null where a table lacks them."""
@@ -21,6 +23,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose ``column`` has a value of ``wanted``, by a filter that lets Parquet skip the others.
+
+    Put it before a join with a small load. Up to ``MAX_LISTED_VALUES`` are listed, and else their range is taken.
+    """
+    value = F.col(column)
+    listed = [row[0] for row in wanted.select(column).distinct().limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(listed) > MAX_LISTED_VALUES:
+        lowest, highest, has_null = wanted.select(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
+        is_wanted = value.between(lowest, highest)
+    else:
+        is_wanted, has_null = value.isin([item for item in listed if item is not None]), None in listed
+    return rows.where(is_wanted | value.isNull() if has_null else is_wanted)
+
+
 def rollup_by_depth(rows: DataFrame, levels: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by the first level, the first two, and so on; there is no grand total.
 

@@ -6,21 +6,20 @@ readable and a repeated write of the same version does nothing. One writer at a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallytrace import storage
 from tallytrace.sinks.tables import read_written, write_table
 
-# Within a version, hidden from readers of the table: the inputs that the version took in.
-_LEDGER = "_ledger/inputs"
+# Within a version, and hidden from readers of the table.
+_LEDGERS = "_ledger"
 
 
 class VersionedTable:
-    """The ways to read it differ in what they take a version to be: an addition, a snapshot or an update.
+    """The ways to read it differ in what they take a version to be: an addition or a snapshot.
 
     Set ``compact`` where many tasks would each write only a few rows. Partitioned tables always are.
     """
@@ -42,7 +41,7 @@ class VersionedTable:
         self._compact = compact or bool(partition_by)
 
     def versions(self) -> list[int]:
-        return storage.numbered_folders(self.spark, self.path, "version")
+        return storage.numbered_folders(self.spark, self.path, "version=")
 
     def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -50,10 +49,11 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return storage.exists(self.spark, self.folder(version))
 
-    def publish(self, rows: DataFrame, version: int | None = None, inputs: DataFrame | None = None) -> None:
+    def publish(self, rows: DataFrame, version: int | None = None, **ledgers: DataFrame) -> None:
         """Write the rows as the given version, unless it exists already, or by default as the next one.
 
-        ``inputs`` names what the rows came from. It enters the ``ledger`` in the same atomic step.
+        Each further table, such as the ``inputs`` that the rows came from, enters the ``ledger`` of its
+        name in the same atomic step.
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
@@ -67,8 +67,8 @@ class VersionedTable:
                 file_format=self._file_format,
                 compact=self._compact,
             )
-            if inputs is not None:
-                inputs.write.parquet(f"{draft}/{_LEDGER}")
+            for name, entries in ledgers.items():
+                entries.write.parquet(f"{draft}/{_LEDGERS}/{name}")
 
     def rows_of(self, version: int) -> DataFrame:
         return read_written(self.spark, self.folder(version), self.schema, self._file_format)
@@ -78,7 +78,7 @@ class VersionedTable:
         schema = StructType([*self.schema, StructField("version", LongType())])
         folders = [self.folder(version) for version in (self.versions() if versions is None else versions)]
         if not folders:
-            return _read_folders(self.spark, [], schema)
+            return read_folders(self.spark, [], schema)
         return read_written(self.spark, self.path, schema, self._file_format, folders)
 
     def all_rows(self) -> DataFrame:
@@ -90,58 +90,14 @@ class VersionedTable:
         versions = self.versions()
         return self.rows_of(versions[-1]) if versions else self.all_rows()
 
-    def newest_per(self, *keys: str) -> DataFrame:
-        """The table, if each version replaces all earlier rows of the keys that it holds."""
-        newest = F.max("version").over(Window.partitionBy(*keys))
-        return self.history().withColumn("_newest", newest).where("version = _newest").drop("version", "_newest")
+    def ledger(self, schema: str, name: str = "inputs", versions: Sequence[int] | None = None) -> DataFrame:
+        """What all versions, or the given ones, entered under that name."""
+        folders = map(self.folder, self.versions() if versions is None else versions)
+        return read_folders(self.spark, [f"{folder}/{_LEDGERS}/{name}" for folder in folders], schema)
 
-    def ledger(self, schema: str) -> DataFrame:
-        """The ``inputs`` of all versions."""
-        return _read_folders(self.spark, [f"{self.folder(version)}/{_LEDGER}" for version in self.versions()], schema)
 
-
-class BucketedTable:
-    """A table to merge into. Rows are hashed into buckets, and a merge rewrites only those that it touches.
-
-    The first merge fixes the number of ``buckets``, by default at the cluster's parallelism.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str], buckets: int | None = None
-    ):
-        self.store = VersionedTable(spark, path, f"{schema}, bucket bigint", partition_by=["bucket"])
-        self._spark = spark
-        self._schema = schema
-        self._bucket_by = bucket_by
-        self._buckets = buckets
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The newest version of each bucket, or of the given ones: a plain scan."""
-        newest = {
-            bucket: f"{folder}/bucket={bucket}"
-            for folder in map(self.store.folder, self.store.versions())
-            for bucket in storage.numbered_folders(self._spark, folder, "bucket")
-            if buckets is None or bucket in buckets
-        }
-        return _read_folders(self._spark, list(newest.values()), self._schema)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], inputs: DataFrame | None = None
-    ) -> None:
-        """Publish what ``combine`` makes of the changes together with the stored rows of their buckets."""
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._bucket_count())).alias("bucket")
-        touched = changes.select(bucket).distinct().collect() if self.store.versions() else []
-        merged = combine(self.read({row.bucket for row in touched}).unionByName(changes))
-        self.store.publish(merged.select("*", bucket), inputs=inputs)
-
-    def _bucket_count(self) -> int:
-        record = f"{self.store.path}/_buckets"
-        if not storage.exists(self._spark, record):
-            storage.write_text(self._spark, record, str(self._buckets or self._spark.sparkContext.defaultParallelism))
-        return int(storage.read_text(self._spark, record))
-
-
-def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of any number of Parquet folders, none included."""
     if folders:
         return spark.read.schema(schema).parquet(*folders)
     # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.operators.relational import join_null_safe
+from tallytrace.operators.relational import join_null_safe, narrowed_to
 from tallytrace.sinks.versions import VersionedTable
 
 
@@ -16,7 +16,7 @@ class Arrivals:
 
     ``touched_by`` gives one row for each key that some rows touch, their own keys among them. The
     index lets a batch skip all earlier batches that it shares no key with, so logs that arrive whole
-    never cause older ones to be read again.
+    never cause older ones to be read again. It is sorted, so that Parquet skips most of it in turn.
     """
 
     def __init__(self, rows: DataFrame, path: str, keys: Sequence[str], touched_by: Callable[[DataFrame], DataFrame]):
@@ -31,8 +31,9 @@ class Arrivals:
         They come with the other columns of ``touched_by``, and ``is_new`` marks those of this batch.
         """
         self._rows.publish(batch, batch_id)
-        self._index.publish(self._touched_by(self._rows.rows_of(batch_id)), batch_id)
+        self._index.publish(self._touched_by(self._rows.rows_of(batch_id)).sortWithinPartitions(*self._keys), batch_id)
         touched = self._index.rows_of(batch_id)
-        sharing = join_null_safe(self._index.history(), touched.select(*self._keys), self._keys, "left_semi")
+        nearby = narrowed_to(self._index.history(), touched, self._keys[0])
+        sharing = join_null_safe(nearby, touched.select(*self._keys), self._keys, "left_semi")
         related = self._rows.history([version for (version,) in sharing.select("version").distinct().collect()])
         return join_null_safe(related, touched, self._keys).withColumn("is_new", F.col("version") == batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule
 from tallytrace.sources.tables import read_table
 from tallytrace.streaming import counts, ingest, sequences
 from tallytrace.streaming.job import StreamJob, stream_table
@@ -35,9 +36,11 @@ def zone_vote_counts(spark: SparkSession, data_dir: str, output_dir: str) -> Str
     return counts.zone_counts(stream_table(spark, data_dir, "log_lines"), registry_rows, output_dir)
 
 
-def fast_vote_report(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+def fast_vote_report(
+    spark: SparkSession, data_dir: str, output_dir: str, rule: FastVoteRule = SECOND_TURN
+) -> StreamJob:
     """Keep the fast-vote report current, pairing events across batches."""
-    return sequences.fast_vote_report(stream_table(spark, data_dir, "log_lines"), output_dir)
+    return sequences.fast_vote_report(stream_table(spark, data_dir, "log_lines"), output_dir, rule)
 
 
 def vote_durations(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallytrace.functions.messages import is_ballot_event, is_vote
 from tallytrace.functions.names import folder_of
 from tallytrace.functions.parsing import integer, log_time
-from tallytrace.jobs.unpacking import archived_lines
+from tallytrace.jobs.unpacking import lines_containing
 from tallytrace.plans.pairs import event_columns
 from tallytrace.plans.registry import ZONE, machine_locations, typed_registry
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.archives import is_kind, top_level_log
+from tallytrace.sources.archives import is_kind, top_level_log, unpack_logs
 from tallytrace.storage import measured
 from tallytrace.streaming.job import StreamJob, batch_by_batch, keep_totals
 from tallytrace.vocabulary import COUNTED
@@ -22,7 +22,7 @@ def archive_counts(archives: DataFrame, output_dir: str) -> StreamJob:
     """Unpack state archives as they land, and count archives, logs and votes per year, turn and state."""
     failed = F.col("problem").isNotNull()
     totals = (
-        archived_lines(archives, top_level_log, [COUNTED])
+        lines_containing(unpack_logs(archives, top_level_log), [COUNTED])
         .groupBy(folder_of("file_name").alias("folder"))
         .agg(
             F.count_if(is_kind("archive")).alias("archives"),

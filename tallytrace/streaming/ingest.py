@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 from tallytrace.functions.parsing import has_text
 from tallytrace.plans.registry import ZONE_REGISTRY, typed_registry
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.log_folder import number_split_lines, text_splits
-from tallytrace.sources.log_text import split_fields, typed_fields
+from tallytrace.sources.log_folder import is_hidden_from_spark, list_logs, listed_lines, number_split_lines, text_splits
+from tallytrace.sources.log_text import TYPED_LINE_COLUMNS, typed_lines
+from tallytrace.storage import clearing_scratch
 from tallytrace.streaming.job import MAX_FILES_PER_BATCH, StreamJob, batch_by_batch, keep_distinct, landing_reader
 
-_LINE_COLUMNS = (
-    "path string, line_no int, data_hora timestamp_ntz, log_level string, codigo_urna int,"
-    " acao string, mensagem string, codigo_verificacao string"
-)
-
 
 def ingest_logs(
     spark: SparkSession,
@@ -29,17 +25,29 @@ def ingest_logs(
 
     A file must appear whole, as by a rename; how old its modification time is does not matter. With an
     ``archive_dir`` outside the landing folder, Spark moves finished files there when a later batch runs.
+
+    A file stream cannot see names that begin with ``_`` or ``.``. Such logs are read by their paths
+    whenever the stream starts or catches up, go to versions with negative numbers, and are not moved.
     """
     reader = landing_reader(spark, max_files_per_batch)
     if archive_dir:
         reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
-    table = VersionedTable(spark, f"{output_dir}/lines", _LINE_COLUMNS, compact=True)
+    table = VersionedTable(spark, f"{output_dir}/lines", TYPED_LINE_COLUMNS, compact=True)
 
     def append(splits: DataFrame, batch_id: int) -> None:
-        lines = split_fields(number_split_lines(splits).where(has_text("line")))
-        table.publish(lines.select("path", "line_no", *typed_fields()), batch_id)
+        if not table.has(batch_id):
+            table.publish(typed_lines(number_split_lines(splits).where(has_text("line"))), batch_id)
+
+    @clearing_scratch()
+    def append_hidden() -> None:
+        sweeps = [version for version in table.versions() if version < 0]
+        hidden = list_logs(spark, landing_dir).where(is_hidden_from_spark("path"))
+        new = hidden.join(table.ledger("path string", versions=sweeps), "path", "left_anti")
+        if not new.isEmpty():
+            lines = typed_lines(listed_lines(new).where(has_text("line")))
+            table.publish(lines, -len(sweeps) - 1, inputs=new.select("path"))
 
-    return batch_by_batch(text_splits(spark, reader, landing_dir), append, output_dir, table.all_rows)
+    return batch_by_batch(text_splits(spark, reader, landing_dir), append, output_dir, table.all_rows, append_hidden)
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallytrace.sinks.versions import VersionedTable
-from tallytrace.sources.tables import SCHEMAS, table_path
+from tallytrace.sources.tables import declared_columns, scan_table
 from tallytrace.storage import batched_listing, clearing_scratch
 
 MAX_FILES_PER_BATCH = 100_000
@@ -25,34 +25,51 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of a data folder's table, as Parquet files land in it."""
-    reader = landing_reader(spark, max_files_per_batch).schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name), recursiveFileLookup=True)
+    return declared_columns(scan_table(spark, landing_reader(spark, max_files_per_batch), data_dir, name), name)
 
 
 class StreamJob:
-    """A stream that saves its progress in ``<output_dir>/progress`` and resumes from there whenever it starts."""
+    """A stream that saves its progress in ``<output_dir>/progress`` and resumes from there whenever it starts.
 
-    def __init__(self, spark: SparkSession, writer: DataStreamWriter, output_dir: str, result: Callable[[], DataFrame]):
+    ``prepare`` runs before each start.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        output_dir: str,
+        result: Callable[[], DataFrame],
+        prepare: Callable[[], None] = lambda: None,
+    ):
         self._spark = spark
         self._writer = writer.option("checkpointLocation", f"{output_dir}/progress")
+        self._prepare = prepare
         self.result = result
 
     def catch_up(self) -> DataFrame:
         """Take in all that has landed so far, stop, and return the stored result."""
+        self._prepare()
         with batched_listing(self._spark):
             self._writer.trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running in the background; ``result()`` can be read at any time."""
+        self._prepare()
         return self._writer.trigger(processingTime=interval).start()
 
 
 def batch_by_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, result: Callable[[], DataFrame]
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    output_dir: str,
+    result: Callable[[], DataFrame],
+    prepare: Callable[[], None] = lambda: None,
 ) -> StreamJob:
     """Hand each batch and its number to ``store``. After a stop it may get the last batch a second time."""
-    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(clearing_scratch()(store)), output_dir, result)
+    writer = rows.writeStream.foreachBatch(clearing_scratch()(store))
+    return StreamJob(rows.sparkSession, writer, output_dir, result, prepare)
 
 
 def keep_totals(totals: DataFrame, output_dir: str) -> StreamJob:

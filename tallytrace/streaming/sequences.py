@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.messages import shapes_a_vote
 from tallytrace.functions.parsing import epoch_seconds
-from tallytrace.jobs.fast_votes import report_table
+from tallytrace.jobs.fast_votes import REPORT_COLUMNS, report_table
 from tallytrace.operators.intervals import merge_close_intervals
+from tallytrace.operators.relational import join_null_safe
 from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule, ballot_events, machine_order, paired
 from tallytrace.plans.turnout import vote_times
 from tallytrace.plans.votes import vote_rows
-from tallytrace.sinks.versions import VersionedTable
+from tallytrace.sinks.upserts import UpsertTable
 from tallytrace.sources.tables import text_columns
+from tallytrace.storage import pin_settings
 from tallytrace.streaming.arrivals import Arrivals
 from tallytrace.streaming.job import StreamJob, batch_by_batch
 from tallytrace.vocabulary import HEADERS
 
 _SLOT_SEC = 900
+_GAP = ["codigo_urna", "tempo_sec"]
 
 
 def fast_vote_report(lines: DataFrame, output_dir: str, rule: FastVoteRule = SECOND_TURN) -> StreamJob:
@@ -34,18 +37,15 @@ def fast_vote_report(lines: DataFrame, output_dir: str, rule: FastVoteRule = SEC
     events = ballot_events(lines, rule).withColumn("slot", _slot(0))
     arrivals = Arrivals(events, f"{output_dir}/events", ["codigo_urna", "slot"], partial(_slots_within_reach, rule))
     report = report_table(spark, output_dir)
-    counts = VersionedTable(spark, f"{output_dir}/counts", report.schema)
+    counts = UpsertTable(spark, f"{output_dir}/counts", REPORT_COLUMNS, _GAP)
+    pin_settings(spark, output_dir, rule)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not counts.has(batch_id):
-            totals = (
-                _fast_pair_changes(arrivals.add(batch, batch_id), rule)
-                .unionByName(counts.snapshot())
-                .groupBy("codigo_urna", "tempo_sec")
-                .agg(F.sum("ocorrencias").alias("ocorrencias"))
-            )
-            counts.publish(totals.where(F.col("ocorrencias") > 0), batch_id)
-        report.publish(counts.rows_of(batch_id).where(F.col("ocorrencias") >= rule.min_count), batch_id)
+        if not counts.store.has(batch_id):
+            counts.merge(_added_up(_fast_pair_changes(arrivals.add(batch, batch_id), rule)), _added_up, batch_id)
+        changed = counts.store.rows_of(batch_id).select(*report.schema.names)
+        findings = changed.where(F.col("ocorrencias") >= max(rule.min_count, 1))
+        report.publish(join_null_safe(report.snapshot(), changed, _GAP, "left_anti").union(findings), batch_id)
 
     return batch_by_batch(events, update, output_dir, report.snapshot)
 
@@ -55,18 +55,20 @@ def vote_durations(lines: DataFrame, output_dir: str) -> StreamJob:
     spark = lines.sparkSession
     marks = lines.where(shapes_a_vote()).select("file_id", "line_no", "data_hora", "mensagem")
     arrivals = Arrivals(marks, f"{output_dir}/lines", ["file_id"], _first_lines)
-    votes = VersionedTable(
+    votes = UpsertTable(
         spark,
         f"{output_dir}/votes",
         f"file_id bigint, line_no int, {text_columns(HEADERS)},"
         " inicio_voto timestamp_ntz, fim_voto timestamp_ntz, tempo_seg bigint",
+        ["file_id", "line_no"],
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = vote_rows(arrivals.add(batch, batch_id), keep=["first_new"])
-        votes.publish(rows.where(F.col("line_no") >= F.col("first_new")), batch_id)
+        changed = rows.where(F.col("line_no") >= F.col("first_new")).drop("first_new", "tempo", "total_sec")
+        votes.merge(changed, version=batch_id)
 
-    return batch_by_batch(marks, update, output_dir, lambda: votes.newest_per("file_id", "line_no"))
+    return batch_by_batch(marks, update, output_dir, votes.read)
 
 
 def voting_bursts(lines: DataFrame, output_dir: str, max_pause_sec: int = 300) -> StreamJob:
@@ -74,21 +76,25 @@ def voting_bursts(lines: DataFrame, output_dir: str, max_pause_sec: int = 300) -
 
     The bursts themselves are all that has to be remembered of earlier votes.
     """
-    bursts = VersionedTable(
+    bursts = UpsertTable(
         lines.sparkSession,
         f"{output_dir}/bursts",
         "file_id bigint, first_vote_at timestamp_ntz, last_vote_at timestamp_ntz, votes bigint",
+        ["file_id"],
     )
 
+    def joined(parts: DataFrame) -> DataFrame:
+        return merge_close_intervals(parts, ["file_id"], "first_vote_at", "last_vote_at", "votes", max_pause_sec)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        earlier = bursts.newest_per("file_id").join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        merged = merge_close_intervals(
-            earlier.unionByName(batch), ["file_id"], "first_vote_at", "last_vote_at", "votes", max_pause_sec
-        )
-        bursts.publish(merged, batch_id)
-
-    single_votes = vote_times(lines).select("file_id", "data_hora", "data_hora", F.lit(1)).toDF(*bursts.schema.names)
-    return batch_by_batch(single_votes, update, output_dir, lambda: bursts.newest_per("file_id"))
+        single_votes = batch.select("file_id", "data_hora", "data_hora", F.lit(1))
+        bursts.merge(single_votes.toDF("file_id", "first_vote_at", "last_vote_at", "votes"), joined, batch_id)
+
+    return batch_by_batch(vote_times(lines), update, output_dir, bursts.read)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_GAP).agg(F.sum("ocorrencias").alias("ocorrencias"))
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:

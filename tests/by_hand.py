@@ -10,7 +10,7 @@ import struct
 import zipfile
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from itertools import pairwise
 
@@ -106,12 +106,24 @@ def main_logs(archives: list[dict]) -> Iterator[tuple[dict, str, bytes]]:
             yield archive, member, files.get("logd.dat", b"")
 
 
+def top_level_logs(content: bytes) -> dict[str, bytes]:
+    """The logs of an intact machine archive, zip or 7z."""
+    if claimed_format(content) == "7z":
+        return {"logd.dat": text} if (text := single_seven_zipped(content)) is not None else {}
+    return {name: text for name, text in (unzip(content) or {}).items() if re.fullmatch(r"[^/]*\.dat", name)}
+
+
 def fast_vote_report(archives: list[dict]) -> list[tuple]:
+    return report_on((archive["archive_id"], *rest) for archive, *rest in zipped_log_lines(archives))
+
+
+def report_on(placed_lines: Iterable[tuple], since: datetime = datetime(2024, 10, 27)) -> list[tuple]:
+    """The fast-vote report of lines given as whatever breaks ties in time, followed by the list of their fields."""
     machines = defaultdict(list)
-    for archive, member, name, line_no, (written, _, code, program, message, _) in zipped_log_lines(archives):
+    for *place, (written, _, code, program, message, _) in placed_lines:
         if program == "VOTA" and re.search(f"{ENABLED}|{COUNTED}", message or ""):
-            if time(written) and time(written) >= datetime(2024, 10, 27):
-                machines[integer(code)].append((time(written), archive["archive_id"], member, name, line_no, message))
+            if time(written) and time(written) >= since:
+                machines[integer(code)].append((time(written), *place, message))
     gaps = Counter(
         (machine, int((end[0] - start[0]).total_seconds()))
         for machine, events in machines.items()

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,13 +17,14 @@ from tallytrace.jobs.loads import in_landing_order
 from tallytrace.jobs.log_tables_sql import MERGED_LINES
 from tallytrace.jobs.registry_sql import CURRENT_SECTIONS, NEWEST_STATE_ISSUES
 from tallytrace.jobs.runs import error_table
+from tallytrace.plans.pairs import FastVoteRule
 from tallytrace.plans.registry import CONTEST_SECTION, MACHINE
 from tallytrace.plans.votes_sql import FILE_TABLES, VOTE_DURATIONS
 from tallytrace.sources.tables import REGISTRY_FIELDS, read_archive_tables, read_table
-from tallytrace.vocabulary import COUNTED
+from tallytrace.vocabulary import COUNTED, ENABLED
 from tests import by_hand
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.made_up import at, log_archive_name
+from tests.made_up import at, extract_bytes, frame, log, log_archive_name, log_bytes, voters, write_tables, zipped
 
 
 class Stop(Exception):
@@ -49,8 +49,8 @@ def failing(target_part: str, times: int = 99):
         yield tried
 
 
-def unpacked_copies(spark) -> set[Path]:
-    return set(Path(urlparse(storage.shared_folder(spark)).path).glob("unpack-*"))
+def working_folders(output_dir: Path) -> list[Path]:
+    return list(output_dir.rglob("work-*"))
 
 
 def files_in(folder: Path) -> set[Path]:
@@ -73,39 +73,98 @@ def test_fast_vote_report_from_archives(spark, data_dir):
 
 
 def test_each_run_appends_once_records_failures_and_clears_its_copies(spark, odd_dir, tmp_path):
-    archives, before = read_table(spark, odd_dir, "log_archives"), unpacked_copies(spark)
+    archives = read_table(spark, odd_dir, "log_archives")
     for run_id in (1, 2, 1):
         fast_votes.append_archive_report(archives, str(tmp_path), run_id)
     expected = by_hand.fast_vote_report(by_hand.table(odd_dir, "log_archives"))
     assert_rows(fast_votes.report_table(spark, str(tmp_path)).all_rows(), expected * 2)
     reasons = error_table(spark, str(tmp_path)).rows_of(1).groupBy("reason").count()
     assert_rows(reasons, [("damaged", 4), ("empty", 2), ("not_zip", 2), ("seven_zip", 3)])
-    assert unpacked_copies(spark) == before
+    assert not working_folders(tmp_path)
 
 
 @pytest.mark.parametrize("stop_at", ["report/version=", "report.json"])
-def test_a_stopped_run_keeps_its_copies_and_resumes_at_the_unfinished_step(spark, odd_dir, tmp_path, stop_at):
-    archives, before = read_table(spark, odd_dir, "log_archives"), unpacked_copies(spark)
+def test_a_stopped_run_keeps_its_copies_until_it_has_resumed_and_succeeded(spark, odd_dir, tmp_path, stop_at):
+    archives = read_table(spark, odd_dir, "log_archives")
     with failing(stop_at) as tried, pytest.raises(Stop):
         fast_votes.append_archive_report(archives, str(tmp_path))
     assert sum(stop_at in target for target in tried) == 2
-    assert len(unpacked_copies(spark) - before) == 1
+    assert len(working_folders(tmp_path)) == 1
 
     fast_votes.append_archive_report(archives.limit(0), str(tmp_path))
     expected = by_hand.fast_vote_report(by_hand.table(odd_dir, "log_archives"))
     assert_rows(fast_votes.report_table(spark, str(tmp_path)).all_rows(), expected)
+    assert not working_folders(tmp_path)
+
+
+def test_a_stopped_run_finishes_its_own_archives_before_the_next_takes_the_new_ones(spark, odd_dir, tmp_path):
+    archives = read_table(spark, odd_dir, "log_archives")
+    with failing("files/version="), pytest.raises(Stop):
+        unpacking.store_nested_files(archives.where("archive_id = 0"), str(tmp_path))
+    unpacking.store_nested_files(archives, str(tmp_path))
+    opened = unpacking.file_store(spark, str(tmp_path)).history().where("kind = 'archive'")
+    assert_rows(opened.select("archive_id", "version"), [(archive_id, min(archive_id, 1)) for archive_id in range(10)])
+    assert not working_folders(tmp_path)
 
 
-def test_a_stopped_run_unpacks_again_if_the_cluster_has_cleared_its_copies(spark, odd_dir, tmp_path):
-    archives, before = read_table(spark, odd_dir, "log_archives"), unpacked_copies(spark)
+def test_a_stopped_run_unpacks_again_if_its_copies_were_cleared(spark, odd_dir, tmp_path):
+    archives = read_table(spark, odd_dir, "log_archives")
     with failing("report/version="), pytest.raises(Stop):
         fast_votes.append_archive_report(archives, str(tmp_path))
-    (copies,) = unpacked_copies(spark) - before
+    (copies,) = working_folders(tmp_path)
     shutil.rmtree(copies)
     expected = by_hand.fast_vote_report(by_hand.table(odd_dir, "log_archives"))
     assert_rows(fast_votes.append_archive_report(archives, str(tmp_path)), expected)
 
 
+def deliveries(count: int) -> dict[str, list[tuple]]:
+    """Tables with so many made-up deliveries, each of one machine and one section of its own."""
+    tables = defaultdict(list)
+    for number in range(count):
+        machine = zipped(("logd.dat", log_bytes(log(number, *voters(10, gap=3), machine=str(number)))))
+        section = ("2024", "732", "CE", "1", "A", "1", str(number), "1", str(number), None, None)
+        extract = zipped(("a.csv", extract_bytes(REGISTRY_FIELDS, [section])))
+        tables["log_archives"].append((number, log_archive_name("CE"), at(number), zipped(("m.jez", machine))))
+        tables["registry_archives"].append((number, "CESP_2t_CE_271020241326.zip", at(number), extract))
+        tables["registry_rows"].append(("CESP_2t_CE_271020241326.zip", at(0), at(number), *section))
+    return tables
+
+
+@pytest.mark.parametrize(
+    "job, machine_column, rows_per_machine",
+    [
+        (jobs.zone_registry_job, MACHINE, 1),
+        (jobs.registry_section_upsert, MACHINE, 1),
+        (jobs.archived_registry_load, MACHINE, 1),
+        (jobs.archived_log_load, "codigo_urna", 30),
+        (jobs.vote_duration_job, "archive_id", 10),
+        (jobs.nested_log_unpack_job, "archive_id", 1),
+        (jobs.fast_vote_report_job, "codigo_urna", 1),
+    ],
+)
+def test_a_second_call_takes_in_new_data_and_a_third_changes_nothing(
+    spark, tmp_path, job, machine_column, rows_per_machine
+):
+    def call(delivered: int) -> Counter:
+        rows = job(spark, write_tables(tmp_path / "data", **deliveries(delivered)), f"{tmp_path}/out")
+        if job is jobs.fast_vote_report_job:
+            rows = fast_votes.report_table(spark, f"{tmp_path}/out").all_rows()
+        return Counter(int(row[machine_column]) for row in rows.collect())
+
+    assert call(1) == {0: rows_per_machine}
+    assert call(2) == {0: rows_per_machine, 1: rows_per_machine}
+    written = set(tmp_path.rglob("*"))
+    assert call(2) == {0: rows_per_machine, 1: rows_per_machine}
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_report_is_not_continued_under_another_rule(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **deliveries(1))
+    jobs.fast_vote_report_job(spark, data_dir, f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="another folder"):
+        jobs.fast_vote_report_job(spark, data_dir, f"{tmp_path}/out", rule=FastVoteRule(min_count=3))
+
+
 def test_a_step_that_fails_once_is_retried(spark, odd_dir):
     with failing("report/version=", times=1):
         report = jobs.fast_vote_report_job(spark, odd_dir)
@@ -148,6 +207,14 @@ def test_a_run_without_input_says_so(spark, tmp_path, job, states):
     assert daily.run(spark, request, str(tmp_path), f"{tmp_path}/out") == (job, 1, len(states), len(states), 0, 0)
 
 
+def test_a_registry_run_without_archives_keeps_the_stored_registry(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **deliveries(2))
+    for run_id, turn_date, rows_written in [(1, "2_271020241326", 2), (2, "2_271020241327", 0)]:
+        summary = daily.run(spark, daily.Request("registry", run_id, turn_date, ["CE"]), data_dir, f"{tmp_path}/out")
+        assert summary.rows_written == rows_written
+        assert registry.read_zones(spark, f"{tmp_path}/out/registry").count() == 2
+
+
 @pytest.mark.parametrize(
     "job, turn_date, states",
     [("Logs", "2_271020241326", []), ("logs", "2_2710", []), ("logs", None, []), ("logs", "2_271020241326", "CE")],
@@ -233,6 +300,23 @@ def test_repeating_a_day_leaves_the_other_days_untouched(spark, odd_dir, tmp_pat
     assert_matches_sql(written.read(), FAST_VOTE_DAILY_REPORTS, odd_dir)
 
 
+def test_only_days_with_new_files_are_run_again_even_if_that_undoes_their_findings(spark, tmp_path):
+    logs = [*log(1, *voters(10, gap=4)), *log(2, *voters(10, gap=4)), *log(3, (10, ENABLED))]
+    files = [(1, None, "a", at(0)), (2, None, "b", at(86_400)), (3, None, "c", at(86_401))]
+
+    def update(count: int):
+        tables = frame(spark, "log_lines", logs), frame(spark, "log_files", files[:count])
+        return fast_votes.update_daily_reports(*tables, str(tmp_path)).select(F.day("run_date"), "ocorrencias")
+
+    assert_rows(update(1), [(27, 10)])
+    first_day = files_in(tmp_path)
+    assert_rows(update(2), [(27, 10), (28, 10)])
+    assert_rows(update(3), [(27, 10)])
+    written = files_in(tmp_path)
+    assert_rows(update(3), [(27, 10)])
+    assert first_day < written == files_in(tmp_path)
+
+
 def test_merging_does_not_depend_on_loads_repeats_or_stops(spark, odd_dir, tmp_path):
     lines, files = read_table(spark, odd_dir, "log_lines"), read_table(spark, odd_dir, "log_files")
     log_tables.merge_deliveries(lines, files.where("file_id > 30"), str(tmp_path))
@@ -263,9 +347,9 @@ def test_a_refresh_rewrites_only_the_states_that_change(spark, odd_dir, tmp_path
 def test_an_upsert_repeated_after_a_stop_changes_nothing(spark, odd_dir, tmp_path):
     early, late = in_landing_order(read_table(spark, odd_dir, "registry_rows"))
     with failing("quarantine"), pytest.raises(Stop):
-        registry.upsert_sections(late, str(tmp_path), load_id=1)
-    for load_id, load in [(1, late), (0, early), (1, late)]:
-        registry.upsert_sections(load, str(tmp_path), load_id)
+        registry.upsert_sections(late, str(tmp_path))
+    for load in (late, early.union(late), late):
+        registry.upsert_sections(load, str(tmp_path))
     assert_matches_sql(registry.section_table(spark, str(tmp_path)).read(), CURRENT_SECTIONS, odd_dir)
     rejected = [
         row.values()
@@ -278,7 +362,8 @@ def test_an_upsert_repeated_after_a_stop_changes_nothing(spark, odd_dir, tmp_pat
 def loaded_lines(data_dir: str) -> list[tuple]:
     return [
         (archive["file_name"], member, archive["landed_at"], line_no, *fields)
-        for archive, member, text in by_hand.main_logs(by_hand.table(data_dir, "log_archives"))
+        for archive, member, content in by_hand.members(by_hand.table(data_dir, "log_archives"), "jez")
+        for text in by_hand.top_level_logs(content).values()
         for line_no, fields in by_hand.lines(text)
     ]
 

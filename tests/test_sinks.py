@@ -9,8 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallytrace import storage
+from tallytrace.operators import relational
+from tallytrace.sinks import upserts
 from tallytrace.sinks.tables import write_table
-from tallytrace.sinks.versions import BucketedTable, VersionedTable
+from tallytrace.sinks.upserts import UpsertTable
+from tallytrace.sinks.versions import VersionedTable
 from tests.comparing import assert_rows
 from tests.made_up import at
 
@@ -51,7 +54,7 @@ def test_modes_of_writing(spark, tmp_path, mode, expected):
     assert_rows(write_table(pairs(spark, ("b", 2)), f"{tmp_path}/table", mode, ["key"]).read(), expected)
 
 
-def test_the_three_readings_of_versions(spark, tmp_path):
+def test_the_two_readings_of_versions(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/table", COLUMNS)
     assert table.all_rows().isEmpty() and table.snapshot().isEmpty()
     table.publish(pairs(spark, ("a", 1), ("b", 1), ("b", 2)), 9)
@@ -59,7 +62,6 @@ def test_the_three_readings_of_versions(spark, tmp_path):
     table.publish(pairs(spark, ("repeated", 0)), 10)
     assert_rows(table.all_rows(), [("a", 1), ("b", 1), ("b", 2), ("b", 3)])
     assert_rows(table.snapshot(), [("b", 3)])
-    assert_rows(table.newest_per("key"), [("a", 1), ("b", 3)])
 
 
 def test_a_failed_write_leaves_no_version_for_any_reader(spark, tmp_path):
@@ -71,13 +73,34 @@ def test_a_failed_write_leaves_no_version_for_any_reader(spark, tmp_path):
     assert_rows(table.ledger("id bigint"), [(0,)])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    first = [(f"key {number}", 1) for number in range(40)]
-    BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], buckets=4).merge(pairs(spark, *first), add_up)
-    reopened = BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], buckets=99)
-    reopened.merge(pairs(spark, ("key 0", 5)), add_up)
-    assert_rows(reopened.read(), [("key 0", 6), *first[1:]])
-    assert [len(list(tmp_path.glob(f"version={version}/bucket=*"))) for version in (0, 1)] == [4, 1]
+def test_after_twenty_loads_a_small_one_reads_and_writes_only_its_own_part(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"])
+    for load in range(20):
+        table.merge(spark.range(100, numPartitions=1).selectExpr(f"'{load} ' || id AS key", "1L AS value"), add_up)
+
+    configure("spark.sql.adaptive.enabled", False)
+    small = pairs(spark, ("3 7", 5), ("new", 2))
+    lookup = table.matching(small)
+    assert [(row.key, row.value) for row in lookup.collect()] == [("3 7", 1)]
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+    table.merge(small, add_up)
+    assert_rows(table.store.rows_of(20).drop("row_id"), [("3 7", 6), ("new", 2)])
+    assert_rows(table.read().select(F.count("*"), F.count_distinct("key"), F.sum("value")), [(2001, 2001, 2007)])
+
+
+def test_upserts_with_null_keys_repeats_long_loads_and_full_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "FULL_EVERY", 3)
+    monkeypatch.setattr(relational, "MAX_LISTED_VALUES", 2)
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"])
+    assert table.read().isEmpty()
+    for version, keys in [(0, "abc"), (1, [None, "a"]), (1, "x"), (2, [None, "b", "c"]), (3, "cd"), (4, "a")]:
+        table.merge(pairs(spark, *((key, 1) for key in keys)), add_up, version)
+    table.merge(pairs(spark, ("b", 7), ("b", 8)))
+    assert_rows(table.read(), [(None, 2), ("a", 3), ("b", 7), ("b", 8), ("c", 3), ("d", 1)])
+    assert not any(f"version={version}/" in path for path in table.read().inputFiles() for version in range(3))
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):

@@ -185,7 +185,8 @@ def test_each_log_is_ingested_once_however_old_it_looks(feed, odd_dir, configure
     feed.job(streams.log_ingest).catch_up()
     lines = feed.job(streams.log_ingest).catch_up()
     assert_rows(lines, by_hand.typed_lines(files, skip_blank=True))
-    assert len(list(feed.output_dir.glob("lines/version=*/*.parquet"))) == 2
+    stored = sorted(path.parent.name for path in feed.output_dir.glob("lines/version=*/*.parquet"))
+    assert stored == ["version=-1", "version=0", "version=1"]
     assert_rows(ingest.file_summaries(lines).where("path LIKE '%folder%'").drop("path"), [(4, 1, at(0), at(0))])
 
 
