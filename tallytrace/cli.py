@@ -10,18 +10,33 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from types import ModuleType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace.jobs import catalog as jobs
-from tallytrace.jobs import daily, data_folder
+from tallytrace.jobs import daily, data_folder, folder_catalog
 from tallytrace.plans import catalog as reports
-from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule
+from tallytrace.plans.pairs import FIRST_TURN_DAY, SECOND_TURN, FastVoteRule
 from tallytrace.session import build_session
 from tallytrace.sinks.tables import write_table
 from tallytrace.storage import clearing_scratch
 from tallytrace.streaming import catalog as streams
+from tallytrace.streaming.job import StreamJob
 from tallytrace.vocabulary import JOBS, STATES
 
+# For each parameter that a report, job or stream may have: the flags that set it.
+_TUNING = {
+    "rule": {
+        "--since": dict(type=date.fromisoformat, default=SECOND_TURN.since, help="first day that counts (%(default)s)"),
+        "--max-gap-sec": dict(type=int, default=SECOND_TURN.max_gap_sec, help="longest fast gap (%(default)s)"),
+        "--min-count": dict(type=int, default=SECOND_TURN.min_count, help="pairs that make a finding (%(default)s)"),
+    },
+    "first_turn_since": {
+        "--first-turn-since": dict(type=date.fromisoformat, default=FIRST_TURN_DAY, help="for turn 1 (%(default)s)"),
+    },
+    "run_id": {"--run-id": dict(type=int, help="by default a stopped run resumes, or else the next one begins")},
+    "seven_zip": {"--seven-zip": dict(action="store_true", help="also read machine archives in 7z")},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -36,8 +51,8 @@ def _daily(options: Namespace) -> None:
         request = daily.Request(options.job, options.run_id, options.turn_date, options.states)
     except ValueError as error:
         raise SystemExit(f"error: {error}") from error
-    rule = FastVoteRule(options.since, options.max_gap_sec, options.min_count)
-    print(json.dumps(daily.run(_session(options), request, options.input, options.output, rule)._asdict()))
+    summary = daily.run(_session(options), request, options.input, options.output, **_tuned(daily.run, options))
+    print(json.dumps(summary._asdict()))
 
 
 def _load(options: Namespace) -> None:
@@ -49,7 +64,7 @@ def _load(options: Namespace) -> None:
 @clearing_scratch()
 def _report(options: Namespace) -> None:
     """Show or write a report over a data folder."""
-    rows = options.function(_session(options), options.data)
+    rows = options.function(_session(options), options.data, **_tuned(options.function, options))
     if options.output is None:
         rows.show(truncate=60)
     else:
@@ -59,18 +74,44 @@ def _report(options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     """Run a batch job over a data folder."""
-    options.function(_session(options), options.data, options.output).show(truncate=60)
+    _call(options).show(truncate=60)
+
+
+def _folder(options: Namespace) -> None:
+    """Run a batch job over a folder of unpacked logs, machine archives or extracts."""
+    _call(options).show(truncate=60)
 
 
 def _stream(options: Namespace) -> None:
     """Bring a result up to date with what has landed in a data folder."""
-    job = options.function(_session(options), options.data, options.output)
+    job = _call(options)
     if options.every is None:
         job.catch_up().show(truncate=60)
     else:
         job.start(options.every).awaitTermination()
 
 
+def _call(options: Namespace) -> DataFrame | StreamJob:
+    return options.function(_session(options), options.data, options.output, **_tuned(options.function, options))
+
+
+def _add_tuning(parser: ArgumentParser, function: Callable) -> None:
+    for parameter in inspect.signature(function).parameters:
+        for flag, settings in _TUNING.get(parameter, {}).items():
+            parser.add_argument(flag, **settings)
+
+
+def _tuned(function: Callable, options: Namespace) -> dict[str, object]:
+    """The arguments that the flags of ``_add_tuning`` stand for."""
+
+    def value(parameter: str) -> object:
+        if parameter == "rule":
+            return FastVoteRule(options.since, options.max_gap_sec, options.min_count)
+        return getattr(options, parameter)
+
+    return {parameter: value(parameter) for parameter in inspect.signature(function).parameters if parameter in _TUNING}
+
+
 def _session(options: Namespace) -> SparkSession:
     return build_session(settings=dict(options.conf))
 
@@ -95,33 +136,35 @@ def _parser() -> ArgumentParser:
     run, load = command("daily", _daily), command("load", _load)
     for on_downloads in (run, load):
         on_downloads.add_argument("job", choices=JOBS)
-        on_downloads.add_argument("--run-id", type=int, required=True, help="repeat a number to resume that run")
         on_downloads.add_argument("--input", required=True, help="folder of zip files, or with the archive tables")
     load.add_argument("--data", required=True, help="data folder to add to")
+    _add_tuning(load, data_folder.load_logs)
+    run.add_argument("--run-id", type=int, required=True, help="repeat a number to resume that run")
     run.add_argument("--output", required=True)
     run.add_argument("--turn-date", required=True, metavar="TURN_DDMMYYYYHHMM")
     run.add_argument("--states", nargs="+", default=STATES, metavar="STATE", help="default: all")
-    run.add_argument("--since", type=date.fromisoformat, default=SECOND_TURN.since, help="default: %(default)s")
-    run.add_argument("--max-gap-sec", type=int, default=SECOND_TURN.max_gap_sec, help="default: %(default)s")
-    run.add_argument("--min-count", type=int, default=SECOND_TURN.min_count, help="default: %(default)s")
+    _add_tuning(run, daily.run)
 
     for report in _entries(command("report", _report), reports):
         report.add_argument("--output", help="new folder to write to; without it the first rows are shown")
         report.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     for job in _entries(command("job", _job), jobs):
         job.add_argument("--output", required=True)
+    for job in _entries(command("folder", _folder), folder_catalog, source="--input"):
+        job.add_argument("--output", required=True)
     for stream in _entries(command("stream", _stream), streams):
         stream.add_argument("--output", required=True)
         stream.add_argument("--every", metavar="INTERVAL", help="keep running, for example with '1 minute'")
     return parser
 
 
-def _entries(parent: ArgumentParser, catalog: ModuleType) -> Iterator[ArgumentParser]:
+def _entries(parent: ArgumentParser, catalog: ModuleType, source: str = "--data") -> Iterator[ArgumentParser]:
     """One subcommand for each function of a catalog, described by its docstring."""
     names = parent.add_subparsers(required=True, metavar="NAME")
     for name, function in catalog_functions(catalog).items():
         entry = names.add_parser(name, help=function.__doc__, description=function.__doc__)
-        entry.add_argument("--data", required=True, help="folder with the input tables")
+        entry.add_argument(source, dest="data", required=True, metavar="FOLDER", help="folder to read from")
+        _add_tuning(entry, function)
         entry.set_defaults(function=function)
         yield entry
 

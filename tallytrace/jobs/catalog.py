@@ -1,6 +1,7 @@
 """Every batch job over the tables of a data folder. Each returns what it stored, read back.
 
-Without an ``output_dir`` a job writes to a new folder within the cluster's shared folder.
+Without an ``output_dir`` a job writes to a new folder within the cluster's shared folder. Called again on
+the same folder, it finishes what was stopped and takes in what is new.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from tallytrace.jobs import daily, data_folder, fast_votes, log_tables, registry, unpacking, vote_export
 from tallytrace.jobs.loads import in_landing_order
 from tallytrace.plans.acquisition import unreadable
+from tallytrace.plans.evidence import fast_vote_evidence
+from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule
 from tallytrace.sinks.tables import write_table
 from tallytrace.sources.log_text import staged_lines
-from tallytrace.sources.tables import read_archive_tables, read_table
-from tallytrace.storage import Scratch
+from tallytrace.sources.tables import read_archive_tables, read_lines_since, read_table
+from tallytrace.storage import Scratch, clearing_scratch
 from tallytrace.vocabulary import HEADERS, LOG_SUFFIX
 
 
@@ -23,23 +26,43 @@ def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return daily.run_latest(read_table(spark, data_dir, "run_requests"), data_dir, _target(spark, output_dir))
 
 
-def fast_vote_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fast_vote_report_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: int | None = None,
+    rule: FastVoteRule = SECOND_TURN,
+    seven_zip: bool = False,
+) -> DataFrame:
     """From the downloaded state archives to the stored fast-vote report."""
-    return fast_votes.append_archive_report(read_table(spark, data_dir, "log_archives"), _target(spark, output_dir))
+    archives = read_table(spark, data_dir, "log_archives")
+    return fast_votes.append_archive_report(archives, _target(spark, output_dir), run_id, rule, seven_zip)
 
 
-def fast_vote_daily_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fast_vote_daily_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: FastVoteRule = SECOND_TURN
+) -> DataFrame:
     """Fill a table with one fast-vote report per day on which logs landed."""
-    path = f"{_target(spark, output_dir)}/daily_report"
-    lines = read_table(spark, data_dir, "log_lines")
-    for files in in_landing_order(read_table(spark, data_dir, "log_files"), whole_days=True):
-        written = fast_votes.append_daily_reports(lines, files, path)
-    return written.read()
+    lines, files = read_lines_since(spark, data_dir, rule.since), read_table(spark, data_dir, "log_files")
+    return fast_votes.update_daily_reports(lines, files, _target(spark, output_dir), rule)
+
+
+def fast_vote_evidence_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: FastVoteRule = SECOND_TURN
+) -> DataFrame:
+    """Store the log lines behind every row of the fast-vote report, to be checked after the logs are gone."""
+    path = f"{_target(spark, output_dir)}/evidence"
+    lines, files = read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_files")
+    with clearing_scratch():
+        return write_table(fast_vote_evidence(lines, files, rule), path, mode="overwrite").read()
 
 
-def vote_duration_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vote_duration_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int | None = None
+) -> DataFrame:
     """From the downloaded state archives to numbered CSV packages with one row per vote."""
-    export = vote_export.export_archives(read_table(spark, data_dir, "log_archives"), _target(spark, output_dir))
+    archives = read_table(spark, data_dir, "log_archives")
+    export = vote_export.export_archives(archives, _target(spark, output_dir), run_id)
     return export.rows().select(
         "archive_id", "member", "line_no", "folder", "package", *HEADERS, "inicio_voto", "fim_voto", "tempo_seg"
     )
@@ -59,22 +82,28 @@ def archive_intake_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return unpacking.take_in(requests, read_archive_tables(spark, data_dir), _target(spark, output_dir))
 
 
-def nested_log_unpack_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nested_log_unpack_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int | None = None
+) -> DataFrame:
     """Store the files of the machine archives inside the state archives, each with its origin."""
-    return unpacking.store_nested_files(read_table(spark, data_dir, "log_archives"), _target(spark, output_dir))
+    return unpacking.store_nested_files(read_table(spark, data_dir, "log_archives"), _target(spark, output_dir), run_id)
 
 
-def archived_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_log_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int | None = None
+) -> DataFrame:
     """Build ``log_files`` and ``log_lines``, which the reports read, from the downloads; returns them joined."""
     output_dir = _target(spark, output_dir)
-    data_folder.load_logs(read_table(spark, data_dir, "log_archives"), output_dir)
+    data_folder.load_logs(read_table(spark, data_dir, "log_archives"), output_dir, run_id)
     return read_table(spark, output_dir, "log_files").join(read_table(spark, output_dir, "log_lines"), "file_id")
 
 
-def archived_registry_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_registry_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int | None = None
+) -> DataFrame:
     """Build ``registry_rows``, which the reports read, from the downloads."""
     output_dir = _target(spark, output_dir)
-    data_folder.load_registry(read_table(spark, data_dir, "registry_archives"), output_dir)
+    data_folder.load_registry(read_table(spark, data_dir, "registry_archives"), output_dir, run_id)
     return read_table(spark, output_dir, "registry_rows")
 
 
@@ -99,10 +128,12 @@ def log_line_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return log_tables.read_merged(spark, path)
 
 
-def zone_registry_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zone_registry_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int | None = None
+) -> DataFrame:
     """From the downloaded registry archives to the distinct machines of each zone, split by state."""
     output_dir = _target(spark, output_dir)
-    registry.rebuild_zones(read_table(spark, data_dir, "registry_archives"), output_dir)
+    registry.rebuild_zones(read_table(spark, data_dir, "registry_archives"), output_dir, run_id)
     return registry.read_zones(spark, output_dir)
 
 
@@ -123,8 +154,8 @@ def registry_state_refresh(spark: SparkSession, data_dir: str, output_dir: str |
 def registry_section_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the extracts as they landed into a table of each section's currently expected machine."""
     output_dir = _target(spark, output_dir)
-    for load_id, load in enumerate(in_landing_order(read_table(spark, data_dir, "registry_rows"))):
-        registry.upsert_sections(load, output_dir, load_id)
+    for load in in_landing_order(read_table(spark, data_dir, "registry_rows")):
+        registry.upsert_sections(load, output_dir)
     return registry.section_table(spark, output_dir).read()
 
 

@@ -21,71 +21,73 @@ from tallytrace.plans import (
     turnout,
     votes,
 )
+from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule
 from tallytrace.sources import portal, registry_csv
-from tallytrace.sources.tables import REGISTRY_FIELDS, read_archive_tables, read_table
+from tallytrace.sources.tables import REGISTRY_FIELDS, read_archive_tables, read_lines_since, read_table
 from tallytrace.vocabulary import HEADERS
 
 logger = logging.getLogger(__name__)
 
 
-def fast_vote_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_vote_report(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """Machines that often count a vote within five seconds of enabling the voter, most frequent first."""
-    return fast_votes.most_frequent_first(fast_votes.fast_vote_counts(_lines(spark, data_dir)))
+    return fast_votes.most_frequent_first(fast_votes.fast_vote_counts(_recent_lines(spark, data_dir, rule), rule))
 
 
-def enable_vote_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def enable_vote_pairs(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """Each enabling of a voter with the vote that directly follows it under the same machine code."""
-    return pairs.machine_pairs(_lines(spark, data_dir))
+    return pairs.machine_pairs(_recent_lines(spark, data_dir, rule), rule)
 
 
-def unpaired_vote_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpaired_vote_events(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """Voters enabled without a counted vote, and votes counted without an enabled voter."""
-    return pairs.unpaired_events(_lines(spark, data_dir))
+    return pairs.unpaired_events(_recent_lines(spark, data_dir, rule), rule)
 
 
-def fast_votes_located(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_votes_located(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """The fast-vote report with each machine's state, municipality and zone."""
-    return fast_votes.located(fast_votes.fast_vote_counts(_lines(spark, data_dir)), _registry(spark, data_dir))
+    report = fast_votes.fast_vote_counts(_recent_lines(spark, data_dir, rule), rule)
+    return fast_votes.located(report, _registry(spark, data_dir))
 
 
-def fast_vote_report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_vote_report_per_file(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """The fast-vote report of each log on its own."""
-    return fast_votes.counts_per_file(_lines(spark, data_dir))
+    return fast_votes.counts_per_file(_recent_lines(spark, data_dir, rule), rule)
 
 
-def fast_vote_report_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_vote_report_without_copies(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """The fast-vote report with lines that were written or sent twice counted once."""
-    return fast_votes.most_frequent_first(fast_votes.counts_without_copies(_lines(spark, data_dir)))
+    return fast_votes.most_frequent_first(fast_votes.counts_without_copies(_recent_lines(spark, data_dir, rule), rule))
 
 
-def fast_vote_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_vote_threshold_sweep(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """The size of the fast-vote report under other gap limits and minimum counts."""
-    return fast_votes.threshold_sweep(_lines(spark, data_dir))
+    return fast_votes.threshold_sweep(_recent_lines(spark, data_dir, rule), rule=rule)
 
 
-def fast_vote_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_vote_streaks(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """Runs of five or more fast votes in a row within a log."""
-    return fast_votes.streaks(_lines(spark, data_dir))
+    return fast_votes.streaks(_recent_lines(spark, data_dir, rule), rule=rule)
 
 
-def fast_vote_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_vote_rate_by_zone(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """The zones of each municipality, ranked by their share of fast votes."""
-    return fast_votes.rate_by_zone(_lines(spark, data_dir))
+    return fast_votes.rate_by_zone(_lines(spark, data_dir), rule)
 
 
-def fast_vote_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_vote_rate_by_model(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """The share of fast votes on each machine model."""
-    return fast_votes.rate_by_model(_lines(spark, data_dir))
+    return fast_votes.rate_by_model(_lines(spark, data_dir), rule)
 
 
-def fast_votes_beyond_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_votes_beyond_chance(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """Logs with more fast votes than chance explains, given the share of fast votes in their state."""
-    return fast_votes.beyond_chance(_lines(spark, data_dir), _files(spark, data_dir))
+    return fast_votes.beyond_chance(_recent_lines(spark, data_dir, rule), _files(spark, data_dir), rule=rule)
 
 
-def gap_distribution_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_distribution_by_state(spark: SparkSession, data_dir: str, rule: FastVoteRule = SECOND_TURN) -> DataFrame:
     """Each state's distribution of seconds from enabling to vote, the baseline for what is fast."""
-    return fast_votes.gap_distribution(_lines(spark, data_dir), _files(spark, data_dir))
+    return fast_votes.gap_distribution(_recent_lines(spark, data_dir, rule), _files(spark, data_dir), rule)
 
 
 def header_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +295,7 @@ def portal_resource_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portal_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archives that appeared on or vanished from each page of the portal between two fetches."""
+    """The archives that appeared on or vanished from each page of the portal between two good fetches."""
     return acquisition.portal_changes(read_table(spark, data_dir, "portal_pages"))
 
 
@@ -332,6 +334,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")
 
 
+def _recent_lines(spark: SparkSession, data_dir: str, rule: FastVoteRule) -> DataFrame:
+    """Enough for a report on events alone. Headers may have been written on any earlier day."""
+    return read_lines_since(spark, data_dir, rule.since)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_files")
 

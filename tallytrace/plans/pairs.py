@@ -33,6 +33,7 @@ class FastVoteRule:
 
 
 SECOND_TURN = FastVoteRule()
+FIRST_TURN_DAY = date(2024, 10, 6)
 
 
 def event_columns() -> list[Column]:

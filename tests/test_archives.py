@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallytrace.jobs import catalog as jobs
-from tallytrace.jobs.registry import read_zones, write_zones
+from tallytrace.jobs.folder_catalog import extract_zones
 from tallytrace.jobs.unpacking import file_store
 from tallytrace.plans import catalog as reports
 from tallytrace.sources import containers
-from tallytrace.sources.archive_folder import arrow_uri, list_archives, unpack_members_by_path
+from tallytrace.sources.archive_folder import list_archives, unpack_members_by_path
 from tallytrace.sources.archives import is_kind, main_log, top_level_log, unpack_logs, unpack_members
+from tallytrace.sources.files import arrow_uri
 from tallytrace.sources.log_text import split_lines
 from tallytrace.sources.registry_csv import column_types, extract_rows, read_extract_folder, unpack_extracts
 from tallytrace.sources.seven_zip import seven_zip_entries
@@ -117,16 +118,25 @@ def test_cutting_extracts_into_pieces_changes_nothing(spark):
 
 def test_a_folder_of_extracts_with_inferred_types(spark, tmp_path):
     extract = made_up.extract_bytes(["NR_ZONA", "NM_MUNICIPIO"], [["007", 'SÃO "A"; B']], "\r\n")
-    folder = made_up.write_files(tmp_path, [("a.csv", extract), ("b.csv", extract)])
-    assert_rows(read_extract_folder(spark, folder, infer_types=True), [(7, 'SÃO "A"; B')] * 2)
+    folder = made_up.write_files(tmp_path, [("a.csv", extract), ("b.csv", b"PC.BATERIA;Nr_Zona\n9.5;007")])
+    assert_rows(read_extract_folder(spark, folder, infer_types=True), [('SÃO "A"; B', 7, None), (None, 7, 9.5)])
     assert read_extract_folder(spark, folder).first().nr_zona == "007"
 
 
-def test_the_zone_registry_from_a_folder_of_extracts_equals_that_from_their_archive(spark, odd_dir, tmp_path):
-    archive = by_hand.table(odd_dir, "registry_archives")[1]
-    folder = made_up.write_files(tmp_path / "extracts", by_hand.unzip(archive["content"]).items())
-    write_zones(read_extract_folder(spark, folder, multi_line=True), str(tmp_path))
-    assert_rows(read_zones(spark, str(tmp_path)), by_hand.zone_registry([archive]))
+def test_the_zone_registry_from_a_folder_of_unlike_extracts_equals_that_from_their_archives(spark, data_dir, tmp_path):
+    archives = by_hand.table(data_dir, "registry_archives")
+    extracts = [(f"_{archive['archive_id']}/{name}", text) for archive, name, text in by_hand.members(archives, "csv")]
+    for folder, files in [("extracts", extracts), ("none", [])]:
+        zones = extract_zones(spark, made_up.write_files(tmp_path / folder, files), f"{tmp_path}/out")
+        assert_rows(zones, by_hand.zone_registry(archives))
+
+
+def test_records_and_fields_are_split_as_a_csv_reader_splits_them(spark):
+    random = Random(7)
+    texts = ['"A";b;C\n' + "".join(random.choices('aç ;;"""\r\n\\\x85', k=40)) for _ in range(500)]
+    archive = zipped(*((f"{number}.csv", text.encode("latin-1")) for number, text in enumerate(texts)))
+    rows = extract_rows(unpack_extracts(frame(spark, "registry_archives", [(1, "a.zip", at(0), archive)])), "cab")
+    assert_rows(rows, [(1, name, *values) for _, name, values in by_hand.extract_rows([{"content": archive}], "cab")])
 
 
 @pytest.mark.parametrize("pack", [zipped, seven_zipped])
@@ -151,7 +161,7 @@ def test_several_tasks_share_a_large_machine_archive_and_give_each_row_once(spar
 
 def test_archives_in_a_folder_unpack_like_those_in_a_table(spark, odd_dir, tmp_path):
     small = zipped(("a.jez", b"first"), ("b.jez", b"second"))
-    contents = [archive["content"] for archive in by_hand.table(odd_dir, "log_archives") if archive["content"]]
+    contents = [archive["content"] for archive in by_hand.table(odd_dir, "log_archives")]
     contents += [flipped(small, place) for place in range(len(small))]
     rows = [(index, f"cópia {index}.zip", at(0), content) for index, content in enumerate(contents)]
     folder = made_up.write_files(tmp_path, [(f"x/{name}", content) for _, name, _, content in rows])

@@ -7,11 +7,15 @@ import pytest
 
 from tallytrace.cli import catalog_functions, main
 from tallytrace.jobs import catalog as jobs
+from tallytrace.jobs import folder_catalog
 from tallytrace.operators.ordering import BLOCK_ROWS_SETTING
 from tallytrace.plans import catalog as reports
 from tallytrace.streaming import catalog as streams
 from tests.comparing import assert_rows
-from tests.made_up import log, log_archive_name, log_bytes, voters, write_files, zipped
+from tests.made_up import at, log, log_archive_name, log_bytes, seven_zipped, voters, write_files, write_tables, zipped
+
+FIRST_TURN_LOG = log(1, *voters(3, gap=8, first=-21 * 86_400))
+FIRST_TURN_FLAGS = "--since 2024-10-06 --max-gap-sec 8 --min-count 3"
 
 
 @pytest.fixture
@@ -39,13 +43,56 @@ def test_loading_downloads_and_using_the_data_folder(spark, downloads, tmp_path,
     assert "2024-10-27 08:00:12" in capsys.readouterr().out
 
 
+def test_7z_logs_on_request_and_an_empty_download_in_the_error_table(spark, tmp_path, capsys):
+    machine = seven_zipped(("logd.dat", log_bytes(log(1, *voters(12, gap=3)))))
+    write_files(tmp_path / "in", [(log_archive_name("CE"), zipped(("m.jez", machine))), (log_archive_name("AC"), b"")])
+    folders = f"--input {tmp_path}/in --output {tmp_path}"
+    main(f"daily logs --run-id 1 --turn-date 2_271020241326 --states CE AC --seven-zip {folders}".split())
+    summary = json.loads(capsys.readouterr().out)
+    assert (summary["missing"], summary["archives"], summary["rows_written"]) == (0, 2, 1)
+    errors = spark.read.parquet(f"{tmp_path}/logs/errors").select("file_name", "reason")
+    assert_rows(errors, [(log_archive_name("AC"), "empty")])
+
+
+@pytest.mark.parametrize(
+    "command, stored_at",
+    [
+        ("report fast_vote_report", ""),
+        ("job fast_vote_report_job --run-id 5", "report/version=5"),
+        ("stream fast_vote_report", "report/version=0"),
+    ],
+)
+def test_the_rule_s_flags_reach_reports_jobs_and_streams(spark, tmp_path, command, stored_at):
+    archive = zipped(("m.jez", zipped(("logd.dat", log_bytes(FIRST_TURN_LOG)))))
+    tables = write_tables(tmp_path / "files", log_lines=FIRST_TURN_LOG, log_archives=[(1, "a.zip", at(0), archive)])
+    for name in ("log_lines.parquet", "log_archives.parquet"):
+        write_files(tmp_path / "data", [(f"{name}/0.parquet", Path(tables, name).read_bytes())])
+    main(f"{command} {FIRST_TURN_FLAGS} --data {tmp_path}/data --output {tmp_path}/out".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/{stored_at}"), [(7, 8, 3)])
+
+
+def test_a_folder_of_loose_machine_archives(spark, tmp_path):
+    folder = write_files(tmp_path / "2024_1t_CE", [("m.logjez", seven_zipped(("logd.dat", log_bytes(FIRST_TURN_LOG))))])
+    main(f"folder machine_archive_report --max-gap-sec 8 --min-count 3 --input {folder} --output {tmp_path}/o".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/o/report"), [("2024_1t_CE", 7, 8, 3)])
+
+
+def test_a_folder_of_unpacked_logs_and_extracts(spark, tmp_path):
+    write_files(tmp_path / "in", [("logs/m/logd.dat", log_bytes(FIRST_TURN_LOG)), ("a.csv", b"SG_UF;NR_ZONA\nCE;07")])
+    folders = f"--input {tmp_path}/in --output {tmp_path}/out"
+    main(f"folder log_report {FIRST_TURN_FLAGS} {folders}".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/report"), [(7, 8, 3, 0)])
+    main(f"folder extract_zones {folders}".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/zones").select("sg_uf", "nr_zona"), [("CE", 7)])
+
+
 def test_spark_settings_reach_the_session(spark, odd_dir, configure):
     configure(BLOCK_ROWS_SETTING, 1000)
     main(f"--conf {BLOCK_ROWS_SETTING}=2000 report folder_file_counts --data {odd_dir}".split())
     assert spark.conf.get(BLOCK_ROWS_SETTING) == "2000"
 
 
-@pytest.mark.parametrize("catalog", [reports, jobs, streams])
+@pytest.mark.parametrize("catalog", [reports, jobs, folder_catalog, streams])
 def test_the_page_on_results_lists_every_command_with_its_purpose(catalog):
     page = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
     for name, function in catalog_functions(catalog).items():

@@ -11,6 +11,7 @@ from tallytrace.plans import (
     completeness_sql,
     deliveries_sql,
     durations_sql,
+    evidence_sql,
     fast_votes_sql,
     log_quality_sql,
     machines_sql,
@@ -34,6 +35,7 @@ ORDER_DEPENDENT = {
     reports.fast_vote_rate_by_model: fast_votes_sql.FAST_VOTE_RATE_BY_MODEL,
     reports.fast_votes_beyond_chance: fast_votes_sql.FAST_VOTES_BEYOND_CHANCE,
     reports.gap_distribution_by_state: fast_votes_sql.GAP_DISTRIBUTION_BY_STATE,
+    jobs.fast_vote_evidence_job: evidence_sql.FAST_VOTE_EVIDENCE,
     reports.enable_vote_pairs: pairs_sql.ENABLE_VOTE_PAIRS,
     reports.unpaired_vote_events: pairs_sql.UNPAIRED_VOTE_EVENTS,
     reports.header_carry_forward: votes_sql.HEADER_CARRY_FORWARD,
