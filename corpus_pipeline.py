@@ -7,11 +7,14 @@ repeated rows. Extra columns pass through to the last stage, and no rows give no
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace.llm import catalog
 from tallytrace.llm.jaccard_join import drop_near_duplicates
 from tallytrace.llm.quality import drop_low_quality
+from tallytrace.session import build_session
 from tallytrace.storage import Scratch, clearing_scratch, exists, publishing
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
