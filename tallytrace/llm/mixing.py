@@ -51,7 +51,7 @@ class SourceMix:
     def __init__(self, docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()):
         self._docs, self._recipe = docs, recipe
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-        self._sizes = measured(docs.select("doc_id", *_queue_and_identity(), size.alias("size")))
+        self._sizes = measured(docs.select("doc_id", _queue(), _identity(), size.alias("size")))
         self._sources = measured(_targets(self._sizes, weights, recipe))
         self._served = self._serve(max(parts_for(self._sizes.count(), _ENTRIES_PER_RANGE), _MIN_RANGES))
 
@@ -67,7 +67,7 @@ class SourceMix:
 
     def documents(self) -> DataFrame:
         """The rows of ``docs`` with all their columns, each as often as the mix uses it."""
-        rows = self._with_uses(self._docs.select(F.struct("*").alias("row"), *_queue_and_identity()))
+        rows = self._with_uses(self._docs.select(F.struct("*").alias("row"), _queue(), _identity()))
         return rows.where(F.col("uses") > 0).withColumn("use", each_below(F.col("uses"))).select("row.*")
 
     def _serve(self, ranges: int) -> DataFrame:
@@ -104,9 +104,13 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", weight)
 
 
-def _queue_and_identity() -> tuple[Column, Column]:
+def _queue() -> Column:
     """In a struct, a null source joins like any other."""
-    return F.struct(F.col("source").alias("source")).alias("queue"), F.xxhash64("doc_id", "text").alias("identity")
+    return F.struct(F.col("source").cast("string").alias("source")).alias("queue")
+
+
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text").alias("identity")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -115,7 +119,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     Sources reach their limits in the order of limit per weight. Supposing that just those before a
     source do gives a level of words per weight, and the true level is the highest of these.
     """
-    weights = weights.where(F.col("weight") > 0).groupBy(F.struct("source").alias("queue"))
+    weights = weights.where(F.col("weight") > 0).groupBy(_queue())
     sources = (
         sizes.groupBy("queue")
         .agg(F.sum("size").alias("source_size"))
