@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tallytrace.llm.arrays import as_lists, flattened, run_starts, text_slices
 from tallytrace.llm.parity_sketch import BAND_MASK, Similarity
 from tallytrace.llm.shingles import shingle_hashes
-from tallytrace.llm.sizing import parts_for
+from tallytrace.llm.sizing import MAX_TASKS, parts_for, with_aggregates
 from tallytrace.storage import measured
 
 # The keys of so many shingles, some 20 MB, are sorted together.
 _SHINGLES_PER_BIN = 2_000_000
-_MIN_BINS = 64
 
 _ENTRY = ("key", "doc_id", "spare")
 
@@ -28,10 +27,10 @@ def bucket_members(texts: DataFrame, similarity: Similarity, total_shingles: int
     Keys are counted over all documents, and each document spares its most frequent ones. So a passage
     that many share fills no bucket unless it is most of their text, and most documents are in none.
     """
-    shared = measured(_shared_keys(texts, similarity, max(parts_for(total_shingles, _SHINGLES_PER_BIN), _MIN_BINS)))
+    shared = measured(_shared_keys(texts, similarity, parts_for(total_shingles, _SHINGLES_PER_BIN)))
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "key")
     return measured(
-        shared.join(shared.groupBy("key").count(), "key")
+        with_aggregates(shared, "key")
         .withColumn("band", F.col("key").bitwiseAND(BAND_MASK))
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") > F.col("spare"))
@@ -64,7 +63,9 @@ def _shared_keys(texts: DataFrame, similarity: Similarity, bins: int) -> DataFra
 
     return (
         texts.mapInArrow(deal, "bin long, key array<long>, doc_id array<long>, spare array<int>")
-        .groupBy("bin")
+        .withColumn("task", (F.col("bin") % MAX_TASKS).cast("int"))
+        .repartitionById(min(bins, MAX_TASKS), "task")
+        .groupBy("task", "bin")
         .applyInArrow(repeated, "key long, doc_id long, spare int")
     )
 

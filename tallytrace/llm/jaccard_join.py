@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.llm.arrays import text_slices
-from tallytrace.llm.classes import smallest_reachable
+from tallytrace.llm.classes import smallest_reachable, with_label
 from tallytrace.llm.jaccard_buckets import bucket_members
 from tallytrace.llm.parity_sketch import Similarity
 from tallytrace.llm.shingles import shingle_hashes, shingle_set
-from tallytrace.llm.sizing import broadcast_if_few, each_below
-from tallytrace.operators.components import relabel
+from tallytrace.llm.sizing import broadcast_if_few, each_below, lookup, salted_join, with_aggregates
 from tallytrace.storage import measured
 
 TILE_ROWS = 1024
@@ -39,11 +38,10 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile
     """
     join = _ParityJoin(docs, similarity, tile_rows)
     labels = smallest_reachable(join.verified(join.leader_pairs()))
-    if not (pairs := measured(join.pairs_across(labels, without_leaders=True))).isEmpty():
+    if not (pairs := join.pairs_across(labels, without_leaders=True)).isEmpty():
         labels = smallest_reachable(labels.toDF("left", "right").union(join.verified(pairs).drop("jaccard")))
-    return relabel(join.members.withColumn("component_id", F.col("node")), "component_id", labels).select(
-        "doc_id", "n_shingles", "component_id", "copy_of"
-    )
+    classes = with_label(join.members, "component_id", "node", labels)
+    return classes.select("doc_id", "n_shingles", "component_id", "copy_of")
 
 
 def jaccard_pairs(
@@ -76,14 +74,17 @@ class _ParityJoin:
 
         copies = self.members.where(F.col("node") != F.col("doc_id")).select("doc_id")
         distinct = texts.where(F.col("doc_id").isNotNull()).join(broadcast_if_few(copies), "doc_id", "left_anti")
-        self._buckets = bucket_members(distinct, similarity, self.members.agg(F.sum("n_shingles")).first()[0] or 0)
+        buckets = bucket_members(distinct, similarity, self.members.agg(F.sum("n_shingles")).first()[0] or 0)
+        led = with_aggregates(buckets, "key", F.min("doc_id").alias("leader"))
+        self._buckets = measured(led.where(F.col("count") > 1).drop("count"))
+        self._followers = self._buckets.where(F.col("doc_id") != F.col("leader"))
 
         suspects = measured(self._buckets.select("doc_id").distinct())
         self._texts = measured(texts.join(broadcast_if_few(suspects), "doc_id", "left_semi"))
 
     def leader_pairs(self) -> DataFrame:
         """Each member of a bucket with the bucket's smallest member."""
-        return self._followers().select(F.col("leader").alias("left"), F.col("doc_id").alias("right")).distinct()
+        return measured(self._followers.select("leader", "doc_id").toDF("left", "right").distinct())
 
     def pairs_across(self, labels: DataFrame, without_leaders: bool = False) -> DataFrame:
         """The pairs that share a bucket but no label, as far as their sketches are close enough.
@@ -91,15 +92,15 @@ class _ParityJoin:
         Such a pair has a member outside any one class of the bucket. So only those outside the class of
         a random member, likely the largest, probe the bucket. Buckets with the same members count once.
         """
-        members = self._followers().drop("leader") if without_leaders else self._buckets
-        members = measured(relabel(members.withColumn("label", F.col("doc_id")), "label", labels))
-        members = members.join(self._mixed_buckets(members), "key")
+        members = (self._followers if without_leaders else self._buckets).drop("leader")
+        members = with_label(members, "label", "doc_id", labels)
+        members = lookup(members, measured(_mixed_buckets(members)), ["key"])
         members = measured(members.withColumn("probes", F.col("label") != F.col("main_label")).drop("main_label"))
 
         involved = broadcast_if_few(members.select("doc_id"))
         sketches = _sketches(self._texts.join(involved, "doc_id", "left_semi"), self._similarity)
         similarity = self._similarity
-        return (
+        return measured(
             _tiles(members, self._tile_rows)
             .join(sketches, ["doc_id", "band"])
             .groupBy("key", "probe_block", "target_block")
@@ -118,31 +119,12 @@ class _ParityJoin:
                 scores = pa.array([similarity.of_link(*pair) for pair in sets], pa.float64())
                 yield batch.select(["left", "right"]).append_column("jaccard", scores).filter(scores.is_valid())
 
-        return (
-            pairs.join(self._texts.toDF("right", "right_text"), "right")
-            .join(self._texts.toDF("left", "left_text"), "left")
-            .select("left", "right", "left_text", "right_text")
-            .mapInArrow(verify, "left long, right long, jaccard double")
-        )
-
-    def _followers(self) -> DataFrame:
-        leaders = self._buckets.groupBy("key").agg(F.min("doc_id").alias("leader"))
-        return self._buckets.join(leaders, "key").where(F.col("doc_id") != F.col("leader"))
-
-    @staticmethod
-    def _mixed_buckets(members: DataFrame) -> DataFrame:
-        identity = F.struct(*(F.sum(F.xxhash64(F.lit(seed), "doc_id").cast("decimal(20)")) for seed in (1, 2)))
-        buckets = members.groupBy("key").agg(
-            (F.min("label") < F.max("label")).alias("is_mixed"),
-            F.min_by("label", F.xxhash64("doc_id")).alias("main_label"),
-            identity.alias("identity"),
-        )
-        return (
-            buckets.where("is_mixed")
-            .groupBy("identity", "main_label")
-            .agg(F.min("key").alias("key"))
-            .drop("identity")
-        )
+        with_texts = pairs
+        for end in ("right", "left"):
+            texts = self._texts.toDF(end, f"{end}_text")
+            with_texts = salted_join(with_texts, texts, [end], sizes=pairs.groupBy(end).count())
+        with_texts = with_texts.select("left", "right", "left_text", "right_text")
+        return with_texts.mapInArrow(verify, "left long, right long, jaccard double")
 
 
 def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
@@ -157,17 +139,27 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
     """An id with several rows is its own ``node``, since its texts may be copies of different documents."""
-    firsts = sets.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    first = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("first")
     repeated = sets.groupBy("doc_id").count().where(F.col("count") > 1)
     return (
-        sets.join(firsts, "fingerprint", "left")
-        .join(repeated, "doc_id", "left")
+        lookup(with_aggregates(sets, "fingerprint", first).drop("count"), measured(repeated), ["doc_id"], "left")
         .withColumn("copy_of", F.when(F.col("first") < F.col("doc_id"), F.col("first")).otherwise(F.col("doc_id")))
         .withColumn("node", F.nvl2("count", "doc_id", "copy_of"))
         .select("doc_id", "n_shingles", "copy_of", "node")
     )
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """One ``key`` for each set of members that holds several labels, with the ``main_label`` of a random member."""
+    identity = [F.sum(F.xxhash64(F.lit(seed), "doc_id").cast("decimal(20)")) for seed in (1, 2)]
+    buckets = members.groupBy("key").agg(
+        (F.min("label") < F.max("label")).alias("is_mixed"),
+        F.min_by("label", F.xxhash64("doc_id")).alias("main_label"),
+        F.struct(*identity).alias("identity"),
+    )
+    return buckets.where("is_mixed").groupBy("identity", "main_label").agg(F.min("key").alias("key")).drop("identity")
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -193,7 +185,7 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
         F.ceil(F.count_if("probes") / tile_rows).alias("probe_blocks"),
         F.ceil(F.count("*") / tile_rows).alias("target_blocks"),
     )
-    members = members.join(blocks, "key")
+    members = lookup(members, measured(blocks), ["key"])
     probes = members.where("probes").withColumns(
         {"probe_block": own_block("probe_blocks"), "target_block": each_below(F.col("target_blocks"))}
     )

@@ -15,7 +15,7 @@ from tallytrace.llm.jaccard_buckets import bucket_members
 from tallytrace.llm.jaccard_join import drop_near_duplicates, jaccard_classes, jaccard_pairs
 from tallytrace.llm.parity_sketch import Similarity
 from tallytrace.llm.shingles import shingle_hashes, shingle_set
-from tallytrace.llm.sizing import BROADCAST_ROWS_SETTING
+from tallytrace.llm.sizing import BROADCAST_ROWS_SETTING, ROWS_PER_SALT_SETTING
 from tests import by_hand
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, frame, prose, with_clashing_columns, words
@@ -89,8 +89,9 @@ def test_classes_match_all_pairs(spark):
     assert_rows(jaccard_classes(with_clashing_columns(frame(spark, rows))).drop("copy_of"), classes_by_hand(rows))
 
 
-def test_tiny_tiles_and_slices_and_no_broadcast_change_nothing(spark, configure, monkeypatch):
+def test_tiny_tiles_slices_and_salts_and_no_broadcast_change_nothing(spark, configure, monkeypatch):
     configure(BROADCAST_ROWS_SETTING, 0)
+    configure(ROWS_PER_SALT_SETTING, 2)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(arrays, "SLICE_BYTES", 2000)
     rows, similarity = corpus(2), Similarity(width=3, percent=85)
