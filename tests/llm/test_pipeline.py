@@ -66,7 +66,8 @@ def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, tmp_path):
 
     good, distinct, mixed, pieces = stage_results(spark, write_corpus(spark, tmp_path, docs, labels), tmp_path / "out")
     assert Counter(row["doc_id"] for row in good) == Counter([*range(len(clean)), 20, None, 500, 501])
-    assert Counter(row["doc_id"] for row in distinct) == Counter([*range(len(clean)), 20, None, 501])
+    copies = Counter([clean.index("ONE"), 500])
+    assert Counter(row["doc_id"] for row in distinct) == Counter(row["doc_id"] for row in good) - copies
     assert mixed and all(row in distinct and row["score"] == "extra" for row in mixed)
     assert_all_packed(mixed, pieces)
 
