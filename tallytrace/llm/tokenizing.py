@@ -1,38 +1,43 @@
 """Token ids of whole texts by the ``tokenizers`` library, which sees each distinct word only once.
 
-Byte-pair encoding never merges across the white space before a word. So texts are cut there, the
-pieces are dictionary-encoded, and only pieces that the worker has not met yet go to the tokenizer.
+Byte-pair encoding never merges across the edges of a word. So texts are cut there, the pieces are
+dictionary-encoded, and only pieces that the worker has not met yet go to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
-from itertools import pairwise
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallytrace.llm.arrays import flattened, utf8_bytes
 
 # A worker remembers the ids of this many bytes of words. Frequent words come early and so are among them.
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 16 << 20
 
-_WORDS_PER_CALL = 8192
+_WORDS_PER_CALL = 1024
 
 # First bytes of the characters that Unicode counts as white space, besides the ASCII controls.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-_PROBE = "It's  2 o'clock,\n\n  São Paulo:\tvotes\xa0 counted \r\nΟΔΟΣ e\u0301 "
+# The letters of ASCII and Latin-1, and a word of just those.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = rf"\A ?[{_PLAIN_LETTERS}]+\z"
+
+_PROBE = f"It's  2 o'clock,\n\n  São Paulo:\tvotes  counted... \r\nΟΔΟΣ é\n{_PLAIN_LETTERS} CamelCase "
 
 
 class WordwiseEncoder:
-    """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster."""
+    """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+
+    A tokenizer that fails a probe of this, because its tokens reach across words, raises ``ValueError``.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -40,30 +45,39 @@ class WordwiseEncoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._spelling = {ord(letter): self._as_model_reads(letter) for letter in _PLAIN_LETTERS}
+        self._spelling[ord(" ")] = self._as_model_reads(" a").removesuffix(self._spelling[ord("a")])
+
+        # The library splits at its added tokens first. They stay whole, and with the white space before them.
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._begins_word = _byte_flags({*range(33, 256)} - {*_WIDE_SPACE_LEADS, *(text.encode()[0] for text in added)})
+        self._ends_word = _byte_flags({*string.punctuation.encode()} - {*"".join(added).encode()})
+        self._is_letter = _byte_flags({*string.ascii_letters.encode()})
 
-        # The library splits at its added tokens first, which changes how the white space before them is read.
-        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._begins_word = np.arange(256) > ord(" ")
-        self._begins_word[[*_WIDE_SPACE_LEADS, *added]] = False
+        probe = " ".join([*added, _PROBE])
+        if self.encode(pa.array([probe]), 0)[0][:-1].tolist() != self._whole([probe])[0]:
+            raise ValueError("the tokenizer does not encode each word by itself")
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the bounds between the texts."""
         data, text_bounds = utf8_bytes(texts)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        is_cut[spaces[self._begins_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._cuts(data, text_bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         ids, word_bounds = flattened(self._ids_of(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def agrees_with_tokenizer(self, text: str) -> bool:
-        ids, _ = self.encode(pa.array([text]), 0)
-        return ids[:-1].tolist() == self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Between texts, before the space or around the line end that a word follows, and before its punctuation."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_bounds] = True
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        gaps = gaps[self._begins_word[data[gaps + 1]] & ~is_cut[gaps + 1]]
+        is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+        marks = np.flatnonzero(self._ends_word[data[1:]])
+        is_cut[marks[self._is_letter[data[marks]]] + 1] = True
+        return np.flatnonzero(is_cut)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The long memo probes the short list, whose hash table is quickly built."""
@@ -81,21 +95,34 @@ class WordwiseEncoder:
         return ids.take(places)
 
     def _tokenized(self, words: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        """A plain word is a single pre-token, so it goes straight to the tokenizer's model, at a third of the cost."""
+        is_plain, tokenize = pc.match_substring_regex(words, _PLAIN_WORD), self._tokenizer.model.tokenize
+        others = iter(self._whole(words.filter(pc.invert(is_plain)).to_pylist()))
+        ids = [
+            [token.id for token in tokenize(word.translate(self._spelling))] if plain else next(others)
+            for word, plain in zip(np.asarray(words), np.asarray(is_plain))
+        ]
+        return pa.array(ids, self._ids.type)
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _as_model_reads(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
 
 class SharedEncoder:
     """A tokenizer file, read once and broadcast, so that executors need no copy of it.
 
     A Python worker keeps the value of a broadcast from task to task, and with it the encoder's memo.
-    A tokenizer whose tokens reach across words is refused.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        if not WordwiseEncoder(definition).agrees_with_tokenizer(_PROBE):
-            raise ValueError(f"{tokenizer_file} does not encode each word by itself")
+        # An unfit tokenizer is refused here, before any task starts.
+        WordwiseEncoder(definition)
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,13 +135,5 @@ class SharedEncoder:
         return kept["encoder"].encode(texts, end_id)
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The unsigned CRC-32 of an array of ids, each taken as four little-endian bytes."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        values, bounds = flattened(lists)
-        values = values.astype("<u4")
-        return pa.array([zlib.crc32(values[first:end]) for first, end in pairwise(bounds.tolist())], pa.int64())
-
-    return crc32(ids)
+def _byte_flags(members: set[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
