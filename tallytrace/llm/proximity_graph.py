@@ -7,10 +7,11 @@ points at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from tallytrace.llm.arrays import places_in_runs
+from tallytrace.llm.arrays import places_in_runs, run_starts
 
 NO_NODE = -1
 
@@ -70,21 +71,33 @@ class ProximityGraph:
     def expand_range(self, queries: np.ndarray, starts: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a node in range that paths within range lead to from the query's ``starts``.
 
-        No beam limits this, so a query finds all of a large group of near copies.
+        No beam limits this, so a query finds all of a large group of near copies. Edges count in both
+        directions, since pruning leaves most of such a group pointing at a few that cannot point back.
         """
-        seen = self._marked(starts)
-        rows, nodes = np.nonzero(seen[:, :NO_NODE])
+        frontier = seen = np.ascontiguousarray(self._marked(starts)[:, :NO_NODE].T)
         in_range = np.zeros_like(seen)
-        while len(rows):
-            is_near = pair_cosines(queries, self.points, rows, nodes) >= min_cosine
-            rows, nodes = rows[is_near], nodes[is_near]
-            in_range[rows, nodes] = True
-            reached = seen.copy()
-            for column in self.neighbours.T:
-                reached[rows, column[nodes]] = True
-            rows, nodes = np.nonzero((reached & ~seen)[:, :NO_NODE])
-            seen = reached
-        return np.nonzero(in_range)
+        while frontier.any():
+            nodes, rows = np.nonzero(frontier)
+            in_range[nodes, rows] = pair_cosines(queries, self.points, rows, nodes) >= min_cosine
+            frontier = self._adjacent_to(in_range) & ~seen
+            seen = seen | frontier
+        return np.nonzero(in_range)[::-1]
+
+    def _adjacent_to(self, flags: np.ndarray) -> np.ndarray:
+        """Pass each node's row of flags on along its edges, 64 flags at a time."""
+        adjacent, firsts = self._undirected
+        words = np.packbits(np.pad(flags, [(0, 0), (0, -flags.shape[1] % 64)]), axis=1).view(np.uint64)
+        reached = np.bitwise_or.reduceat(words.take(adjacent, axis=0), firsts)
+        return np.unpackbits(reached.view(np.uint8), axis=1, count=flags.shape[1]).view(bool)
+
+    @cached_property
+    def _undirected(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each node in turn, itself and its neighbours either way; and where each node's run begins."""
+        sources, places = np.nonzero(self.neighbours != NO_NODE)
+        targets, each = self.neighbours[sources, places], np.arange(len(self.points))
+        ends, others = np.concatenate([sources, targets, each]), np.concatenate([targets, sources, each])
+        order = np.argsort(ends)
+        return others[order], run_starts(ends[order])
 
     def _marked(self, nodes: np.ndarray) -> np.ndarray:
         """Flags per row and node, with a last column for ``NO_NODE``."""

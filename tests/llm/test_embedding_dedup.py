@@ -77,11 +77,11 @@ def test_a_crowd_of_a_third_of_all_vectors_is_split_and_still_found(spark):
 
 
 def test_the_audit_widens_a_search_that_finds_too_little_or_else_fails_it(spark):
-    points, narrow = planted(4, singles=600, crowd=1), GraphSearch(shard_rows=64, overlap=1, min_recall=0.85)
+    points, narrow = planted(4, singles=600, crowd=1), GraphSearch(shard_rows=64, overlap=1)
     rows = frame(spark, enumerate(points.tolist()), VECTORS)
     with pytest.raises(RuntimeError, match="recall"):
         near_duplicate_vectors(rows, search=replace(narrow, attempts=1))
-    assert_close_to_all_pairs(near_duplicate_vectors(rows, search=narrow).collect(), points, 0.85)
+    assert_close_to_all_pairs(near_duplicate_vectors(rows, search=narrow).collect(), points, 0.95)
 
 
 def test_odd_rows(spark):
