@@ -55,6 +55,7 @@ def _daily(options: Namespace) -> None:
     print(json.dumps(summary._asdict()))
 
 
+@clearing_scratch()
 def _load(options: Namespace) -> None:
     """Add new downloads to the tables of a data folder."""
     load = data_folder.load_logs if options.job == "logs" else data_folder.load_registry

@@ -20,7 +20,7 @@ from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.log_folder import list_logs, listed_lines
 from tallytrace.sources.log_text import TYPED_LINE_COLUMNS, split_fields, typed_lines
 from tallytrace.sources.tables import text_columns
-from tallytrace.storage import pin_settings
+from tallytrace.storage import clearing_scratch, pin_settings
 from tallytrace.vocabulary import HEADERS
 
 # Where unpacking puts a machine's logs within the landing folder.
@@ -32,6 +32,7 @@ _VOTE_COLUMNS = (
 )
 
 
+@clearing_scratch()
 def append_folder_report(
     spark: SparkSession, landing_dir: str, output_dir: str, rule: FastVoteRule = SECOND_TURN
 ) -> DataFrame:
@@ -61,6 +62,7 @@ class Ingested(NamedTuple):
     discarded: VersionedTable
 
 
+@clearing_scratch()
 def ingest_vote_rows(spark: SparkSession, landing_dir: str, output_dir: str) -> Ingested:
     """Store the typed lines of the new logs at any depth, and then the vote rows of those stored lines."""
     stored = Ingested(

@@ -24,7 +24,7 @@ from tallytrace.sinks.tables import read_written, write_table
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.archives import SHARE_BYTES, is_kind, top_level_log, unpack_files
 from tallytrace.sources.files import list_files, loose_members
-from tallytrace.storage import make_folder, pin_settings
+from tallytrace.storage import clearing_scratch, make_folder, pin_settings
 from tallytrace.vocabulary import COUNTED, ENABLED, MEMBER_SUFFIXES
 
 _LOG_KEYS = ["member", "inner_name"]
@@ -34,6 +34,7 @@ _EVENT_COLUMNS = (
 )
 
 
+@clearing_scratch()
 def update_folder_reports(
     spark: SparkSession,
     input_dir: str,

@@ -51,8 +51,9 @@ class UpsertTable:
             version = max(self.store.versions(), default=-1) + 1
         if self.store.has(version):
             return
-        replaced = self._current()
-        if version:
+        if version == 0:
+            replaced = self._current().limit(0)
+        else:
             changes = measured(changes)
             replaced = measured(self.matching(changes))
         rows = combine(replaced.drop(*_PLACE).unionByName(changes)) if combine else changes

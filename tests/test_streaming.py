@@ -93,6 +93,22 @@ def test_a_batch_reads_only_the_earlier_batches_that_share_a_log_with_it(feed):
     assert_rows(feed.job(streams.vote_durations).catch_up().select("file_id", "tempo_seg"), [(1, 5), (2, 7)])
 
 
+@pytest.mark.parametrize(
+    "stream, table, rows_per_log",
+    [
+        (streams.fast_vote_report, "counts", 1),
+        (streams.vote_durations, "votes", 10),
+        (streams.voting_bursts, "bursts", 1),
+    ],
+)
+def test_a_batch_writes_only_what_it_changes(spark, feed, stream, table, rows_per_log):
+    for machines in ([1, 2, 3], [4]):
+        feed.land("log_lines", [line for no in machines for line in log(no, *voters(10, gap=3), machine=str(no))])
+        result = feed.job(stream).catch_up()
+    assert result.count() == 4 * rows_per_log
+    assert spark.read.parquet(f"{feed.output_dir}/{table}/version=1").count() == rows_per_log
+
+
 def test_voting_bursts(feed, odd_dir):
     votes = [(line["file_id"], by_hand.time(line["data_hora"])) for line in counted_lines(odd_dir)]
     bursts = []
