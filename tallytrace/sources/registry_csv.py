@@ -34,6 +34,9 @@ _WHOLE_RECORDS = re.compile(f"(?:{_CLOSED_RECORD})*+".encode())
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^;\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:;{_FIELD})*+"
 
+# Most fields are quoted and hold no further quote. Those lose their quotes as they are matched.
+_NEXT_FIELD = rf';(?:"(?=[^"]*+"(?:;|\z)))?+((?<=")[^"]*+|{_FIELD})'
+
 
 def unpack_extracts(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``unpack_members`` for registry archives. A large extract comes in pieces that each repeat its header."""
@@ -118,31 +121,28 @@ def _pieces(members: DataFrame) -> DataFrame:
 
 
 def _records(pieces: DataFrame) -> DataFrame:
-    """Each record's ``place`` in its piece and its ``fields``, still quoted. A piece without any leaves nulls."""
+    """Each record's ``place`` in its piece and its ``fields``, some still quoted. A piece without any leaves nulls."""
     records = pieces.select("*", F.posexplode_outer("records").alias("place", "record"))
-    return records.withColumn("fields", once(_fields(F.col("record")))).drop("records", "record")
+    return records.withColumn("fields", _fields(F.col("record"))).drop("records", "record")
 
 
 def _records_with_values(members: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
     """Columns are looked up once per piece, and only their fields are unquoted."""
     names = F.transform("header", lambda name: F.lower(name))
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
-    records = _records(_pieces(members).withColumn("places", once(places))).where(F.col("place").isNotNull())
-    return records, [null_if_empty(_unquoted(F.get("fields", F.col("places")[at]))) for at in range(len(columns))]
+    records = _records(_pieces(members).withColumn("places", places)).where(F.col("place").isNotNull())
+    row = F.transform("places", lambda place: _unquoted(F.get("fields", place)))
+    return records.withColumn("row", row), [null_if_empty(F.get("row", at)) for at in range(len(columns))]
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"))
+    return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_NEXT_FIELD))
 
 
 def _unquoted(field: Column) -> Column:
-    """What follows the closing quote is plain text. Most quoted fields hold no further quote, and need no pattern."""
+    """The text of one of the ``_fields``. What follows the closing quote is plain text."""
     inner, rest = (F.regexp_extract(field, f'(?s)"({_QUOTED})"?(.*)', group) for group in (1, 2))
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(F.locate('"', field, 2) == F.length(field), F.btrim(field, F.lit('"')))
-        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
-    )
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def _cut_at_record_ends(piece_bytes: int, blocks: Iterable[bytes]) -> Iterator[bytes]:
