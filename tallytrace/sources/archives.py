@@ -10,31 +10,30 @@ import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytrace.functions.parsing import once
 from tallytrace.sources.archive_folder import unpack_members_by_path
 from tallytrace.sources.containers import (
-    BLOCK_BYTES,
     DAMAGE,
     SEVEN_ZIP_MAGIC,
     ZIP_MAGIC,
     Cutter,
     diagnose,
     member_rows,
+    numbered_pieces,
     uncut,
     verified_files,
     zip_entries,
 )
-from tallytrace.sources.expansion import expand_rows
+from tallytrace.sources.expansion import dealt_out, expand_rows
 from tallytrace.sources.seven_zip import seven_zip_entries
 from tallytrace.vocabulary import LOG_SUFFIX, MAIN_LOG, MEMBER_SUFFIXES
 
-# A machine archive goes to one task for each so many packed bytes. Beyond this many tasks, unpacking sets the pace.
+# One task parses a machine archive of up to so many packed bytes. The pieces of a larger one are shared out.
 SHARE_BYTES = 1 << 20
-_MAX_SHARES = 16
 
 _MEMBER_COLUMNS = "kind string, member string, problem string, size_bytes bigint, content binary"
 _FILE_COLUMNS = (
@@ -76,18 +75,21 @@ def unpack_files(
     ``piece`` rows of a megabyte or two that end at line ends.
 
     A packed file cannot be entered in the middle, but parsing it takes far longer than unpacking it. So
-    with ``share_bytes`` several tasks unpack a large member, and each passes on its share of the pieces.
+    one task unpacks a member of more than ``share_bytes``, and its pieces alone are shuffled again.
     """
     inputs = ["kind", "problem", "size_bytes", "content"]
     origin = [name for name in members.columns if name not in inputs]
-    needed = F.ceil(F.length("content") / share_bytes) if share_bytes else F.lit(1)
-    dealt = (
-        members.withColumn("shares", F.least(F.greatest(needed, F.lit(1)), F.lit(_MAX_SHARES)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition("archive_id", "member", "share")
-    )
-    files = partial(_files, wanted, seven_zip, digests)
-    return expand_rows(dealt, origin, [*inputs, "share", "shares"], files, _FILE_COLUMNS)
+
+    def unpacked(rows: DataFrame) -> DataFrame:
+        return expand_rows(rows, origin, inputs, partial(_files, wanted, seven_zip, digests), _FILE_COLUMNS)
+
+    dealt = members.repartition("archive_id", "member")
+    if share_bytes is None:
+        return unpacked(dealt)
+    # The filters stay above the shuffle, so both sides read the same one and state archives are opened once.
+    sized = dealt.withColumn("is_large", once(F.zeroifnull(F.length("content")) > share_bytes))
+    shared_out = dealt_out(unpacked(sized.where("is_large")), "archive_id", "member", "inner_name", "first_line_no")
+    return unpacked(sized.where("NOT is_large")).unionByName(shared_out)
 
 
 def is_kind(kind: str) -> Column:
@@ -142,30 +144,22 @@ def _files(
     problem: str | None,
     size: int,
     content: bytes | None,
-    share: int,
-    shares: int,
 ) -> Iterator[dict]:
-    """The shares take the pieces in turn, and the first share also takes all other rows."""
     files = {}
     if kind == "member":
         files, problem = _open(content, wanted, seven_zip)
-    if share == 0:
-        yield {"kind": kind, "problem": problem, "size_bytes": size}
-    turns = cycle(range(shares))
+    yield {"kind": kind, "problem": problem, "size_bytes": size}
     for name, blocks in files.items():
-        for row in _file_rows(name, blocks, digests and share == 0):
-            if share == (next(turns) if row["kind"] == "piece" else 0):
-                yield row
+        yield from _file_rows(name, blocks, digests)
 
 
 def _file_rows(name: str, blocks: Iterable[bytes], is_hashed: bool) -> Iterator[dict]:
-    digest, size, line_no = hashlib.sha256(), 0, 1
-    for piece in _cut_at_line_ends(blocks):
-        yield {"kind": "piece", "inner_name": name, "first_line_no": line_no, "content": piece}
+    digest, size = hashlib.sha256(), 0
+    for piece in numbered_pieces(blocks):
+        yield {"kind": "piece", "inner_name": name, **piece}
         if is_hashed:
-            digest.update(piece)
-        size += len(piece)
-        line_no += piece.count(b"\n")
+            digest.update(piece["content"])
+        size += len(piece["content"])
     yield {"kind": "file", "inner_name": name, "size_bytes": size, "sha256": digest.hexdigest() if is_hashed else None}
 
 
@@ -177,14 +171,3 @@ def _open(content: bytes, wanted: Callable[[str], bool], seven_zip: bool) -> tup
         return verified_files(entries, wanted), None
     except DAMAGE:
         return {}, "damaged" if as_seven_zip else diagnose(content)
-
-
-def _cut_at_line_ends(blocks: Iterable[bytes]) -> Iterator[bytes]:
-    pending = b""
-    for block in blocks:
-        if len(pending) >= BLOCK_BYTES and (cut := pending.rfind(b"\n") + 1):
-            yield pending[:cut]
-            pending = pending[cut:]
-        pending += block
-    if pending:
-        yield pending

@@ -49,6 +49,18 @@ def uncut(blocks: Iterable[bytes]) -> Iterator[bytes]:
     yield b"".join(blocks)
 
 
+def numbered_pieces(blocks: Iterable[bytes]) -> Iterator[dict]:
+    """A text in pieces of a block or two that end at line ends: each one's ``first_line_no`` and ``content``."""
+    pending, line_no = b"", 1
+    for block in blocks:
+        if len(pending) >= BLOCK_BYTES and (cut := pending.rfind(b"\n") + 1):
+            yield {"first_line_no": line_no, "content": pending[:cut]}
+            pending, line_no = pending[cut:], line_no + pending.count(b"\n")
+        pending += block
+    if pending:
+        yield {"first_line_no": line_no, "content": pending}
+
+
 def member_rows(name: str, blocks: Iterable[bytes], cut: Cutter) -> Iterator[dict]:
     """A ``member`` row with the first piece, and a ``piece`` row for each further one."""
     for number, piece in enumerate(cut(blocks)):

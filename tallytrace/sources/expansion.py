@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,14 @@ _BATCH_ROWS = 512
 _BATCH_BYTES = 16 << 20
 
 
+def dealt_out(pieces: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle pieces of text to the tasks that parse them.
+
+    Their number is fixed, since such text compresses so well that Spark would merge much parsing into few of them.
+    """
+    return pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def expand_rows(
     rows: DataFrame,
     keep: Sequence[str],

@@ -1,20 +1,23 @@
-"""From the bytes of a log to numbered lines with six fields, all within the JVM.
+"""From the bytes of a log to numbered lines with six fields, which are decoded and split in the JVM.
 
 Logs have no header and no quoting, and their lines end only at LF or CRLF.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import integer, log_time, null_if_empty, once
+from tallytrace.sources.containers import BLOCK_BYTES, numbered_pieces
+from tallytrace.sources.expansion import dealt_out, expand_rows
 from tallytrace.sources.tables import LOG_SCHEMA
 from tallytrace.vocabulary import ENCODING
 
-# One task parses a log up to this size. The lines of a larger one are shared out.
+# One task parses a log up to this size. A larger one is cut at line ends first, and its pieces are shared out.
 WHOLE_FILE_BYTES = 16 << 20
-_SHARED_LINES = 4096
 
 TYPED_LINE_COLUMNS = (
     "path string, line_no int, data_hora timestamp_ntz, log_level string, codigo_urna int,"
@@ -39,10 +42,14 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def staged_lines(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """``split_lines`` for a table with one whole file per ``path``. Only the lines of large files are shuffled."""
-    is_large = F.length("content") > whole_file_bytes
-    shared_out = split_lines(files.where(is_large)).repartition("path", F.floor(F.col("line_no") / _SHARED_LINES))
-    return split_lines(files.where(~is_large)).unionByName(shared_out)
+    """``split_lines`` for a table with one whole file per ``path``. Only the pieces of large files are shuffled."""
+
+    def cut(content: bytes) -> Iterator[dict]:
+        return numbered_pieces(content[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES))
+
+    is_large, kept = F.length("content") > whole_file_bytes, files.drop("content").columns
+    pieces = expand_rows(files.where(is_large), kept, ["content"], cut, "first_line_no int, content binary")
+    return split_lines(files.where(~is_large)).unionByName(split_lines(dealt_out(pieces, "path", "first_line_no")))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

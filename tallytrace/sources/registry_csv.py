@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import null_if_empty, once
 from tallytrace.sources.archives import is_kind, unpack_members
+from tallytrace.sources.expansion import dealt_out
 from tallytrace.sources.files import list_files, loose_members
 from tallytrace.vocabulary import ENCODING, MEMBER_SUFFIXES
 
@@ -110,10 +111,8 @@ def _type_index(value: Column) -> Column:
 def _pieces(members: DataFrame) -> DataFrame:
     """Each piece with the names in its ``header``, and its other ``records`` as written."""
     records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
-    # One state may outweigh all others, so the pieces of an extract go to different tasks. Their number is
-    # fixed, since extracts compress so well that Spark would merge much parsing into few of them.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = members.where(~is_kind("archive")).repartition(tasks, "archive_id", "member", F.crc32("content"))
+    # One state may outweigh all others, so the pieces of an extract go to different tasks.
+    dealt = dealt_out(members.where(~is_kind("archive")), "archive_id", "member", F.crc32("content"))
     return dealt.select("archive_id", "member", "kind", once(records).alias("records")).withColumns(
         {
             "header": F.transform(_fields(F.get("records", 0)), _unquoted),

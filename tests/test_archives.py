@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tallytrace.jobs import catalog as jobs
 from tallytrace.jobs.folder_catalog import extract_zones
-from tallytrace.jobs.unpacking import file_store
+from tallytrace.jobs.unpacking import file_store, lines_containing
 from tallytrace.plans import catalog as reports
 from tallytrace.sources import containers
 from tallytrace.sources.archive_folder import list_archives, unpack_members_by_path
-from tallytrace.sources.archives import is_kind, main_log, top_level_log, unpack_logs, unpack_members
+from tallytrace.sources.archives import is_kind, main_log, top_level_log, unpack_files, unpack_logs, unpack_members
 from tallytrace.sources.files import arrow_uri
 from tallytrace.sources.log_text import split_lines
 from tallytrace.sources.registry_csv import column_types, extract_rows, read_extract_folder, unpack_extracts
@@ -159,6 +159,24 @@ def test_several_tasks_share_a_large_machine_archive_and_give_each_row_once(spar
     assert shared.where(is_kind("piece")).select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_state_and_machine_archives_of_any_size_are_unpacked_once(spark):
+    members_read, logs_opened = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def whole(blocks):
+        members_read.add(1)
+        yield b"".join(blocks)
+
+    def wanted(name):
+        logs_opened.add(1)
+        return True
+
+    small, large = (zipped(("logd.dat", "".join(f"{no} x\n" for no in range(size)).encode())) for size in (5, 500_000))
+    archives = frame(spark, "log_archives", [(1, "a.zip", at(0), zipped(("s.jez", small), ("l.jez", large)))])
+    files = unpack_files(unpack_members(archives, "jez", whole), wanted, share_bytes=1000)
+    assert lines_containing(files, ["x"]).where(is_kind("piece")).count() == 500_005
+    assert (members_read.value, logs_opened.value) == (2, 2)
+
+
 def test_archives_in_a_folder_unpack_like_those_in_a_table(spark, odd_dir, tmp_path):
     small = zipped(("a.jez", b"first"), ("b.jez", b"second"))
     contents = [archive["content"] for archive in by_hand.table(odd_dir, "log_archives")]

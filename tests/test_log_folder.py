@@ -62,6 +62,13 @@ def test_sharing_out_the_lines_of_large_staged_files_loses_none(spark, odd_dir):
     assert_rows(staged_lines(staged, whole_file_bytes=5000), split_lines(staged).collect())
 
 
+def test_several_tasks_split_a_large_staged_file(spark):
+    text = "".join(f"{line_no:060}\r\n" if line_no % 7 else "\n" for line_no in range(1, 210_001))
+    lines = staged_lines(spark.createDataFrame([("a.dat", text.encode())], "path string, content binary"), 5000)
+    assert_rows(lines.selectExpr("count(DISTINCT line_no)", "count_if(line = line_no)", "count(*)"), [(180_000,) * 3])
+    assert lines.selectExpr("spark_partition_id()").distinct().count() >= 4
+
+
 def test_a_folder_without_logs_gives_no_lines(spark, tmp_path):
     assert read_logs(spark, str(tmp_path)).isEmpty()
 
