@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallytrace.operators.relational import join_null_safe, narrowed_to
 from tallytrace.sinks.versions import VersionedTable
 
+# Every so many batches the index is merged into one sorted table, so that no batch lists more folders than these.
+MERGE_EVERY = 64
+
 
 class Arrivals:
     """One version of rows per batch, beside an index of the ``keys`` that each batch touches.
@@ -24,6 +27,7 @@ class Arrivals:
         self._touched_by = touched_by
         self._rows = VersionedTable(rows.sparkSession, f"{path}/rows", rows.schema)
         self._index = VersionedTable(rows.sparkSession, f"{path}/index", touched_by(rows).schema)
+        self._merged = VersionedTable(rows.sparkSession, f"{path}/merged_index", self._entries_of([]).schema)
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, and return all rows so far of the keys that it touches.
@@ -33,7 +37,20 @@ class Arrivals:
         self._rows.publish(batch, batch_id)
         self._index.publish(self._touched_by(self._rows.rows_of(batch_id)).sortWithinPartitions(*self._keys), batch_id)
         touched = self._index.rows_of(batch_id)
-        nearby = narrowed_to(self._index.history(), touched, self._keys[0])
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            in_order = self._entries().repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
+            self._merged.publish(in_order, batch_id)
+
+        nearby = narrowed_to(self._entries(), touched, self._keys[0])
         sharing = join_null_safe(nearby, touched.select(*self._keys), self._keys, "left_semi")
-        related = self._rows.history([version for (version,) in sharing.select("version").distinct().collect()])
+        related = self._rows.history([number for (number,) in sharing.select("batch_id").distinct().collect()])
         return join_null_safe(related, touched, self._keys).withColumn("is_new", F.col("version") == batch_id)
+
+    def _entries(self) -> DataFrame:
+        """The whole index: its last merged table, and the batches since."""
+        merged_through = max(self._merged.versions(), default=-1)
+        recent = self._entries_of([number for number in self._index.versions() if number > merged_through])
+        return recent if merged_through < 0 else recent.union(self._merged.rows_of(merged_through))
+
+    def _entries_of(self, batch_ids: Sequence[int]) -> DataFrame:
+        return self._index.history(batch_ids).select(*self._keys, F.col("version").alias("batch_id"))

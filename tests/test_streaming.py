@@ -12,8 +12,8 @@ import pytest
 from tallytrace.plans.fast_votes_sql import FAST_VOTE_REPORT
 from tallytrace.plans.registry import ZONE_REGISTRY
 from tallytrace.plans.votes_sql import VOTE_DURATIONS
+from tallytrace.streaming import arrivals, ingest
 from tallytrace.streaming import catalog as streams
-from tallytrace.streaming import ingest
 from tallytrace.vocabulary import COUNTED, ENABLED, WAITING
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_rows
@@ -216,3 +216,21 @@ def test_finished_logs_can_be_moved_to_an_archive(spark, tmp_path):
         time.sleep(0.1)
     assert [path.name for path in archive.rglob("*.dat")] == ["first.dat"]
     assert_rows(lines.select("path"), [("first.dat",), ("second.dat",)])
+
+
+def test_a_late_row_finds_its_key_in_the_merged_index_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "MERGE_EVERY", 2)
+    rows = [(key, number) for number, key in enumerate([1, None, 2, 1, None, 1])]
+    batches = [spark.sql("SELECT CAST(? AS bigint) AS key, ? AS number", list(row)) for row in rows]
+    arrived = arrivals.Arrivals(batches[0], str(tmp_path), ["key"], lambda batch: batch.select("key").distinct())
+
+    def add(number: int) -> None:
+        expected = [(key, other, other == number) for key, other in rows[: number + 1] if key == rows[number][0]]
+        assert_rows(arrived.add(batches[number], number).select("key", "number", "is_new"), expected)
+
+    for number in (0, 1, 2, 2, 3, 4):
+        add(number)
+    # Made-up damage, which would fail any batch that still read these files.
+    for superseded in (tmp_path / "index").rglob("*.parquet"):
+        superseded.write_bytes(b"not to be read again")
+    add(5)
