@@ -7,7 +7,7 @@ fill levels of its open windows, never their ids, and a repeated task gives the
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +27,9 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 # A sequence id is the number of its shard, followed by this many bits for its number there.
 _WINDOW_BITS = 32
 
+# So many repeats of a row get a window each. Further ones share windows, since each would hold one open.
+REPEATS_KEPT_APART = 16
+
 
 class SumOfSquaresPacker:
     """Puts each item where the sum of the squared numbers of partly filled windows per level ends up least.
@@ -40,12 +43,20 @@ class SumOfSquaresPacker:
         self._counts = np.zeros(capacity + 1, np.int64)
         self._windows: dict[int, list[int]] = defaultdict(list)
         self._opened = 0
-
-    def place(self, size: int) -> tuple[int, int]:
-        """The window that takes an item of 1 to ``capacity`` tokens, and the item's offset there."""
-        level = self._best_level(size)
+        self._origin: int | None = None
+        self._barred: deque[int] = deque(maxlen=REPEATS_KEPT_APART - 1)
+
+    def place(self, size: int, origin: int | None = None) -> tuple[int, int]:
+        """The window that takes an item of 1 to ``capacity`` tokens, and the item's offset there.
+
+        Consecutive items of one ``origin`` go to different windows.
+        """
+        if origin is None or origin != self._origin:
+            self._origin = origin
+            self._barred.clear()
+        level, index = self._best_window(size)
         if level:
-            window = self._windows[level].pop()
+            window = self._windows[level].pop(index)
             self._counts[level] -= 1
         else:
             window = self._opened
@@ -53,14 +64,29 @@ class SumOfSquaresPacker:
         if level + size < self._capacity:
             self._windows[level + size].append(window)
             self._counts[level + size] += 1
+            self._barred.append(window)
         return window, level
 
-    def _best_level(self, size: int) -> int:
-        """Level 0 stands for a new window. Neither empty nor full windows are counted."""
+    def _best_window(self, size: int) -> tuple[int, int]:
+        """The best level that has a window which is not barred, and that window's index there."""
+        levels, growth = self._growth_by_level(size)
+        while level := int(levels[best := np.argmin(growth)]):
+            windows = self._windows[level]
+            for index in reversed(range(len(windows))):
+                if windows[index] not in self._barred:
+                    return level, index
+            growth[best] = np.iinfo(growth.dtype).max
+        return 0, 0
+
+    def _growth_by_level(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The levels with room, and what the item adds to the sum of squares at each.
+
+        Level 0 stands for a new window. Neither empty nor full windows are counted.
+        """
         levels = np.append(np.flatnonzero(self._counts[: self._capacity - size + 1])[::-1], 0)
         leaving = np.where(levels > 0, 1 - 2 * self._counts[levels], 0)
         entering = np.where(levels + size < self._capacity, 1 + 2 * self._counts[levels + size], 0)
-        return int(levels[np.argmin(leaving + entering)])
+        return levels, leaving + entering
 
 
 def pack_documents(
@@ -78,7 +104,8 @@ def pack_documents(
     ``offset`` the ids before the piece in the sequence ``sequence_id``.
 
     A null or empty text is the end id alone. Rows with a repeated or null id are each packed in full.
-    Other columns are ignored, and no rows give no rows.
+    Up to ``REPEATS_KEPT_APART`` rows equal in id and text, such as the epochs of a mix, never share a
+    sequence, where a model could copy one from the other. Other columns are ignored, and no rows give no rows.
     """
     encoder = SharedEncoder(docs.sparkSession, tokenizer_file)
 
@@ -91,7 +118,8 @@ def pack_documents(
             doc = np.repeat(np.arange(len(batch)), pieces)
             start = ranges(0, pieces) * capacity
             length = np.minimum(doc_tokens[doc] - start, capacity)
-            window, offset = np.array([packer.place(size) for size in length.tolist()]).T
+            origin = np.asarray(batch["draw"])[doc]
+            window, offset = np.array(list(map(packer.place, length.tolist(), origin.tolist()))).T
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(doc),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallytrace.llm import catalog
 from tallytrace.llm.catalog import PACKING_TOKENS, tokenizer_file
-from tallytrace.llm.packing import SumOfSquaresPacker, pack_documents, padded_sequences
+from tallytrace.llm.packing import REPEATS_KEPT_APART, SumOfSquaresPacker, pack_documents, padded_sequences
 from tests import by_hand
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, frame, prose, token_ids, with_clashing_columns
@@ -31,12 +31,13 @@ def sequence_lengths(pieces: list, capacity: int) -> dict[int, int]:
     return lengths
 
 
+def squares(levels: Counter) -> int:
+    return sum(count**2 for level, count in Counter(levels.values()).items() if level < 12)
+
+
 @given(st.lists(st.integers(1, 12), max_size=80))
 @settings(deadline=None)
 def test_each_item_goes_where_the_sum_of_squares_is_least(sizes):
-    def squares(levels: Counter) -> int:
-        return sum(count**2 for level, count in Counter(levels.values()).items() if level < 12)
-
     packer, levels = SumOfSquaresPacker(12), Counter()
     for size in sizes:
         choices = [levels + Counter({window: size}) for window in [*levels, "new"] if levels[window] + size <= 12]
@@ -46,6 +47,41 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(sizes):
         assert squares(levels) == min(map(squares, choices))
 
 
+@given(st.lists(st.tuples(st.integers(1, 12), st.integers(1, REPEATS_KEPT_APART)), max_size=12))
+@settings(deadline=None)
+def test_a_repeat_goes_to_the_best_window_that_does_not_hold_it_yet(items):
+    packer, levels = SumOfSquaresPacker(12), Counter()
+    for origin, (size, repeats) in enumerate(items):
+        holding = set()
+        for _ in range(repeats):
+            free = [window for window in [*levels, "new"] if levels[window] + size <= 12 and window not in holding]
+            least = min(squares(levels + Counter({window: size})) for window in free)
+            window, offset = packer.place(size, origin)
+            assert window not in holding and offset == levels[window] <= 12 - size
+            holding.add(window)
+            levels[window] += size
+            assert squares(levels) == least
+
+
+def test_the_rests_of_a_very_long_repeated_document_stay_apart():
+    packer, sizes = SumOfSquaresPacker(12), [*[12] * 5 * REPEATS_KEPT_APART, 6] * 2
+    assert len({packer.place(size, origin=1)[0] for size in sizes}) == len(sizes)
+
+
+def test_endless_repeats_of_one_row_still_fill_their_windows():
+    packer = SumOfSquaresPacker(100)
+    assert len({packer.place(5, origin=1)[0] for _ in range(20_000)}) <= 1000 + 2 * REPEATS_KEPT_APART
+
+
+def test_the_epochs_of_a_document_lie_in_different_sequences(spark):
+    random = Random(2)
+    rows = [(doc_id, prose(random, random.randint(0, 40))) for doc_id in range(300)] * 2
+    pieces = pack_documents(frame(spark, rows), tokenizer_file(NAME), END_ID, capacity=64).collect()
+    assert len({(piece.doc_id, piece.sequence_id) for piece in pieces}) == len(pieces)
+    lengths = sequence_lengths(pieces, 64)
+    assert sum(lengths.values()) >= 0.96 * 64 * len(lengths)
+
+
 def test_odd_rows_are_cut_only_where_they_must_and_come_back_whole(spark):
     random = Random(1)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(random, 50_000), *(prose(random, 9) for _ in range(200))]

@@ -51,6 +51,7 @@ def test_each_stage_s_decisions_take_effect(spark, sample_dir, tmp_path):
     assert set(Counter(row["doc_id"] for row in mixed).values()) == {1, 2}
 
     assert_all_packed(mixed, pieces)
+    assert len({(piece["doc_id"], piece["sequence_id"]) for piece in pieces}) == len(pieces)
     written = set(tmp_path.rglob("*"))
     assert sequence_lengths(corpus_pipeline.run(spark, sample_dir, str(tmp_path)).drop("ids").collect(), 2048)
     assert set(tmp_path.rglob("*")) == written
