@@ -24,6 +24,8 @@ TYPES = ("int", "bigint", "double", "string")
 
 PIECE_BYTES = 4 << 20
 
+_CAPITALS = "".join(filter(str.isupper, bytes(range(256)).decode(ENCODING)))
+
 # A quote is special only at the start of a field. From there to its partner, line ends are plain text.
 _QUOTED = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^;\r\n]*+'
@@ -60,7 +62,7 @@ def read_extract_folder(spark: SparkSession, folder: str, infer_types: bool = Fa
     """
     members = loose_extracts(list_extracts(spark, folder))
     widest = F.max_by("inferred_type", F.array_position(F.lit(list(TYPES)), F.col("inferred_type")))
-    types = dict(sorted(column_types(members).groupBy(F.lower("column_name")).agg(widest).collect()))
+    types = dict(sorted(column_types(members).groupBy(_lower_case(F.col("column_name"))).agg(widest).collect()))
     records, values = _records_with_values(members, list(types))
     typed = (value.cast(kind) if infer_types else value for value, kind in zip(values, types.values()))
     return records.select(*typed).toDF(*types)
@@ -129,13 +131,18 @@ def _records(pieces: DataFrame) -> DataFrame:
 
 def _records_with_values(members: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
     """Columns are looked up once per piece, and only their fields are unquoted."""
-    names = F.transform("header", lambda name: F.lower(name))
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
-    records = _records(_pieces(members).withColumn("places", places)).where(F.col("place").isNotNull())
+    pieces = _pieces(members).withColumn("names", once(F.transform("header", _lower_case)))
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
+    records = _records(pieces.withColumn("places", places)).where(F.col("place").isNotNull())
     row = F.transform("places", lambda place: _unquoted(F.get("fields", place)))
     return records.withColumn("row", row), [null_if_empty(F.get("row", at)) for at in range(len(columns))]
 
 
+def _lower_case(name: Column) -> Column:
+    """The same as ``lower`` on Latin-1 text, without the seconds that its first use costs each executor."""
+    return F.translate(name, _CAPITALS, _CAPITALS.lower())
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_NEXT_FIELD))
 

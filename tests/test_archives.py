@@ -123,6 +123,13 @@ def test_a_folder_of_extracts_with_inferred_types(spark, tmp_path):
     assert read_extract_folder(spark, folder).first().nr_zona == "007"
 
 
+def test_headers_match_whatever_the_case_of_any_latin_1_letter(spark):
+    header = "".join(filter(str.isalpha, map(chr, range(256))))
+    archive = zipped(("a.csv", f"{header};SEÇÃO\nx;7".encode("latin-1")))
+    members = unpack_extracts(frame(spark, "registry_archives", [(1, "a.zip", at(0), archive)]))
+    assert_rows(extract_rows(members, ["seção", header.lower()]), [(1, "a.csv", "7", "x")])
+
+
 def test_the_zone_registry_from_a_folder_of_unlike_extracts_equals_that_from_their_archives(spark, data_dir, tmp_path):
     archives = by_hand.table(data_dir, "registry_archives")
     extracts = [(f"_{archive['archive_id']}/{name}", text) for archive, name, text in by_hand.members(archives, "csv")]
