@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallytrace.operators.partitioning import broadcast_if_few, grouped_within
 from tallytrace.operators.relational import narrowed_to
 from tallytrace.sinks.tables import Written, write_table
 from tallytrace.sinks.upserts import UpsertTable
@@ -18,6 +19,8 @@ from tallytrace.storage import clearing_scratch, measured
 
 logger = logging.getLogger(__name__)
 
+_LINE_KEYS = ["codigo_urna", *(name for name in LOG_FIELDS if name != "codigo_urna")]
+
 
 @clearing_scratch()
 def load_log_folder(spark: SparkSession, folder: str, path: str) -> Written:
@@ -70,7 +73,7 @@ def merge_deliveries(lines: DataFrame, files: DataFrame, path: str) -> None:
     loaded = table.store.ledger("file_id bigint")
     new = measured(files.select("file_id", "landed_at").join(loaded, "file_id", "left_anti"))
     if not new.isEmpty():
-        delivered = narrowed_to(lines, new, "file_id").join(new, "file_id")
+        delivered = narrowed_to(lines, new, "file_id").join(broadcast_if_few(new), "file_id")
         table.merge(delivered.withColumn("copies", F.lit(1)), _first_copies, inputs=new)
 
 
@@ -81,13 +84,17 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 
 def _merged_table(spark: SparkSession, path: str) -> UpsertTable:
     columns = f"{SCHEMAS['log_lines']}, copies bigint, landed_at timestamp_ntz"
-    return UpsertTable(spark, path, columns, ["codigo_urna", *(name for name in LOG_FIELDS if name != "codigo_urna")])
+    return UpsertTable(spark, path, columns, _LINE_KEYS)
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:
-    # Spark sorts for this aggregate, and does so fastest with the check code, nearly unique, in front.
+    return grouped_within(lines, "codigo_urna", _first_of_equal_lines)
+
+
+def _first_of_equal_lines(lines: DataFrame) -> DataFrame:
+    # Spark sorts for this aggregate, which leaves the lines in the order that they are stored in.
     return (
-        lines.groupBy(*reversed(LOG_FIELDS))
+        lines.groupBy(*_LINE_KEYS)
         .agg(F.min(F.struct("landed_at", "file_id", "line_no")).alias("first"), F.sum("copies").alias("copies"))
         .select("first.*", *LOG_FIELDS, "copies")
     )

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytrace.operators.bitmaps import bit_of, bitmap, join_bitmap, word_of
+from tallytrace.operators.partitioning import sorting_tasks
 from tallytrace.operators.relational import join_null_safe, narrowed_to
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.storage import clearing_scratch, measured
@@ -18,9 +20,9 @@ _PLACE = ["version", "row_id"]
 
 
 class UpsertTable:
-    """Each merge publishes the rows of the ``keys`` that it touches, and lists the stored rows that they replace.
+    """Each merge publishes the rows of the ``keys`` that it touches, and marks the stored rows that they replace.
 
-    Files are sorted by the first key, so a load with few values of it reads little of what is stored.
+    Files are sorted by the keys, so a load with few values of the first one reads little of what is stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -32,8 +34,8 @@ class UpsertTable:
 
     def matching(self, changes: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``changes``, null being a value, with their places."""
-        nearby = narrowed_to(self._current(), changes, self._keys[0])
-        return join_null_safe(nearby, changes.select(*self._keys).distinct(), self._keys, "left_semi")
+        wanted = changes.select(*self._keys).distinct()
+        return join_null_safe(self._candidates(changes), wanted, self._keys, "left_semi")
 
     @clearing_scratch()
     def merge(
@@ -45,6 +47,9 @@ class UpsertTable:
     ) -> None:
         """Replace the matching rows by the changes, or by what ``combine`` makes of both together.
 
+        ``combine`` works key by key, and so itself tells apart keys that merely hash alike. It must give
+        back the stored rows of a key without changes as they are.
+
         Given versions must count up from 0 without gaps. Repeating one does nothing.
         """
         if version is None:
@@ -55,15 +60,36 @@ class UpsertTable:
             replaced = self._current().limit(0)
         else:
             changes = measured(changes)
-            replaced = measured(self.matching(changes))
+            replaced = measured(self._candidates(changes) if combine else self.matching(changes))
         rows = combine(replaced.drop(*_PLACE).unionByName(changes)) if combine else changes
         if version % FULL_EVERY == 0:
             rows = rows.unionByName(self._current().join(replaced, _PLACE, "left_anti").drop(*_PLACE))
-        rows = rows.sortWithinPartitions(self._keys[0]).withColumn("row_id", F.monotonically_increasing_id())
-        self.store.publish(rows, version, replaced=replaced.select(*_PLACE), **ledgers)
+        rows = rows.sortWithinPartitions(*self._keys).withColumn("row_id", F.monotonically_increasing_id())
+        self.store.publish(rows, version, replaced=_marks(replaced), **ledgers)
+
+    def _candidates(self, changes: DataFrame) -> DataFrame:
+        """The stored rows whose keys hash like those of a change. Of a large table, no whole row is shuffled."""
+        nearby = narrowed_to(self._current(), changes, self._keys[0])
+        key_hash = F.xxhash64(*self._keys).alias("_hash")
+        hashed, wanted = nearby.select("*", key_hash), changes.select(key_hash).distinct()
+        if sorting_tasks(nearby) is None:
+            return hashed.join(wanted, "_hash", "left_semi").drop("_hash")
+        # Spark takes the hashes to compress as well as the keys, and would broadcast far too many.
+        alike = hashed.join(wanted.hint("merge"), "_hash", "left_semi")
+        return join_bitmap(nearby, measured(_marks(alike)), ["version"], "row_id", "left_semi")
 
     def _current(self) -> DataFrame:
         versions = self.store.versions()
         live = [version for version in versions if version // FULL_EVERY == versions[-1] // FULL_EVERY]
-        replaced = self.store.ledger("version bigint, row_id bigint", "replaced", live[1:])
-        return self.store.history(live).join(replaced, _PLACE, "left_anti")
+        if len(live) < 2:
+            return self.store.history(live)
+        # Older tables list each replaced row by itself.
+        marks = self.store.ledger("version bigint, word bigint, bits bigint, row_id bigint", "replaced", live[1:])
+        replaced = marks.withColumns(
+            {"word": F.coalesce("word", word_of("row_id")), "bits": F.coalesce("bits", bit_of("row_id"))}
+        )
+        return join_bitmap(self.store.history(live), replaced, ["version"], "row_id", "left_anti")
+
+
+def _marks(stored: DataFrame) -> DataFrame:
+    return bitmap(stored, ["version"], "row_id", "row_id")

@@ -18,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_RELATION, _FILE_SOURCE = "LogicalRelation", "HadoopFsRelation"
+
 _to_clear: ContextVar[list[Scratch] | None] = ContextVar("scratch folders to clear", default=None)
 
 
@@ -50,6 +52,13 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, "table"))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from, as Spark has listed them. Other sources add nothing."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == _RELATION]
+    return sum(source.sizeInBytes() for source in sources if source.getClass().getSimpleName() == _FILE_SOURCE)
+
+
 def write_scratch(rows: DataFrame, label: str) -> str:
     """Write the rows as Parquet to a new scratch folder, and return where they are."""
     path = Scratch(rows.sparkSession, label).path

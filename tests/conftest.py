@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallytrace.operators.ordering import BLOCK_ROWS_SETTING
+from tallytrace.operators.partitioning import SORT_TASK_BYTES_SETTING
 from tallytrace.session import build_session
 from tests import made_up
 
@@ -45,6 +46,12 @@ def tiny_blocks(configure):
     configure(BLOCK_ROWS_SETTING, 7)
 
 
+@pytest.fixture
+def tiny_tasks(configure):
+    """Treat even small tables as large ones."""
+    configure(SORT_TASK_BYTES_SETTING, 10_000)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
