@@ -12,7 +12,7 @@ from tallytrace.functions.parsing import has_text, once
 from tallytrace.sources.expansion import expand_rows
 from tallytrace.sources.files import list_files, open_file, reading_tasks
 from tallytrace.sources.log_text import WHOLE_FILE_BYTES, split_lines, typed_lines
-from tallytrace.storage import absolute_path, batched_listing, measured
+from tallytrace.storage import absolute_path, measured, small_file_listing
 from tallytrace.vocabulary import ENCODING, LOG_SUFFIX
 
 
@@ -73,7 +73,7 @@ def is_hidden_from_spark(path: str) -> Column:
 def text_splits(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The undecoded lines of the log files that Spark sees, each with the split of its file that it was read from."""
     reader = reader.format("text").schema("value string")
-    with batched_listing(spark):
+    with small_file_listing(spark):
         text = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{LOG_SUFFIX}", lineSep="\n").load(folder)
     return text.select(
         _relative_path(spark, folder).alias("path"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_NO_LOCALITY_SETTING = "spark.sql.sources.ignoreDataLocality"
 
 _RELATION, _FILE_SOURCE = "LogicalRelation", "HadoopFsRelation"
 
@@ -122,14 +123,15 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
 
     By default Spark starts a task for each folder, which takes far longer than listing a machine's one log.
     """
-    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+    with _unless_set(spark, _LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
         yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
+
+
+@contextmanager
+def small_file_listing(spark: SparkSession) -> Iterator[None]:
+    """``batched_listing`` that does not tell the driver which hosts hold each file, as a task reads many at once."""
+    with batched_listing(spark), _unless_set(spark, _NO_LOCALITY_SETTING, True):
         yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -198,6 +200,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallytrace.plans.registry import ZONE_REGISTRY, typed_registry
 from tallytrace.sinks.versions import VersionedTable
 from tallytrace.sources.log_folder import is_hidden_from_spark, list_logs, listed_lines, number_split_lines, text_splits
 from tallytrace.sources.log_text import TYPED_LINE_COLUMNS, typed_lines
-from tallytrace.storage import clearing_scratch
+from tallytrace.storage import clearing_scratch, small_file_listing
 from tallytrace.streaming.job import MAX_FILES_PER_BATCH, StreamJob, batch_by_batch, keep_distinct, landing_reader
 
 
@@ -29,9 +31,7 @@ def ingest_logs(
     A file stream cannot see names that begin with ``_`` or ``.``. Such logs are read by their paths
     whenever the stream starts or catches up, go to versions with negative numbers, and are not moved.
     """
-    reader = landing_reader(spark, max_files_per_batch)
-    if archive_dir:
-        reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
+    source = _landing_splits(spark, landing_dir, archive_dir, max_files_per_batch)
     table = VersionedTable(spark, f"{output_dir}/lines", TYPED_LINE_COLUMNS, compact=True)
 
     def append(splits: DataFrame, batch_id: int) -> None:
@@ -47,7 +47,7 @@ def ingest_logs(
             lines = typed_lines(listed_lines(new).where(has_text("line")))
             table.publish(lines, -len(sweeps) - 1, inputs=new.select("path"))
 
-    return batch_by_batch(text_splits(spark, reader, landing_dir), append, output_dir, table.all_rows, append_hidden)
+    return batch_by_batch(source, append, output_dir, table.all_rows, append_hidden, small_file_listing)
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
@@ -63,3 +63,12 @@ def file_summaries(lines: DataFrame) -> DataFrame:
 def ingest_zones(registry_rows: DataFrame, output_dir: str) -> StreamJob:
     """Append each combination of election, zone and machine the first time that it arrives."""
     return keep_distinct(typed_registry(registry_rows).select(*ZONE_REGISTRY), output_dir)
+
+
+@lru_cache(maxsize=16)
+def _landing_splits(spark: SparkSession, folder: str, archive_dir: str | None, max_files_per_batch: int) -> DataFrame:
+    """Spark lists the whole folder to define a stream, and drops that list, so one definition serves all runs."""
+    reader = landing_reader(spark, max_files_per_batch)
+    if archive_dir:
+        reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
+    return text_splits(spark, reader, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def stream_table(
 class StreamJob:
     """A stream that saves its progress in ``<output_dir>/progress`` and resumes from there whenever it starts.
 
-    ``prepare`` runs before each start.
+    ``prepare`` runs before each start. ``listing`` sets how folders are listed while it catches up.
     """
 
     def __init__(
@@ -41,16 +42,18 @@ class StreamJob:
         output_dir: str,
         result: Callable[[], DataFrame],
         prepare: Callable[[], None] = lambda: None,
+        listing: Callable[[SparkSession], AbstractContextManager] = batched_listing,
     ):
         self._spark = spark
         self._writer = writer.option("checkpointLocation", f"{output_dir}/progress")
         self._prepare = prepare
+        self._listing = listing
         self.result = result
 
     def catch_up(self) -> DataFrame:
         """Take in all that has landed so far, stop, and return the stored result."""
         self._prepare()
-        with batched_listing(self._spark):
+        with self._listing(self._spark):
             self._writer.trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
@@ -66,10 +69,11 @@ def batch_by_batch(
     output_dir: str,
     result: Callable[[], DataFrame],
     prepare: Callable[[], None] = lambda: None,
+    listing: Callable[[SparkSession], AbstractContextManager] = batched_listing,
 ) -> StreamJob:
     """Hand each batch and its number to ``store``. After a stop it may get the last batch a second time."""
     writer = rows.writeStream.foreachBatch(clearing_scratch()(store))
-    return StreamJob(rows.sparkSession, writer, output_dir, result, prepare)
+    return StreamJob(rows.sparkSession, writer, output_dir, result, prepare, listing)
 
 
 def keep_totals(totals: DataFrame, output_dir: str) -> StreamJob:

@@ -17,6 +17,7 @@ from tallytrace.streaming import catalog as streams
 from tallytrace.vocabulary import COUNTED, ENABLED, WAITING
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.costs import stage_total
 from tests.made_up import at, log, voters
 
 
@@ -206,6 +207,25 @@ def test_each_log_is_ingested_once_however_old_it_looks(feed, odd_dir, configure
     assert_rows(ingest.file_summaries(lines).where("path LIKE '%folder%'").drop("path"), [(4, 1, at(0), at(0))])
 
 
+def test_resuming_the_ingest_lists_nothing_before_the_stream_starts(spark, feed):
+    made_up.write_files(feed.data_dir, [(f"{no}/logd.dat", b"line\n") for no in range(40)])
+    feed.job(streams.log_ingest).catch_up()
+    made_up.write_files(feed.data_dir, [("late/logd.dat", b"line\n")])
+    assert stage_total(spark, "resultSize", lambda: feed.job(streams.log_ingest)) == 0
+    assert feed.job(streams.log_ingest).catch_up().count() == 41
+
+
+def test_the_hosts_of_landed_logs_are_listed_only_if_the_session_asks(spark, tmp_path, configure):
+    def listed_bytes(name: str) -> int:
+        folder = made_up.write_files(tmp_path / name, [(f"{no}/logd.dat", b"line\n") for no in range(500)])
+        return stage_total(spark, "resultSize", lambda: ingest.ingest_logs(spark, folder, f"{tmp_path}/output"))
+
+    without_hosts = listed_bytes("a")
+    assert spark.conf.get("spark.sql.sources.ignoreDataLocality") == "false"
+    configure("spark.sql.sources.ignoreDataLocality", False)
+    assert without_hosts < 0.9 * listed_bytes("b")
+
+
 def test_finished_logs_can_be_moved_to_an_archive(spark, tmp_path):
     landing, archive = tmp_path / "landing", tmp_path / "archive"
     for name in ("first.dat", "second.dat"):
