@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import seconds_between
+from tallytrace.operators.bitmaps import bitmap, join_bitmap
 from tallytrace.operators.relational import join_null_safe
 from tallytrace.plans.fast_votes import gap_counts
 from tallytrace.plans.pairs import SECOND_TURN, FastVoteRule, ballot_events, machine_order
@@ -26,9 +27,13 @@ def fast_vote_evidence(lines: DataFrame, files: DataFrame, rule: FastVoteRule =
         .when(_is_line("end.file_id", "end.line_no"), "end")
         .otherwise("between")
     )
+    stretches = measured(_stretches(_reported_pairs(lines, rule), files))
+    # Few lines are evidence. Picking them as they are read keeps all others out of the join's shuffle and sort.
+    cited = measured(bitmap(stretches, ["file_id"], "first", "last"))
     return (
-        lines.withColumn("block", F.floor(F.col("line_no") / _BLOCK_LINES))
-        .join(measured(_stretches(_reported_pairs(lines, rule), files)), ["file_id", "block"])
+        join_bitmap(lines, cited, ["file_id"], "line_no", "left_semi")
+        .withColumn("block", F.floor(F.col("line_no") / _BLOCK_LINES))
+        .join(stretches, ["file_id", "block"])
         .where(F.col("line_no").between(F.col("first"), F.col("last")))
         .select(
             *("start_file_id", "start_line_no", "file_id", "line_no"),
