@@ -4,6 +4,7 @@ A plain window sends a whole group to one task. Here a large group is cut into b
 consecutive rows. Each block is summarised in one row, a small window over those summaries tells
 every block what lies beyond its two edges, and the real window then runs per block with those two
 edge rows added. The result equals that of the plain window, which is what runs when no group is large.
+Either way, the number of tasks grows with a large table, so that what each one sorts does not.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import as_column
+from tallytrace.operators.partitioning import sorting_tasks
 
 BLOCK_ROWS_SETTING = "spark.tallytrace.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
@@ -165,6 +167,8 @@ class Ordering:
         """Add or replace one column per scan. All of them share one shuffle and one sort."""
         rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
         if self.block is None:
+            if self.keys and (tasks := sorting_tasks(rows)):
+                rows = rows.repartition(tasks, *self.keys)
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: scan.at_row(F.col(name), window) for name, scan in scans.items()})
 
@@ -192,9 +196,10 @@ class Ordering:
     def _per_block(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """Scan each block with the rows on its two sides, and then drop those."""
         window = Window.partitionBy(*self.keys, _BLOCK).orderBy(_SIDE, *self.order)
+        tasks = sorting_tasks(rows)
+        dealt = rows.repartition(tasks, *self.keys, _BLOCK) if tasks else rows.repartition(*self.keys, _BLOCK)
         return (
-            rows.repartition(*self.keys, _BLOCK)
-            .withColumns({name: scan.at_row(F.col(name), window) for name, scan in scans.items()})
+            dealt.withColumns({name: scan.at_row(F.col(name), window) for name, scan in scans.items()})
             .where(F.col(_SIDE) == 0)
             .drop(_BLOCK, _SIDE)
         )

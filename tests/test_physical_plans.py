@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallytrace.operators.ordering import BLOCK_ROWS_SETTING
 from tallytrace.plans import catalog as reports
+from tallytrace.plans.votes import with_headers
+from tallytrace.storage import measured
 
 
 @pytest.fixture
@@ -52,6 +55,21 @@ def test_the_pass_that_summarises_long_logs_lets_parquet_skip_the_others(plan_of
     assert steps(plan, "Scan") == 2 and re.search(r"PushedFilters: .*(In|EqualTo)\(file_id,", plan)
 
 
+@pytest.mark.parametrize("block_rows", [7, 1000])
+def test_what_a_task_sorts_to_carry_headers_does_not_grow_with_the_table(spark, configure, tiny_tasks, block_rows):
+    configure(BLOCK_ROWS_SETTING, block_rows)
+
+    def most_in_a_task(size: int) -> int:
+        message = "if(id % 20 = 0, 'Zona Eleitoral: ' || (id div 20), md5(string(id))) AS mensagem"
+        lines = spark.range(size, numPartitions=1).selectExpr("id div 20 AS file_id", "id % 20 AS line_no", message)
+        carried = with_headers(measured(lines)).withColumn("task", F.spark_partition_id())
+        sizes = [row[1] for row in carried.groupBy("task").agg(F.expr("count_if(zona = file_id)")).collect()]
+        assert sum(sizes) == size
+        return max(sizes)
+
+    assert most_in_a_task(24_000) < 2.5 * most_in_a_task(3000)
+
+
 def test_all_headers_and_the_start_are_carried_in_one_window(plan_of):
     assert steps(plan_of(reports.vote_durations), "Window") == 1
 
