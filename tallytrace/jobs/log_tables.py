@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.operators.partitioning import broadcast_if_few, grouped_within
@@ -88,13 +88,10 @@ def _merged_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:
-    return grouped_within(lines, "codigo_urna", _first_of_equal_lines)
+    return grouped_within(lines, _LINE_KEYS, _first_of_equal_lines)
 
 
-def _first_of_equal_lines(lines: DataFrame) -> DataFrame:
+def _first_of_equal_lines(equal_lines: GroupedData) -> DataFrame:
     # Spark sorts for this aggregate, which leaves the lines in the order that they are stored in.
-    return (
-        lines.groupBy(*_LINE_KEYS)
-        .agg(F.min(F.struct("landed_at", "file_id", "line_no")).alias("first"), F.sum("copies").alias("copies"))
-        .select("first.*", *LOG_FIELDS, "copies")
-    )
+    first = F.min(F.struct("landed_at", "file_id", "line_no")).alias("first")
+    return equal_lines.agg(first, F.sum("copies").alias("copies")).select("first.*", *LOG_FIELDS, "copies")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallytrace.operators.relational import rollup_by_depth
 from tallytrace.storage import stored_bytes
 
 SORT_TASK_BYTES_SETTING = "spark.tallytrace.sortTaskBytes"
@@ -20,6 +21,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 # A value is frequent with more rows than these. Beyond the listed ones, each holds under a thousandth of all rows.
 FREQUENT_ROWS = 65_536
 _MAX_FREQUENT_VALUES = 1000
+_SAMPLES_PER_FREQUENT_VALUE = 128
 
 
 def sorting_tasks(rows: DataFrame) -> int | None:
@@ -39,18 +41,38 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
-def grouped_within(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an ``aggregate`` that groups by ``key`` and further columns, shuffling a large table by ``key`` alone.
+def grouped_within(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[GroupedData], DataFrame]) -> DataFrame:
+    """Group by two or more ``keys`` and apply an ``aggregate``, shuffling a large table by the first key alone.
 
     Neighbouring rows then travel together and compress far better. Frequent values would overload a task,
-    so their rows are left to the aggregate's own shuffle by all its columns.
+    so the same shuffle spreads their rows by the second key. Only if too many rows agree in that as well are
+    the frequent values read separately, and left to the aggregate, which reduces rows before its own shuffle.
     """
     tasks = sorting_tasks(rows)
     if tasks is None:
-        return aggregate(rows)
-    value, size = F.col(key), F.col("_size")
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).where(size > FREQUENT_ROWS)
-    frequent = [row[0] for row in sizes.orderBy(size.desc()).limit(_MAX_FREQUENT_VALUES).collect()]
-    is_listed = value.isNotNull() & value.isin([item for item in frequent if item is not None])
+        return aggregate(rows.groupBy(*keys))
+    first, second = keys[:2]
+    frequent, has_frequent_pair = _frequent_values(rows, first, second)
+    if not frequent:
+        return aggregate(rows.repartition(tasks, first).groupBy(*keys))
+    value = F.col(first)
+    is_listed = value.isNotNull() & value.isin(sorted(frequent - {None}))
     is_frequent = is_listed | value.isNull() if None in frequent else is_listed
-    return aggregate(rows.where(~is_frequent).repartition(tasks, key)).unionByName(aggregate(rows.where(is_frequent)))
+    if has_frequent_pair:
+        others = rows.where(~is_frequent).repartition(tasks, first)
+        return aggregate(others.groupBy(*keys)).unionByName(aggregate(rows.where(is_frequent).groupBy(*keys)))
+    spread = F.when(is_frequent, F.hash(second))
+    # Grouping by the spread changes no group, but shows Spark that each group is in one task already.
+    return aggregate(rows.repartition(tasks, value, spread).groupBy(*keys, spread.alias("_spread"))).drop("_spread")
+
+
+def _frequent_values(rows: DataFrame, first: str, second: str) -> tuple[set, bool]:
+    """The frequent values of ``first``, and whether one is frequent even with a single value of ``second``.
+
+    Sizes are estimated from a thin sample, as there are nearly as many pairs of values as rows.
+    """
+    share = _SAMPLES_PER_FREQUENT_VALUE / max(FREQUENT_ROWS, _SAMPLES_PER_FREQUENT_VALUE)
+    sample, size = rows.select(first, second).sample(share, seed=0), F.col("_size")
+    sizes = rollup_by_depth(sample, [first, second], (F.count("*") / share).alias("_size"))
+    frequent = sizes.where(size > FREQUENT_ROWS).orderBy(size.desc()).limit(2 * _MAX_FREQUENT_VALUES).collect()
+    return {row[first] for row in frequent}, any(row.depth == 2 for row in frequent)

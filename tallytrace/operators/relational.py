@@ -28,14 +28,13 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     Put it before a join with a small load. Up to ``MAX_LISTED_VALUES`` are listed, and else their range is taken.
     """
-    value = F.col(column)
-    listed = [row[0] for row in wanted.select(column).distinct().limit(MAX_LISTED_VALUES + 1).collect()]
-    if len(listed) > MAX_LISTED_VALUES:
-        lowest, highest, has_null = wanted.select(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
-        is_wanted = value.between(lowest, highest)
-    else:
-        is_wanted, has_null = value.isin([item for item in listed if item is not None]), None in listed
-    return rows.where(is_wanted | value.isNull() if has_null else is_wanted)
+    value, values = F.col(column), wanted.select(column).distinct()
+    # Both ends come from one shuffle, so the values are read once. Null sorts lowest.
+    lowest, highest = values.orderBy(value).limit(MAX_LISTED_VALUES + 1), values.orderBy(value.desc()).limit(1)
+    found = {row[0] for row in lowest.union(highest).collect()}
+    listed = sorted(found - {None})
+    is_wanted = value.between(listed[0], listed[-1]) if len(found) > MAX_LISTED_VALUES else value.isin(listed)
+    return rows.where(is_wanted | value.isNull() if None in found else is_wanted)
 
 
 def rollup_by_depth(rows: DataFrame, levels: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Merging into a large table shuffles little, and gives the same rows as merging into a small one."""
+"""Merging into a large table reads and shuffles little, and gives the same rows as merging into a small one."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tallytrace.jobs import log_tables
 from tallytrace.jobs.log_tables_sql import MERGED_LINES
 from tallytrace.operators import partitioning
 from tallytrace.operators.bitmaps import bitmap, join_bitmap
+from tallytrace.operators.relational import narrowed_to
 from tallytrace.sinks.upserts import UpsertTable
 from tallytrace.sources.tables import read_table
 from tallytrace.storage import measured
@@ -42,6 +43,48 @@ def test_a_load_shuffles_its_own_text_once_and_no_other_stored_text(spark, tmp_p
     assert stage_total(spark, "shuffleWriteBytes", second_load) < 1.5 * 1000 * 1024
 
 
+@pytest.mark.parametrize("frequent_code", ["'factory'", "NULL"])
+def test_a_frequent_machine_code_costs_no_pass_of_its_own(spark, tmp_path, monkeypatch, tiny_tasks, frequent_code):
+    monkeypatch.setattr(partitioning, "FREQUENT_ROWS", 500)
+    # Made-up lines, each of them twice. Half of them share a machine code.
+    lines = spark.range(8000).selectExpr(
+        "id div 400 AS file_id",
+        "int(id % 400) AS line_no",
+        "string(nullif(id % 4000, 0)) AS data_hora",
+        f"if(id % 2 = 0, {frequent_code}, string(id % 400)) AS codigo_urna",
+        *(f"'x' AS {name}" for name in ("log_level", "acao", "mensagem", "codigo_verificacao")),
+    )
+    lines, path = measured(lines), str(tmp_path)
+    files = spark.range(20).selectExpr("id AS file_id", "TIMESTAMP_NTZ '2024-10-27' AS landed_at")
+
+    assert stage_total(spark, "inputRecords", lambda: log_tables.merge_deliveries(lines, files, path)) < 2.5 * 8000
+    merged = log_tables.read_merged(spark, path)
+    assert_rows(merged.select("file_id", "line_no", "copies"), [(*divmod(line, 400), 2) for line in range(4000)])
+    assert max(row["count"] for row in merged.groupBy(F.input_file_name()).count().collect()) < 2000
+
+
+@pytest.mark.parametrize("key", ["x", None])
+def test_the_copies_of_a_frequent_row_are_added_up_before_the_shuffle(spark, monkeypatch, configure, key):
+    monkeypatch.setattr(partitioning, "FREQUENT_ROWS", 500)
+    configure(partitioning.SORT_TASK_BYTES_SETTING, 500)
+    rows = measured(spark.createDataFrame([(key, key, 1)] * 5000 + [(key, "y", 1), ("y", key, 1)], COLUMNS))
+
+    def add_up_copies():
+        totals = partitioning.grouped_within(rows, ["a", "b"], lambda groups: groups.sum("value"))
+        assert_rows(totals, [(key, key, 5000), (key, "y", 1), ("y", key, 1)])
+
+    assert stage_total(spark, "shuffleWriteRecords", add_up_copies) < 500
+
+
+@pytest.mark.parametrize("null", [[], [None]])
+@pytest.mark.parametrize("values, kept", [([], []), ([7, 3, 7], [3, 7]), (range(900, 0, -3), range(3, 901))])
+def test_narrowing_reads_the_wanted_values_once(spark, values, kept, null):
+    rows = spark.createDataFrame(zip([None, *range(1000)]), "key int")
+    wanted = measured(spark.createDataFrame(zip([*values, *null]), "key int"))
+    assert stage_total(spark, "inputRecords", lambda: narrowed_to(rows, wanted, "key")) == len(values) + len(null)
+    assert_rows(narrowed_to(rows, wanted, "key"), zip([*kept, *null]))
+
+
 @pytest.mark.parametrize("frequent_rows", [0, 30, 10**6])
 def test_merged_lines_do_not_depend_on_which_machine_codes_are_frequent(
     spark, odd_dir, tmp_path, monkeypatch, tiny_tasks, frequent_rows
