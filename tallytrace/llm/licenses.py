License scan (op9): do less work per character and word

Symptom: The scan took 295 CPU seconds per GB of documents.
Evidence: Cutting texts into words took 129 s of JVM time: translate, a character class tested range by range, and copying and searching every word of every text. Ranking the words of blocks for the join took another 16 s.
Fix: Lower-case with the built-in where no match can change, list the separators in the pattern, keep a text's full word list only if it may hold a phrase, and apply the prefix filter before ranking a block's words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 531 -> 264 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3730 -> 1316 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 81 -> 37 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 283 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tallytrace.llm.license_notices import NOTICES, PHRASES
 from tallytrace.storage import measured
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, as Java looks listed characters up in a table but tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in [*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+_WORD = f"[^{_SEPARATORS}]+"
 _BLOCK_END = r"[.!?\n][ \t\r]*+\n"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -79,26 +81,47 @@ def _listed(labels: Column) -> Column:
 
 def _scanned(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str]) -> DataFrame:
     """Per document, the ``places`` of the phrases and, of its ``blocks``, the words that some template has."""
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    blocks = F.transform(F.split(text, _BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0))
-    places = [_places(F.col("words"), _words_of(phrase), label) for phrase, label in phrases.items()]
+    named = [(_words_of(phrase), label) for phrase, label in phrases.items()]
+    text = _lower_cased(F.coalesce("text", F.lit("")), [*phrases, *vocabulary])
+    places = [_places(F.col("words"), phrase, label) for phrase, label in named]
+    endings = sorted({phrase[-1] for phrase, _ in named})
+    may_hold_phrase = reduce(or_, map(F.col("text").contains, endings), F.lit(False))
 
-    def known(words: Column) -> Column:
-        return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+    def summary(words: Column) -> Column:
+        known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        return F.struct(F.size(words).alias("n_words"), known.alias("known"))
 
     return (
-        docs.select("doc_id", blocks.alias("blocks"))
-        .withColumn("words", F.flatten("blocks"))
+        docs.select("doc_id", text.alias("text"))
+        .select(
+            "doc_id",
+            F.transform(F.transform(F.split("text", _BLOCK_END), _words), summary).alias("blocks"),
+            F.when(may_hold_phrase, _words(F.col("text"))).otherwise(F.array()).alias("words"),
+        )
         .select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
-            F.size("words").cast("long").alias("n_words"),
+            F.aggregate("blocks.n_words", F.lit(0), lambda total, size: total + size).cast("long").alias("n_words"),
             F.concat(F.array().cast("array<struct<start: int, label: string>>"), *places).alias("places"),
-            F.transform("blocks", known).alias("blocks"),
+            F.col("blocks.known").alias("blocks"),
         )
     )
 
 
+def _lower_cased(text: Column, sought: Iterable[str]) -> Column:
+    """The text with A to Z lower-cased. Other letters may change too, where that alters no match with ``sought``."""
+    if not all(map(str.isascii, sought)):
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # ``lower`` is far cheaper, and the Kelvin sign is the only other character that it turns into plain ASCII.
+    # The collation keeps it from following the language of the JVM.
+    text = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _places(words: Column, phrase: list[str], label: str) -> Column:
     def stands_at(start: Column) -> Column:
         return reduce(and_, (F.get(words, start + shift) == word for shift, word in enumerate(phrase)))
@@ -115,13 +138,16 @@ def _containing_blocks(scanned: DataFrame, templates: list[tuple[str, set[str]]]
     rank_of = F.create_map(*(F.lit(value) for rank, word in enumerate(rarest_first) for value in (word, rank)))
     rank_of = rank_of.cast("map<string, int>")
     fewest = min((_needed(words, min_percent) for _, words in templates), default=1)
+    entries = _prefix_entries(templates, rarest_first, min_percent)
+    prefix_words = sorted({rarest_first[entry["rank"]] for entry in entries})
 
+    # A block without a word of any prefix joins with nothing, so its words need not be ranked.
     probes = (
-        blocks.where(F.size("words") >= fewest)
+        blocks.where((F.size("words") >= fewest) & F.exists("words", lambda word: word.isin(prefix_words)))
         .select("row", F.sort_array(F.transform("words", lambda word: rank_of[word])).alias("block"))
         .select("*", F.posexplode(F.slice("block", 1, F.size("block") - fewest + 1)).alias("place", "rank"))
     )
-    prefixes = _template_prefixes(scanned.sparkSession, templates, rarest_first, min_percent)
+    prefixes = _template_prefixes(scanned.sparkSession, entries)
     long_enough = F.size("block") >= F.col("needed")
     early_enough = F.size("block") - F.col("place") >= F.col("needed")
     return (
@@ -143,9 +169,7 @@ def _needed(words: set[str], min_percent: int) -> int:
     return -(-len(words) * min_percent // 100)
 
 
-def _template_prefixes(
-    spark: SparkSession, templates: list[tuple[str, set[str]]], rarest_first: list[str], min_percent: int
-) -> DataFrame:
+def _prefix_entries(templates: list[tuple[str, set[str]]], rarest_first: list[str], min_percent: int) -> list[dict]:
     """Each template under each of its rarest words, so many that a matching block cannot lack them all."""
     rank_of = {word: rank for rank, word in enumerate(rarest_first)}
     rows = []
@@ -153,5 +177,9 @@ def _template_prefixes(
         ranks, needed = sorted(rank_of[word] for word in words), _needed(words, min_percent)
         prefix = ranks[: len(ranks) - needed + 1]
         rows += [{"rank": rank, "label": label, "template": ranks, "needed": needed} for rank in prefix]
+    return rows
+
+
+def _template_prefixes(spark: SparkSession, entries: list[dict]) -> DataFrame:
     schema = "array<struct<rank: int, label: string, template: array<int>, needed: int>>"
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), schema)))
