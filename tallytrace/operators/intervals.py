polling_place_peak_load: shuffle the votes once

Symptom: The report shuffled 123 MB for 0.06 GB of log lines.
Evidence: After the 40 MB that put each log in order, the start and end of every vote passed through four more shuffles, 83 MB in all, one for each grouping and window.
Fix: Shuffle one row per vote by polling place and run both windows there. The votes are stored and counted first, so that a large place is shared out among tasks minute by minute. The number of tasks follows the input size, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 520 s, shuffle 1.46 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.39 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 2187 -> 1605 s, shuffle 9.28 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 2.38 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 377 -> 367 s, shuffle 0.74 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.32 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 126 -> 84 MB.

@@ -8,38 +8,61 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.functions.parsing import epoch_seconds, seconds_between
+from tallytrace.operators.partitioning import FREQUENT_ROWS, sorting_tasks
+from tallytrace.storage import measured
+
+# Beyond the listed groups, each holds under a thousandth of all intervals.
+_MAX_LARGE_GROUPS = 1000
+
+# One lane for each minute of a day, which also bounds the copies of a long interval.
+_MAX_LANES = 1440
 
 
 def peak_concurrency(intervals: DataFrame, keys: Sequence[str], member: str, start: str, end: str) -> DataFrame:
     """Per group its distinct ``members``, the ``peak`` number busy at once, and ``peak_at``, when that first was.
 
     A member is busy from the start of any of its intervals up to, not at, that interval's end.
-    Changes are summed per second before each window, so the clock bounds a window, not the row count.
+
+    The intervals are stored, counted per group, and shuffled once. A large group would overload a task, so
+    its minutes are dealt in turn into lanes. A lane gets every interval that reaches into it, so its counts
+    are exact for its own minutes and never too high for others. The highest of them is the group's peak.
     """
+    # Starts and ends are sorted twice, so a task takes half of what it could sort once.
+    tasks = 2 * (sorting_tasks(intervals) or intervals.sparkSession.sparkContext.defaultParallelism)
+    stored, group = measured(intervals.select(*keys, member, start, end)), F.hash(*keys).cast("bigint")
+    is_large = group.isin(_large_groups(stored, group))
+    lanes = F.when(is_large, _lanes_reached(start, end, min(tasks, _MAX_LANES))).otherwise(F.lit([0]))
+    # The lanes of a group go to consecutive tasks, so the task tells them apart.
+    lane = [*keys, "_task"]
     changes = (
-        intervals.select(*keys, member, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("moment", "step"))
-        .groupBy(*keys, member, "moment")
-        .agg(F.sum("step").alias("step"))
+        stored.withColumn("_lane", F.explode(lanes))
+        .select(*keys, member, start, end, F.pmod(group + F.col("_lane"), tasks).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+        .select(*lane, member, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("moment", "step"))
     )
-    own_history = _history(*keys, member)
+    own_history = _history(*lane, member)
     open_intervals = F.sum("step").over(own_history)
-    switches = changes.select(
-        *keys,
-        "moment",
-        ((open_intervals > 0).cast("int") - (open_intervals > F.col("step")).cast("int")).alias("switch"),
-        (F.row_number().over(own_history) == 1).alias("is_debut"),
+    switches = changes.withColumns(
+        {
+            "is_switch": (open_intervals > 0) != (open_intervals > F.col("step")),
+            "is_debut": F.col("moment").eqNullSafe(F.first("moment").over(own_history)),
+        }
+    ).where("is_switch")
+    busiest_first = F.struct((-F.col("busy")).alias("minus_busy"), "moment")
+    debuts_and_peaks = (
+        switches.withColumn("busy", F.sum("step").over(_history(*lane)))
+        .where(F.col("step") > 0)
+        .withColumn("top", F.when(busiest_first == F.min(busiest_first).over(Window.partitionBy(*lane)), busiest_first))
+        .where(F.col("is_debut") | F.col("top").isNotNull())
     )
+    # Aggregating these few rows ahead of their shuffle would cost each task a third sort.
     return (
-        switches.where(F.col("switch") != 0)
-        .groupBy(*keys, "moment")
-        .agg(F.sum("switch").alias("switch"), F.count_if("is_debut").alias("debuts"))
-        .withColumn("busy", F.sum("switch").over(_history(*keys)))
+        debuts_and_peaks.repartition(*keys, member)
+        .groupBy(*keys, member)
+        .agg(F.bool_or("is_debut").alias("is_debut"), F.min("top").alias("top"))
         .groupBy(*keys)
-        .agg(
-            F.sum("debuts").alias("members"),
-            F.max("busy").alias("peak"),
-            F.min_by("moment", F.struct(-F.col("busy"), "moment")).alias("peak_at"),
-        )
+        .agg(F.count_if("is_debut").alias("members"), F.min("top").alias("top"))
+        .select(*keys, "members", (-F.col("top.minus_busy")).alias("peak"), F.col("top.moment").alias("peak_at"))
     )
 
 
@@ -66,5 +89,20 @@ def merge_close_intervals(
     )
 
 
+def _large_groups(rows: DataFrame, group: Column) -> list[int]:
+    sizes = rows.groupBy(group).count().where(F.col("count") > FREQUENT_ROWS)
+    return [row[0] for row in sizes.orderBy(F.desc("count")).limit(_MAX_LARGE_GROUPS).collect()]
+
+
+def _lanes_reached(start: str, end: str, lanes: int) -> Column:
+    """The lanes that an interval reaches into, each once. One that does not run forwards goes to all of them."""
+    first, last = (F.floor(epoch_seconds(time) / 60) for time in (start, end))
+    minutes = F.sequence(first, F.least(last, first + lanes - 1))
+    reached = F.transform(minutes, lambda minute: F.pmod(minute, lanes))
+    return F.when(F.col(start) < F.col(end), reached).otherwise(F.sequence(F.lit(0), F.lit(lanes - 1)))
+
+
 def _history(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """All changes so far. Within a moment, ends come before starts."""
+    in_time = Window.partitionBy(*keys).orderBy("moment", "step")
+    return in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
